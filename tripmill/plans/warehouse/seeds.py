@@ -1,0 +1,27 @@
+"""Lookups that are maintained by hand as CSV files."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmill.operators.checks import require
+from tripmill.plans.warehouse.marts import zone_dimension
+from tripmill.plans.warehouse.quality import primary_key
+from tripmill.sources.csv_files import read_quoted_csv
+from tripmill.sources.schemas import TABLES
+from tripmill.sources.tables import Table
+
+SEEDS = ("taxi_zone_lookup", "payment_type_lookup", "payment_lookup")
+
+
+def read_seed(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """A lookup with its declared types. Its first column must be unique and never null.
+
+    A repeated key would silently multiply every trip that is joined to it.
+    """
+    rows = read_quoted_csv(spark, path, TABLES[name])
+    require(rows, primary_key(rows.columns[0]))
+    return rows
+
+
+def load_zone_seed(path: str, dimension: Table) -> None:
+    """Replace the zone dimension with the contents of a CSV file."""
+    dimension.replace(zone_dimension(read_seed(dimension.spark, "taxi_zone_lookup", path)))
