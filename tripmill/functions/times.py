@@ -5,6 +5,7 @@ a time into the session's zone, which shifts it by an hour where that zone chang
 The functions here give the same answer in every session.
 """
 
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
@@ -87,6 +88,11 @@ class TimeWindow:
         """The window that covers both days in full."""
         return cls(datetime.combine(first, time()), datetime.combine(last, time()) + timedelta(1))
 
+    @classmethod
+    def of_month(cls, day: date) -> "TimeWindow":
+        """The calendar month that holds the day."""
+        return cls.of_days(day.replace(day=1), day.replace(day=monthrange(day.year, day.month)[1]))
+
     @property
     def first_day(self) -> date:
         return self.start.date()

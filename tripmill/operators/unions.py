@@ -1,11 +1,23 @@
 """Stacking tables whose columns differ."""
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. Columns go by name, widen as needed, and are null where absent."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if not frames:
+        raise ValueError("nothing to combine")
+    if len(frames) == 1:
+        return frames[0]
+    # Spark analyses the whole plan at every union, so halves are cheaper than a long chain.
+    top, bottom = frames[: len(frames) // 2], frames[len(frames) // 2 :]
+    return union_by_name(top).unionByName(union_by_name(bottom), allowMissingColumns=True)
+
+
+def tagged_union(tag: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of all frames, with each frame's name in a first column called `tag`."""
+    return union_by_name(rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items())

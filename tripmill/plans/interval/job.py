@@ -12,14 +12,14 @@ from tripmill.functions.money import sum_or_zero
 from tripmill.functions.times import TimeWindow, date_of, each_day, months_through, wall_time
 from tripmill.operators.checks import log_failures, require, run_checks
 from tripmill.operators.incremental import replace_window
-from tripmill.operators.unions import union_by_name
+from tripmill.operators.unions import tagged_union, union_by_name
 from tripmill.plans.interval.report import (
     LOOKUP_CHECKS,
     REPORT_CHECKS,
     STAGING_CHECKS,
     daily_report,
 )
-from tripmill.plans.interval.staging import as_log_rows, stage_trips, stamped
+from tripmill.plans.interval.staging import as_log_rows, stage_window, stamped
 from tripmill.sources.datasets import Inputs, months_present
 from tripmill.sources.schemas import METERED_SERVICES, trip_table
 from tripmill.sources.tables import Partitioning, Table
@@ -67,7 +67,8 @@ class IntervalJob:
         now = now or utc_now()
         self.load_payment_lookup(data["payment_lookup"])
         self.ingest(data, window.start.date(), window.end.date(), taxi_types, now)
-        self.stage(self.raw_log.read_window(window), self.payment_lookup.read(), window, full_refresh)
+        raw = self.raw_log.read_window(window)
+        self.stage(raw, self.payment_lookup.read(), window, full_refresh)
         self.summarize(window, full_refresh)
         return self.check(window, now)
 
@@ -107,7 +108,7 @@ class IntervalJob:
         self, raw: DataFrame, payments: DataFrame, window: TimeWindow, full_refresh: bool = False
     ) -> None:
         """Replace the window in the staged table with the clean trips of the raw rows."""
-        trips = stage_trips(raw.where(window.holds("pickup_datetime")), payments)
+        trips = stage_window(raw, payments, window)
         _store(self.staged, trips, "pickup_datetime", window, full_refresh)
 
     def summarize(self, window: TimeWindow, full_refresh: bool = False) -> None:
@@ -123,12 +124,12 @@ class IntervalJob:
             "staged_trips": run_checks(self.staged.read_window(window), STAGING_CHECKS),
             "daily_report": run_checks(report, REPORT_CHECKS),
         }
-        run = {"window_start": window.start, "window_end": window.end, "checked_at": now or utc_now()}
-        written = self.check_results.write(
-            union_by_name(
-                rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results.items()
-            ).withColumns({name: wall_time(moment) for name, moment in run.items()})
-        )
+        run = {
+            "window_start": wall_time(window.start),
+            "window_end": wall_time(window.end),
+            "checked_at": wall_time(now or utc_now()),
+        }
+        written = self.check_results.write(tagged_union("table_name", results).withColumns(run))
         self.check_results.publish(self.check_results.contents() + written)
         recorded = self.check_results.read(written)
         log_failures(recorded.drop(*run))
@@ -152,17 +153,17 @@ class IntervalJob:
         schedule = {first_day + timedelta(n) for n in range((last_day - first_day).days + 1)}
         windows = _windows_of(schedule - {row.run_date for row in record}, days_per_step)
         for window in windows:
-            seen = raw.where(window.holds("pickup_datetime"))
-            trips = stage_trips(seen, payments, date_of("pickup_datetime"))
+            trips = stage_window(raw, payments, window, date_of("pickup_datetime"))
             replace_window(self.staged, trips, "pickup_datetime", window)
             self.summarize(window)
-            self.completed_days.append(self._day_totals(seen, window, invocation))
+            self.completed_days.append(self._day_totals(raw, window, invocation))
         return windows
 
-    def _day_totals(self, seen: DataFrame, window: TimeWindow, invocation: int) -> DataFrame:
+    def _day_totals(self, raw: DataFrame, window: TimeWindow, invocation: int) -> DataFrame:
         days = self.spark.range(1).select(
             each_day(window.first_day, window.last_day).alias("run_date")
         )
+        seen = raw.where(window.holds("pickup_datetime"))
         raw_rows = seen.select(date_of("pickup_datetime").alias("run_date"), F.lit(1).alias("raw"))
         report = self.report.read().where(window.holds("pickup_date"))
         report = report.selectExpr("pickup_date AS run_date", "trip_count", "total_amount")

@@ -158,8 +158,7 @@ def _new_job(spark: SparkSession) -> IntervalJob:
 
 
 def _staged(data: Inputs, window: TimeWindow) -> DataFrame:
-    log = data["trip_extracts"].where(window.holds("pickup_datetime"))
-    return staging.stage_trips(log, data["payment_lookup"])
+    return staging.stage_window(data["trip_extracts"], data["payment_lookup"], window)
 
 
 def _earlier_fetches(log: DataFrame) -> DataFrame:

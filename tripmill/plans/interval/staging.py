@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmill.functions import ColumnOrName
 from tripmill.functions.keys import readable_trip_id
 from tripmill.functions.labels import fill_label
-from tripmill.functions.times import wall_time
+from tripmill.functions.times import TimeWindow, wall_time
 from tripmill.operators.dedup import keep_best
 from tripmill.operators.joins import lookup_join
 
@@ -113,6 +113,13 @@ def latest_versions(trips: DataFrame, *within: ColumnOrName) -> DataFrame:
     return keep_best(trips, [*TRIP_KEY, *within], [F.desc_nulls_last(c) for c in first + others])
 
 
+def stage_window(
+    log: DataFrame, payments: DataFrame, window: TimeWindow, *within: ColumnOrName
+) -> DataFrame:
+    """The staged trips picked up in a window."""
+    return stage_trips(log.where(window.holds("pickup_datetime")), payments, *within)
+
+
 def stage_trips(log: DataFrame, payments: DataFrame, *within: ColumnOrName) -> DataFrame:
     """Valid trips, once each, with the name of their payment type.
 

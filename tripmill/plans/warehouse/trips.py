@@ -9,6 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions import ColumnOrName
 from tripmill.functions.keys import surrogate_key
 from tripmill.functions.labels import fill_label
 from tripmill.functions.money import AMOUNT
@@ -82,11 +83,15 @@ UNSTATED_PAYMENT = 0
 UNKNOWN_PAYMENT = "Unknown"
 
 
+def trip_key() -> list[ColumnOrName]:
+    """What the versions of one trip share. The second comes first because it sorts them fastest."""
+    return [second_number("pickup_datetime"), "pickup_location_id", "vendor_id", "service_type"]
+
+
 def best_versions(trips: DataFrame, tie_breakers: Collection[str] = TIE_BREAKERS) -> DataFrame:
     """One row per trip: the earliest dropoff, then the tie breakers. A null always loses."""
-    key = [second_number("pickup_datetime"), "pickup_location_id", "vendor_id", "service_type"]
     order = [F.asc_nulls_last("dropoff_datetime"), *map(F.desc_nulls_last, tie_breakers)]
-    return keep_best(trips, key, order)
+    return keep_best(trips, trip_key(), order)
 
 
 def deduplicate(staged: DataFrame, payment_types: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.functions.times import TimeWindow, date_of, month_of
+from tripmill.session import run_together
 from tripmill.sources import files
 
 # The first day of a partition. Rows without a date, and unpartitioned tables, have None.
@@ -61,6 +62,13 @@ class Contents:
     schema: StructType = field(default_factory=StructType)
     folders: frozenset[str] = frozenset()
 
+    @classmethod
+    def from_json(cls, record: Mapping[str, Any]) -> "Contents":
+        return cls(StructType.fromJson(record["schema"]), frozenset(record["folders"]))
+
+    def to_json(self) -> dict[str, Any]:
+        return {"schema": self.schema.jsonValue(), "folders": sorted(self.folders)}
+
     @property
     def partitions(self) -> set[Partition]:
         return {partition_of(folder) for folder in self.folders}
@@ -107,8 +115,7 @@ class Table:
 
     def contents(self, version: int | None = None) -> Contents:
         """What the table holds now, or held at an earlier version."""
-        record = self._record(self.version() if version is None else version)
-        return Contents(StructType.fromJson(record["schema"]), frozenset(record["folders"]))
+        return Contents.from_json(self._record(self.version() if version is None else version))
 
     def overlapping(self, window: TimeWindow) -> Contents:
         """The folders that can hold times in the window."""
@@ -143,16 +150,20 @@ class Table:
         """The rows whose partitioning column lies in the window. Other folders aren't opened."""
         return self.read(self.overlapping(window)).where(window.holds(self.partitioning.column))
 
-    def write(self, rows: DataFrame) -> Contents:
-        """Write rows to new folders that stay invisible until they are published."""
+    def write(self, rows: DataFrame, rebalance: bool = True) -> Contents:
+        """Write rows to new folders that stay invisible until they are published.
+
+        Rebalancing gives a small partition one file and splits a large one over many tasks. Turn
+        it off for rows that are already spread over tasks as they should be over files.
+        """
         load = f"load-{uuid.uuid4().hex}"
         path, schema = f"{self.path}/{load}", rows.schema.toNullable()
         if not self.partitioning:
             (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write.parquet(path)
             return Contents(schema, frozenset([load]))
         grain = self.partitioning.grain
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        spread = rows.withColumn(grain, self.partitioning.of_rows()).hint("rebalance", grain)
+        rows = rows.withColumn(grain, self.partitioning.of_rows())
+        spread = rows.hint("rebalance", grain) if rebalance else rows
         spread.sortWithinPartitions(grain, *self.sort_by).write.partitionBy(grain).parquet(path)
         written = files.glob(self.spark, f"{path}/{grain}=*")
         return Contents(schema, frozenset(f"{load}/{posixpath.basename(at)}" for at in written))
@@ -160,11 +171,7 @@ class Table:
     def publish(self, contents: Contents, notes: Notes | None = None) -> None:
         """Make the contents the table's next version, and update its notes in the same step."""
         version = self.version()
-        record = {
-            "schema": contents.schema.jsonValue(),
-            "folders": sorted(contents.folders),
-            "notes": {**self._record(version)["notes"], **(notes or {})},
-        }
+        record = contents.to_json() | {"notes": {**self._record(version)["notes"], **(notes or {})}}
         files.write_new_text(self.spark, self._record_path(version + 1), json.dumps(record))
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
@@ -185,5 +192,24 @@ class Table:
 
     def _record(self, version: int) -> dict[str, Any]:
         if not version:
-            return {"schema": StructType().jsonValue(), "folders": [], "notes": {}}
+            return Contents().to_json() | {"notes": {}}
         return json.loads(files.read_text(self.spark, self._record_path(version)))
+
+
+class TableSet:
+    """Tables that are loaded together, such as a parent and its children, and replaced together."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._store = Table(spark, path)
+
+    def names(self) -> list[str]:
+        return sorted(self._store.notes().get("tables", {}))
+
+    def read(self, name: str) -> DataFrame:
+        return self._store.read(Contents.from_json(self._store.notes()["tables"][name]))
+
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Put these tables in place of all tables of the previous load."""
+        written = run_together(self._store.spark, self._store.write, tables.values())
+        listing = {name: contents.to_json() for name, contents in zip(tables, written)}
+        self._store.publish(Contents(), {"tables": listing})
