@@ -51,15 +51,24 @@ def delete_insert(
     )
 
 
-def merge_best(table: Table, rows: DataFrame, key: Sequence[str], keep_best: Transform) -> None:
-    """Insert rows with a unique key, letting `keep_best` choose where the key is already stored."""
+def merge(
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    combine: Transform,
+    notes: Notes | None = None,
+) -> None:
+    """Insert rows with a unique key. Where the key is already stored, `combine` makes two rows one.
+
+    If `combine` adds rows up instead of choosing one, use `notes` to make sure of merging once.
+    """
     stored, incoming = table.contents(), table.write(rows)
     keys = table.read(incoming).select(*key)
     hit = table.holding(
         stored.only(incoming.partitions), lambda old: old.join(keys, list(key), "left_semi")
     )
     contested = hit + incoming.only(hit.partitions)
-    table.publish(stored + incoming - contested + _rewrite(table, contested, keep_best))
+    table.publish(stored + incoming - contested + _rewrite(table, contested, combine), notes)
 
 
 def replace_window(table: Table, rows: DataFrame, column: str, window: TimeWindow) -> None:

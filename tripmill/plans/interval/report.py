@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.labels import fill_label
-from tripmill.functions.times import date_of
+from tripmill.functions.money import to_cents
+from tripmill.functions.times import date_of, month_of
 from tripmill.operators.checks import (
     RowCheck,
     coverage,
@@ -86,3 +87,10 @@ def report_from_subtotals(parts: DataFrame) -> DataFrame:
 def in_reading_order(report: DataFrame) -> DataFrame:
     """The newest day first, then by taxi type and payment type."""
     return report.orderBy(F.desc("pickup_date"), "taxi_type", "payment_type_name")
+
+
+def monthly_log_totals(log: DataFrame) -> DataFrame:
+    """The raw log's rows and money by taxi type and pickup month, to compare with its sources."""
+    return log.groupBy("taxi_type", month_of("pickup_datetime").alias("pickup_month")).agg(
+        F.count("*").alias("row_count"), F.sum(to_cents("total_amount")).alias("total_amount")
+    )
