@@ -1,5 +1,7 @@
 """Column expressions. All are built from Spark's own functions and run in the JVM."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,17 @@ def as_column(value: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """A name in a form that SQL reads literally, dots and spaces included."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with a costly value computed once, however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def computed_once(value: Column) -> Column:
+    """Select a costly value so that later filters reuse it instead of computing it again.
+
+    Spark copies a projected expression into each filter that mentions it, but it doesn't move
+    a filter past the generator that yields its column.
+    """
+    return F.explode(F.array(value))

@@ -8,9 +8,9 @@ and counts as valid only if the parser arrives at the second.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmill.functions import ColumnOrName, as_column
+from tripmill.functions import ColumnOrName, as_column, using
 
-# Lets `json_value` read an object that repeats a key. The last value counts.
+# Lets `json_as` read an object that repeats a key. The last value counts.
 REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 _END = "end of the JSON text"
@@ -21,20 +21,21 @@ _NUMBER = r"\A *[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)? *\z"
 def json_elements(text: ColumnOrName) -> Column:
     """The elements of a JSON array, each as text; null unless the text is one valid array."""
     enclosed = F.concat(F.lit("["), text, F.lit(f',["{_END}"]]'))
-    parsed = F.from_json(enclosed, "array<array<string>>", _STANDARD_JSON)
-    return F.when(F.get(F.get(parsed, 1), 0) == _END, F.get(parsed, 0))
-
-
-def json_value(text: ColumnOrName) -> Column:
-    """The text as a variant; null unless it is one valid JSON value."""
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    reached_end = F.try_variant_get(parsed, "$[1]", "string") == _END
-    return F.when(reached_end, F.try_variant_get(parsed, "$[0]", "variant"))
-
-
-def json_members(value: ColumnOrName) -> Column:
-    """A variant's members as a map; null if it is no object."""
-    return as_column(value).try_cast("map<string,variant>")
+    return using(
+        F.from_json(enclosed, "array<array<string>>", _STANDARD_JSON),
+        lambda parsed: F.when(F.get(F.get(parsed, 1), 0) == _END, F.get(parsed, 0)),
+    )
+
+
+def json_as(text: ColumnOrName, data_type: str) -> Column:
+    """JSON as a value of the type, null wherever it doesn't fit; all null if it isn't valid."""
+    return using(
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))),
+        lambda parsed: F.when(
+            F.try_variant_get(parsed, "$[1]", "string") == _END,
+            F.try_variant_get(parsed, "$[0]", data_type),
+        ),
+    )
 
 
 def is_json_text(value: ColumnOrName) -> Column:

@@ -18,52 +18,34 @@ from tripmill.operators.ranking import share_of
 from tripmill.operators.unions import union_by_name
 from tripmill.sources.scratch import stash
 
-STEPS_PER_JOB = 12
+STEPS_PER_JOB = 6
 
-# The cost matrix of this many nodes takes 8 MB, which is small enough to broadcast.
-MAX_BROADCAST_NODES = 1_000
+# A matrix for this many nodes takes 8 MB, which is small enough to solve directly or broadcast.
+MAX_MATRIX_NODES = 1_000
 _UNREACHED = np.iinfo(np.int64).max // 2
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    max_matrix_nodes: int = MAX_MATRIX_NODES,
 ) -> DataFrame:
     """Each node's `score` by PageRank over edges with a `weight`. The scores add up to 1.
 
-    A node without outgoing edges passes its score to all nodes evenly. Iteration ends when a job's
-    steps move the scores by less than `tolerance` in total.
+    A node without outgoing edges passes its score to all nodes evenly. For a small graph the fixed
+    point is solved for directly, which spares dozens of tiny shuffles. A larger one is iterated by
+    joins until the scores move by less than `tolerance` in total.
     """
     size = nodes.count()
-    if not size:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-    links = stash(edges.select("source", "target", share_of("weight", "source").alias("share")))
-    linked = links.select(F.col("source").alias("node"), F.lit(True).alias("linked"))
-    total, passed, change = 1.0, links.select("source").distinct().count() / size, 1.0
-    state = nodes.select("node", F.lit(1 / size).alias("score"))
-
-    while change > tolerance:
-        scores = before = state.select("node", (F.col("score") / total).alias("score"))
-        # What links don't carry is spread evenly. It is measured once per job, not once per step.
-        even = nodes.select("node", F.lit((1 - damping * passed / total) / size).alias("score"))
-        for _ in range(STEPS_PER_JOB):
-            sent = links.join(scores.withColumnRenamed("node", "source"), "source").selectExpr(
-                "target AS node", f"{damping}D * share * score AS score"
-            )
-            scores = sent.union(even).groupBy("node").agg(F.sum("score").alias("score"))
-        state = stash(
-            union_by_name([scores, before.withColumnRenamed("score", "before"), linked])
-            .groupBy("node")
-            .agg(*(F.max(name).alias(name) for name in ("score", "before", "linked")))
-        )
-        total, passed, change = state.agg(
-            F.sum("score"),
-            sum_or_zero(F.when(F.col("linked"), F.col("score"))),
-            F.sum(F.abs(F.col("score") - F.col("before"))),
-        ).first()
-    return state.select("node", (F.col("score") / total).alias("score"))
+    links = edges.select("source", "target", share_of("weight", "source").alias("share"))
+    if size <= max_matrix_nodes:
+        return _scores_by_solving(nodes.select("node"), links, damping)
+    return _scores_by_joins(nodes.select("node"), size, stash(links), damping, tolerance)
 
 
-def shortest_paths(edges: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST_NODES) -> DataFrame:
+def shortest_paths(edges: DataFrame, max_matrix_nodes: int = MAX_MATRIX_NODES) -> DataFrame:
     """For each connected pair of different nodes, the least total `cost` and its fewest `hops`.
 
     Nodes and costs are whole numbers, and costs are positive. A small graph is broadcast and tasks
@@ -72,7 +54,7 @@ def shortest_paths(edges: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST_NO
     """
     edges = edges.select("source", "target", "cost").where("source != target")
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    if nodes.count() <= max_broadcast_nodes:
+    if nodes.count() <= max_matrix_nodes:
         return _paths_by_search(edges)
     return _paths_by_joins(edges)
 
@@ -108,6 +90,44 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _scores_by_solving(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    ids = nodes.toArrow().sort_by("node")
+    source, target, share = (column.to_numpy() for column in links.toArrow().columns)
+    passed_on = np.zeros((len(ids), len(ids)))
+    passed_on[np.searchsorted(ids["node"], target), np.searchsorted(ids["node"], source)] = share
+    # Every node gets the same even part. Its size only scales the solution, so 1 will do.
+    scores = np.linalg.solve(np.eye(len(ids)) - damping * passed_on, np.ones(len(ids)))
+    return nodes.sparkSession.createDataFrame(ids.append_column("score", [scores / scores.sum()]))
+
+
+def _scores_by_joins(
+    nodes: DataFrame, size: int, links: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
+    linked = links.selectExpr("source AS node", "true AS linked").distinct()
+    total, passed, change = 1.0, linked.count() / size, 1.0
+    state = nodes.withColumn("score", F.lit(1 / size))
+    while change > tolerance:
+        scores = before = state.select("node", (F.col("score") / total).alias("score"))
+        # What links don't carry is spread evenly. It is measured once per job, not once per step.
+        even = nodes.withColumn("score", F.lit((1 - damping * passed / total) / size))
+        for _ in range(STEPS_PER_JOB):
+            sent = links.join(scores.withColumnRenamed("node", "source"), "source").selectExpr(
+                "target AS node", f"{damping}D * share * score AS score"
+            )
+            scores = sent.union(even).groupBy("node").agg(F.sum("score").alias("score"))
+        state = stash(
+            union_by_name([scores, before.withColumnRenamed("score", "before"), linked])
+            .groupBy("node")
+            .agg(*(F.max(name).alias(name) for name in ("score", "before", "linked")))
+        )
+        total, passed, change = state.agg(
+            F.sum("score"),
+            sum_or_zero(F.when(F.col("linked"), F.col("score"))),
+            F.sum(F.abs(F.col("score") - F.col("before"))),
+        ).first()
+    return state.select("node", (F.col("score") / total).alias("score"))
+
+
 def _paths_by_search(edges: DataFrame) -> DataFrame:
     source, target, cost = (column.to_numpy() for column in edges.toArrow().columns)
     ids = np.union1d(source, target)
@@ -121,7 +141,7 @@ def _paths_by_search(edges: DataFrame) -> DataFrame:
         for start in (start for batch in batches for start in batch["id"].to_pylist()):
             best = _distances_from(graph.value, start)
             reached = np.flatnonzero((best > 0) & (best < _UNREACHED))
-            columns = [np.full(len(reached), ids[start]), ids[reached], *divmod(best[reached], size)]
+            columns = [ids[start].repeat(len(reached)), ids[reached], *divmod(best[reached], size)]
             yield pa.record_batch(columns, names=["source", "target", "cost", "hops"])
 
     paths = edges.sparkSession.range(size).mapInArrow(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions import quoted
+from tripmill.operators.sizing import estimated_bytes
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -14,11 +15,6 @@ BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 HOT_KEY_SHARE = 0.01
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, which for stored rows comes from their files. Starts no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinKind = "left"
 ) -> DataFrame:

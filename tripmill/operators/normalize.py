@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tripmill.functions.parsing import SAFE_INTEGER
+from tripmill.operators.sizing import spread_over_cores
 from tripmill.sources.scratch import stash
 
 SEPARATOR = "__"
@@ -68,7 +70,7 @@ def normalize(documents: DataFrame, id_column: str, text_column: str, root: str)
             yield pa.record_batch(list(zip(*chunk)), schema=_FLAT_ROWS)
 
     texts = documents.select(id_column, text_column).where(F.isnotnull(text_column))
-    flat = stash(texts.mapInArrow(flatten, from_arrow_schema(_FLAT_ROWS)))
+    flat = stash(spread_over_cores(texts).mapInArrow(flatten, from_arrow_schema(_FLAT_ROWS)))
     cells = stash(_cell_statistics(flat))
     if cells.count() > MAX_COLUMNS:
         raise ValueError(f"the documents have more than {MAX_COLUMNS} different fields")
@@ -124,7 +126,7 @@ def _cell_statistics(flat: DataFrame) -> DataFrame:
         .groupBy("table_name", "cell.key")
         .agg(
             F.count("*").alias("value_count"),
-            F.bool_and(F.col("cell.value").try_cast("bigint").isNotNull()).alias("whole"),
+            F.bool_and(F.col("cell.value").rlike(SAFE_INTEGER)).alias("whole"),
         )
         .withColumns({"value_kind": F.get(parts, 0), "column_name": F.get(parts, 2)})
     )

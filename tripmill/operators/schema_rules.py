@@ -1,10 +1,11 @@
-"""Holding a table to its declared column names and types before any row is written."""
+"""Bringing rows to their declared column names and types, or refusing them."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.parsing import safe_cast
 from tripmill.sources.schemas import Columns
 
 
@@ -28,6 +29,25 @@ class SchemaViolation(ValueError):
         self.difference = difference
 
 
+def cast_columns(rows: DataFrame, declared: Columns, strict: bool = False) -> DataFrame:
+    """The declared columns, found in any case and cast to their types. Absent ones are null.
+
+    A fraction is rounded to a whole number, halves to even, where Spark would cut it off. A value
+    that doesn't fit becomes null, or fails the job if `strict`.
+    """
+    found = {name.lower(): data_type for name, data_type in rows.dtypes}
+
+    def typed(name: str, data_type: str) -> Column | str:
+        if found.get(name) == data_type:
+            return name
+        value = F.col(name) if name in found else F.lit(None)
+        if found.get(name) in ("float", "double") and data_type in ("int", "bigint"):
+            value = F.rint(value)
+        return safe_cast(value, data_type, strict).alias(name)
+
+    return rows.toDF(*found).select(*(typed(name, kind) for name, kind in declared.items()))
+
+
 def compare_schema(rows: DataFrame, declared: Columns) -> SchemaDifference:
     """Column order, name case and nullability don't matter; decimal precision and scale do."""
     actual = [(name.lower(), data_type) for name, data_type in rows.dtypes]

@@ -5,63 +5,71 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions import ColumnOrName
+from tripmill.functions import computed_once, using
 from tripmill.functions.json_text import (
     REPEATED_KEYS_SETTING,
     is_json_number,
     is_json_text,
-    json_members,
-    json_value,
+    json_as,
     to_whole_number,
 )
-from tripmill.functions.parsing import computed_once
 from tripmill.operators.dedup import keep_best
+from tripmill.operators.sizing import spread_over_cores
 from tripmill.session import session_setting
 from tripmill.sources.scratch import stash
 from tripmill.sources.tables import TableSet
 
 log = logging.getLogger(__name__)
 
-# The parent table's text columns and where a book holds them.
+# The fields of a book. Those that the feed writes in more than one way are read as variants.
+BOOK = """struct<
+    key: string, title: string, subtitle: string, publish_date: string, notes: string,
+    number_of_pages: variant,
+    cover: struct<small: string, large: string>,
+    authors: array<variant>, publishers: array<variant>, subjects: array<variant>,
+    identifiers: struct<isbn_13: array<variant>, shelf_code: array<variant>>,
+    ebooks: array<struct<
+        availability: string,
+        formats: struct<text: struct<url: string>>,
+        loans: array<struct<days: bigint>>>>>"""
+
+# The parent table's text columns and the fields that they come from.
 TEXT_FIELDS = {
-    "book_key": "$.key",
-    "title": "$.title",
-    "subtitle": "$.subtitle",
-    "publish_date": "$.publish_date",
-    "notes": "$.notes",
+    "book_key": "key",
+    "title": "title",
+    "subtitle": "subtitle",
+    "publish_date": "publish_date",
+    "notes": "notes",
 }
-COVER_FIELDS = {"cover__small": "$.cover.small", "cover__large": "$.cover.large"}
+COVER_FIELDS = {"cover__small": "cover.small", "cover__large": "cover.large"}
 
 # The child tables whose elements are a name and an address, or plain text, and their lists.
 SIMPLE_LISTS = {
-    "books__authors": "$.authors",
-    "books__publishers": "$.publishers",
-    "books__subjects": "$.subjects",
-    "books__identifiers__isbn_13": "$.identifiers.isbn_13",
-    "books__identifiers__shelf_code": "$.identifiers.shelf_code",
+    "books__authors": "authors",
+    "books__publishers": "publishers",
+    "books__subjects": "subjects",
+    "books__identifiers__isbn_13": "identifiers.isbn_13",
+    "books__identifiers__shelf_code": "identifiers.shelf_code",
 }
 
-_EBOOKS = (
-    "array<struct<availability: string, formats: struct<text: struct<url: string>>, "
-    "loans: array<struct<days: bigint>>>>"
-)
-
 
 def parse_books(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The books, one nested row each, and the ids of the responses that are no JSON object.
 
     Payloads are parsed once and the result is stored, so each table reads only its own columns.
     """
+    members = computed_once(json_as("payload", f"map<string, {BOOK}>")).alias("members")
+    origin = ("response_id", "fetched_at")
     with session_setting(responses.sparkSession, REPEATED_KEYS_SETTING, "true"):
-        members = computed_once(json_members(json_value("payload"))).alias("members")
-        entries = responses.select("response_id", "fetched_at", members).select(
-            "response_id",
-            "fetched_at",
-            F.isnull("members").alias("unreadable"),
-            F.explode_outer("members").alias("bib_key", "book"),
+        parsed = stash(
+            spread_over_cores(responses)
+            .select(*origin, members)
+            .withColumn("unreadable", F.isnull("members"))
+            .select(*origin, "unreadable", F.explode_outer("members").alias("bib_key", "book"))
+            .where("unreadable OR book IS NOT NULL")
+            .withColumns(_book_columns())
+            .drop("book")
         )
-        kept = entries.where(F.col("unreadable") | json_members("book").isNotNull())
-        parsed = stash(kept.withColumns(_book_columns()).drop("book"))
     return parsed.where("NOT unreadable"), parsed.where("unreadable").select("response_id")
 
 
@@ -126,29 +134,25 @@ def subject_summary(books: DataFrame) -> DataFrame:
     )
 
 
-def _text_at(value: ColumnOrName, path: str) -> Column:
-    return F.try_variant_get(value, path, "string")
-
-
 def _book_columns() -> dict[str, Column]:
     def element(value: Column) -> Column:
-        return F.struct(
-            _text_at(value, "$.name").alias("name"),
-            _text_at(value, "$.url").alias("url"),
-            F.when(json_members(value).isNull(), _text_at(value, "$")).alias("value"),
+        return using(
+            value.try_cast("struct<name: string, url: string>"),
+            lambda fields: F.struct(
+                fields["name"].alias("name"),
+                fields["url"].alias("url"),
+                F.when(fields.isNull(), value.try_cast("string")).alias("value"),
+            ),
         )
 
-    pages = F.try_variant_get("book", "$.number_of_pages", "variant")
-    page_number = F.when(is_json_number(pages), _text_at(pages, "$"))
+    pages = F.col("book.number_of_pages")
+    page_number = F.when(is_json_number(pages), pages.try_cast("string"))
     return {
         "row_id": F.concat_ws("/", "response_id", "bib_key"),
-        **{name: _text_at("book", path) for name, path in (TEXT_FIELDS | COVER_FIELDS).items()},
+        **{name: F.col(f"book.{field}") for name, field in (TEXT_FIELDS | COVER_FIELDS).items()},
         "pages": page_number.try_cast("double"),
         "number_of_pages": to_whole_number(page_number),
-        "number_of_pages__v_text": F.when(is_json_text(pages), _text_at(pages, "$")),
-        **{
-            name: F.transform(F.try_variant_get("book", path, "array<variant>"), element)
-            for name, path in SIMPLE_LISTS.items()
-        },
-        "ebooks": F.try_variant_get("book", "$.ebooks", _EBOOKS),
+        "number_of_pages__v_text": F.when(is_json_text(pages), pages.try_cast("string")),
+        **{name: F.transform(f"book.{field}", element) for name, field in SIMPLE_LISTS.items()},
+        "ebooks": F.col("book.ebooks"),
     }

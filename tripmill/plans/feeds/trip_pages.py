@@ -9,11 +9,13 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions import computed_once
 from tripmill.functions.json_text import json_elements, to_number, to_whole_number
 from tripmill.functions.money import sum_or_zero, to_cents
 from tripmill.functions.parsing import parse_plain
 from tripmill.operators.joins import lookup_join
 from tripmill.operators.ranking import share_of
+from tripmill.operators.sizing import spread_over_cores
 from tripmill.sources.schemas import ddl
 from tripmill.sources.scratch import stash
 from tripmill.sources.tables import TableSet
@@ -46,9 +48,10 @@ def page_index(responses: DataFrame) -> DataFrame:
     """
     succeeded = F.col("http_status") == HTTP_OK
     trips = F.array_size(json_elements(F.when(succeeded, F.col("payload"))))
-    answers = responses.select("pull_id", "page_no", "response_id", "http_status", trips.alias("trips"))
     pages = stash(
-        answers.groupBy("pull_id", "page_no")
+        spread_over_cores(responses)
+        .withColumn("trips", computed_once(trips))
+        .groupBy("pull_id", "page_no")
         .agg(
             F.max(F.when(succeeded, F.struct("response_id", "trips"))).alias("last"),
             F.count_if(~succeeded).alias("failures"),
@@ -86,7 +89,7 @@ def page_trips(responses: DataFrame, pages: DataFrame) -> DataFrame:
             return parse_plain(text, data_type)
         return to_whole_number(text) if data_type == "bigint" else to_number(text)
 
-    read = responses.join(pages.where(_is_read()).select("response_id"), "response_id", "left_semi")
+    read = spread_over_cores(responses).join(pages.where(_is_read()), "response_id", "left_semi")
     elements = F.posexplode(json_elements("payload")).alias("list_idx", "element")
     return (
         read.select("pull_id", "page_no", elements)

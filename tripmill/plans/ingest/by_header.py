@@ -8,11 +8,13 @@ line: file_id, taxi_type, source_month, line_no (0 for the header) and line_text
 from collections import defaultdict
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.parsing import computed_once, parse_plain
+from tripmill.functions import computed_once
+from tripmill.functions.parsing import parse_plain
 from tripmill.operators.joins import lookup_join
+from tripmill.operators.sizing import spread_over_cores
 from tripmill.plans.ingest.months import MonthStore
 from tripmill.session import run_together
 from tripmill.sources.schemas import SERVICES, Columns
@@ -59,26 +61,26 @@ def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The non-empty data lines with their `fields`, and with the columns of their file's header."""
     data = lines.where("line_no > 0 AND line_text != ''").select("file_id", "line_no", "line_text")
     fields = computed_once(F.split("line_text", ",")).alias("fields")
-    return lookup_join(data, headers, ["file_id"], "inner").select("*", fields)
+    return lookup_join(spread_over_cores(data), headers, ["file_id"], "inner").select("*", fields)
 
 
 def parse_lines(lines: DataFrame, headers: DataFrame, columns: Columns) -> DataFrame:
-    """Each data line with its typed columns and a `problem`, which is null for a sound line."""
+    """Each data line with its typed columns. A bad line also has a `problem` and its text."""
     places = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name) - 1)
     split = split_lines(lines, headers.withColumn("places", places.cast("array<int>")))
-    texts = {name: F.expr(f"get(fields, places[{at}])") for at, name in enumerate(columns)}
-    values = F.struct(*(parse_plain(texts[n], kind).alias(n) for n, kind in columns.items()))
-
-    def unreadable(name: str) -> Column:
-        return F.when(F.isnull(f"values.{name}") & (texts[name] != ""), f"unreadable {name}")
-
-    miscounted = F.when(F.size("fields") != F.size("names"), "wrong number of fields")
-    problem = F.coalesce(miscounted, *map(unreadable, columns))
-    # A filter that spelled out all columns would also make Spark's constraint inference explode.
+    texts = [f"get(fields, places[{at}]) AS {name}_text" for at, name in enumerate(columns)]
+    values = {name: parse_plain(f"{name}_text", kind) for name, kind in columns.items()}
+    problems = [
+        "WHEN size(fields) != size(names) THEN 'wrong number of fields'",
+        *(f"WHEN {name} IS NULL AND {name}_text != '' THEN 'unreadable {name}'" for name in columns),
+    ]
+    # Each generator starts a new generated method. A single one would be too large to compile well.
     return (
-        split.withColumn("values", computed_once(values))
-        .withColumn("problem", computed_once(problem))
-        .select("file_id", "line_no", "line_text", "problem", "values.*", "source_month")
+        split.selectExpr("*", f"inline(array(struct({', '.join(texts)})))")
+        .withColumns(values)
+        .withColumn("problem", computed_once(F.expr(f"CASE {' '.join(problems)} END")))
+        .withColumn("line_text", F.when(F.isnotnull("problem"), F.col("line_text")))
+        .select("file_id", "line_no", "line_text", "problem", *columns, "source_month")
     )
 
 

@@ -7,13 +7,10 @@ to columns. Fields are counted by column before anything is shuffled.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.parsing import NUMBER, parse_plain
+from tripmill.functions.parsing import NUMBER, SAFE_INTEGER, parse_plain
 from tripmill.operators.unions import union_by_name
 from tripmill.plans.ingest.by_header import ID_COLUMNS, TEXT_COLUMNS, file_headers, split_lines
 
-# Digits that always fit a 64-bit integer.
-SAFE_INTEGER = r"\A-?[0-9]{1,18}\z"
-
 # The inferred types as bits, narrowest first. A value sets the bits of all types that it fits.
 _TYPE_BITS = {"integer": 1, "double": 2, "timestamp": 4}
 _COLUMN = ("taxi_type", "source_month", "column_name")

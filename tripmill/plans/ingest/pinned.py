@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.functions.parsing import parse_plain
-from tripmill.operators.joins import estimated_bytes
+from tripmill.operators.sizing import estimated_bytes
 from tripmill.operators.unions import union_by_name
 from tripmill.plans.ingest.landing import landed_months
 from tripmill.plans.ingest.months import Action, Month, MonthStore, Plan, months_to_write

@@ -15,6 +15,7 @@ from tripmill.session import run_together
 from tripmill.sources.csv_files import read_lines
 from tripmill.sources.datasets import literal_frame, without_time_prefix
 from tripmill.sources.schemas import trip_table
+from tripmill.sources.scratch import stash
 from tripmill.sources.tables import Table
 
 _LINE_OUTCOMES = "taxi_type string, source_month date, sound boolean, pickup_datetime timestamp_ntz"
@@ -65,7 +66,7 @@ class RawTables:
         """
         lines = lines.where(F.col("taxi_type") == taxi_type)
         headers = file_headers(lines)
-        parsed = parse_lines(lines, headers, file_columns(taxi_type))
+        parsed = stash(parse_lines(lines, headers, file_columns(taxi_type)))
         found, written = write_months(self.months, taxi_type, parsed, headers)
         months = {*found, *due}
         bad = parsed.where("problem IS NOT NULL")

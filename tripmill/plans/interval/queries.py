@@ -114,11 +114,11 @@ def latest_trips_preview(
     spark: SparkSession, data_dir: str, window: TimeWindow = WINDOW, count: int = 20
 ) -> DataFrame:
     """Preview the staged trips of a window by the newest of them."""
-    shown = ["trip_id", "tpep_pickup_datetime", "total_amount", "extracted_at"]
+    shown = ["tpep_pickup_datetime", "total_amount", "extracted_at"]
     log = Dataset(spark, data_dir)["trip_extracts"].where(window.holds("pickup_datetime"))
     trips = staging.valid_trips(log).select(*dict.fromkeys([*shown, *staging.TRIP_KEY]))
     newest = top_rows(staging.latest_versions(trips), staging.newest_first_order(), count, "row_no")
-    return newest.select("row_no", *shown)
+    return newest.select("row_no", staging.trip_id(), *shown)
 
 
 def top_payment_types(
@@ -129,9 +129,8 @@ def top_payment_types(
     totals = days.groupBy("payment_type_name").agg(
         F.sum("trip_count").alias("trip_count"), F.sum("total_amount").alias("total_amount")
     )
-    shares = totals.select(
-        "payment_type_name", "trip_count", share_of("trip_count").alias("trip_share"), "total_amount"
-    )
+    share = share_of("trip_count").alias("trip_share")
+    shares = totals.select("payment_type_name", "trip_count", share, "total_amount")
     return top_rows(shares, [F.desc("trip_count"), "payment_type_name"], count, "usage_rank")
 
 

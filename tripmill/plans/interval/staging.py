@@ -95,14 +95,16 @@ def rejection_reason() -> Column:
 
 
 def valid_trips(log: DataFrame) -> DataFrame:
-    """The valid rows under their staged names, with a trip id and whole passengers."""
-    passengers = F.rint("passenger_count").try_cast("int")
+    """The valid rows under their staged names, with passengers rounded, halves to even."""
     trips = log.where(is_valid()).withColumnsRenamed(RENAMED)
-    trip_id = readable_trip_id("vendor_id", "tpep_pickup_datetime", passengers)
-    trips = trips.withColumns({"trip_id": trip_id, "passenger_count": passengers})
+    trips = trips.withColumn("passenger_count", F.rint("passenger_count").try_cast("int"))
     return trips.select(*(name for name in STAGED_COLUMNS if name in trips.columns))
 
 
+def trip_id() -> Column:
+    return readable_trip_id("vendor_id", "tpep_pickup_datetime", "passenger_count").alias("trip_id")
+
+
 def latest_versions(trips: DataFrame, *within: ColumnOrName) -> DataFrame:
     """One row per trip, or per trip and `within`: the latest extraction, then the greatest total.
 
@@ -126,10 +128,12 @@ def stage_trips(log: DataFrame, payments: DataFrame, *within: ColumnOrName) -> D
     Invalid rows go first, so a trip whose newest version is broken keeps its last sound one.
     """
     names = payments.selectExpr("payment_type_id AS payment_type", "payment_type_name")
-    named = lookup_join(valid_trips(log), names, ["payment_type"]).withColumn(
-        "payment_type_name", fill_label("payment_type_name", UNKNOWN)
+    trips = latest_versions(valid_trips(log), *within).select(trip_id(), "*")
+    return (
+        lookup_join(trips, names, ["payment_type"])
+        .withColumn("payment_type_name", fill_label("payment_type_name", UNKNOWN))
+        .select(*STAGED_COLUMNS)
     )
-    return latest_versions(named.select(*STAGED_COLUMNS), *within)
 
 
 def newest_first(staged: DataFrame) -> DataFrame:

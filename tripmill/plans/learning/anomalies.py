@@ -7,11 +7,13 @@ is a group's median and quartiles, which the anomalies themselves barely move.
 """
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.joins import lookup_join
+from tripmill.operators.ranking import exact_percentiles
 from tripmill.sources.scratch import stash
 
 # The fact columns that scoring reads.
@@ -36,89 +38,96 @@ ANOMALY_THRESHOLD = 6.0
 QUARTILE_SPAN = 1.349
 # Flat fares have no spread at all. A difference of a tenth is never more than one deviation.
 MIN_SPREAD = 0.1
+# Quartiles are read from a histogram with steps of this width, about 2%.
+STEP = 0.02
+
+# Traits by which trips are alike, besides the fact's own columns. Each has few values.
+TRAITS = {
+    "hour": "hour(pickup_datetime)",
+    "tariff": "if(rate_code_id BETWEEN 1 AND 6, rate_code_id, NULL)",
+    "distance_band": "rint(4 * distance)",
+    "duration_band": "rint(2 * duration)",
+}
 
 
 @dataclass(frozen=True)
 class Aspect:
-    """A value, and what its peers share as SQL, from the closest group to the widest."""
+    """A fact column, and the traits that its peers share, from the closest group to the widest."""
 
     name: str
     column: str
     peers: tuple[str, ...]
 
-    def value(self) -> Column:
-        # Like a logarithm this turns ratios into differences, but it also takes 0 and negatives.
-        return F.asinh(F.col(self.column).cast("double"))
-
     def groups(self) -> list[Column]:
+        """An id for each of a trip's peer groups. The flags keep a null apart from its neighbour."""
         return [
-            F.expr(f"xxhash64('{self.name}', {level}, to_json(struct({shared})))")
-            for level, shared in enumerate([*self.peers, "true"])
+            F.xxhash64(F.lit(f"{self.name} {level}"), *traits, *map(F.isnull, traits))
+            for level, traits in enumerate([*map(str.split, self.peers), []])
         ]
 
 
-_MILES = "round(4 * asinh(trip_distance))"
-_MINUTES = "round(2 * asinh(trip_duration_minutes))"
-_TARIFF = "service_type, if(rate_code_id BETWEEN 1 AND 6, rate_code_id, NULL)"
-
 ASPECTS = (
     Aspect(
-        "distance",
-        "trip_distance",
-        ("pickup_zone, dropoff_zone", "pickup_borough, dropoff_borough"),
+        "distance", "trip_distance", ("pickup_zone dropoff_zone", "pickup_borough dropoff_borough")
+    ),
+    Aspect("duration", "trip_duration_minutes", ("distance_band hour", "distance_band")),
+    Aspect(
+        "fare",
+        "fare_amount",
+        ("service_type tariff distance_band duration_band", "tariff distance_band", "tariff"),
     ),
-    Aspect("duration", "trip_duration_minutes", (f"{_MILES}, hour(pickup_datetime)", _MILES)),
-    Aspect("fare", "fare_amount", (f"{_TARIFF}, {_MILES}, {_MINUTES}", f"{_TARIFF}, {_MILES}")),
 )
 
 
-def learn_norms(trips: DataFrame) -> DataFrame:
+def learn_norms(fact: DataFrame) -> DataFrame:
     """The `median` and `spread` of every peer `group` that is large enough, in one pass."""
     memberships = [
-        F.struct(group.alias("group"), aspect.value().alias("value"))
+        F.struct(group.alias("group"), (F.rint(F.col(aspect.name) / STEP) * STEP).alias("value"))
         for aspect in ASPECTS
         for group in aspect.groups()
     ]
-    low, median, high = (F.col("quartiles")[at] for at in range(3))
-    spread = F.greatest((high - low) / QUARTILE_SPAN, F.lit(MIN_SPREAD))
+    values = _with_traits(fact).select(F.inline(F.array(*memberships)))
+    quartiles = {"low": Fraction(1, 4), "median": Fraction(1, 2), "high": Fraction(3, 4)}
+    spread = F.greatest((F.col("high") - F.col("low")) / QUARTILE_SPAN, F.lit(MIN_SPREAD))
     return (
-        trips.select(F.inline(F.array(*memberships)))
-        .groupBy("group")
-        .agg(
-            F.count("value").alias("peers"),
-            F.percentile_approx("value", [0.25, 0.5, 0.75], 100).alias("quartiles"),
-        )
-        .where(F.col("peers") >= MIN_PEERS)
-        .select("group", median.alias("median"), spread.alias("spread"))
+        exact_percentiles(values, ["group"], "value", quartiles)
+        .where(F.col("row_count") >= MIN_PEERS)
+        .select("group", "median", spread.alias("spread"))
     )
 
 
-def score_trips(trips: DataFrame, norms: DataFrame) -> DataFrame:
+def score_trips(fact: DataFrame, norms: DataFrame) -> DataFrame:
     """Every trip with its signed deviation per aspect, their combined score and the main reason.
 
     A missing value has no deviation and adds nothing to the score.
     """
-    norms = stash(norms)
+    trips, norms = _with_traits(fact), stash(norms)
     for aspect in ASPECTS:
         deviation = F.lit(None)
         for group in aspect.groups():
-            against_group = (aspect.value() - F.col("median")) / F.col("spread")
+            against_group = (F.col(aspect.name) - F.col("median")) / F.col("spread")
             trips = (
                 lookup_join(trips.withColumn("group", group), norms, ["group"])
-                .withColumn(aspect.name, F.coalesce(deviation, against_group))
+                .withColumn(f"{aspect.name}_deviation", F.coalesce(deviation, against_group))
                 .drop(*norms.columns)
             )
-            deviation = F.col(aspect.name)
-    sizes = {aspect.name: F.coalesce(F.abs(aspect.name), F.lit(0.0)) for aspect in ASPECTS}
+            deviation = F.col(f"{aspect.name}_deviation")
+    sizes = {a.name: F.coalesce(F.abs(f"{a.name}_deviation"), F.lit(0.0)) for a in ASPECTS}
     score = F.sqrt(sum(size * size for size in sizes.values()))
-    largest = F.greatest(*(F.struct(size, F.lit(name).alias("name")) for name, size in sizes.items()))
+    largest = F.greatest(*(F.struct(sizes[name], F.lit(name).alias("name")) for name in sizes))
     return trips.select(
         "trip_id",
         "service_type",
         "pickup_datetime",
         *(aspect.column for aspect in ASPECTS),
-        *(F.col(name).alias(f"{name}_deviation") for name in sizes),
+        *(f"{name}_deviation" for name in sizes),
         score.alias("anomaly_score"),
         (score > ANOMALY_THRESHOLD).alias("is_anomaly"),
         F.when(score > ANOMALY_THRESHOLD, largest["name"]).alias("main_reason"),
     )
+
+
+def _with_traits(fact: DataFrame) -> DataFrame:
+    # Like a logarithm, asinh turns ratios into differences, but it also takes 0 and negatives.
+    values = {aspect.name: F.asinh(F.col(aspect.column).cast("double")) for aspect in ASPECTS}
+    return fact.withColumns(values).withColumns({n: F.expr(sql) for n, sql in TRAITS.items()})

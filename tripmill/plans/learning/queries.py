@@ -1,20 +1,23 @@
 """The learning jobs, each run from a folder of input tables."""
 
-from datetime import date, datetime
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmill.functions.times import TimeWindow
+from tripmill.functions.times import TimeWindow, wall_time
 from tripmill.plans.learning import anomalies, trip_models
 from tripmill.plans.learning.forecast import forecast_demand
 from tripmill.plans.learning.tariffs import fit_tariffs
 from tripmill.plans.learning.zone_clusters import cluster_profiles, hourly_profiles
 from tripmill.plans.reports.demand import with_pickup_borough
+from tripmill.plans.warehouse.staging import staged_trips
 from tripmill.plans.warehouse.trips import derive_fact
-from tripmill.sources.datasets import Dataset, raw_trips
+from tripmill.sources.datasets import Dataset, Inputs, raw_trips
 from tripmill.sources.scratch import stash
 
-TRAINING_CUTOFF = datetime(2020, 7, 1)
+TRAINING_CUTOFF = date(2020, 7, 1)
 DEMAND_HISTORY = TimeWindow.of_days(date(2019, 1, 1), date(2020, 12, 3))
 
 
@@ -24,19 +27,19 @@ def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_duration_model(
-    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Learn to predict trip duration from what is known at pickup, and score later trips."""
-    fact = derive_fact(Dataset(spark, data_dir), trip_models.DURATION_INPUT)
-    return trip_models.predict_durations(fact, cutoff)
+    earlier, later = _split_fact(Dataset(spark, data_dir), trip_models.DURATION_INPUT, cutoff)
+    return trip_models.predict_durations(trip_models.train_duration_model(earlier), later)
 
 
 def generous_tip_model(
-    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Learn how likely a card trip is to be tipped a fifth of its fare, and score later trips."""
-    fact = derive_fact(Dataset(spark, data_dir), trip_models.TIP_INPUT)
-    return trip_models.predict_generous_tips(fact, cutoff)
+    earlier, later = _split_fact(Dataset(spark, data_dir), trip_models.TIP_INPUT, cutoff)
+    return trip_models.predict_generous_tips(trip_models.train_tip_model(earlier), later)
 
 
 def borough_demand_forecast(
@@ -57,3 +60,9 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every trip for odd combinations of route, distance, time and fare."""
     trips = stash(derive_fact(Dataset(spark, data_dir), anomalies.ANOMALY_INPUT))
     return anomalies.score_trips(trips, anomalies.learn_norms(trips))
+
+
+def _split_fact(data: Inputs, columns: Collection[str], day: date) -> list[DataFrame]:
+    """The trips picked up before a day and from it on. Each raw row is shuffled for one side."""
+    staged, earlier = staged_trips(data), F.col("pickup_datetime") < wall_time(day)
+    return [derive_fact(data, columns, staged.where(side)) for side in (earlier, ~earlier)]

@@ -1,12 +1,12 @@
 """Predictions for single trips of the fact: how long one takes, and whether it is tipped well.
 
-Both are linear models over one-hot categories, so training is a few aggregations and scoring
-needs no shuffle. Categories come from the lookups and the clock, which keeps their number fixed.
-Each model learns only from trips before a cutoff and scores only the others.
+Every feature has a fixed, small set of values. Trips with equal features are therefore counted
+into one weighted example first, and training costs one aggregation however many trips there are.
+Scoring needs no shuffle.
 """
 
 from collections.abc import Mapping
-from datetime import datetime
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -17,120 +17,116 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.labels import VENDOR_NAMES
-from tripmill.functions.times import wall_time
 from tripmill.sources.scratch import stash
 
 # The fact columns that each model reads.
-DURATION_INPUT = (
-    "trip_id",
-    "service_type",
-    "vendor_id",
-    "pickup_datetime",
-    "pickup_borough",
-    "pickup_zone",
-    "dropoff_borough",
-    "trip_distance",
-    "trip_duration_minutes",
-)
-TIP_INPUT = (*DURATION_INPUT, "passenger_count", "payment_type", "fare_amount", "tip_amount")
-
-# Features as SQL: categories, which may be null or new, and numbers, which are always finite.
-_SETTING = {
-    "service": "service_type",
-    "origin": "pickup_zone",
-    "origin_borough": "pickup_borough",
-    "destination_borough": "dropoff_borough",
-}
-DURATION_CATEGORIES = _SETTING | {
-    "hour": "hour(pickup_datetime) + if(weekday(pickup_datetime) >= 5, 24, 0)",
-}
-DURATION_NUMBERS = {"log_miles": "ln(trip_distance)", "bend": "pow(ln(trip_distance), 2)"}
-TIP_CATEGORIES = _SETTING | {
-    "hour": "hour(pickup_datetime)",
-    "vendor": f"if(vendor_id IN {tuple(VENDOR_NAMES)}, vendor_id, NULL)",
-    "party": "if(passenger_count BETWEEN 0 AND 6, passenger_count, NULL)",
-}
-TIP_NUMBERS = {"log_fare": "ln(least(greatest(fare_amount, 1), 500))"}
-
-SHORTEST_MINUTES, LONGEST_MINUTES, LONGEST_MILES = 1, 180, 100
+_SETTING = ("trip_id", "service_type", "pickup_datetime", "pickup_borough")
+DURATION_INPUT = (*_SETTING, "dropoff_borough", "trip_distance", "trip_duration_minutes")
+TIP_INPUT = (*_SETTING, "vendor_id", "passenger_count", "payment_type", "fare_amount", "tip_amount")
+
+LONGEST_MINUTES = 180
+PLAUSIBLE_TRIP = f"""trip_duration_minutes BETWEEN 1 AND {LONGEST_MINUTES}
+                     AND trip_distance > 0 AND trip_distance <= 100"""
+
+# Cash tips aren't recorded, so only card trips show what passengers do.
+CARD_TRIP = "payment_type = 1 AND fare_amount > 0 AND tip_amount >= 0"
+GENEROUS = "5 * tip_amount >= fare_amount"
 
 # A category's effect is shrunk towards 0 as if this many further trips had shown none.
-PRIOR_TRIPS = 10
+PRIOR_TRIPS = 2
 
-# What is predicted when there is no earlier trip to learn from.
+# What is predicted when there was no trip to learn from.
 DEFAULT_MINUTES = 15.0
 DEFAULT_PROBABILITY = 0.5
 
 
-def predict_durations(fact: DataFrame, cutoff: datetime) -> DataFrame:
-    """The actual and predicted minutes of the plausible trips not picked up before the cutoff.
+@dataclass(frozen=True)
+class Features:
+    """Model inputs as SQL: categories, which may be null or new, and finite numbers."""
+
+    categories: Mapping[str, str]
+    numbers: Mapping[str, str]
+
+    def of(self, trips: DataFrame, *kept: str) -> DataFrame:
+        texts = (f"concat_ws('=', '{n}', {value}) AS {n}" for n, value in self.categories.items())
+        numbers = (f"double({value}) AS {name}" for name, value in self.numbers.items())
+        return trips.selectExpr(*kept, *texts, *numbers)
+
+    @property
+    def names(self) -> list[str]:
+        return [*self.categories, *self.numbers]
+
+
+_LOG_MILES = "rint(20 * ln(greatest(trip_distance, 0.1))) / 20"
+DURATION_FEATURES = Features(
+    {
+        "service": "service_type",
+        "origin": "pickup_borough",
+        "crosses_boroughs": "pickup_borough != dropoff_borough",
+        "hour": "hour(pickup_datetime) + if(weekday(pickup_datetime) >= 5, 24, 0)",
+    },
+    {"log_miles": _LOG_MILES, "bend": f"pow({_LOG_MILES}, 2)"},
+)
+TIP_FEATURES = Features(
+    {
+        "service": "service_type",
+        "origin": "pickup_borough",
+        "hour": "hour(pickup_datetime)",
+        "vendor": f"if(vendor_id IN {tuple(VENDOR_NAMES)}, vendor_id, NULL)",
+        "party": "if(passenger_count BETWEEN 0 AND 6, passenger_count, NULL)",
+    },
+    {"log_fare": "rint(5 * ln(least(greatest(fare_amount, 1), 500))) / 5"},
+)
+
 
-    The model is fitted to the logarithm of the duration, because traffic slows a trip by a factor.
-    """
-    minutes, miles = F.col("trip_duration_minutes"), F.col("trip_distance")
-    plausible = minutes.between(SHORTEST_MINUTES, LONGEST_MINUTES) & (miles > 0)
-    trips = fact.where(plausible & (miles <= LONGEST_MILES)).withColumns(
-        {"outcome": minutes, "label": F.ln(minutes)}
+def train_duration_model(fact: DataFrame) -> PipelineModel | None:
+    """Fit the logarithm of the duration, since traffic slows a trip by a factor."""
+    examples = (
+        DURATION_FEATURES.of(fact.where(PLAUSIBLE_TRIP), "trip_duration_minutes")
+        .groupBy(*DURATION_FEATURES.names)
+        .agg(F.avg(F.ln("trip_duration_minutes")).alias("label"), F.count("*").alias("count"))
     )
-    earlier, later = _split(trips, DURATION_CATEGORIES, DURATION_NUMBERS, cutoff)
-    model = fit(earlier, LinearRegression(solver="normal"), DURATION_CATEGORIES, DURATION_NUMBERS)
-    predicted = F.lit(DEFAULT_MINUTES)
+    return _fit(examples, DURATION_FEATURES, LinearRegression(solver="normal"))
+
+
+def predict_durations(model: PipelineModel | None, fact: DataFrame) -> DataFrame:
+    """The actual and the predicted minutes of each plausible trip."""
+    actual = "trip_duration_minutes AS actual_minutes"
+    trips = DURATION_FEATURES.of(fact.where(PLAUSIBLE_TRIP), "trip_id", actual)
+    minutes = F.lit(DEFAULT_MINUTES)
     if model:
-        later = model.transform(later)
-        predicted = F.least(F.exp("prediction"), F.lit(LONGEST_MINUTES))
-    actual = F.col("outcome").alias("actual_minutes")
-    return later.select("trip_id", actual, predicted.alias("predicted_minutes"))
-
-
-def predict_generous_tips(fact: DataFrame, cutoff: datetime) -> DataFrame:
-    """For card trips from the cutoff on: whether the tip was a fifth of the fare, and its chance.
-
-    Cash tips aren't recorded, so only card trips show what passengers do.
-    """
-    generous = F.col("tip_amount") * 5 >= F.col("fare_amount")
-    trips = fact.where(
-        "pickup_datetime IS NOT NULL AND payment_type = 1 AND fare_amount > 0 AND tip_amount >= 0"
-    ).withColumns({"outcome": generous, "label": generous.cast("double")})
-    earlier, later = _split(trips, TIP_CATEGORIES, TIP_NUMBERS, cutoff)
-    model = fit(earlier, LogisticRegression(family="binomial"), TIP_CATEGORIES, TIP_NUMBERS)
+        trips, minutes = model.transform(trips), F.least(F.exp("prediction"), F.lit(LONGEST_MINUTES))
+    return trips.select("trip_id", "actual_minutes", minutes.alias("predicted_minutes"))
+
+
+def train_tip_model(fact: DataFrame) -> PipelineModel | None:
+    """Fit the chance that a card trip is tipped at least a fifth of its fare."""
+    labelled = TIP_FEATURES.of(fact.where(CARD_TRIP), f"double({GENEROUS}) AS label")
+    examples = labelled.groupBy(*labelled.columns).count()
+    return _fit(examples, TIP_FEATURES, LogisticRegression(family="binomial", tol=1e-4))
+
+
+def predict_generous_tips(model: PipelineModel | None, fact: DataFrame) -> DataFrame:
+    """For each card trip, whether its tip was generous and how likely that was."""
+    trips = TIP_FEATURES.of(fact.where(CARD_TRIP), "trip_id", f"{GENEROUS} AS generous")
     chance = F.lit(DEFAULT_PROBABILITY)
     if model:
-        later, chance = model.transform(later), vector_to_array(F.col("probability"))[1]
-    return later.select("trip_id", F.col("outcome").alias("generous"), chance.alias("probability"))
-
-
-def fit(
-    examples: DataFrame,
-    estimator: Estimator,
-    categories: Mapping[str, str],
-    numbers: Mapping[str, str],
-) -> PipelineModel | None:
-    """Fit a linear estimator to rows with features and a `label`; None if there are no rows."""
-    size = examples.count()
-    if not size:
+        trips, chance = model.transform(trips), vector_to_array(F.col("probability"))[1]
+    return trips.select("trip_id", "generous", chance.alias("probability"))
+
+
+def _fit(examples: DataFrame, features: Features, estimator: Estimator) -> PipelineModel | None:
+    """Fit a linear estimator to examples with a `label` and a `count`; None if there are none."""
+    examples = stash(examples)
+    trips = examples.agg(F.sum("count")).first()[0]
+    if not trips:
         return None
+    categories = list(features.categories)
     indexes, vectors = ([f"{name}_{form}" for name in categories] for form in ("index", "vector"))
     stages = [
-        StringIndexer(inputCols=list(categories), outputCols=indexes, handleInvalid="keep"),
+        StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=vectors),
-        VectorAssembler(inputCols=[*numbers, *vectors], outputCol="features"),
-        estimator.setParams(regParam=PRIOR_TRIPS / size, standardization=False),
+        VectorAssembler(inputCols=[*features.numbers, *vectors], outputCol="features"),
+        estimator.setParams(weightCol="count", regParam=PRIOR_TRIPS / trips, standardization=False),
     ]
     return Pipeline(stages=stages).fit(examples)
-
-
-def _split(
-    trips: DataFrame, categories: Mapping[str, str], numbers: Mapping[str, str], cutoff: datetime
-) -> tuple[DataFrame, DataFrame]:
-    """The features of the trips before the cutoff and of the others, computed once and stored."""
-    examples = stash(
-        trips.withColumn("earlier", F.col("pickup_datetime") < wall_time(cutoff)).selectExpr(
-            "trip_id",
-            "earlier",
-            "outcome",
-            "label",
-            *(f"concat_ws('=', '{name}', {value}) AS {name}" for name, value in categories.items()),
-            *(f"double({value}) AS {name}" for name, value in numbers.items()),
-        )
-    )
-    return examples.where("earlier"), examples.where("NOT earlier")

@@ -11,11 +11,12 @@ from tripmill.functions.times import TimeWindow, wall_time
 from tripmill.operators.checks import log_failures, require, run_checks, unique_combination
 from tripmill.operators.incremental import high_water_mark, refresh_derived, upsert
 from tripmill.operators.schema_rules import enforce_schema
-from tripmill.operators.unions import union_by_name
+from tripmill.operators.unions import tagged_union
 from tripmill.plans.warehouse import marts, staging, trips
 from tripmill.plans.warehouse.quality import MODEL_TESTS, tests_for
 from tripmill.session import run_together
 from tripmill.sources.datasets import Inputs
+from tripmill.sources.published import read_seed
 from tripmill.sources.tables import Partition, Partitioning, Table
 
 DEV_WINDOW = TimeWindow(datetime(2019, 1, 1), datetime(2019, 2, 1))
@@ -104,6 +105,11 @@ class Warehouse:
         else:
             table.replace(rows)
 
+    def load_zone_seed(self, path: str) -> None:
+        """Replace the zone dimension with the contents of a CSV file."""
+        zones = read_seed(self.spark, "taxi_zone_lookup", path)
+        self.store("dim_zones", marts.zone_dimension(zones))
+
     def merge_trips(self, delta: DataFrame) -> None:
         """Upsert fact rows by trip id, however late they are."""
         upsert(self.table("fct_trips"), enforce_schema(delta, trips.FACT_COLUMNS), ["trip_id"])
@@ -135,11 +141,13 @@ class Warehouse:
         """Run the models' data tests, log those that fail, and store and return all results."""
 
         def results_of(model: str) -> DataFrame:
-            results = run_checks(self.read(model), tests_for(model, self.read))
-            return results.select(F.lit(model).alias("model"), "*")
+            return run_checks(self.read(model), tests_for(model, self.read))
 
         tested = [model for model in MODEL_TESTS if model in models]
-        results = union_by_name(run_together(self.spark, results_of, tested))
+        if not tested:
+            raise ValueError(f"only these models have tests: {list(MODEL_TESTS)}")
+        by_model = dict(zip(tested, run_together(self.spark, results_of, tested)))
+        results = tagged_union("model", by_model)
         self.store("test_results", results.withColumnRenamed("check_name", "test"))
         stored = self.read("test_results")
         log_failures(stored)
@@ -153,10 +161,8 @@ class Warehouse:
         raise ValueError(f"{model} has no test {test} on {column}")
 
     def row_counts(self, models: Collection[str] = MODELS) -> DataFrame:
-        return union_by_name(
-            self.read(model).agg(F.lit(model).alias("model"), F.count("*").alias("row_count"))
-            for model in models
-        )
+        count = F.count("*").alias("row_count")
+        return tagged_union("model", {model: self.read(model).agg(count) for model in models})
 
     def _compute(self, model: str) -> DataFrame:
         if model in LOOKUPS:

@@ -11,6 +11,7 @@ from tripmill.operators.checks import (
     Check,
     accepted_values,
     not_null,
+    primary_key,
     relationships,
     unique,
     unique_combination,
@@ -24,11 +25,6 @@ SOURCES = ("green_tripdata", "yellow_tripdata", "fhv_tripdata")
 WARN_AFTER_HOURS = 24
 ERROR_AFTER_HOURS = 48
 
-
-def primary_key(column: str) -> list[Check]:
-    return [unique(column), *not_null(column)]
-
-
 _TRIP_TESTS = [
     *primary_key("trip_id"),
     *not_null("vendor_id", "service_type", "pickup_datetime", "total_amount"),

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import TimeWindow
+from tripmill.operators.unions import union_by_name
 from tripmill.plans.warehouse import marts
 from tripmill.plans.warehouse.build import DEV_WINDOW, LOOKUPS, MODELS, Warehouse
-from tripmill.plans.warehouse.quality import freshness
+from tripmill.plans.warehouse.quality import freshness, tests_for
 from tripmill.plans.warehouse.staging import staged_trips
 from tripmill.plans.warehouse.trips import deduplicate, derive_fact
 from tripmill.sources.datasets import Dataset, Inputs
@@ -50,6 +51,24 @@ def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.test()
 
 
+def fact_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact and list each trip that has a required value missing or an unlisted zone."""
+    warehouse = _new_warehouse(spark, data_dir)
+    warehouse.build(["taxi_zone_lookup", "dim_zones"])
+    warehouse.load_new_trips()
+    return union_by_name(
+        warehouse.failing_rows("fct_trips", test.name, test.column).select(
+            F.lit(test.name).alias("test"),
+            F.lit(test.column).alias("column_name"),
+            F.col(test.column).cast("string").alias("value"),
+            "trip_id",
+            "service_type",
+        )
+        for test in tests_for("fct_trips", warehouse.read)
+        if test.name in ("not_null", "relationships")
+    )
+
+
 def stage_green(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish green trips that have a vendor as a view with the warehouse's names and types."""
     return _published_view(_new_warehouse(spark, data_dir), "stg_green_tripdata")

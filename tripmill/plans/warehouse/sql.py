@@ -192,3 +192,15 @@ dim_vendors AS (SELECT DISTINCT vendor_id FROM fct_trips),
 fct_monthly_zone_revenue AS ({_revenue_of("FROM fct_trips")}),
 results(model, test, column_name, failures) AS ({_FAILURE_COUNTS})
 SELECT *, failures = 0 AS passed FROM results"""
+
+FAILING_TRIPS = f"""
+SELECT if(column_name LIKE '%location_id', 'relationships', 'not_null') AS test, column_name, value,
+       trip_id, service_type
+FROM (SELECT trip_id, service_type,
+             unnest(['pickup_datetime', 'total_amount', 'pickup_location_id',
+                     'dropoff_location_id']) AS column_name,
+             unnest([pickup_datetime::VARCHAR, total_amount::VARCHAR, pickup_location_id::VARCHAR,
+                     dropoff_location_id::VARCHAR]) AS value
+      FROM ({TRIP_FACT}))
+WHERE if(test = 'not_null', value IS NULL,
+         value NOT IN (SELECT locationid::VARCHAR FROM taxi_zone_lookup))"""

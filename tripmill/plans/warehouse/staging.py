@@ -1,11 +1,12 @@
 """Raw trips under the warehouse's names and types."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.money import AMOUNT, to_amount
-from tripmill.functions.parsing import safe_cast
+from tripmill.functions.money import AMOUNT
+from tripmill.operators.schema_rules import cast_columns
 from tripmill.sources.datasets import Inputs, without_time_prefix
+from tripmill.sources.schemas import Columns
 
 SERVICE_TYPES = ("Green", "Yellow")
 
@@ -85,15 +86,6 @@ def staged_trips(data: Inputs) -> DataFrame:
     return union_services(stage_green(green), stage_yellow(yellow))
 
 
-def _stage(raw: DataFrame, columns: dict[str, str]) -> DataFrame:
-    trips = without_time_prefix(raw.toDF(*(RENAMED.get(n.lower(), n.lower()) for n in raw.columns)))
-    raw_types = dict(trips.dtypes)
-
-    def typed(name: str, data_type: str) -> Column | str:
-        if raw_types[name] == data_type:
-            return name
-        if (raw_types[name], data_type) == ("double", AMOUNT):
-            return to_amount(name).alias(name)
-        return safe_cast(name, data_type).alias(name)
-
-    return trips.select(*(typed(name, data_type) for name, data_type in columns.items()))
+def _stage(raw: DataFrame, columns: Columns) -> DataFrame:
+    renamed = raw.toDF(*(RENAMED.get(name, name) for name in map(str.lower, raw.columns)))
+    return cast_columns(without_time_prefix(renamed), columns)

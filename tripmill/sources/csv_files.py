@@ -38,7 +38,11 @@ def infer_schema(spark: SparkSession, path: str) -> StructType:
 def read_fields(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """Each data line's fields by position, as text. Missing ones are null, surplus ones dropped."""
     reader = spark.read.schema(ddl(dict.fromkeys(names, "string"))).options(**_TRIP_FILE)
-    return reader.csv(path)
+    fields = reader.csv(path)
+    if not all(file.endswith(".gz") for file in fields.inputFiles()):
+        return fields
+    # Gzip can't be split anyway, and only the whole-file parser keeps a line of nothing but spaces.
+    return reader.csv(path, multiLine=True)
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

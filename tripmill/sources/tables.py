@@ -187,6 +187,16 @@ class Table:
         stored = self.contents()
         self.publish(stored - stored.only(partitions) + self.write(rows), notes)
 
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier versions and of stopped runs, for their owner to clear away."""
+        used = self.contents().folders
+        unused = []
+        for load in map(posixpath.basename, files.glob(self.spark, f"{self.path}/load-*")):
+            parts = files.glob(self.spark, f"{self.path}/{load}/*=*")
+            folders = [f"{load}/{posixpath.basename(part)}" for part in parts] or [load]
+            unused += [f"{self.path}/{folder}" for folder in folders if folder not in used]
+        return unused
+
     def _record_path(self, version: int) -> str:
         return f"{self.path}/_versions/{version:08d}.json"
 
