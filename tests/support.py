@@ -2,13 +2,16 @@
 
 import math
 import os
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from tripmill.sources.datasets import literal_frame
 from tripmill.sources.schemas import TABLES, ddl
+from tripmill.sources.tables import Table
 
 at = datetime.fromisoformat
 
@@ -30,15 +33,38 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stopping_at_publish(table: Table):
+    """Expect the block to die just before it would publish a change to the table."""
+    publish = Table.publish
+
+    def stop(self, *arguments):
+        if self.path == table.path:
+            raise InterruptedError("stopped by the test")
+        publish(self, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "publish", stop)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def run_sql(sql: str, data_dir: str):
     """The result of DuckDB SQL over the input tables, as an Arrow table."""
     with duckdb.connect() as connection:
         for name in TABLES:
             path = f"{data_dir}/{name}.parquet"
-            connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).to_view(name)
+            pattern = f"{path}/*.parquet" if os.path.isdir(path) else path
+            connection.read_parquet(pattern).to_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The result of DuckDB SQL in the form of `rows_of`."""
+    result = run_sql(sql, data_dir)
+    return _sorted_rows(result, result.column_names)
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the columns, types and rows of the SQL, in any order."""
     actual, expected = frame.toArrow(), run_sql(sql, data_dir)

@@ -18,6 +18,7 @@ from tripmill.operators.ranking import share_of
 from tripmill.operators.unions import union_by_name
 from tripmill.sources.scratch import stash
 
+ENDS = ("source", "target")
 STEPS_PER_JOB = 6
 
 # A matrix for this many nodes takes 8 MB, which is small enough to solve directly or broadcast.
@@ -73,12 +74,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     for seed in count():
         if edges.isEmpty():
             break
-        ranked = (F.expr(f"struct(xxhash64({end}, {seed}), {end} AS node)") for end in edges.columns)
+        ranked = (F.expr(f"struct(xxhash64({end}, {seed}), {end} AS node)") for end in ENDS)
         first = F.min(F.least(*ranked))["node"].alias("component")
         merges.append(edges.groupBy(F.col("source").alias("node")).agg(first))
-        for end in ("source", "target"):
+        for end in ENDS:
             moved = edges.withColumnRenamed(end, "node").join(merges[-1], "node")
-            edges = moved.withColumnRenamed("component", end).select("source", "target")
+            edges = moved.withColumnRenamed("component", end).select(*ENDS)
         edges = stash(edges.where("source != target").distinct())
 
     labels = merges.pop()

@@ -32,9 +32,7 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
 
     Columns that the table lacks are added, and are null in the rows that stay.
     """
-    incoming = table.write(rows)
-    keys = table.read(incoming).select(*key)
-    _replace_matches(table, incoming, lambda stored, how: stored.join(keys, list(key), how))
+    _replace_matches(table, rows, lambda old, new, how: old.join(new, list(key), how))
 
 
 def delete_insert(
@@ -44,11 +42,11 @@ def delete_insert(
 
     The key may repeat any number of times on both sides. One with a null part matches nothing.
     """
-    incoming = table.write(rows)
-    keys = table.read(incoming).select(*key).distinct()
-    _replace_matches(
-        table, incoming, lambda stored, how: salted_join(stored, keys, key, how), notes
-    )
+
+    def match(old: DataFrame, new: DataFrame, how: JoinKind) -> DataFrame:
+        return salted_join(old, new.select(*key).distinct(), key, how)
+
+    _replace_matches(table, rows, match, notes)
 
 
 def merge(
@@ -63,9 +61,9 @@ def merge(
     If `combine` adds rows up instead of choosing one, use `notes` to make sure of merging once.
     """
     stored, incoming = table.contents(), table.write(rows)
-    keys = table.read(incoming).select(*key)
+    new = table.read(incoming.only(stored.partitions))
     hit = table.holding(
-        stored.only(incoming.partitions), lambda old: old.join(keys, list(key), "left_semi")
+        stored.only(incoming.partitions), lambda old: old.join(new, list(key), "left_semi")
     )
     contested = hit + incoming.only(hit.partitions)
     table.publish(stored + incoming - contested + _rewrite(table, contested, combine), notes)
@@ -88,27 +86,31 @@ def replace_window(table: Table, rows: DataFrame, column: str, window: TimeWindo
 def refresh_derived(derived: Table, source: Table, derive: Transform) -> set[Partition]:
     """Recompute the partitions of `derived` whose rows in `source` changed, and return them.
 
-    `derive` must keep each row in its partition. The derived table notes which version of the
-    source it has seen, so a refresh that never ran is made up by the next one.
+    Each partition of `derived` must follow from the source rows of the same day or month. The table
+    notes which version of the source it has seen, so the next refresh makes up for one that failed.
     """
-    version = source.version()
-    before, now = source.contents(derived.notes().get("source_version", 0)), source.contents(version)
-    changed = (now - before).partitions | (before - now).partitions
+    seen, version = derived.notes().get("source_version", 0), source.version()
+    before, now = source.contents(seen), source.contents(version)
+    parts = before.partitions | now.partitions
+    feeds = {part: part and derived.partitioning.of_day(part) for part in parts}
+    changed = {feeds[part] for part in (now - before).partitions | (before - now).partitions}
     if changed or not derived.exists():
-        rows = derive(source.read(now.only(changed)))
+        rows = derive(source.read(now.only({part for part in feeds if feeds[part] in changed})))
         derived.replace_partitions(rows, changed, {"source_version": version})
     return changed
 
 
 def _replace_matches(
     table: Table,
-    incoming: Contents,
-    match: Callable[[DataFrame, JoinKind], DataFrame],
+    rows: DataFrame,
+    match: Callable[[DataFrame, DataFrame, JoinKind], DataFrame],
     notes: Notes | None = None,
 ) -> None:
-    stored = table.contents()
-    hit = table.holding(stored.only(incoming.partitions), lambda old: match(old, "left_semi"))
-    survivors = _rewrite(table, hit, lambda old: match(old, "left_anti"))
+    stored, incoming = table.contents(), table.write(rows)
+    # Rows in a partition that is new can't match. The rest are late rows, which are usually few.
+    new = table.read(incoming.only(stored.partitions))
+    hit = table.holding(stored.only(incoming.partitions), lambda old: match(old, new, "left_semi"))
+    survivors = _rewrite(table, hit, lambda old: match(old, new, "left_anti"))
     table.publish(stored - hit + survivors + incoming, notes)
 
 

@@ -14,6 +14,9 @@ JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 HOT_KEY_SHARE = 0.01
 
+# Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
+SALTS_PER_TASK = 8
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinKind = "left"
@@ -31,7 +34,7 @@ def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: JoinK
     Only the rows of `other` with a hot key are copied. The result is that of a plain join.
     """
     is_hot = _hot_key_test(rows, on)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The input partition separates exact copies. Unlike a random salt, it is the same on a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

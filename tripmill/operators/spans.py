@@ -26,9 +26,10 @@ def daily_peaks(spans: DataFrame, key: Sequence[str], start: str, end: str) -> D
     last_day = date_of(F.col(end) - F.lit(timedelta.resolution))
     opens = F.greatest(start, day.cast("timestamp_ntz"))
     closes = F.least(end, F.date_add(day, 1).cast("timestamp_ntz"))
+    steps = F.stack(F.lit(2), opens, F.lit(1), closes, F.lit(-1)).alias("at", "step")
     changes = (
         spans.withColumn("day", F.explode(F.sequence(date_of(start), last_day)))
-        .select(*key, day, F.stack(F.lit(2), opens, F.lit(1), closes, F.lit(-1)).alias("at", "step"))
+        .select(*key, day, steps)
         .groupBy(*key, "day", "at")
         .agg(F.sum("step").alias("step"))
         .withColumn("slot", slot_number("at", SWEEP_SLOT))
@@ -61,7 +62,7 @@ def bursts(events: DataFrame, key: Sequence[str], time: str, gap: timedelta) ->
 
 
 def sessions(spans: DataFrame, key: Sequence[str], gap: timedelta) -> DataFrame:
-    """Join spans that overlap or lie at most `gap` apart. They may be bursts or earlier sessions."""
+    """Join bursts, and sessions found earlier, that overlap or lie at most `gap` apart."""
     in_order = Window.partitionBy(*key).orderBy("first", "last")
     reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(gap)
     return (

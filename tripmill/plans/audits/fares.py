@@ -30,7 +30,7 @@ SAME_TRIP = (
 
 
 def total_mismatches(trips: DataFrame) -> DataFrame:
-    """Per file and vendor, the trips whose total isn't the sum of their charges, and by how much."""
+    """Per file and vendor, the trips whose total isn't the sum of their charges, and the gap."""
     charges = [*map(to_cents, CHARGES), safe_cast("ehail_fee", CENTS)]
     gap = to_cents("total_amount") - sum(F.coalesce(charge, F.lit(0)) for charge in charges)
     return (

@@ -14,7 +14,6 @@ from tripmill.functions.json_text import json_elements, to_number, to_whole_numb
 from tripmill.functions.money import sum_or_zero, to_cents
 from tripmill.functions.parsing import parse_plain
 from tripmill.operators.joins import lookup_join
-from tripmill.operators.ranking import share_of
 from tripmill.operators.sizing import spread_over_cores
 from tripmill.sources.schemas import ddl
 from tripmill.sources.scratch import stash
@@ -123,7 +122,8 @@ def payment_summary(trips: DataFrame) -> DataFrame:
         F.min("trip_pickup_datetime").alias("first_pickup"),
         F.max("trip_pickup_datetime").alias("last_pickup"),
     )
-    share = share_of("trips").alias("trip_share")
+    totals = stash(totals)
+    share = (F.col("trips") / totals.agg(F.sum("trips")).scalar()).alias("trip_share")
     return totals.select("payment_method", "trips", share, *totals.columns[2:])
 
 
@@ -132,7 +132,7 @@ def _is_read() -> Column:
 
 
 def _stop_pages(pages: DataFrame) -> DataFrame:
-    """Per pull, the first page without trips among page 1 and those that follow a page with some."""
+    """Per pull, the first page without trips. It is page 1 or follows a page that has some."""
     page = F.col("page_no").cast("bigint")
     filled = (page >= 1) & (F.col("trips") > 0)
     candidates = F.when(filled, F.array(F.lit(1), page, page + 1)).otherwise(F.array(F.lit(1)))

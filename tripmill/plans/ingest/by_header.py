@@ -72,7 +72,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame, columns: Columns) -> DataF
     values = {name: parse_plain(f"{name}_text", kind) for name, kind in columns.items()}
     problems = [
         "WHEN size(fields) != size(names) THEN 'wrong number of fields'",
-        *(f"WHEN {name} IS NULL AND {name}_text != '' THEN 'unreadable {name}'" for name in columns),
+        *(f"WHEN {n} IS NULL AND {n}_text != '' THEN 'unreadable {n}'" for n in columns),
     ]
     # Each generator starts a new generated method. A single one would be too large to compile well.
     return (

@@ -23,7 +23,7 @@ _LINE_OUTCOMES = "taxi_type string, source_month date, sound boolean, pickup_dat
 
 @dataclass(frozen=True)
 class RawTables:
-    """Under one root: the converted months, the bad lines and the combined table of each service."""
+    """Each service's converted months, bad lines and combined table, under one root."""
 
     spark: SparkSession
     root: str

@@ -1,9 +1,10 @@
 """Trips whose values are each possible but don't fit together.
 
 Twelve miles is an ordinary distance, though not between neighbouring zones. So each value is held
-against the trips most like it: distance against the same route, duration against the same
-distance and time of day, and fare against the same tariff, distance and duration. What is normal
-is a group's median and quartiles, which the anomalies themselves barely move.
+against the trips most like it: distance against the same route, and each of distance, duration
+and fare against trips that agree in the others. What is normal is a group's median and quartiles,
+which a few anomalies barely move. Many equal faults can form a group of their own, but not in the
+aspect that leaves the faulty value out of the grouping.
 """
 
 from dataclasses import dataclass
@@ -45,35 +46,54 @@ STEP = 0.02
 TRAITS = {
     "hour": "hour(pickup_datetime)",
     "tariff": "if(rate_code_id BETWEEN 1 AND 6, rate_code_id, NULL)",
-    "distance_band": "rint(4 * distance)",
-    "duration_band": "rint(2 * duration)",
+    "distance_band": "rint(4 * asinh(trip_distance))",
+    "duration_band": "rint(2 * asinh(trip_duration_minutes))",
+    "fare_band": "rint(4 * asinh(fare_amount))",
 }
 
 
 @dataclass(frozen=True)
 class Aspect:
-    """A fact column, and the traits that its peers share, from the closest group to the widest."""
+    """A fact column, its value as SQL, and the traits that its peers share, closest group first."""
 
     name: str
     column: str
+    value: str
     peers: tuple[str, ...]
 
     def groups(self) -> list[Column]:
-        """An id for each of a trip's peer groups. The flags keep a null apart from its neighbour."""
+        """An id for each of a trip's peer groups. The flags make nulls count in it."""
         return [
             F.xxhash64(F.lit(f"{self.name} {level}"), *traits, *map(F.isnull, traits))
             for level, traits in enumerate([*map(str.split, self.peers), []])
         ]
 
 
+# Like a logarithm, asinh turns ratios into differences, but it also takes 0 and negatives. Time
+# and fare are taken per mile, so they still mean something where a distance has too few peers.
 ASPECTS = (
     Aspect(
-        "distance", "trip_distance", ("pickup_zone dropoff_zone", "pickup_borough dropoff_borough")
+        "route",
+        "trip_distance",
+        "asinh(trip_distance)",
+        ("pickup_zone dropoff_zone", "pickup_borough dropoff_borough"),
+    ),
+    Aspect(
+        "distance",
+        "trip_distance",
+        "asinh(trip_distance)",
+        ("tariff fare_band duration_band", "duration_band"),
+    ),
+    Aspect(
+        "duration",
+        "trip_duration_minutes",
+        "asinh(trip_duration_minutes) - asinh(trip_distance)",
+        ("distance_band hour", "distance_band"),
     ),
-    Aspect("duration", "trip_duration_minutes", ("distance_band hour", "distance_band")),
     Aspect(
         "fare",
         "fare_amount",
+        "asinh(fare_amount) - asinh(trip_distance)",
         ("service_type tariff distance_band duration_band", "tariff distance_band", "tariff"),
     ),
 )
@@ -119,7 +139,7 @@ def score_trips(fact: DataFrame, norms: DataFrame) -> DataFrame:
         "trip_id",
         "service_type",
         "pickup_datetime",
-        *(aspect.column for aspect in ASPECTS),
+        *dict.fromkeys(aspect.column for aspect in ASPECTS),
         *(f"{name}_deviation" for name in sizes),
         score.alias("anomaly_score"),
         (score > ANOMALY_THRESHOLD).alias("is_anomaly"),
@@ -128,6 +148,5 @@ def score_trips(fact: DataFrame, norms: DataFrame) -> DataFrame:
 
 
 def _with_traits(fact: DataFrame) -> DataFrame:
-    # Like a logarithm, asinh turns ratios into differences, but it also takes 0 and negatives.
-    values = {aspect.name: F.asinh(F.col(aspect.column).cast("double")) for aspect in ASPECTS}
-    return fact.withColumns(values).withColumns({n: F.expr(sql) for n, sql in TRAITS.items()})
+    columns = {aspect.name: aspect.value for aspect in ASPECTS} | TRAITS
+    return fact.withColumns({name: F.expr(value) for name, value in columns.items()})

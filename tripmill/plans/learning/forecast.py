@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.money import sum_or_zero
 from tripmill.functions.times import TimeWindow, date_of, each_day
+from tripmill.sources.scratch import stash
 
 LEVEL_WEEKS = 4
 PATTERN_WEEKS = 52
@@ -25,13 +26,13 @@ def forecast_demand(pickups: DataFrame, history: TimeWindow, days: int) -> DataF
     `pickups` has one row per trip with `pickup_borough` and `pickup_datetime`.
     """
     ahead = TimeWindow.of_days(history.last_day + timedelta(1), history.last_day + timedelta(days))
-    daily = (
+    daily = stash(
         pickups.where(TimeWindow(history.start, ahead.end).holds("pickup_datetime"))
         .groupBy("pickup_borough", date_of("pickup_datetime").alias("day"))
         .count()
     )
     forecast = (
-        _expected_by_weekday(daily, history)
+        _expected_by_weekday(daily.where(history.holds("day")), history)
         .withColumn("day", each_day(ahead.first_day, ahead.last_day))
         .where("weekday(day) = weekday")
     )
@@ -49,19 +50,16 @@ def _expected_by_weekday(daily: DataFrame, history: TimeWindow) -> DataFrame:
     level_weeks, pattern_weeks = min(LEVEL_WEEKS, whole_weeks), min(PATTERN_WEEKS, whole_weeks)
 
     def trips_in(weeks: int, chosen: Column | bool = True) -> Column:
-        return sum_or_zero(F.when(age.between(0, 7 * weeks - 1) & chosen, F.col("count")))
+        return sum_or_zero(F.when((age < 7 * weeks) & chosen, F.col("count")))
 
-    # Later days are masked and not filtered out, so that Spark scans the trips only once.
     weekdays = (
         daily.withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .groupBy("pickup_borough", "weekday")
         .agg(
-            F.bool_or(age >= 0).alias("has_history"),
             (trips_in(level_weeks) / level_weeks).alias("weekly_level"),
             trips_in(pattern_weeks, F.weekday("day") == F.col("weekday")).alias("on_weekday"),
             trips_in(pattern_weeks).alias("on_any_day"),
         )
-        .where("has_history")
     )
     city = Window.partitionBy("weekday")
     city_share = (F.sum("on_weekday").over(city) + 1) / (F.sum("on_any_day").over(city) + 7)

@@ -95,7 +95,8 @@ def predict_durations(model: PipelineModel | None, fact: DataFrame) -> DataFrame
     trips = DURATION_FEATURES.of(fact.where(PLAUSIBLE_TRIP), "trip_id", actual)
     minutes = F.lit(DEFAULT_MINUTES)
     if model:
-        trips, minutes = model.transform(trips), F.least(F.exp("prediction"), F.lit(LONGEST_MINUTES))
+        trips = model.transform(trips)
+        minutes = F.least(F.exp("prediction"), F.lit(LONGEST_MINUTES))
     return trips.select("trip_id", "actual_minutes", minutes.alias("predicted_minutes"))
 
 
@@ -111,7 +112,8 @@ def predict_generous_tips(model: PipelineModel | None, fact: DataFrame) -> DataF
     trips = TIP_FEATURES.of(fact.where(CARD_TRIP), "trip_id", f"{GENEROUS} AS generous")
     chance = F.lit(DEFAULT_PROBABILITY)
     if model:
-        trips, chance = model.transform(trips), vector_to_array(F.col("probability"))[1]
+        trips = model.transform(trips)
+        chance = vector_to_array(F.col("probability"))[1]
     return trips.select("trip_id", "generous", chance.alias("probability"))
 
 

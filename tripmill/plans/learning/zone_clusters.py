@@ -1,4 +1,4 @@
-"""Pickup locations grouped by when they are busy, such as commuter, business and nightlife areas."""
+"""Pickup locations grouped by when they are busy, such as commuter and nightlife areas."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -18,7 +18,8 @@ def hourly_profiles(trips: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
     """Per location with enough trips, its `profile`: the share of its pickups in each hour."""
     hours = (
         trips.dropna(subset=["pulocationid", "pickup_datetime"])
-        .groupBy(F.col("pulocationid").alias("location_id"), F.hour("pickup_datetime").alias("hour"))
+        .selectExpr("pulocationid AS location_id", "hour(pickup_datetime) AS hour")
+        .groupBy("location_id", "hour")
         .count()
     )
     shares = "transform(sequence(0, 23), hour -> coalesce(by_hour[hour], 0) / trips) AS profile"

@@ -49,10 +49,8 @@ LAYERS = (
 )
 MODELS = tuple(model for layer in LAYERS for model in layer)
 
-PARTITIONING = {
-    "fct_trips": Partitioning("month", "pickup_datetime"),
-    "fct_monthly_zone_revenue": Partitioning("month", "revenue_month"),
-}
+# 'month' or 'day'. A correction rewrites its trip's partition, so a very large fact wants days.
+FACT_GRAIN_SETTING = "spark.tripmill.fact.grain"
 
 
 @dataclass(frozen=True)
@@ -69,7 +67,13 @@ class Warehouse:
     window: TimeWindow | None = None
 
     def table(self, model: str) -> Table:
-        return Table(self.spark, f"{self.root}/{self.target}/{model}", PARTITIONING.get(model))
+        path = f"{self.root}/{self.target}/{model}"
+        if model == "fct_trips":
+            grain = self.spark.conf.get(FACT_GRAIN_SETTING, "month")
+            return Table(self.spark, path, Partitioning(grain, "pickup_datetime"))
+        if model == "fct_monthly_zone_revenue":
+            return Table(self.spark, path, Partitioning("month", "revenue_month"))
+        return Table(self.spark, path)
 
     def read(self, model: str) -> DataFrame:
         """A model's rows: stored ones for a table, current ones for a staging view."""

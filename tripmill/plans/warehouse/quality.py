@@ -13,7 +13,6 @@ from tripmill.operators.checks import (
     not_null,
     primary_key,
     relationships,
-    unique,
     unique_combination,
 )
 from tripmill.operators.unions import union_by_name

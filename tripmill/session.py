@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site per column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The same plans run for every batch and window. These two let them reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -35,13 +38,16 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def _size_for_one_machine(spark: SparkSession) -> None:
-    context = spark.sparkContext
-    for name in (
-        "spark.sql.shuffle.partitions",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism",
-    ):
-        if not context.getConf().contains(name):
-            spark.conf.set(name, context.defaultParallelism)
+    """Aim for one task per core, wherever the user has set nothing else."""
+    cores, configured = spark.sparkContext.defaultParallelism, spark.sparkContext.getConf()
+    defaults = {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    }
+    for name, value in defaults.items():
+        if not configured.contains(name):
+            spark.conf.set(name, value)
 
 
 @contextmanager

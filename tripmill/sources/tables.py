@@ -42,6 +42,10 @@ class Partitioning:
     grain: Literal["day", "month"]
     column: str
 
+    def __post_init__(self) -> None:
+        if self.grain not in ("day", "month"):
+            raise ValueError(f"partitions are by 'day' or 'month', not by {self.grain!r}")
+
     def of_rows(self) -> Column:
         return date_of(self.column) if self.grain == "day" else month_of(self.column)
 
@@ -170,6 +174,9 @@ class Table:
 
     def publish(self, contents: Contents, notes: Notes | None = None) -> None:
         """Make the contents the table's next version, and update its notes in the same step."""
+        grain = self.partitioning and self.partitioning.grain
+        if grain and not all(f"/{grain}=" in folder for folder in contents.folders):
+            raise ValueError(f"{self.path} isn't partitioned by {grain}; rebuild it in full")
         version = self.version()
         record = contents.to_json() | {"notes": {**self._record(version)["notes"], **(notes or {})}}
         files.write_new_text(self.spark, self._record_path(version + 1), json.dumps(record))
