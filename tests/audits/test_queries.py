@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_query_matches_sql
 from tripmill.plans.audits import queries, sql
 
 EXPECTED = {
@@ -20,5 +20,5 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
+def test_query_matches_its_sql(spark, data_dirs, query):
+    assert_query_matches_sql(spark, query, EXPECTED[query], data_dirs)

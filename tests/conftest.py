@@ -35,7 +35,12 @@ def empty_dir(tmp_path_factory):
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request):
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, odd_dir, empty_dir):
     """Every kind of input: generated trips, hand-made edge cases and no trips at all."""
-    return request.getfixturevalue(f"{request.param}_dir")
+    return [sample_dir, odd_dir, empty_dir]
+
+
+@pytest.fixture(params=range(3), ids=["sample", "odd", "empty"])
+def data_dir(request, data_dirs):
+    return data_dirs[request.param]

@@ -1,7 +1,13 @@
+from urllib.error import HTTPError
+
+import pytest
+
 from tests.support import rows_of, table_frame
 from tripmill.operators import joins
 from tripmill.plans.feeds import books, trip_pages
+from tripmill.sources import rest
 from tripmill.sources.datasets import Dataset
+from tripmill.sources.schemas import TABLES
 from tripmill.sources.tables import TableSet
 
 
@@ -39,3 +45,32 @@ def test_a_very_long_pull_stops_at_its_first_gap_without_a_broadcast(spark, monk
     ]
     index = trip_pages.page_index(table_frame(spark, "trip_api_pages", pages))
     assert rows_of(trip_pages.pull_audit(index)) == [(1, 2499, 2499, "missing", 500, 0)]
+
+
+def test_a_pull_goes_on_until_a_step_meets_an_empty_page(spark, tmp_path):
+    for page in range(1, 8):
+        (tmp_path / f"{page}.json").write_text(f'[{{"Fare_Amt": {page}}}]' if page < 7 else "[]")
+    responses = trip_pages.pull_pages(spark, f"{tmp_path.as_uri()}/{{}}.json", 3, pages_per_step=4)
+    assert responses.dtypes == list(TABLES["trip_api_pages"].items())
+    audit = trip_pages.pull_audit(trip_pages.page_index(responses))
+    assert rows_of(audit) == [(3, 6, 6, "empty", 0, 1)]
+
+
+def test_each_book_is_requested_once(spark, tmp_path):
+    (tmp_path / "ISBN:1").write_text('{"ISBN:1": {"title": "Été"}}')
+    keys = spark.range(3).selectExpr("if(id > 0, 'ISBN:1', NULL) AS bib_key")
+    parsed, _ = books.parse_books(books.fetch_books(keys, f"{tmp_path.as_uri()}/{{}}"))
+    assert rows_of(parsed, "bib_key", "title") == [("ISBN:1", "Été")]
+
+
+@pytest.mark.parametrize("status, attempts", [(404, 1), (429, 3), (503, 3)])
+def test_only_passing_failures_are_retried(monkeypatch, status, attempts):
+    asked = []
+
+    def refuse(url, timeout):
+        asked.append(url)
+        raise HTTPError(url, status, "refused", None, None)
+
+    monkeypatch.setattr(rest, "urlopen", refuse)
+    monkeypatch.setattr(rest, "RETRY_PAUSES_SECONDS", (0, 0))
+    assert (rest.get("https://feed.invalid/1"), len(asked)) == ((status, None), attempts)

@@ -9,6 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from tripmill.session import run_together
 from tripmill.sources.datasets import literal_frame
 from tripmill.sources.schemas import TABLES, ddl
 from tripmill.sources.tables import Table
@@ -65,6 +66,19 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
     return _sorted_rows(result, result.column_names)
 
 
+def assert_query_matches_sql(spark, query, sql: str, data_dirs: list[str]) -> None:
+    """The query agrees with the SQL on every input. The inputs run side by side to save time."""
+
+    def compare(data_dir):
+        try:
+            assert_matches_sql(query(spark, data_dir), sql, data_dir)
+        except Exception as failure:
+            failure.add_note(f"on the tables in {data_dir}")
+            raise
+
+    run_together(spark, compare, data_dirs)
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the columns, types and rows of the SQL, in any order."""
     actual, expected = frame.toArrow(), run_sql(sql, data_dir)

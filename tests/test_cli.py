@@ -70,7 +70,30 @@ def test_month_commands(run, tmp_path):
     assert outcomes("backfill-months {data} --root {tmp}/copy") == ["new", "missing"]
 
 
+def test_csv_months_feed_the_warehouse(run, tmp_path):
+    config = "datasets: [{taxi_types: [yellow, fhv], years: [2019], months: [1]}]"
+    files = {
+        "months.yaml": config,
+        "yellow/2019/01/a.csv": "VendorID,passenger_count\n9,1.0\n",
+        "fhv/2019/01/a.csv": "dispatching_base_num,SR_Flag\nB1,1\n",
+        "zones.csv": "locationid,borough,zone,service_zone\n1,NA,NA,N/A\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    run("load-months --landing {tmp} --root {tmp}/raw --config {tmp}/months.yaml")
+
+    def undated(model):
+        test = f"--failing {model} not_null pickup_datetime"
+        return run("warehouse-test {data} {root} --raw {tmp}/raw " + test)
+
+    assert rows_of(undated("stg_yellow_tripdata"), "vendor_id", "passenger_count") == [(9, 1)]
+    assert rows_of(undated("stg_fhv_tripdata"), "sr_flag") == [("1",)]
+    assert rows_of(run("load-zones --csv {tmp}/zones.csv {root}")) == [(1, "NA", "NA", "N/A")]
+
+
 def test_export_database_and_feed_commands(spark, run):
+    assert run("cluster {data} {root}").first().distinct_pickup_locations == 7
     assert run("export green {data} {root}").count() == 4
     loaded = run(f"database {{data}} --url {default_database(spark).url} --trip-table rides")
     assert rows_of(loaded.where("counts_match"), "target_table") == [("rides",), ("zone_lookup",)]

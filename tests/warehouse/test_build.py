@@ -106,7 +106,7 @@ def test_a_refused_fact_or_mart_leaves_its_table_alone(warehouse_of):
     assert (totals(warehouse), warehouse.read(MART).count()) == ([1], 1)
 
 
-def test_targets_are_apart_and_models_can_be_selected(warehouse_of):
+def test_targets_are_apart_and_models_can_be_selected(spark, warehouse_of):
     trips = [("2019-01-31", 1.0), ("2019-02-01", 2.0), (None, 3.0)]
     production = warehouse_of(*trips)
     development = warehouse_of(*trips, target="dev", window=TimeWindow.of_month(date(2019, 1, 1)))
@@ -115,6 +115,7 @@ def test_targets_are_apart_and_models_can_be_selected(warehouse_of):
     production.build(["fct_trips"])
     assert (totals(production), totals(development)) == ([1, 2, 3], [1])
     assert [production.table(name).version() for name in ("int_trips", "fct_trips")] == [1, 2]
+    assert spark.table("dev_stg_yellow_tripdata").count() == 1
     undated = production.failing_rows("fct_trips", "not_null", "pickup_datetime")
     assert rows_of(undated, "total_amount") == [(3,)]
     with pytest.raises(ValueError, match="unknown models"):

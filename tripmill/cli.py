@@ -7,6 +7,7 @@ import json
 import logging
 import os
 import pkgutil
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -14,21 +15,22 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill import plans
-from tripmill.functions.times import TimeWindow
+from tripmill.functions.times import TimeWindow, utc_now
 from tripmill.operators.normalize import normalize
-from tripmill.plans.feeds.books import load_books
-from tripmill.plans.feeds.trip_pages import load_trips
+from tripmill.plans.feeds.books import fetch_books, load_books
+from tripmill.plans.feeds.trip_pages import load_trips, pull_pages
 from tripmill.plans.ingest import months, pinned
 from tripmill.plans.ingest.database_load import TRIP_TABLE, ZONE_TABLE, load_database
 from tripmill.plans.ingest.landing import landed_months
 from tripmill.plans.ingest.raw_tables import RawTables
-from tripmill.plans.interval.job import DEFAULT_TAXI_TYPES, IntervalJob, utc_now
+from tripmill.plans.interval.job import DEFAULT_TAXI_TYPES, IntervalJob
 from tripmill.plans.layouts.export import export_months
+from tripmill.plans.layouts.tables import Layouts, basic_counts
 from tripmill.plans.warehouse.build import DEV_WINDOW, MODELS, Warehouse
 from tripmill.plans.warehouse.quality import MODEL_TESTS, freshness
 from tripmill.session import build_session
 from tripmill.sources.database import Database
-from tripmill.sources.datasets import Dataset, literal_frame
+from tripmill.sources.datasets import Dataset, Inputs, literal_frame
 from tripmill.sources.published import PublishedFiles
 from tripmill.sources.schemas import METERED_SERVICES, SERVICES, trip_table
 from tripmill.sources.tables import TableSet
@@ -57,12 +59,14 @@ ARGUMENTS = {
     "--output": {"help": "write the whole result to this new Parquet folder instead"},
     "--data": {"required": True, "help": "folder with the input tables"},
     "--published": {**_FLAG, "help": "--data has a Parquet file per month and CSV lookups"},
+    "--raw": {"help": "take the trips from this root of `load-months` instead of --data"},
     "--root": {"required": True, "help": "where the job keeps its tables"},
     "query": {"help": "a name from `tripmill list`"},
     "--target": {"choices": ["prod", "dev"], "default": "prod", "help": "dev takes one window"},
     "--dev-start": {**_TIME, "default": DEV_WINDOW.start},
     "--dev-end": {**_TIME, "default": DEV_WINDOW.end},
     "--select": {"nargs": "+", "choices": MODELS, "default": MODELS, "metavar": "MODEL"},
+    "--csv": {"required": True, "help": "the zone lookup, with a header"},
     "--failing": {"nargs": 3, "metavar": ("MODEL", "TEST", "COLUMN"), "help": "list its rows"},
     "--full-refresh": {**_FLAG, "help": "discard what is stored"},
     "--now": {**_TIME, "help": "the clock; by default the present in UTC"},
@@ -77,6 +81,7 @@ ARGUMENTS = {
     "--month": {"nargs": "+", "type": int, "default": months.ALL_MONTHS},
     "--force": {**_FLAG, "help": "write finished months again"},
     "--dry-run": {**_FLAG, "help": "only show what would be done"},
+    "--convert-only": {**_FLAG, "help": "leave the combined tables as they are"},
     "--landing": {"required": True, "help": "folder with <taxi type>/<year>/<month>/ CSV files"},
     "--sample-month": {**_DAY, "required": True, "help": "the month to infer the schema from"},
     "--files-per-month": {"type": int, "default": pinned.FILES_PER_MONTH},
@@ -86,13 +91,16 @@ ARGUMENTS = {
     "--trip-table": {"default": TRIP_TABLE},
     "--zone-table": {"default": ZONE_TABLE},
     "feed": {"choices": ["trips", "books", "books-any-schema"]},
+    "--endpoint": {"required": True, "help": "URL with {} for the page number or the book's key"},
+    "--pull-id": {"required": True, "type": int, "help": "a number that no earlier pull has"},
+    "--keys": {"required": True, "help": "text file with one key per line, such as ISBN:123"},
     "stream": {"choices": STREAMS},
     "--inbox": {"required": True, "help": "folder whose <table>.parquet/ folders receive files"},
     "--files-per-batch": {"type": int},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
 }
 
-_INPUT = ("--data", "--published")
+_INPUT = ("--data", "--published", "--raw")
 _WAREHOUSE = (*_INPUT, "--root", "--target", "--dev-start", "--dev-end")
 _MONTHS = ("--root", "--config", "--taxi-type", "--year", "--month", "--force")
 
@@ -147,6 +155,14 @@ def warehouse_test(spark: SparkSession, options: Options) -> DataFrame:
     return warehouse.test(options.select).orderBy("passed", "model", "test", "column_name")
 
 
+@command("--csv", "--root", "--target")
+def load_zones(spark: SparkSession, options: Options) -> DataFrame:
+    """Replace the warehouse's zone dimension from a CSV file."""
+    warehouse = Warehouse(spark, {}, options.root, options.target)
+    warehouse.load_zone_seed(options.csv)
+    return warehouse.read("dim_zones")
+
+
 @command(*_INPUT, "--now")
 def source_freshness(spark: SparkSession, options: Options) -> DataFrame:
     """Tell how old the newest pickup of each raw source is."""
@@ -170,13 +186,15 @@ def interval_catch_up(spark: SparkSession, options: Options) -> DataFrame:
     return job.completed_days.read().orderBy("run_date", ascending=False)
 
 
-@command("--landing", *_MONTHS, "--dry-run")
+@command("--landing", *_MONTHS, "--dry-run", "--convert-only")
 def load_months(spark: SparkSession, options: Options) -> DataFrame:
     """Load landed CSV months, each by its own header, into one raw table per service."""
     raw, selected = RawTables(spark, options.root), _selected_months(options)
     if options.dry_run:
         landed = landed_months(spark, options.landing)
         return _plan_rows(spark, raw.months.plan(selected, landed, options.force))
+    if options.convert_only:
+        return _plan_rows(spark, raw.convert(options.landing, selected, options.force))
     return raw.load(options.landing, selected, options.force).orderBy(*months.Month._fields)
 
 
@@ -206,6 +224,14 @@ def export(spark: SparkSession, options: Options) -> DataFrame:
     return export_months(rows, options.service, options.root).orderBy("table_name")
 
 
+@command(*_INPUT, "--root")
+def cluster(spark: SparkSession, options: Options) -> DataFrame:
+    """Store yellow trips partitioned by pickup date and ordered by vendor."""
+    table = Layouts(spark, options.root).clustered
+    table.replace(_data(spark, options)["yellow_tripdata"])
+    return basic_counts(table.read())
+
+
 @command(*_INPUT, "--url", "--user", "--trip-table", "--zone-table")
 def database(spark: SparkSession, options: Options) -> DataFrame:
     """Replace the green trip and zone tables in a relational database."""
@@ -214,6 +240,18 @@ def database(spark: SparkSession, options: Options) -> DataFrame:
     return load_database(_data(spark, options), target, options.trip_table, options.zone_table)
 
 
+@command("--endpoint", "--pull-id")
+def request_trips(spark: SparkSession, options: Options) -> DataFrame:
+    """Pull the paged trip feed. Keep the responses with --output."""
+    return pull_pages(spark, options.endpoint, options.pull_id)
+
+
+@command("--endpoint", "--keys")
+def request_books(spark: SparkSession, options: Options) -> DataFrame:
+    """Ask the book catalogue for each key. Keep the responses with --output."""
+    return fetch_books(spark.read.text(options.keys).toDF("bib_key"), options.endpoint)
+
+
 @command("feed", "--data", "--root")
 def load_feed(spark: SparkSession, options: Options) -> DataFrame:
     """Replace the tables loaded from a feed's landed responses."""
@@ -285,8 +323,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _data(spark: SparkSession, options: Options) -> Dataset:
-    return (PublishedFiles if options.published else Dataset)(spark, options.data)
+def _data(spark: SparkSession, options: Options) -> Inputs:
+    data = (PublishedFiles if options.published else Dataset)(spark, options.data)
+    return ChainMap(RawTables(spark, options.raw).as_inputs(), data) if options.raw else data
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:

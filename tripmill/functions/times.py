@@ -7,7 +7,7 @@ The functions here give the same answer in every session.
 
 from calendar import monthrange
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from tripmill.functions import ColumnOrName, as_column
 
 
+def utc_now() -> datetime:
+    """The clock that stamps extractions and responses."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def wall_time(moment: date | datetime) -> Column:
     """A literal time without a zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.money import AMOUNT_SUM, sum_or_zero, to_amount
-from tripmill.functions.times import month_of
+from tripmill.functions.times import month_of, wall_time
 from tripmill.operators.unions import union_by_name
 from tripmill.plans.warehouse.trips import trip_key
 
@@ -57,18 +57,21 @@ def reconcile(raw: DataFrame, staged: DataFrame, fact: DataFrame, mart: DataFram
     )
 
 
-def drift(rebuilt: DataFrame, incremental: DataFrame) -> DataFrame:
-    """Per service and month, the trips that the incremental fact lacks or holds in an old form."""
-    stored = incremental.selectExpr(
-        "trip_id", "struct(dropoff_datetime, total_amount) AS stored"
-    )
-    same = "stored.dropoff_datetime <=> dropoff_datetime AND stored.total_amount <=> total_amount"
-    gap = sum_or_zero("total_amount") - sum_or_zero("stored.total_amount")
+def drift(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per service and month, the trips that an update of the stored fact won't add or correct.
+
+    An update takes in the trips picked up after the newest stored one, so those count as current.
+    """
+    mark = stored.agg(F.max("pickup_datetime")).first()[0]
+    taken_in = F.col("pickup_datetime") > wall_time(mark) if mark else F.lit(True)
+    version, kept = F.struct("dropoff_datetime", "total_amount"), F.col("kept")
+    compared = rebuilt.join(stored.select("trip_id", version.alias("kept")), "trip_id", "left")
+    gap = sum_or_zero("total_amount") - sum_or_zero("kept.total_amount")
     return _by_month(
-        rebuilt.join(stored, "trip_id", "left"),
+        compared.withColumn("kept", F.when(taken_in, version).otherwise(kept)),
         full_trips=F.count("*"),
-        missing_trips=F.count_if(F.isnull("stored")),
-        stale_trips=F.count_if(F.isnotnull("stored") & ~F.expr(same)),
+        missing_trips=F.count_if(kept.isNull()),
+        stale_trips=F.count_if(kept != version),
         amount_gap=gap.cast(AMOUNT_SUM),
     )
 

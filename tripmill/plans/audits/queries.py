@@ -9,12 +9,12 @@ from tripmill.plans.audits import fares, layers, raw_files, raw_log
 from tripmill.plans.interval.queries import WINDOW
 from tripmill.plans.interval.staging import stage_window
 from tripmill.plans.warehouse.marts import TOTALS_INPUT, monthly_zone_totals
-from tripmill.plans.warehouse.queries import warehouse_incremental_run
+from tripmill.plans.warehouse.queries import SECOND_LOAD_FROM, split_files
 from tripmill.plans.warehouse.staging import staged_trips
 from tripmill.plans.warehouse.trips import derive_fact
 from tripmill.sources.datasets import Dataset, raw_trips
 from tripmill.sources.schemas import SERVICES
-from tripmill.sources.scratch import scratch_folder
+from tripmill.sources.scratch import scratch_folder, stash
 from tripmill.sources.tables import Table
 
 WATCHED_SERVICES = ("yellow", "green", "fhv")
@@ -28,10 +28,14 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.reconcile(raw_trips(data), staged_trips(data), fact, monthly_zone_totals(fact))
 
 
-def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the trips that the incremental fact has missed or left stale, against a rebuild."""
-    rebuilt = derive_fact(Dataset(spark, data_dir), layers.DRIFT_INPUT)
-    return layers.drift(rebuilt, warehouse_incremental_run(spark, data_dir))
+def incremental_drift_audit(
+    spark: SparkSession, data_dir: str, second_load_from: date = SECOND_LOAD_FROM
+) -> DataFrame:
+    """Find the trips that loading the fact in two runs misses or leaves stale."""
+    data = Dataset(spark, data_dir)
+    earlier, _ = split_files(data, second_load_from)
+    first_run = stash(derive_fact(earlier, layers.DRIFT_INPUT, exact_pickups=True))
+    return layers.drift(derive_fact(data, layers.DRIFT_INPUT, exact_pickups=True), first_run)
 
 
 def rejected_trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tripmill.functions.json_text import (
 from tripmill.operators.dedup import keep_best
 from tripmill.operators.sizing import spread_over_cores
 from tripmill.session import session_setting
+from tripmill.sources.rest import fetch
 from tripmill.sources.scratch import stash
 from tripmill.sources.tables import TableSet
 
@@ -53,6 +54,13 @@ SIMPLE_LISTS = {
 }
 
 
+def fetch_books(keys: DataFrame, url: str) -> DataFrame:
+    """Request each `bib_key`, for which `{}` in the URL stands, as rows of `book_responses`."""
+    requests = keys.select(F.replace(F.lit(url), F.lit("{}"), F.url_encode("bib_key")).alias("url"))
+    response_id = F.xxhash64("url", "fetched_at").alias("response_id")
+    return fetch(requests.dropna().distinct()).select(response_id, "fetched_at", "payload")
+
+
 def parse_books(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The books, one nested row each, and the ids of the responses that are no JSON object.
 

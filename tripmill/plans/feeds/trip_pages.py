@@ -5,8 +5,9 @@ sorted or gathered in one task, however many pages it has.
 """
 
 import logging
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions import computed_once
@@ -15,13 +16,16 @@ from tripmill.functions.money import sum_or_zero, to_cents
 from tripmill.functions.parsing import parse_plain
 from tripmill.operators.joins import lookup_join
 from tripmill.operators.sizing import spread_over_cores
-from tripmill.sources.schemas import ddl
+from tripmill.operators.unions import union_by_name
+from tripmill.sources.rest import fetch
+from tripmill.sources.schemas import TABLES, ddl
 from tripmill.sources.scratch import stash
 from tripmill.sources.tables import TableSet
 
 log = logging.getLogger(__name__)
 
 HTTP_OK = 200
+PAGES_PER_STEP = 64
 
 # The fields of a trip as the feed spells them, with their types.
 TRIP_FIELDS = {
@@ -39,6 +43,28 @@ TRIP_FIELDS = {
 }
 
 
+def pull_pages(
+    spark: SparkSession, url: str, pull_id: int, pages_per_step: int = PAGES_PER_STEP
+) -> DataFrame:
+    """Request the pages of one pull, as rows of `trip_api_pages`. `{}` in the URL is the page.
+
+    The feed doesn't say how many pages it has, so they are requested in parallel steps until one
+    step meets a page without trips.
+    """
+    steps = []
+    for first in count(1, pages_per_step):
+        pages = spark.range(first, first + pages_per_step).select(
+            (F.col("id") + (pull_id << 32)).alias("response_id"),
+            F.lit(pull_id).cast("bigint").alias("pull_id"),
+            F.col("id").cast("int").alias("page_no"),
+            F.replace(F.lit(url), F.lit("{}"), F.col("id").cast("string")).alias("url"),
+        )
+        steps.append(fetch(pages))
+        if steps[-1].where(_trips_on_page() > 0).count() < pages_per_step:
+            break
+    return union_by_name(steps).select(*TABLES["trip_api_pages"])
+
+
 def page_index(responses: DataFrame) -> DataFrame:
     """One row per requested page, with its pull's `stop_page`.
 
@@ -46,10 +72,9 @@ def page_index(responses: DataFrame) -> DataFrame:
     null if there is none. `failures` counts the other statuses.
     """
     succeeded = F.col("http_status") == HTTP_OK
-    trips = F.array_size(json_elements(F.when(succeeded, F.col("payload"))))
     pages = stash(
         spread_over_cores(responses)
-        .withColumn("trips", computed_once(trips))
+        .withColumn("trips", computed_once(_trips_on_page()))
         .groupBy("pull_id", "page_no")
         .agg(
             F.max(F.when(succeeded, F.struct("response_id", "trips"))).alias("last"),
@@ -127,6 +152,10 @@ def payment_summary(trips: DataFrame) -> DataFrame:
     return totals.select("payment_method", "trips", share, *totals.columns[2:])
 
 
+def _trips_on_page() -> Column:
+    return F.array_size(json_elements(F.when(F.col("http_status") == HTTP_OK, F.col("payload"))))
+
+
 def _is_read() -> Column:
     return (F.col("page_no") >= 1) & (F.col("page_no") < F.col("stop_page"))
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.operators.schema_rules import cast_columns
 from tripmill.operators.unions import union_by_name
 from tripmill.plans.ingest.by_header import file_columns, file_headers, parse_lines, write_months
 from tripmill.plans.ingest.landing import landed_months, month_of_file
@@ -14,7 +15,7 @@ from tripmill.plans.ingest.months import BY_SOURCE_MONTH, Month, MonthStore, Pla
 from tripmill.session import run_together
 from tripmill.sources.csv_files import read_lines
 from tripmill.sources.datasets import literal_frame, without_time_prefix
-from tripmill.sources.schemas import trip_table
+from tripmill.sources.schemas import SERVICES, TABLES, trip_table
 from tripmill.sources.scratch import stash
 from tripmill.sources.tables import Table
 
@@ -38,6 +39,17 @@ class RawTables:
     def combined(self, taxi_type: str) -> Table:
         return Table(self.spark, f"{self.root}/{trip_table(taxi_type)}")
 
+    def as_inputs(self) -> dict[str, DataFrame]:
+        """The loaded tables with their declared names and types, as input for the other jobs."""
+        inputs = {}
+        for taxi_type in filter(self.months.finished, SERVICES):
+            name, rows = trip_table(taxi_type), self.combined(taxi_type).read()
+            if "sr_flag" in rows.columns:
+                # Where this number is declared as text, it should read `1` and not `1.0`.
+                rows = rows.withColumn("sr_flag", F.col("sr_flag").try_cast("int"))
+            inputs[name] = cast_columns(rows, TABLES[name])
+        return inputs
+
     def load(self, landing: str, selected: Sequence[Month], force: bool = False) -> DataFrame:
         """Convert the selected months, replace their services' tables and report on each month."""
         self.convert(landing, selected, force)

@@ -2,14 +2,21 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import batched, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.money import sum_or_zero
-from tripmill.functions.times import TimeWindow, date_of, each_day, months_through, wall_time
+from tripmill.functions.times import (
+    TimeWindow,
+    date_of,
+    each_day,
+    months_through,
+    utc_now,
+    wall_time,
+)
 from tripmill.operators.checks import log_failures, require, run_checks
 from tripmill.operators.incremental import replace_window
 from tripmill.operators.unions import tagged_union, union_by_name
@@ -30,11 +37,6 @@ DEFAULT_TAXI_TYPES = ("yellow",)
 DAYS_PER_STEP = 92
 
 
-def utc_now() -> datetime:
-    """The clock that stamps extractions."""
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 class IntervalJob:
     """The job's tables under one root, and the steps that fill them.
 

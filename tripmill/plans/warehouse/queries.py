@@ -167,6 +167,6 @@ def _new_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _published_view(warehouse: Warehouse, model: str) -> DataFrame:
     warehouse.build([model])
-    view = warehouse.spark.table(f"{warehouse.target}_{model}")
+    view = warehouse.read(model)
     log.info("%s has %d rows", model, view.count())
     return view

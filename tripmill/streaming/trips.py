@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from tripmill.functions.times import month_of
+from tripmill.functions.times import month_of, utc_now
 from tripmill.operators.incremental import merge, refresh_derived
 from tripmill.operators.schema_rules import enforce_schema
 from tripmill.operators.unions import union_by_name
 from tripmill.plans.interval import report, staging
-from tripmill.plans.interval.job import IntervalJob, utc_now
+from tripmill.plans.interval.job import IntervalJob
 from tripmill.plans.warehouse.build import Warehouse
 from tripmill.plans.warehouse.staging import staged_trips
 from tripmill.plans.warehouse.trips import FACT_COLUMNS, best_versions, derive_fact
