@@ -7,24 +7,17 @@ from pyspark.sql import functions as F
 
 from tests.support import at, rows_of, run_sql, sql_rows, table_frame
 from tripmill.functions.times import TimeWindow
-from tripmill.plans.audits.sql import RAW_METERED
-from tripmill.plans.learning import anomalies, queries
+from tripmill.plans.learning import anomalies, queries, sql
 from tripmill.plans.learning.forecast import forecast_demand
 from tripmill.plans.learning.tariffs import fit_tariffs
 from tripmill.plans.learning.zone_clusters import cluster_profiles
-from tripmill.plans.warehouse.sql import TRIP_FACT
 from tripmill.plans.warehouse.trips import derive_fact
 from tripmill.sources.datasets import Dataset, literal_frame, raw_trips
 
 
 def test_tariffs_equal_a_direct_least_squares_fit(spark, sample_dir):
-    training = f"""
-        SELECT taxi_type, fare_amount AS fare, 1 AS base, trip_distance AS miles,
-               epoch(dropoff_datetime - pickup_datetime) / 60 AS duration
-        FROM {RAW_METERED} WHERE ratecodeid = 1 AND fare > 0 AND fare <= 500 AND miles > 0
-                             AND miles <= 100 AND duration BETWEEN 1 AND 180"""
-    expected = []
-    for taxi_type, trips in run_sql(training, sample_dir).to_pandas().groupby("taxi_type"):
+    expected, training = [], run_sql(sql.STANDARD_RATE_TRIPS, sample_dir).to_pandas()
+    for taxi_type, trips in training.groupby("taxi_type"):
         rates, (squares,), *_ = np.linalg.lstsq(trips[["base", "miles", "duration"]], trips.fare)
         figures = map(pytest.approx, [*rates, np.sqrt(squares / len(trips))])
         expected.append((taxi_type, len(trips), *figures))
@@ -49,12 +42,8 @@ def test_a_tariff_that_is_not_unique_is_null(spark, rides):
 
 
 def test_every_later_plausible_trip_gets_a_duration(spark, data_dir):
-    later = f"""
-        SELECT trip_id, trip_duration_minutes FROM ({TRIP_FACT})
-        WHERE pickup_datetime >= '2020-07-01' AND trip_duration_minutes BETWEEN 1 AND 180
-          AND trip_distance > 0 AND trip_distance <= 100"""
     scored = rows_of(queries.trip_duration_model(spark, data_dir))
-    assert [row[:2] for row in scored] == sql_rows(later, data_dir)
+    assert [row[:2] for row in scored] == sql_rows(sql.LATER_DURATIONS, data_dir)
     assert all(0 <= minutes <= 180 for *_, minutes in scored)
 
 
@@ -65,12 +54,8 @@ def test_durations_are_predicted_far_better_than_by_a_constant(spark, sample_dir
 
 
 def test_every_later_card_trip_gets_a_probability(spark, data_dir):
-    later = f"""
-        SELECT trip_id, 5 * tip_amount >= fare_amount FROM ({TRIP_FACT})
-        WHERE pickup_datetime >= '2020-07-01' AND payment_type = 1 AND fare_amount > 0
-          AND tip_amount >= 0"""
     scored = rows_of(queries.generous_tip_model(spark, data_dir))
-    assert [row[:2] for row in scored] == sql_rows(later, data_dir)
+    assert [row[:2] for row in scored] == sql_rows(sql.LATER_TIPS, data_dir)
     assert all(0 <= chance <= 1 for *_, chance in scored)
 
 
@@ -89,12 +74,7 @@ def test_without_earlier_trips_the_prediction_is_a_constant(spark, odd_dir, quer
 
 
 def test_forecast_covers_each_borough_and_beats_repeating_the_last_week(spark, data_dir):
-    daily = """
-        SELECT coalesce(borough, 'Unknown Borough'), tpep_pickup_datetime::DATE AS pickup_date,
-               count(*)
-        FROM yellow_tripdata LEFT JOIN taxi_zone_lookup ON locationid = pulocationid
-        WHERE pickup_date >= '2019-01-01' GROUP BY 1, 2"""
-    demand = {(borough, day): trips for borough, day, trips in sql_rows(daily, data_dir)}
+    demand = {(name, day): trips for name, day, trips in sql_rows(sql.DAILY_DEMAND, data_dir)}
     first = date(2020, 12, 4)
     boroughs = sorted({borough for borough, day in demand if day < first})
     wanted = [(borough, first + timedelta(n)) for borough in boroughs for n in range(28)]
@@ -118,8 +98,7 @@ def test_forecast_is_learned_from_the_history_alone(spark):
 
 
 def test_zone_clusters_are_a_stable_and_useful_split(spark, sample_dir):
-    hours = f"SELECT pulocationid AS id, hour(pickup_datetime) AS h FROM {RAW_METERED}"
-    counts = run_sql(hours, sample_dir).to_pandas().value_counts().unstack(fill_value=0)
+    counts = run_sql(sql.PICKUP_HOURS, sample_dir).to_pandas().value_counts().unstack(fill_value=0)
     counts = counts[counts.sum(axis=1) >= 20].sort_index()
     profiles = counts.div(counts.sum(axis=1), axis=0).to_numpy()
 
@@ -155,5 +134,5 @@ def test_planted_anomalies_stand_out(spark, sample_dir, column):
 
 def test_every_trip_gets_a_finite_anomaly_score(spark, data_dir):
     scores = rows_of(queries.trip_anomaly_scores(spark, data_dir), "trip_id", "anomaly_score")
-    assert [row[:1] for row in scores] == sql_rows(f"SELECT trip_id FROM ({TRIP_FACT})", data_dir)
+    assert [row[:1] for row in scores] == sql_rows(sql.TRIP_IDS, data_dir)
     assert all(0 <= score < float("inf") for _, score in scores)

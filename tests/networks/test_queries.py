@@ -2,19 +2,12 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_matches_sql, rows_of, sql_rows
-from tripmill.plans.audits.sql import RAW_METERED
 from tripmill.plans.networks import queries, sql
 
-JOURNEYS = f"""(
-FROM {RAW_METERED} WHERE pulocationid <> dolocationid
-AND pulocationid IN (SELECT locationid FROM taxi_zone_lookup)
-AND dolocationid IN (SELECT locationid FROM taxi_zone_lookup))"""
-
 
 def test_flow_rank_equals_power_iteration(spark, data_dir):
     zones = dict(sql_rows("SELECT locationid, zone FROM taxi_zone_lookup", data_dir))
-    flows = f"SELECT pulocationid, dolocationid, count(*) FROM {JOURNEYS} GROUP BY ALL"
-    weights = {(a, b): trips for a, b, trips in sql_rows(flows, data_dir)}
+    weights = {(a, b): trips for a, b, trips in sql_rows(sql.ZONE_FLOWS, data_dir)}
     scores = brute_force.pagerank(list(zones), weights)
 
     def traffic(zone, end):
@@ -27,12 +20,7 @@ def test_flow_rank_equals_power_iteration(spark, data_dir):
 
 
 def test_fastest_paths_equal_a_search_from_every_zone(spark, data_dir):
-    medians = f"""
-        SELECT pulocationid, dolocationid, list_sort(list(elapsed))[(count(*) + 1) // 2]
-        FROM (SELECT *, date_sub('second', pickup_datetime, dropoff_datetime) AS elapsed
-              FROM {JOURNEYS})
-        WHERE elapsed BETWEEN 60 AND 10800 GROUP BY 1, 2"""
-    legs = {(a, b): seconds for a, b, seconds in sql_rows(medians, data_dir)}
+    legs = {(a, b): seconds for a, b, seconds in sql_rows(sql.LEG_SECONDS, data_dir)}
     assert rows_of(queries.zone_fastest_paths(spark, data_dir)) == [
         (*path, legs.get(path[:2])) for path in brute_force.shortest_paths(legs)
     ]

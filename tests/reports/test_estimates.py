@@ -1,29 +1,21 @@
 import pytest
 
 from tests.support import plan_of, rows_of, sql_rows
-from tripmill.plans.audits.sql import PICKUP_MONTH, RAW_METERED
-from tripmill.plans.reports import queries
+from tripmill.plans.reports import queries, sql
 from tripmill.plans.reports.estimates import FARE_QUANTILES
 
 
 def test_distinct_estimates_are_close_to_the_true_counts(spark, data_dir):
-    exact = f"""
-        SELECT taxi_type, source_month, count(*),
-               count(DISTINCT (vendorid, pickup_datetime, pulocationid)),
-               count(DISTINCT (pulocationid, dolocationid))
-        FROM {RAW_METERED} WHERE vendorid IS NOT NULL GROUP BY taxi_type, ROLLUP (source_month)"""
     assert rows_of(queries.approx_distinct_trips(spark, data_dir)) == [
         (*row[:3], *(pytest.approx(count, rel=0.05, abs=2) for count in row[3:]))
-        for row in sql_rows(exact, data_dir)
+        for row in sql_rows(sql.DISTINCT_TRIPS, data_dir)
     ]
 
 
 def test_fare_quantiles_are_fares_of_nearly_the_right_rank(spark, data_dir):
-    groups = f"""
-        SELECT taxi_type, {PICKUP_MONTH}, list(fare_amount) FROM {RAW_METERED}
-        WHERE pickup_datetime IS NOT NULL AND fare_amount > 0 AND trip_distance > 0 GROUP BY 1, 2"""
+    groups = sql_rows(sql.MONTHLY_FARES, data_dir)
     estimates = rows_of(queries.approx_fare_quantiles(spark, data_dir))
-    for found, (*group, fares) in zip(estimates, sql_rows(groups, data_dir), strict=True):
+    for found, (*group, fares) in zip(estimates, groups, strict=True):
         assert found[:3] == (*group, len(fares))
         assert list(found[3:]) == sorted(found[3:])
         for estimate, share in zip(found[3:], FARE_QUANTILES.values()):

@@ -27,6 +27,15 @@ def test_fields_go_by_position_and_quotes_are_text(spark, tmp_path):
     assert rows_of(fields) == [('"x', 'y"'), ("#1", None), ("1", "2"), ("A", "B")]
 
 
+def test_damaged_lines_cost_no_other_line(spark, tmp_path):
+    # The zero bytes and the runaway line are made up for the test.
+    lines = ["A,B", "\0x,\0", " ", "1," * 50_000, "\\,2"]
+    (tmp_path / "trips.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    fields = csv_files.read_fields(spark, str(tmp_path), ["a", "b"])
+    assert rows_of(fields) == [("\0x", "\0"), (" ", None), ("1", "1"), ("\\", "2")]
+    assert csv_files.infer_schema(spark, str(tmp_path)).names == ["A", "B"]
+
+
 def test_seed_text_arrives_exactly_as_written(spark, tmp_path):
     text = 'LocationID,Borough,Zone,service_zone\n1,NA,"The ""Loop"", Côte",N/A\n2,,"", x \n'
     (tmp_path / "taxi_zone_lookup.csv").write_text(text)

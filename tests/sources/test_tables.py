@@ -8,7 +8,7 @@ from tests.support import at, rows_of
 from tripmill.functions.times import TimeWindow
 from tripmill.sources import files, scratch
 from tripmill.sources.datasets import literal_frame
-from tripmill.sources.tables import Partitioning, Table, TableSet
+from tripmill.sources.tables import ConcurrentChange, Partitioning, Table, TableSet
 
 
 @pytest.fixture
@@ -41,6 +41,14 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_read(spark, table):
     assert table.unused_folders() == old_folders
 
 
+def test_a_change_never_undoes_one_that_it_has_not_seen(spark, table):
+    slower = table.contents() + table.write(spark.range(1))
+    table.append(spark.range(5, 6))
+    with pytest.raises(ConcurrentChange):
+        table.publish(slower)
+    assert rows_of(table.read()) == [(5,)]
+
+
 def test_an_append_may_not_change_a_type(spark, table):
     table.replace(spark.range(1))
     with pytest.raises(TypeError):

@@ -75,11 +75,12 @@ def replace_window(table: Table, rows: DataFrame, column: str, window: TimeWindo
         raise ValueError(f"{table.path} is not partitioned by {column}")
     inside = window.holds(column)
 
-    def outside(stored: DataFrame) -> DataFrame:
-        return stored.where(~inside | F.col(column).isNull())
+    def outside(old: DataFrame) -> DataFrame:
+        return old.where(~inside | F.col(column).isNull())
 
-    hit = table.holding(table.overlapping(window), lambda stored: stored.where(inside))
-    kept = table.contents() - hit + _rewrite(table, hit, outside)
+    stored = table.contents()
+    hit = table.holding(table.overlapping(window), lambda old: old.where(inside))
+    kept = stored - hit + _rewrite(table, hit, outside)
     table.publish(kept + table.write(rows.where(inside)))
 
 

@@ -38,11 +38,10 @@ def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: JoinK
     # The input partition separates exact copies. Unlike a random salt, it is the same on a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return (
-        rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-        .join(other.withColumn("_salt", F.explode(every_salt)), [*on, "_salt"], how)
-        .drop("_salt")
-    )
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    # Spark's size estimate doesn't count the copies, so it mustn't choose a broadcast here.
+    copied = other.withColumn("_salt", F.explode(every_salt)).hint("merge")
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def _hot_key_test(rows: DataFrame, on: Sequence[str]) -> Column:

@@ -65,7 +65,8 @@ def drift(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
     mark = stored.agg(F.max("pickup_datetime")).first()[0]
     taken_in = F.col("pickup_datetime") > wall_time(mark) if mark else F.lit(True)
     version, kept = F.struct("dropoff_datetime", "total_amount"), F.col("kept")
-    compared = rebuilt.join(stored.select("trip_id", version.alias("kept")), "trip_id", "left")
+    versions = stored.select("trip_id", version.alias("kept"))
+    compared = rebuilt.join(versions.hint("merge"), "trip_id", "left")
     gap = sum_or_zero("total_amount") - sum_or_zero("kept.total_amount")
     return _by_month(
         compared.withColumn("kept", F.when(taken_in, version).otherwise(kept)),

@@ -7,11 +7,12 @@ from enum import StrEnum
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.operators.unions import tagged_union
 from tripmill.session import run_together
-from tripmill.sources.datasets import Inputs, months_present
+from tripmill.sources.datasets import Inputs, months_present, without_time_prefix
 from tripmill.sources.schemas import SERVICES, trip_table
 from tripmill.sources.tables import Contents, Partitioning, Table
 
@@ -107,6 +108,12 @@ class MonthStore:
     def table(self, taxi_type: str) -> Table:
         return Table(self.spark, f"{self.root}/{taxi_type}", BY_SOURCE_MONTH)
 
+    def read(self, taxi_types: Iterable[str]) -> DataFrame:
+        """The services' months in one table, under common time names and with their origin."""
+        tables = {name: without_time_prefix(self.table(name).read()) for name in taxi_types}
+        trips = tagged_union("taxi_type", tables)
+        return trips.select(*dict.fromkeys([*Month._fields, *trips.columns]))
+
     def finished(self, taxi_type: str) -> set[date]:
         return set(map(date.fromisoformat, self.table(taxi_type).notes().get("months", [])))
 
@@ -143,7 +150,7 @@ def backfill(
     if not selected:
         return []
 
-    def rows_of(taxi_type: str, months: Sequence[date]):
+    def rows_of(taxi_type: str, months: Sequence[date]) -> DataFrame:
         return data[trip_table(taxi_type)].where(F.col("source_month").isin(months))
 
     def copy(taxi_type: str) -> None:

@@ -1,5 +1,6 @@
-"""What the grouping of bases returns, stated in DuckDB SQL."""
+"""The groups of bases, and the edges of the zone network, stated in DuckDB SQL."""
 
+from tripmill.plans.audits.sql import RAW_METERED
 from tripmill.plans.reports.sql import cleaned_base
 
 
@@ -19,3 +20,14 @@ SELECT base_num, min(member) AS group_id, count(*) AS group_size,
        coalesce(sum(dispatched), 0)::BIGINT AS group_trips
 FROM reach LEFT JOIN (SELECT a, count(*) AS dispatched FROM trips GROUP BY 1) ON a = member
 GROUP BY 1"""
+
+_JOURNEYS = f"""(
+SELECT *, date_sub('second', pickup_datetime, dropoff_datetime) AS elapsed FROM {RAW_METERED}
+WHERE pulocationid <> dolocationid AND pulocationid IN (SELECT locationid FROM taxi_zone_lookup)
+  AND dolocationid IN (SELECT locationid FROM taxi_zone_lookup))"""
+
+ZONE_FLOWS = f"SELECT pulocationid, dolocationid, count(*) FROM {_JOURNEYS} GROUP BY 1, 2"
+
+LEG_SECONDS = f"""
+SELECT pulocationid, dolocationid, list_sort(list(elapsed))[(count(*) + 1) // 2]
+FROM {_JOURNEYS} WHERE elapsed BETWEEN 60 AND 10800 GROUP BY 1, 2"""

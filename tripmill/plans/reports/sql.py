@@ -2,7 +2,7 @@
 
 import string
 
-from tripmill.plans.audits.sql import PICKUP_MONTH, RAW_TRIPS
+from tripmill.plans.audits.sql import PICKUP_MONTH, RAW_METERED, RAW_TRIPS
 from tripmill.plans.warehouse.sql import MONTHLY_ZONE_REVENUE, TRIP_FACT
 
 
@@ -141,3 +141,13 @@ SELECT taxi_type, pulocationid, dolocationid, count(*) AS approx_trips,
        (sum(count(*)) OVER (PARTITION BY taxi_type))::BIGINT AS service_trips
 FROM {RAW_TRIPS} WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL GROUP BY 1, 2, 3
 QUALIFY approx_trips >= 0.0015::DOUBLE * service_trips"""
+
+# The exact figures that the two estimating reports are measured against.
+DISTINCT_TRIPS = f"""
+SELECT taxi_type, source_month, count(*), count(DISTINCT (vendorid, pickup_datetime, pulocationid)),
+       count(DISTINCT (pulocationid, dolocationid))
+FROM {RAW_METERED} WHERE vendorid IS NOT NULL GROUP BY taxi_type, ROLLUP (source_month)"""
+
+MONTHLY_FARES = f"""
+SELECT taxi_type, {PICKUP_MONTH}, list(fare_amount) FROM {RAW_METERED}
+WHERE pickup_datetime IS NOT NULL AND fare_amount > 0 AND trip_distance > 0 GROUP BY 1, 2"""

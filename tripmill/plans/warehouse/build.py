@@ -1,6 +1,6 @@
 """Building the warehouse, keeping it current and testing it."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tripmill.functions.times import TimeWindow, wall_time
 from tripmill.operators.checks import log_failures, require, run_checks, unique_combination
 from tripmill.operators.incremental import high_water_mark, refresh_derived, upsert
-from tripmill.operators.schema_rules import enforce_schema
+from tripmill.operators.schema_rules import compare_schema, enforce_schema
 from tripmill.operators.unions import tagged_union
 from tripmill.plans.warehouse import marts, staging, trips
 from tripmill.plans.warehouse.quality import MODEL_TESTS, tests_for
 from tripmill.session import run_together
-from tripmill.sources.datasets import Inputs
+from tripmill.sources.datasets import Inputs, literal_frame
 from tripmill.sources.published import read_seed
 from tripmill.sources.tables import Partition, Partitioning, Table
 
@@ -52,6 +52,11 @@ MODELS = tuple(model for layer in LAYERS for model in layer)
 # 'month' or 'day'. A correction rewrites its trip's partition, so a very large fact wants days.
 FACT_GRAIN_SETTING = "spark.tripmill.fact.grain"
 
+_OFFERS = (
+    "candidate string, accepted boolean, missing_columns string, extra_columns string, "
+    "mistyped_columns string, stored_rows bigint"
+)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -109,6 +114,18 @@ class Warehouse:
         else:
             table.replace(rows)
 
+    def offer_facts(self, candidates: Mapping[str, DataFrame]) -> DataFrame:
+        """Let each candidate in turn replace the fact, and report refusals instead of raising."""
+        table, offers = self.table("fct_trips"), []
+        for name, rows in candidates.items():
+            difference = compare_schema(rows, trips.FACT_COLUMNS)
+            if not difference:
+                self.store("fct_trips", rows)
+            faults = map(",".join, (difference.missing, difference.extra, difference.mistyped))
+            stored_rows = table.read().count() if table.exists() else 0
+            offers.append((name, not difference, *faults, stored_rows))
+        return literal_frame(self.spark, offers, _OFFERS)
+
     def load_zone_seed(self, path: str) -> None:
         """Replace the zone dimension with the contents of a CSV file."""
         zones = read_seed(self.spark, "taxi_zone_lookup", path)

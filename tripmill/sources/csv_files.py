@@ -12,7 +12,14 @@ from pyspark.sql.types import StructType
 from tripmill.operators.numbering import number_rows
 from tripmill.sources.schemas import Columns, ddl
 
-_TRIP_FILE = {"header": True, "quote": "", "recursiveFileLookup": True}
+_TRIP_FILE = {
+    "header": True,
+    "recursiveFileLookup": True,
+    # Spark's own "no quote" is the zero byte, which damaged files do contain. This is no character.
+    "quote": "\uffff",
+    # A runaway line must lose its surplus fields, not fail the job.
+    "maxColumns": 1_000_000,
+}
 
 
 def read_quoted_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:

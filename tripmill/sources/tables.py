@@ -8,14 +8,14 @@ file then names the folders that make up the table:
     <table>/_versions/00000007.json
 
 Until that file appears, readers see the previous version. Nothing is ever deleted. A table takes
-one writer at a time.
+one writer at a time: a change is refused if another was published while it was being prepared.
 """
 
 import json
 import posixpath
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import Any, Literal
 
@@ -35,6 +35,10 @@ Notes = Mapping[str, Any]
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class ConcurrentChange(RuntimeError):
+    """Another writer changed the table first. The refused change can be run again."""
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """One folder per day or month of a date or time column."""
@@ -61,14 +65,18 @@ def partition_of(folder: str) -> Partition:
 
 @dataclass(frozen=True)
 class Contents:
-    """Some of a table's folders and the schema to read them with. Combine with `+` and `-`."""
+    """Some of a table's folders and the schema to read them with. Combine with `+` and `-`.
+
+    `based_on` is the version that the leftmost contents were read from, if any.
+    """
 
     schema: StructType = field(default_factory=StructType)
     folders: frozenset[str] = frozenset()
+    based_on: int | None = None
 
     @classmethod
-    def from_json(cls, record: Mapping[str, Any]) -> "Contents":
-        return cls(StructType.fromJson(record["schema"]), frozenset(record["folders"]))
+    def from_json(cls, record: Mapping[str, Any], version: int | None = None) -> "Contents":
+        return cls(StructType.fromJson(record["schema"]), frozenset(record["folders"]), version)
 
     def to_json(self) -> dict[str, Any]:
         return {"schema": self.schema.jsonValue(), "folders": sorted(self.folders)}
@@ -79,13 +87,13 @@ class Contents:
 
     def only(self, partitions: Collection[Partition]) -> "Contents":
         kept = (folder for folder in self.folders if partition_of(folder) in partitions)
-        return Contents(self.schema, frozenset(kept))
+        return replace(self, folders=frozenset(kept))
 
     def __bool__(self) -> bool:
         return bool(self.folders)
 
     def __sub__(self, other: "Contents") -> "Contents":
-        return Contents(self.schema, self.folders - other.folders)
+        return replace(self, folders=self.folders - other.folders)
 
     def __add__(self, other: "Contents") -> "Contents":
         """Both sets of folders. Columns are matched by name and read as null where absent."""
@@ -94,7 +102,8 @@ class Contents:
             known = columns.setdefault(column.name.lower(), column)
             if known.dataType.simpleString() != column.dataType.simpleString():
                 raise TypeError(f"{column.simpleString()} can't join {known.simpleString()}")
-        return Contents(StructType(list(columns.values())), self.folders | other.folders)
+        schema = StructType(list(columns.values()))
+        return replace(self, schema=schema, folders=self.folders | other.folders)
 
 
 @dataclass(frozen=True)
@@ -119,7 +128,8 @@ class Table:
 
     def contents(self, version: int | None = None) -> Contents:
         """What the table holds now, or held at an earlier version."""
-        return Contents.from_json(self._record(self.version() if version is None else version))
+        version = self.version() if version is None else version
+        return Contents.from_json(self._record(version), version)
 
     def overlapping(self, window: TimeWindow) -> Contents:
         """The folders that can hold times in the window."""
@@ -133,7 +143,9 @@ class Table:
         """Those of the folders in which `select` finds a row."""
         if not among:
             return among
-        folder = F.regexp_extract("_metadata.file_path", r"/(load-\w+(?:/\w+=[^/]+)?)/[^/]+$", 1)
+        depth = 2 if self.partitioning else 1
+        file = F.substring_index("_metadata.file_path", "/", -depth - 1)
+        folder = F.substring_index(file, "/", depth)
         found = select(self.read(among).withColumn("_folder", folder)).select("_folder")
         return Contents(among.schema, frozenset(row[0] for row in found.distinct().collect()))
 
@@ -178,6 +190,8 @@ class Table:
         if grain and not all(f"/{grain}=" in folder for folder in contents.folders):
             raise ValueError(f"{self.path} isn't partitioned by {grain}; rebuild it in full")
         version = self.version()
+        if contents.based_on not in (None, version):
+            raise ConcurrentChange(f"{self.path} has changed since version {contents.based_on}")
         record = contents.to_json() | {"notes": {**self._record(version)["notes"], **(notes or {})}}
         files.write_new_text(self.spark, self._record_path(version + 1), json.dumps(record))
 
