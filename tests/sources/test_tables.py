@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.support import at, rows_of
 from tripmill.functions.times import TimeWindow
+from tripmill.operators import sizing
+from tripmill.session import session_setting
 from tripmill.sources import files, scratch
 from tripmill.sources.datasets import literal_frame
 from tripmill.sources.tables import ConcurrentChange, Partitioning, Table, TableSet
@@ -66,6 +68,21 @@ def test_a_window_opens_only_its_own_days(spark, tmp_path):
     assert table.contents().partitions == {None, *(date(2020, 1, day) for day in (1, 2, 3))}
 
 
+def test_a_hot_partition_is_written_by_many_tasks_and_a_cold_one_by_one(spark, tmp_path):
+    day = "date_add(DATE '2020-01-01', int(id < 5)) AS time"
+    table = Table(spark, str(tmp_path), Partitioning("day", "time"))
+    with session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k"):
+        table.replace(spark.range(200_000, numPartitions=8).selectExpr("id", day))
+    hot, cold = (len([*tmp_path.glob(f"*/day=2020-01-0{n}/*.parquet")]) for n in (1, 2))
+    assert hot >= 4 and cold == 1
+
+
+def test_copies_are_divided_over_files_by_their_number(spark, table, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_FILE", 100)
+    table.replace(spark.range(350, numPartitions=1).selectExpr("1 AS copy"))
+    assert (table.read().count(), len(table.read().inputFiles())) == (350, 4)
+
+
 def test_a_table_set_drops_the_tables_of_its_previous_load(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     tables.replace({"a": spark.range(1), "../b": spark.range(2)})

@@ -1,9 +1,10 @@
-"""Decisions that depend on how large an input is."""
+"""Keeping tasks of a similar size, whatever the size and compression of the input."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 # Parquet's usual row group, the smallest piece of a file that a task can read.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
+MAX_ROWS_PER_FILE = 2_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -19,3 +20,12 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if estimated_bytes(rows) < cores * ROW_GROUP_BYTES else rows
+
+
+def even_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that starts a further file when one has very many rows.
+
+    Spark hands files to tasks by their bytes. Copies of one row compress to almost none, so
+    without this a single task could later be handed a billion of them.
+    """
+    return rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)

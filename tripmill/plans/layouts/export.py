@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.sizing import even_writer
 from tripmill.session import run_together
 from tripmill.sources import files
 from tripmill.sources.datasets import months_present, without_time_prefix
@@ -51,7 +52,7 @@ def _write_draft(trips: DataFrame, months: list[date], folder: str) -> str:
     """Write all months in one job, next to their final place so that moving them is a rename."""
     draft = f"{files.make_temporary_folder(trips.sparkSession, folder, '_draft')}/months"
     rows = trips.withColumn("month", F.col("source_month")).where(F.col("month").isin(months))
-    rows.hint("rebalance", "month").write.partitionBy("month").parquet(draft)
+    even_writer(rows.hint("rebalance", "month")).partitionBy("month").parquet(draft)
     return draft
 
 

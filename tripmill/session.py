@@ -47,6 +47,7 @@ def _size_for_one_machine(spark: SparkSession) -> None:
         "spark.sql.shuffle.partitions": cores,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     }
     for name, value in defaults.items():
         if not configured.contains(name):

@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmill.operators.sizing import even_writer
 from tripmill.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -33,5 +34,5 @@ def stash(rows: DataFrame) -> DataFrame:
     true size of the rows.
     """
     path = f"{scratch_folder(rows.sparkSession, 'stash')}/rows"
-    rows.write.parquet(path)
+    even_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.functions.times import TimeWindow, date_of, month_of
+from tripmill.operators.sizing import even_writer
 from tripmill.session import run_together
 from tripmill.sources import files
 
@@ -175,12 +176,14 @@ class Table:
         load = f"load-{uuid.uuid4().hex}"
         path, schema = f"{self.path}/{load}", rows.schema.toNullable()
         if not self.partitioning:
-            (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write.parquet(path)
+            ordered = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+            even_writer(ordered).parquet(path)
             return Contents(schema, frozenset([load]))
         grain = self.partitioning.grain
         rows = rows.withColumn(grain, self.partitioning.of_rows())
         spread = rows.hint("rebalance", grain) if rebalance else rows
-        spread.sortWithinPartitions(grain, *self.sort_by).write.partitionBy(grain).parquet(path)
+        ordered = spread.sortWithinPartitions(grain, *self.sort_by)
+        (even_writer(ordered) if rebalance else ordered.write).partitionBy(grain).parquet(path)
         written = files.glob(self.spark, f"{path}/{grain}=*")
         return Contents(schema, frozenset(f"{load}/{posixpath.basename(at)}" for at in written))
 
