@@ -63,6 +63,15 @@ def test_cents_round_halves_away_from_zero(check):
     check(money.to_cents("x"), "double", cases)
 
 
+@pytest.mark.parametrize("data_type", [money.AMOUNT, money.CENTS, "decimal(5,1)", "decimal(38,9)"])
+def test_fast_decimals_equal_the_plain_cast(spark, data_type):
+    edges = "NULL, -0D, 1.005D, 2.675D, 4.999996e-4, 999999999.9995D, 1e9, 1e16, double('NaN')"
+    drawn = "round(randn(1) * 100, 2), round(randn(2) * 1e9, 6), randn(3), (id - 1e4) / 2000"
+    values = spark.range(20_000).selectExpr(f"explode(array({edges}, {drawn})) AS x")
+    same = money.to_decimal("x", data_type).eqNullSafe(F.col("x").try_cast(data_type))
+    assert values.where(~same).take(5) == []
+
+
 def test_surrogate_key_tells_null_from_empty(check):
     hashed = {text: md5(text.encode()).hexdigest() for text in ("a-", f"a-{keys.NULL_KEY_PART}")}
     check(keys.surrogate_key("x", "y"), "string", dict(zip([("a", ""), "a"], hashed.values())))

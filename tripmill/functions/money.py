@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmill.functions import ColumnOrName, as_column
+from tripmill.functions import ColumnOrName, quoted
 
 AMOUNT = "decimal(18,3)"
 AMOUNT_SUM = "decimal(28,3)"
@@ -11,14 +11,29 @@ CENTS = "decimal(18,2)"
 CENTS_SUM = "decimal(28,2)"
 
 
-def to_amount(value: ColumnOrName) -> Column:
+def to_decimal(column: str, data_type: str) -> Column:
+    """A double as a decimal, exactly as `try_cast` gives it, but several times faster.
+
+    Spark's cast prints the double and parses the text. A value that is a whole number of
+    millionths, as nearly every amount is, can pass through an interval instead. An interval counts
+    millionths, and becomes a decimal by integer arithmetic.
+    """
+    value = quoted(column)
+    return F.expr(
+        f"""CASE WHEN abs({value}) < 1e9 AND rint({value} * 1e6) / 1e6 = {value}
+                 THEN try_cast(INTERVAL '1' SECOND * {value} AS {data_type})
+                 ELSE try_cast({value} AS {data_type}) END"""
+    )
+
+
+def to_amount(column: str) -> Column:
     """A double rounded to three decimals, halves away from zero; null if it doesn't fit."""
-    return as_column(value).try_cast(AMOUNT)
+    return to_decimal(column, AMOUNT)
 
 
-def to_cents(value: ColumnOrName) -> Column:
+def to_cents(column: str) -> Column:
     """A double rounded to cents, halves away from zero; null if it doesn't fit."""
-    return as_column(value).try_cast(CENTS)
+    return to_decimal(column, CENTS)
 
 
 def sum_or_zero(value: ColumnOrName) -> Column:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.money import to_decimal
 from tripmill.functions.parsing import safe_cast
 from tripmill.sources.schemas import Columns
 
@@ -40,6 +41,8 @@ def cast_columns(rows: DataFrame, declared: Columns, strict: bool = False) -> Da
     def typed(name: str, data_type: str) -> Column | str:
         if found.get(name) == data_type:
             return name
+        if found.get(name) == "double" and data_type.startswith("decimal") and not strict:
+            return to_decimal(name, data_type).alias(name)
         value = F.col(name) if name in found else F.lit(None)
         if found.get(name) in ("float", "double") and data_type in ("int", "bigint"):
             value = F.rint(value)
