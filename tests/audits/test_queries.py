@@ -10,6 +10,7 @@ EXPECTED = {
     queries.payment_lookup_coverage: sql.PAYMENT_COVERAGE,
     queries.dedup_key_comparison: sql.KEY_COMPARISON,
     queries.extract_changes: sql.CHANGED_AMOUNTS,
+    queries.fetch_turnover: sql.FETCH_TURNOVER,
     queries.orphan_locations: sql.ORPHAN_LOCATIONS,
     queries.late_rows_by_file: sql.LATE_ROWS,
     queries.column_profile: sql.COLUMN_PROFILE,

@@ -70,6 +70,15 @@ def test_window_is_replaced_and_the_rest_of_its_partition_stays(table, frame):
     assert rows_of(table.read(), "id") == [(1,), (2,), (4,)]
 
 
+def test_a_partition_that_is_replaced_whole_is_never_opened(tmp_path, table, frame):
+    # The damage is made up for the test: reading the file would fail.
+    (february,) = tmp_path.glob("table/*/month=2020-02-01/*.parquet")
+    february.write_text("not Parquet")
+    window = TimeWindow(JANUARY, MARCH)
+    incremental.replace_window(table, frame((7, NOON, 70)), "time", window)
+    assert rows_of(table.read(), "id") == [(4,), (7,)]
+
+
 @pytest.mark.parametrize(
     "change",
     [
@@ -88,6 +97,31 @@ def test_a_stopped_change_leaves_no_trace_and_can_be_repeated(table, frame, chan
     assert [row[0] for row in rows_of(table.read(), "value")] == [10, 20, 31, 40]
 
 
+def test_compaction_joins_only_small_folders_of_crowded_partitions(spark, table, frame, monkeypatch):
+    monkeypatch.setattr(incremental, "SMALL_FOLDER_BYTES", 10_000)
+    many = spark.range(20_000).selectExpr("int(id)", "TIMESTAMP_NTZ '2020-02-02' AS time")
+    large = table.write(many)
+    table.publish(table.contents() + large, {"step": 1})
+    for value in range(2):
+        table.append(frame((5, NOON, value), *[(6, JANUARY, 0)] * value))
+    before, rows = table.contents(), rows_of(table.read())
+
+    for _ in range(2):
+        incremental.compact(table, crowd=3)
+    after = table.contents()
+    assert (rows_of(table.read()), table.notes()) == (rows, {"step": 1})
+    assert (before - after).partitions == {date(2020, 2, 1)} and large.folders < after.folders
+    assert (len(after.folders), after.based_on) == (len(before.folders) - 2, before.based_on + 1)
+
+
+def test_compaction_leaves_a_small_unpartitioned_table_one_file(spark, tmp_path, frame):
+    table = Table(spark, str(tmp_path))
+    for row in STORED:
+        table.append(frame(row))
+    incremental.compact(table, crowd=4)
+    assert (rows_of(table.read()), len(table.read().inputFiles())) == (STORED, 1)
+
+
 def test_high_water_mark(table, frame):
     assert incremental.high_water_mark(table) == NOON
     table.replace(frame((4, None, 40)))

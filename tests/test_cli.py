@@ -1,4 +1,5 @@
 import json
+import shlex
 from itertools import count
 
 import pytest
@@ -17,7 +18,7 @@ def run(spark, odd_dir, tmp_path, monkeypatch):
     def result_of(line):
         output = next(outputs)
         places = {"data": f"--data {odd_dir}", "root": f"--root {tmp_path}/root", "tmp": tmp_path}
-        cli.main([*line.format(**places).split(), "--output", output])
+        cli.main([*shlex.split(line.format(**places)), "--output", output])
         return spark.read.parquet(output)
 
     return result_of
@@ -54,6 +55,23 @@ def test_interval_commands(run):
     assert [row[1] > 0 for row in rows_of(days, "run_date", "raw_rows")] == [False, True]
 
 
+def test_sql_reaches_input_tables_models_and_interval_tables(run):
+    trips = dict(rows_of(run("warehouse-update {data} {root} --by-file")))["fct_trips"]
+    run("interval-catch-up {data} --root {tmp}/daily --first-day 2022-01-01 --last-day 2022-01-02")
+    statement = """SELECT (SELECT sum(total_monthly_trips) FROM FCT_MONTHLY_ZONE_REVENUE) AS trips,
+                          (SELECT count(*) FROM taxi_zone_lookup) AS zones,
+                          (SELECT count(*) FROM completed_days) AS days"""
+    roots = "--warehouse {tmp}/root --interval {tmp}/daily"
+    assert rows_of(run(f"sql '{statement}' {{data}} {roots}")) == [(trips, 7, 2)]
+
+
+def test_a_strict_run_exits_with_1_only_if_a_check_fails(run, capsys):
+    assert run("source-freshness {data} --now 2021-01-01 --strict").count() == 3
+    with pytest.raises(SystemExit) as stop:
+        run("source-freshness {data} --now 2021-02-01 --strict")
+    assert (stop.value.code, capsys.readouterr().err) == (1, "tripmill: failed checks: 3\n")
+
+
 def test_month_commands(run, tmp_path):
     group = {"taxi_types": ["fhv"], "years": [2019], "months": [1, 2]}
     (tmp_path / "months.json").write_text(json.dumps({"datasets": [group]}))

@@ -71,6 +71,24 @@ def test_update_takes_only_trips_after_the_mark_unless_refreshed(warehouse_of):
     ]
 
 
+def test_update_by_file_takes_late_trips_and_only_winning_corrections(spark, empty_dir, tmp_path):
+    def updated(*trips, **options):
+        columns = ("source_month", "tpep_pickup_datetime", "total_amount", "vendorid")
+        records = [dict(zip(columns, (date(2020, n, 1), *rest, 1))) for n, *rest in trips]
+        yellow = {"yellow_tripdata": table_frame(spark, "yellow_tripdata", records)}
+        warehouse = Warehouse(spark, {**Dataset(spark, empty_dir), **yellow}, str(tmp_path))
+        warehouse.update(by_file=True, **options)
+        return totals(warehouse), warehouse.table("fct_trips").version()
+
+    january = [(1, at("2020-01-05"), 2.0), (1, at("2020-01-06"), 3.0), (1, at("2041-01-01"), 4.0)]
+    february = [(2, at("2020-01-05"), 1.0), (2, at("2020-01-06"), 5.0), (2, None, 6.0)]
+    assert updated(*january) == ([2, 3, 4], 1)
+    for _ in range(2):
+        assert updated(*january, *february) == ([2, 4, 5, 6], 2)
+    assert updated(*january, (1, at("2020-01-07"), 7.0), *february) == ([2, 4, 5, 6, 7], 3)
+    assert updated(*february, full_refresh=True) == ([1, 5, 6], 4)
+
+
 def test_an_update_that_stopped_before_the_mart_is_finished_by_the_next(warehouse_of):
     warehouse_of(("2020-01-01", 1.0)).update()
     warehouse = warehouse_of(("2020-01-01", 1.0), ("2020-02-01", 2.5))

@@ -8,6 +8,7 @@ EXPECTED = {
     queries.warehouse_dev_build: sql.DEV_MODEL_SIZES,
     queries.warehouse_tests: sql.TEST_RESULTS,
     queries.warehouse_incremental_run: sql.INCREMENTAL_FACT,
+    queries.warehouse_file_merge: sql.TRIP_FACT,
     queries.fact_test_failures: sql.FAILING_TRIPS,
     queries.stage_green: sql.STAGED_GREEN,
     queries.stage_yellow: sql.STAGED_YELLOW,

@@ -7,6 +7,7 @@ import json
 import logging
 import os
 import pkgutil
+import re
 from collections import ChainMap
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill import plans
 from tripmill.functions.times import TimeWindow, utc_now
+from tripmill.operators.checks import ChecksFailed
 from tripmill.operators.normalize import normalize
 from tripmill.plans.feeds.books import fetch_books, load_books
 from tripmill.plans.feeds.trip_pages import load_trips, pull_pages
@@ -62,6 +64,11 @@ ARGUMENTS = {
     "--raw": {"help": "take the trips from this root of `load-months` instead of --data"},
     "--root": {"required": True, "help": "where the job keeps its tables"},
     "query": {"help": "a name from `tripmill list`"},
+    "statement": {"help": "Spark SQL over input tables, warehouse models and interval tables"},
+    "--warehouse": {"help": "the root of a warehouse, for its models"},
+    "--interval": {"help": "the root of an interval job, for its tables"},
+    "--strict": {**_FLAG, "help": "exit with status 1 if a check fails"},
+    "--by-file": {**_FLAG, "help": "merge new monthly files whole, late trips included"},
     "--target": {"choices": ["prod", "dev"], "default": "prod", "help": "dev takes one window"},
     "--dev-start": {**_TIME, "default": DEV_WINDOW.start},
     "--dev-end": {**_TIME, "default": DEV_WINDOW.end},
@@ -128,6 +135,22 @@ def query(spark: SparkSession, options: Options) -> DataFrame:
     return known[options.query](spark, options.data)
 
 
+@command("statement", *_INPUT, "--warehouse", "--target", "--dev-start", "--dev-end", "--interval")
+def sql(spark: SparkSession, options: Options) -> DataFrame:
+    """Run your own SQL. Only the tables that it names are opened."""
+    words, data = set(re.findall(r"\w+", options.statement.lower())), _data(spark, options)
+    tables = {name: data[name] for name in words.intersection(data)}
+    if options.warehouse:
+        warehouse = _warehouse(spark, options, options.warehouse)
+        tables |= {name: warehouse.read(name) for name in words.intersection(MODELS) - set(tables)}
+    if options.interval:
+        stored = IntervalJob(spark, options.interval).tables()
+        tables |= {name: stored[name].read() for name in words.intersection(stored) - set(tables)}
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    return spark.sql(options.statement)
+
+
 @command(*_WAREHOUSE, "--select")
 def warehouse_build(spark: SparkSession, options: Options) -> DataFrame:
     """Rebuild and test warehouse models."""
@@ -138,21 +161,22 @@ def warehouse_build(spark: SparkSession, options: Options) -> DataFrame:
     return warehouse.row_counts(options.select)
 
 
-@command(*_WAREHOUSE, "--full-refresh")
+@command(*_WAREHOUSE, "--full-refresh", "--by-file")
 def warehouse_update(spark: SparkSession, options: Options) -> DataFrame:
     """Add new trips to the fact, and refresh what depends on it."""
     warehouse = _warehouse(spark, options)
-    warehouse.update(options.full_refresh)
+    warehouse.update(options.full_refresh, options.by_file)
     return warehouse.row_counts(["fct_trips", "fct_monthly_zone_revenue", "dim_vendors"])
 
 
-@command(*_WAREHOUSE, "--select", "--failing")
+@command(*_WAREHOUSE, "--select", "--failing", "--strict")
 def warehouse_test(spark: SparkSession, options: Options) -> DataFrame:
     """Run the data tests on a built warehouse, or list the rows that fail one."""
     warehouse = _warehouse(spark, options)
     if options.failing:
         return warehouse.failing_rows(*options.failing)
-    return warehouse.test(options.select).orderBy("passed", "model", "test", "column_name")
+    results = warehouse.test(options.select).orderBy("passed", "model", "test", "column_name")
+    return _judged(results, "NOT passed", options)
 
 
 @command("--csv", "--root", "--target")
@@ -163,18 +187,20 @@ def load_zones(spark: SparkSession, options: Options) -> DataFrame:
     return warehouse.read("dim_zones")
 
 
-@command(*_INPUT, "--now")
+@command(*_INPUT, "--now", "--strict")
 def source_freshness(spark: SparkSession, options: Options) -> DataFrame:
     """Tell how old the newest pickup of each raw source is."""
-    return freshness(_data(spark, options), options.now or utc_now())
+    sources = freshness(_data(spark, options), options.now or utc_now())
+    return _judged(sources, "past_status = 'error'", options)
 
 
-@command(*_INPUT, "--root", "--start", "--end", "--taxi-types", "--full-refresh")
+@command(*_INPUT, "--root", "--start", "--end", "--taxi-types", "--full-refresh", "--strict")
 def interval_run(spark: SparkSession, options: Options) -> DataFrame:
     """Ingest, stage, report and check one window."""
     job, window = IntervalJob(spark, options.root), TimeWindow(options.start, options.end)
     checks = job.run(_data(spark, options), window, options.taxi_types, options.full_refresh)
-    return checks.orderBy("passed", "table_name", "check_name", "column_name")
+    results = checks.orderBy("passed", "table_name", "check_name", "column_name")
+    return _judged(results, "NOT passed", options)
 
 
 @command(*_INPUT, "--root", "--first-day", "--last-day")
@@ -302,6 +328,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tripmill").setLevel(logging.INFO)
     try:
         result = options.run(build_session(options.master), options)
+    except ChecksFailed as failures:
+        parser.exit(1, f"tripmill: {failures}\n")
     except (ValueError, FileNotFoundError) as problem:
         parser.exit(2, f"tripmill: {problem}\n")
     if options.output:
@@ -328,9 +356,18 @@ def _data(spark: SparkSession, options: Options) -> Inputs:
     return ChainMap(RawTables(spark, options.raw).as_inputs(), data) if options.raw else data
 
 
-def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
+def _judged(results: DataFrame, fails: str, options: Options) -> DataFrame:
+    """The results of checks. A strict run prints those that fail and stops instead."""
+    failed = results.where(fails)
+    if options.strict and (failures := failed.count()):
+        failed.show(failures, truncate=False)
+        raise ChecksFailed(f"failed checks: {failures}")
+    return results
+
+
+def _warehouse(spark: SparkSession, options: Options, root: str | None = None) -> Warehouse:
     window = TimeWindow(options.dev_start, options.dev_end) if options.target == "dev" else None
-    return Warehouse(spark, _data(spark, options), options.root, options.target, window)
+    return Warehouse(spark, _data(spark, options), root or options.root, options.target, window)
 
 
 def _selected_months(options: Options) -> list[months.Month]:

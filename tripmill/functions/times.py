@@ -110,6 +110,9 @@ class TimeWindow:
         """The window widened to midnight at both ends."""
         return TimeWindow.of_days(self.first_day, self.last_day)
 
+    def covers(self, other: "TimeWindow") -> bool:
+        return self.start <= other.start and other.end <= self.end
+
     def holds(self, moment: ColumnOrName) -> Column:
         """Whether the time lies in the window, in a form that reaches the Parquet scan."""
         moment = as_column(moment)

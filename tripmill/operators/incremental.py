@@ -5,6 +5,7 @@ nothing. Only folders that hold an affected row are rewritten. Where rows are ma
 key must determine the table's partition.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -13,10 +14,14 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.times import TimeWindow
 from tripmill.operators.joins import JoinKind, salted_join
-from tripmill.sources.tables import Contents, Notes, Partition, Table
+from tripmill.sources.tables import Contents, Notes, Partition, Table, partition_of
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# A partition is compacted once it has this many folders below this size.
+CROWDED_FOLDERS = 16
+SMALL_FOLDER_BYTES = 128 * 1024 * 1024
+
 
 def high_water_mark(table: Table) -> datetime | None:
     """The greatest value of the partitioning column, read from the newest partition alone."""
@@ -70,7 +75,10 @@ def merge(
 
 
 def replace_window(table: Table, rows: DataFrame, column: str, window: TimeWindow) -> None:
-    """Delete the stored rows whose `column` lies in the window and insert those of `rows`."""
+    """Delete the stored rows whose `column` lies in the window and insert those of `rows`.
+
+    Partitions that lie wholly in the window are dropped unread. Only those at its ends are opened.
+    """
     if table.partitioning and table.partitioning.column != column:
         raise ValueError(f"{table.path} is not partitioned by {column}")
     inside = window.holds(column)
@@ -78,12 +86,34 @@ def replace_window(table: Table, rows: DataFrame, column: str, window: TimeWindo
     def outside(old: DataFrame) -> DataFrame:
         return old.where(~inside | F.col(column).isNull())
 
-    stored = table.contents()
-    hit = table.holding(table.overlapping(window), lambda old: old.where(inside))
-    kept = stored - hit + _rewrite(table, hit, outside)
+    stored, touched = table.contents(), table.overlapping(window)
+    dated = touched.partitions - {None}
+    covered = touched.only({day for day in dated if window.covers(table.partitioning.span(day))})
+    hit = table.holding(touched - covered, lambda old: old.where(inside))
+    kept = stored - covered - hit + _rewrite(table, hit, outside)
     table.publish(kept + table.write(rows.where(inside)))
 
 
+def compact(table: Table, crowd: int = CROWDED_FOLDERS) -> None:
+    """Join the small folders of each partition that has at least `crowd` of them. No row changes.
+
+    Every load leaves a few late rows in many old partitions. Without this, reading a table would
+    get slower with each load. Large folders are never rewritten.
+    """
+
+    def crowded(contents: Contents) -> Contents:
+        folders = Counter(map(partition_of, contents.folders))
+        return contents.only({part for part, number in folders.items() if number >= crowd})
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        return rows if table.partitioning else rows.hint("rebalance")
+
+    stored = table.contents()
+    small = crowded(table.smaller_than(crowded(stored), SMALL_FOLDER_BYTES))
+    if small:
+        table.publish(stored - small + _rewrite(table, small, gathered))
+
+
 def refresh_derived(derived: Table, source: Table, derive: Transform) -> set[Partition]:
     """Recompute the partitions of `derived` whose rows in `source` changed, and return them.
 

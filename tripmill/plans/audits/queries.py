@@ -63,6 +63,11 @@ def extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_log.changed_amounts(Dataset(spark, data_dir)["trip_extracts"])
 
 
+def fetch_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the trips that the publisher added to and withdrew from a file between fetches."""
+    return raw_log.turnover(Dataset(spark, data_dir)["trip_extracts"])
+
+
 def orphan_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the location ids that trips of any service use but the zone lookup lacks."""
     data = Dataset(spark, data_dir)

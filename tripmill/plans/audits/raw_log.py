@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.money import sum_or_zero, to_cents
-from tripmill.functions.times import date_of
+from tripmill.functions.money import CENTS_SUM, sum_or_zero, to_cents
+from tripmill.functions.times import date_of, month_of
 from tripmill.operators.joins import lookup_join
 from tripmill.operators.ranking import share_of
 from tripmill.operators.unions import tagged_union
 from tripmill.plans.interval.staging import COMPOSITE_KEY, is_valid, rejection_reason
+from tripmill.sources.scratch import stash
 from tripmill.sources.tables import Table
 
 MIN_MATCH_RATE = 0.95
@@ -23,6 +24,8 @@ TRIP_KEYS = {
 # Rows that differ in these went different ways, so they are different trips.
 _JOURNEY = ("pulocationid", "dolocationid", "trip_distance")
 
+_FETCH = ("taxi_type", "extracted_at")
+
 
 def quarantine(log: DataFrame, rejected: Table) -> DataFrame:
     """Store every rejected row with its reason, and count all rows by taxi type and reason."""
@@ -98,3 +101,53 @@ def changed_amounts(log: DataFrame) -> DataFrame:
         F.lag("new_tip").over(by_fetch).alias("old_tip"),
         "new_tip",
     ).where("old_total != new_total OR old_tip != new_tip")
+
+
+def fetched_files(log: DataFrame) -> DataFrame:
+    """Each fetch with its `file_month`, and the times of that file's previous and next fetch.
+
+    The log doesn't name files. A fetch is taken to be of the month in which most of its rows were
+    picked up, the earliest if several tie.
+    """
+    months = log.where("tpep_pickup_datetime IS NOT NULL").groupBy(
+        *_FETCH, month_of("tpep_pickup_datetime").alias("month")
+    )
+    busiest = F.min(F.struct(-F.col("count"), "month"))["month"].alias("file_month")
+    in_order = Window.partitionBy("taxi_type", "file_month").orderBy("extracted_at")
+    return (
+        months.count()
+        .groupBy(*_FETCH)
+        .agg(busiest)
+        .withColumn("previous_extracted_at", F.lag("extracted_at").over(in_order))
+        .withColumn("next_extracted_at", F.lead("extracted_at").over(in_order))
+    )
+
+
+def turnover(log: DataFrame) -> DataFrame:
+    """Per fetch: its trips, and those added and withdrawn since the same file was last fetched.
+
+    Staging keeps the last version that it saw of each trip, so withdrawn trips stay in the report.
+    `withdrawn_amount` is the money on their rows in the previous fetch.
+    """
+    trip, fetches = TRIP_KEYS["warehouse"], stash(fetched_files(log))
+    # A row counts for its own fetch and against the next, so no fetch is joined to another.
+    roles = "stack(2, extracted_at, true, next_extracted_at, false) AS (extracted_at, own)"
+    trips = (
+        lookup_join(log.dropna(subset=list(trip)), fetches, _FETCH, "inner")
+        .selectExpr(*trip, "total_amount", roles)
+        .where("extracted_at IS NOT NULL")
+        .groupBy(*trip, "extracted_at")
+        .agg(
+            F.bool_or("own").alias("now"),
+            F.bool_or(~F.col("own")).alias("before"),
+            F.sum(to_cents("total_amount")).alias("amount"),
+        )
+    )
+    gone = ~F.col("now")
+    figures = trips.groupBy(*_FETCH).agg(
+        F.count_if("now").alias("trips"),
+        F.count_if(~F.col("before")).alias("added_trips"),
+        F.count_if(gone).alias("withdrawn_trips"),
+        sum_or_zero(F.when(gone, F.col("amount"))).cast(CENTS_SUM).alias("withdrawn_amount"),
+    )
+    return fetches.drop("next_extracted_at").join(figures, list(_FETCH))

@@ -104,6 +104,34 @@ FROM versions later ASOF JOIN versions earlier
  AND later.pulocationid = earlier.pulocationid AND later.extracted_at > earlier.extracted_at
 WHERE later.new_total <> earlier.new_total OR later.new_tip <> earlier.new_tip"""
 
+FETCH_TURNOVER = """
+WITH months AS (
+    SELECT taxi_type, extracted_at, date_trunc('month', tpep_pickup_datetime)::DATE AS file_month,
+           count(*) AS size
+    FROM trip_extracts WHERE tpep_pickup_datetime IS NOT NULL GROUP BY ALL),
+fetches AS (
+    SELECT *, lag(extracted_at) OVER (PARTITION BY taxi_type, file_month ORDER BY extracted_at)
+              AS previous_extracted_at
+    FROM (SELECT taxi_type, extracted_at, first(file_month ORDER BY size DESC, file_month)
+                 AS file_month FROM months GROUP BY 1, 2)),
+versions AS (
+    SELECT taxi_type, extracted_at, (vendorid, tpep_pickup_datetime, pulocationid) AS trip,
+           sum(total_amount::DECIMAL(18,2)) AS amount
+    FROM trip_extracts
+    WHERE vendorid IS NOT NULL AND tpep_pickup_datetime IS NOT NULL AND pulocationid IS NOT NULL
+    GROUP BY ALL),
+earlier AS (
+    SELECT fetches.taxi_type, fetches.extracted_at, trip, amount, true AS was
+    FROM fetches JOIN versions ON versions.taxi_type = fetches.taxi_type
+                              AND versions.extracted_at = previous_extracted_at),
+later AS (SELECT taxi_type, extracted_at, trip, true AS present FROM versions)
+SELECT taxi_type, extracted_at, file_month, previous_extracted_at, count(present) AS trips,
+       count(*) - count(was) AS added_trips, count(*) - count(present) AS withdrawn_trips,
+       coalesce(sum(amount) FILTER (present IS NULL), 0)::DECIMAL(28,2) AS withdrawn_amount
+FROM later FULL JOIN earlier USING (taxi_type, extracted_at, trip)
+JOIN fetches USING (taxi_type, extracted_at)
+GROUP BY 1, 2, 3, 4"""
+
 ORPHAN_LOCATIONS = f"""
 SELECT taxi_type, trip_end, location_id, count(*) AS row_count, min(source_month) AS first_month,
        max(source_month) AS last_month

@@ -1,6 +1,7 @@
 """Running the interval job against its stored tables."""
 
 import logging
+import posixpath
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from itertools import batched, groupby
@@ -18,7 +19,7 @@ from tripmill.functions.times import (
     wall_time,
 )
 from tripmill.operators.checks import log_failures, require, run_checks
-from tripmill.operators.incremental import replace_window
+from tripmill.operators.incremental import compact, replace_window
 from tripmill.operators.unions import tagged_union, union_by_name
 from tripmill.plans.interval.report import (
     LOOKUP_CHECKS,
@@ -54,6 +55,11 @@ class IntervalJob:
         self.check_results = Table(spark, f"{root}/check_results")
         self.completed_days = Table(spark, f"{root}/completed_days")
 
+    def tables(self) -> dict[str, Table]:
+        """The job's tables by the names of their folders."""
+        tables = (value for value in vars(self).values() if isinstance(value, Table))
+        return {posixpath.basename(table.path): table for table in tables}
+
     def run(
         self,
         data: Inputs,
@@ -72,7 +78,10 @@ class IntervalJob:
         raw = self.raw_log.read_window(window)
         self.stage(raw, self.payment_lookup.read(), window, full_refresh)
         self.summarize(window, full_refresh)
-        return self.check(window, now)
+        results = self.check(window, now)
+        for appended in (self.raw_log, self.report, self.check_results):
+            compact(appended)
+        return results
 
     def load_payment_lookup(self, payments: DataFrame) -> None:
         require(payments, LOOKUP_CHECKS)
@@ -159,6 +168,8 @@ class IntervalJob:
             replace_window(self.staged, trips, "pickup_datetime", window)
             self.summarize(window)
             self.completed_days.append(self._day_totals(raw, window, invocation))
+        for appended in (self.report, self.completed_days):
+            compact(appended)
         return windows
 
     def _day_totals(self, raw: DataFrame, window: TimeWindow, invocation: int) -> DataFrame:

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.times import TimeWindow, wall_time
 from tripmill.operators.checks import log_failures, require, run_checks, unique_combination
-from tripmill.operators.incremental import high_water_mark, refresh_derived, upsert
+from tripmill.operators.incremental import compact, high_water_mark, merge, refresh_derived, upsert
 from tripmill.operators.schema_rules import compare_schema, enforce_schema
 from tripmill.operators.unions import tagged_union
 from tripmill.plans.warehouse import marts, staging, trips
 from tripmill.plans.warehouse.quality import MODEL_TESTS, tests_for
 from tripmill.session import run_together
-from tripmill.sources.datasets import Inputs, literal_frame
+from tripmill.sources.datasets import Inputs, literal_frame, months_present
 from tripmill.sources.published import read_seed
-from tripmill.sources.tables import Partition, Partitioning, Table
+from tripmill.sources.schemas import METERED_SERVICES, trip_table
+from tripmill.sources.tables import Notes, Partition, Partitioning, Table
 
 DEV_WINDOW = TimeWindow(datetime(2019, 1, 1), datetime(2019, 2, 1))
 
@@ -52,6 +53,9 @@ MODELS = tuple(model for layer in LAYERS for model in layer)
 # 'month' or 'day'. A correction rewrites its trip's partition, so a very large fact wants days.
 FACT_GRAIN_SETTING = "spark.tripmill.fact.grain"
 
+# The fact's note of the monthly files that it has taken in, with their number of rows.
+_MERGED_FILES = "merged_files"
+
 _OFFERS = (
     "candidate string, accepted boolean, missing_columns string, extra_columns string, "
     "mistyped_columns string, stored_rows bigint"
@@ -85,8 +89,7 @@ class Warehouse:
         if model not in VIEWS:
             return self.table(model).read()
         stage, source = VIEWS[model]
-        staged = stage(self.data[source])
-        return staged.where(self.window.holds("pickup_datetime")) if self.window else staged
+        return self._in_window(stage(self.data[source]))
 
     def build(self, models: Collection[str] = MODELS) -> None:
         """Rebuild the chosen models in full. Those that they need are read as last stored."""
@@ -96,9 +99,16 @@ class Warehouse:
         for layer in LAYERS:
             run_together(self.spark, self._build_model, [name for name in layer if name in models])
 
-    def update(self, full_refresh: bool = False) -> None:
-        """Add new trips to the fact, then bring the mart and the vendors in line with it."""
-        self.load_new_trips(full_refresh)
+    def update(self, full_refresh: bool = False, by_file: bool = False) -> None:
+        """Add new trips to the fact, then bring the mart and the vendors in line with it.
+
+        A trip is new if it was picked up after all stored ones or, `by_file`, if its file is new.
+        """
+        if by_file:
+            self.load_new_files(full_refresh)
+        else:
+            self.load_new_trips(full_refresh)
+        compact(self.table("fct_trips"))
         self.refresh_revenue()
         self.build(["dim_vendors"])
 
@@ -106,7 +116,7 @@ class Warehouse:
         """Replace a model's rows. A fact or a mart that is refused leaves the table as it was."""
         table = self.table(model)
         if model == "fct_trips":
-            table.replace(enforce_schema(rows, trips.FACT_COLUMNS))
+            table.replace(enforce_schema(rows, trips.FACT_COLUMNS), {_MERGED_FILES: {}})
         elif model == "fct_monthly_zone_revenue":
             written = table.write(rows)
             require(table.read(written), [unique_combination(*marts.REVENUE_GRAIN)])
@@ -135,10 +145,36 @@ class Warehouse:
         """Upsert fact rows by trip id, however late they are."""
         upsert(self.table("fct_trips"), enforce_schema(delta, trips.FACT_COLUMNS), ["trip_id"])
 
+    def merge_versions(self, staged: DataFrame, notes: Notes | None = None) -> None:
+        """Merge staged rows. One replaces a stored trip only if it would win in a full build."""
+        fact = self._fact_of(staged)
+        merge(self.table("fct_trips"), fact, ["trip_id"], trips.best_versions, notes)
+
+    def load_new_files(self, full_refresh: bool = False) -> None:
+        """Merge the monthly files that are new or have grown, late and corrected trips included.
+
+        The fact then equals a full build, as long as no row was changed in or taken from a file.
+        """
+        fact = self.table("fct_trips")
+        raw = {name: self.data[name] for name in map(trip_table, METERED_SERVICES)}
+        sizes = months_present(raw)
+        notes = {_MERGED_FILES: {f"{name} {month}": rows for (name, month), rows in sizes.items()}}
+        if full_refresh or not fact.exists():
+            fact.replace(self._fact_of(self._compute("int_trips_unioned")), notes)
+            return
+        merged = fact.notes().get(_MERGED_FILES, {})
+        due = {name: [] for name in raw}
+        for (name, month), rows in sizes.items():
+            if merged.get(f"{name} {month}") != rows:
+                due[name].append(month)
+        if any(due.values()):
+            files = {name: raw[name].where(F.col("source_month").isin(due[name])) for name in raw}
+            self.merge_versions(self._in_window(staging.staged_trips(files)), notes)
+
     def load_new_trips(self, full_refresh: bool = False) -> None:
         """Merge the trips picked up after the newest stored one; all of them if there is none.
 
-        Late trips and corrections are not taken in. `merge_trips` or a full refresh does that.
+        Late trips and corrections are not taken in. `load_new_files` or a full refresh does that.
         """
         staged = self._compute("int_trips_unioned")
         if full_refresh:
@@ -185,6 +221,12 @@ class Warehouse:
         count = F.count("*").alias("row_count")
         return tagged_union("model", {model: self.read(model).agg(count) for model in models})
 
+    def _in_window(self, staged: DataFrame) -> DataFrame:
+        return staged.where(self.window.holds("pickup_datetime")) if self.window else staged
+
+    def _fact_of(self, staged: DataFrame) -> DataFrame:
+        return enforce_schema(trips.derive_fact(self.data, staged=staged), trips.FACT_COLUMNS)
+
     def _compute(self, model: str) -> DataFrame:
         if model in LOOKUPS:
             return self.data[model]

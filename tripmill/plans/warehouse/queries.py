@@ -136,6 +136,17 @@ def warehouse_incremental_run(
     return warehouse.read("fct_trips")
 
 
+def warehouse_file_merge(
+    spark: SparkSession, data_dir: str, second_load_from: date = SECOND_LOAD_FROM
+) -> DataFrame:
+    """Load the fact from the earlier files, then merge the others with their late trips."""
+    warehouse = _new_warehouse(spark, data_dir)
+    earlier, _ = split_files(warehouse.data, second_load_from)
+    Warehouse(spark, earlier, warehouse.root).load_new_files()
+    warehouse.load_new_files()
+    return warehouse.read("fct_trips")
+
+
 def monthly_revenue_refresh(
     spark: SparkSession, data_dir: str, second_load_from: date = SECOND_LOAD_FROM
 ) -> DataFrame:

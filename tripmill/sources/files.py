@@ -40,6 +40,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(listing.mkString("\n").split("\n"))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)

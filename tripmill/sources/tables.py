@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,6 +58,10 @@ class Partitioning:
     def of_day(self, day: date) -> date:
         return day if self.grain == "day" else day.replace(day=1)
 
+    def span(self, day: date) -> TimeWindow:
+        """All times of the partition that holds the day."""
+        return TimeWindow.of_days(day, day) if self.grain == "day" else TimeWindow.of_month(day)
+
 
 def partition_of(folder: str) -> Partition:
     """The partition that a folder such as `load-3f9c/month=2019-01-01` holds."""
@@ -150,6 +155,12 @@ class Table:
         found = select(self.read(among).withColumn("_folder", folder)).select("_folder")
         return Contents(among.schema, frozenset(row[0] for row in found.distinct().collect()))
 
+    def smaller_than(self, among: Contents, size: int) -> Contents:
+        """Those of the folders that take fewer bytes than `size`."""
+        sizes = run_together(self.spark, partial(files.size, self.spark), self.locations(among))
+        small = (folder for folder, own in zip(sorted(among.folders), sizes) if own < size)
+        return Contents(among.schema, frozenset(small))
+
     def locations(self, contents: Contents) -> list[str]:
         """The full paths of the folders."""
         return [f"{self.path}/{folder}" for folder in sorted(contents.folders)]

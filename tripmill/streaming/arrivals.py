@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmill.operators.incremental import compact
 from tripmill.sources.datasets import Dataset
 from tripmill.sources.schemas import TABLES, ddl
 from tripmill.sources.tables import Notes, Table
@@ -55,3 +56,4 @@ class StreamJob:
         note = f"last_batch_of_{query_id}"
         if batch_id > self.table.notes().get(note, -1):
             self.apply(batch, {note: batch_id})
+            compact(self.table)

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame
 
 from tripmill.functions.times import month_of, utc_now
-from tripmill.operators.incremental import merge, refresh_derived
-from tripmill.operators.schema_rules import enforce_schema
+from tripmill.operators.incremental import compact, merge, refresh_derived
 from tripmill.operators.unions import union_by_name
 from tripmill.plans.interval import report, staging
 from tripmill.plans.interval.job import IntervalJob
 from tripmill.plans.warehouse.build import Warehouse
 from tripmill.plans.warehouse.staging import staged_trips
-from tripmill.plans.warehouse.trips import FACT_COLUMNS, best_versions, derive_fact
 from tripmill.sources.datasets import Inputs
 from tripmill.sources.schemas import METERED_SERVICES, trip_table
 from tripmill.sources.tables import Notes, Partitioning, Table
@@ -31,17 +29,9 @@ def raw_append(arrivals: Arrivals, lookups: Inputs, root: str) -> StreamJob:
 
 
 def fact_upsert(arrivals: Arrivals, lookups: Inputs, root: str) -> StreamJob:
-    """Keep the warehouse's trip fact equal to a full build, late and corrected trips included.
-
-    An arriving version replaces the stored one only if it would also win in a full build.
-    """
-    fact = Warehouse(arrivals.spark, lookups, root).table("fct_trips")
-
-    def apply(batch: DataFrame, notes: Notes) -> None:
-        trips = enforce_schema(derive_fact(lookups, staged=batch), FACT_COLUMNS)
-        merge(fact, trips, ["trip_id"], best_versions, notes)
-
-    return StreamJob(staged_trips(arrivals), fact, apply)
+    """Keep the warehouse's trip fact equal to a full build, late and corrected trips included."""
+    warehouse = Warehouse(arrivals.spark, lookups, root)
+    return StreamJob(staged_trips(arrivals), warehouse.table("fct_trips"), warehouse.merge_versions)
 
 
 def daily_report(arrivals: Arrivals, lookups: Inputs, root: str) -> StreamJob:
@@ -61,6 +51,7 @@ def daily_report(arrivals: Arrivals, lookups: Inputs, root: str) -> StreamJob:
     def apply(batch: DataFrame, notes: Notes) -> None:
         trips = staging.stage_trips(batch, lookups["payment_lookup"])
         merge(staged, trips, staging.TRIP_KEY, staging.latest_versions)
+        compact(staged)
         refresh_derived(subtotals, staged, sum_up)
         result.replace(report.report_from_subtotals(subtotals.read()), notes)
 
