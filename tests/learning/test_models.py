@@ -97,6 +97,22 @@ def test_forecast_is_learned_from_the_history_alone(spark):
     assert rows_of(forecast) == [("North", date(2020, 1, 29), 50, pytest.approx(1))]
 
 
+@pytest.mark.parametrize(
+    "trips_on_day, expected",
+    [("if(id = 50, 100000, 400)", 400), ("if(id < 49, 400, 100)", 100), ("if(id < 49, 400, 0)", 0)],
+    ids=["flood of copies", "slump", "standstill"],
+)
+def test_forecast_ignores_a_flood_but_follows_a_lasting_change(spark, trips_on_day, expected):
+    pickups = spark.range(56).selectExpr(
+        "'North' AS pickup_borough",
+        "TIMESTAMP_NTZ '2020-01-01' + INTERVAL 1 DAY * id AS pickup_datetime",
+        f"explode(array_repeat(1, {trips_on_day}))",
+    )
+    history = TimeWindow.of_days(date(2020, 1, 1), date(2020, 2, 25))
+    forecast = rows_of(forecast_demand(pickups, history, 7), "forecast_trips")
+    assert [trips for (trips,) in forecast] == pytest.approx([expected] * 7, abs=2)
+
+
 def test_zone_clusters_are_a_stable_and_useful_split(spark, sample_dir):
     counts = run_sql(sql.PICKUP_HOURS, sample_dir).to_pandas().value_counts().unstack(fill_value=0)
     counts = counts[counts.sum(axis=1) >= 20].sort_index()

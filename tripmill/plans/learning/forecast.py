@@ -19,6 +19,13 @@ PATTERN_WEEKS = 52
 # A borough's weekday pattern leans on the city's as if it had this many of the city's trips.
 PRIOR_TRIPS = 1_000
 
+# A day with this many times the median of the days around it is taken for a flood of copies.
+FLOOD_FACTOR = 5
+NEARBY_DAYS = 7
+
+# The level moves towards the last week's once that is this many standard errors away from it.
+SHIFT_ERRORS = 3
+
 
 def forecast_demand(pickups: DataFrame, history: TimeWindow, days: int) -> DataFrame:
     """Forecast and actual trips for the days after the history, per borough that occurs in it.
@@ -32,7 +39,7 @@ def forecast_demand(pickups: DataFrame, history: TimeWindow, days: int) -> DataF
         .count()
     )
     forecast = (
-        _expected_by_weekday(daily.where(history.holds("day")), history)
+        _expected_by_weekday(_without_floods(daily.where(history.holds("day"))), history)
         .withColumn("day", each_day(ahead.first_day, ahead.last_day))
         .where("weekday(day) = weekday")
     )
@@ -44,6 +51,22 @@ def forecast_demand(pickups: DataFrame, history: TimeWindow, days: int) -> DataF
     )
 
 
+def _without_floods(daily: DataFrame) -> DataFrame:
+    """The daily counts, with the usual count in place of one that no real demand explains."""
+    in_order = Window.partitionBy("pickup_borough").orderBy("day")
+    usual = F.percentile("count", 0.5).over(in_order.rowsBetween(-NEARBY_DAYS, NEARBY_DAYS))
+    count = F.col("count")
+    return daily.withColumn("count", F.when(count > FLOOD_FACTOR * usual, usual).otherwise(count))
+
+
+def _level(steady: Column, last_week: Column) -> Column:
+    """The mean of several weeks, unless the last one differs from it by more than chance."""
+    shift = last_week - steady
+    # The variance of a count is about its mean.
+    by_chance = F.try_divide(SHIFT_ERRORS**2 * F.greatest(steady, last_week), shift * shift)
+    return steady + shift * F.greatest(1 - by_chance, F.lit(0))
+
+
 def _expected_by_weekday(daily: DataFrame, history: TimeWindow) -> DataFrame:
     age = F.datediff(F.lit(history.last_day), "day")
     whole_weeks = max(((history.last_day - history.first_day).days + 1) // 7, 1)
@@ -56,7 +79,7 @@ def _expected_by_weekday(daily: DataFrame, history: TimeWindow) -> DataFrame:
         daily.withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .groupBy("pickup_borough", "weekday")
         .agg(
-            (trips_in(level_weeks) / level_weeks).alias("weekly_level"),
+            _level(trips_in(level_weeks) / level_weeks, trips_in(1)).alias("weekly_level"),
             trips_in(pattern_weeks, F.weekday("day") == F.col("weekday")).alias("on_weekday"),
             trips_in(pattern_weeks).alias("on_any_day"),
         )
