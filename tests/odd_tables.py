@@ -212,6 +212,7 @@ def _api_pages():
         [(-1, 200, "[]"), (1, 200, page), (2, 200, None)],
         *([(1, 200, text)] for text in ["", "null", json.dumps(trip), page + "]", "[1],[2]"]),
         [(1, 200, "[{'Fare_Amt': 1}]")],
+        [(1, 200, json.dumps([trip, None, {}, other])), (2, 200, json.dumps([[trip], "", trip]))],
     ]
     responses = [(pull, *response) for pull, pages in enumerate(pulls) for response in pages]
     return [

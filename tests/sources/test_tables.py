@@ -81,6 +81,9 @@ def test_copies_are_divided_over_files_by_their_number(spark, table, monkeypatch
     monkeypatch.setattr(sizing, "MAX_ROWS_PER_FILE", 100)
     table.replace(spark.range(350, numPartitions=1).selectExpr("1 AS copy"))
     assert (table.read().count(), len(table.read().inputFiles())) == (350, 4)
+    with session_setting(spark, "spark.sql.files.maxRecordsPerFile", "200"):
+        table.replace(table.read().coalesce(1))
+    assert (table.read().count(), len(table.read().inputFiles())) == (350, 2)
 
 
 def test_a_table_set_drops_the_tables_of_its_previous_load(spark, tmp_path):

@@ -26,6 +26,8 @@ def even_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that starts a further file when one has very many rows.
 
     Spark hands files to tasks by their bytes. Copies of one row compress to almost none, so
-    without this a single task could later be handed a billion of them.
+    without this a single task could later be handed a billion of them. A limit that the session
+    sets applies instead.
     """
-    return rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    configured = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    return rows.write.option("maxRecordsPerFile", configured or MAX_ROWS_PER_FILE)

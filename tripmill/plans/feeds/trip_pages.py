@@ -114,17 +114,9 @@ def page_trips(responses: DataFrame, pages: DataFrame) -> DataFrame:
         return to_whole_number(text) if data_type == "bigint" else to_number(text)
 
     read = spread_over_cores(responses).join(pages.where(_is_read()), "response_id", "left_semi")
-    elements = F.posexplode(json_elements("payload")).alias("list_idx", "element")
-    return (
-        read.select("pull_id", "page_no", elements)
-        .withColumn("trip", F.from_json("element", ddl(dict.fromkeys(TRIP_FIELDS, "string"))))
-        .select(
-            "pull_id",
-            "page_no",
-            "list_idx",
-            *(typed(name, kind).alias(name.lower()) for name, kind in TRIP_FIELDS.items()),
-        )
-    )
+    trips = read.select("pull_id", "page_no", F.posexplode(_trip_texts()).alias("list_idx", "trip"))
+    values = (typed(name, kind).alias(name.lower()) for name, kind in TRIP_FIELDS.items())
+    return trips.select("pull_id", "page_no", "list_idx", *values)
 
 
 def load_trips(responses: DataFrame, dataset: TableSet) -> None:
@@ -156,6 +148,16 @@ def _trips_on_page() -> Column:
     return F.array_size(json_elements(F.when(F.col("http_status") == HTTP_OK, F.col("payload"))))
 
 
+def _trip_texts() -> Column:
+    """A valid page's trips with their fields as text.
+
+    An element that is no object fails the parse of its page, which is then read one by one.
+    """
+    trip = f"struct<{ddl(dict.fromkeys(TRIP_FIELDS, 'string'))}>"
+    one_by_one = F.transform(json_elements("payload"), lambda element: F.from_json(element, trip))
+    return F.coalesce(F.from_json("payload", f"array<{trip}>"), one_by_one)
+
+
 def _is_read() -> Column:
     return (F.col("page_no") >= 1) & (F.col("page_no") < F.col("stop_page"))
 
