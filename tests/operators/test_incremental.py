@@ -97,7 +97,7 @@ def test_a_stopped_change_leaves_no_trace_and_can_be_repeated(table, frame, chan
     assert [row[0] for row in rows_of(table.read(), "value")] == [10, 20, 31, 40]
 
 
-def test_compaction_joins_only_small_folders_of_crowded_partitions(spark, table, frame, monkeypatch):
+def test_compaction_joins_only_small_and_crowded_folders(spark, table, frame, monkeypatch):
     monkeypatch.setattr(incremental, "SMALL_FOLDER_BYTES", 10_000)
     many = spark.range(20_000).selectExpr("int(id)", "TIMESTAMP_NTZ '2020-02-02' AS time")
     large = table.write(many)

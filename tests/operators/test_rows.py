@@ -18,9 +18,11 @@ from tripmill.operators.schema_rules import (
     compare_schema,
     enforce_schema,
 )
+from tripmill.operators.sizing import estimated_bytes
 from tripmill.operators.unions import tagged_union
 from tripmill.session import session_setting
 from tripmill.sources.datasets import literal_frame
+from tripmill.sources.scratch import stash
 
 
 def test_copies_are_dropped_before_the_shuffle(spark):
@@ -113,3 +115,11 @@ def test_schema_may_differ_only_in_order_and_case(spark):
     with pytest.raises(SchemaViolation) as refusal:
         enforce_schema(literal_frame(spark, [], "fare decimal(18,2), tip double"), declared)
     assert refusal.value.difference == SchemaDifference(("id",), ("tip",), ("fare",))
+
+
+@pytest.mark.parametrize("width, broadcast", [(1, True), (2_000, False)])
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, width, broadcast):
+    lookup = stash(spark.range(50_000).selectExpr("id", f"repeat('x', {width}) AS text"))
+    assert joins.TINY_BYTES < estimated_bytes(lookup) < joins.BROADCAST_LIMIT_BYTES
+    joined = joins.lookup_join(spark.range(10), lookup, ["id"], "inner")
+    assert ("BroadcastHashJoin" in plan_of(joined), joined.count()) == (broadcast, 10)

@@ -2,10 +2,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, rows_of, stopping_at_publish, table_frame
+from tripmill.operators.incremental import CROWDED_FOLDERS
 from tripmill.plans.interval.report import daily_report
 from tripmill.plans.interval.staging import stage_trips
 from tripmill.plans.warehouse.trips import derive_fact
 from tripmill.sources.datasets import Dataset
+from tripmill.sources.tables import Table
 from tripmill.streaming import monitors, trips
 from tripmill.streaming.arrivals import Arrivals, StreamJob
 
@@ -110,3 +112,11 @@ def test_a_pickup_counts_in_four_windows(spark, data, inbox, tmp_path):
         (at(f"2019-03-10 {start}"), "Unknown Zone", 1)
         for start in ("01:45", "02:00", "02:15", "02:30")
     ]
+
+
+def test_many_small_batches_do_not_pile_up_folders(spark, data, inbox, tmp_path):
+    deliver(inbox, "fhvhv_tripdata", data["fhvhv_tripdata"], files=CROWDED_FOLDERS + 1)
+    table = Table(spark, str(tmp_path / "copy"))
+    StreamJob(inbox["fhvhv_tripdata"], table, table.append).drain()
+    assert len(table.contents().folders) == 2
+    assert rows_of(table.read()) == rows_of(data["fhvhv_tripdata"])

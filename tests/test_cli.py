@@ -59,7 +59,8 @@ def test_sql_reaches_input_tables_models_and_interval_tables(run):
     trips = dict(rows_of(run("warehouse-update {data} {root} --by-file")))["fct_trips"]
     run("interval-catch-up {data} --root {tmp}/daily --first-day 2022-01-01 --last-day 2022-01-02")
     statement = """SELECT (SELECT sum(total_monthly_trips) FROM FCT_MONTHLY_ZONE_REVENUE) AS trips,
-                          (SELECT count(*) FROM taxi_zone_lookup) AS zones,
+                          (SELECT count(*) FROM taxi_zone_lookup JOIN dim_zones
+                           ON locationid = location_id) AS zones,
                           (SELECT count(*) FROM completed_days) AS days"""
     roots = "--warehouse {tmp}/root --interval {tmp}/daily"
     assert rows_of(run(f"sql '{statement}' {{data}} {roots}")) == [(trips, 7, 2)]

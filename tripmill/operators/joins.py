@@ -7,11 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions import quoted
-from tripmill.operators.sizing import estimated_bytes
+from tripmill.operators.sizing import estimated_bytes, unpacked_bytes
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
+# Repetitive rows unpack to hundreds of times their stored size, so a broadcast has a limit on
+# both sizes. A tiny lookup isn't worth a job to measure it.
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+UNPACKED_LIMIT_BYTES = 64 * 1024 * 1024
+TINY_BYTES = 64 * 1024
+
 HOT_KEY_SHARE = 0.01
 
 # Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
@@ -22,7 +27,7 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinKind = "left"
 ) -> DataFrame:
     """Join rows to a table with one row per key: by broadcast if it is small, else salted."""
-    if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
+    if _is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how)
 
@@ -44,6 +49,13 @@ def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: JoinK
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def _is_small(lookup: DataFrame) -> bool:
+    stored = estimated_bytes(lookup)
+    if stored > BROADCAST_LIMIT_BYTES:
+        return False
+    return stored <= TINY_BYTES or unpacked_bytes(lookup) <= UNPACKED_LIMIT_BYTES
+
+
 def _hot_key_test(rows: DataFrame, on: Sequence[str]) -> Column:
     """True for every key above the hot share, and for at most 1 / share keys in all."""
     types = dict(rows.dtypes)

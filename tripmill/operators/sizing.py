@@ -1,6 +1,7 @@
 """Keeping tasks of a similar size, whatever the size and compression of the input."""
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 # Parquet's usual row group, the smallest piece of a file that a task can read.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -12,6 +13,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def unpacked_bytes(rows: DataFrame) -> int:
+    """About what the rows take in memory, measured by their length as JSON. Reads them all."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def spread_over_cores(rows: DataFrame) -> DataFrame:
     """Give every core some rows before costly parsing, if the input is too small to do so itself.
 

@@ -100,7 +100,7 @@ class Warehouse:
             run_together(self.spark, self._build_model, [name for name in layer if name in models])
 
     def update(self, full_refresh: bool = False, by_file: bool = False) -> None:
-        """Add new trips to the fact, then bring the mart and the vendors in line with it.
+        """Add new trips to the fact, then bring the mart and the dimensions in line with it.
 
         A trip is new if it was picked up after all stored ones or, `by_file`, if its file is new.
         """
@@ -110,7 +110,7 @@ class Warehouse:
             self.load_new_trips(full_refresh)
         compact(self.table("fct_trips"))
         self.refresh_revenue()
-        self.build(["dim_vendors"])
+        self.build([*LOOKUPS, "dim_zones", "dim_vendors"])
 
     def store(self, model: str, rows: DataFrame) -> None:
         """Replace a model's rows. A fact or a mart that is refused leaves the table as it was."""
