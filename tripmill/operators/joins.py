@@ -32,6 +32,11 @@ def lookup_join(
     return salted_join(rows, lookup, on, how)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark stored rows for broadcast if they are known to be small. Else a join shuffles them."""
+    return F.broadcast(lookup) if _is_small(lookup) else lookup.hint("merge")
+
+
 def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: JoinKind) -> DataFrame:
     """A shuffle join in which each hot key of `rows` is spread over all tasks.
 
