@@ -8,8 +8,6 @@ from tests.support import rows_of
 from tripmill.operators import graphs
 from tripmill.sources.datasets import literal_frame
 
-both_strategies = pytest.mark.parametrize("limit", [1000, 0], ids=["matrix", "joins"])
-
 
 @pytest.fixture
 def edges():
@@ -24,16 +22,14 @@ def edge_frame(spark, edges, value):
     return literal_frame(spark, rows, f"source bigint, target bigint, {value} bigint")
 
 
-@both_strategies
-def test_pagerank_reaches_the_fixed_point(spark, edges, limit):
+def test_pagerank_reaches_the_fixed_point(spark, edges):
     nodes, links = spark.range(14).toDF("node"), edge_frame(spark, edges, "weight")
-    scores = dict(rows_of(graphs.pagerank(nodes, links, max_matrix_nodes=limit)))
+    scores = dict(rows_of(graphs.pagerank(nodes, links)))
     assert scores == pytest.approx(brute_force.pagerank(range(14), edges), abs=1e-9)
 
 
-@both_strategies
-def test_shortest_paths_prefer_fewer_hops_at_equal_cost(spark, edges, limit):
-    paths = graphs.shortest_paths(edge_frame(spark, edges, "cost"), max_matrix_nodes=limit)
+def test_shortest_paths_prefer_fewer_hops_at_equal_cost(spark, edges):
+    paths = graphs.shortest_paths(edge_frame(spark, edges, "cost"))
     assert rows_of(paths) == brute_force.shortest_paths(edges)
 
 

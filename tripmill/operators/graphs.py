@@ -5,15 +5,13 @@ step at most. Edges must be aggregated to one row per pair first. A hub then has
 there are nodes, whatever share of the trips it has.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.money import sum_or_zero
+from tripmill.operators.joins import lookup_join
 from tripmill.operators.ranking import share_of
 from tripmill.operators.unions import union_by_name
 from tripmill.sources.scratch import stash
@@ -21,89 +19,19 @@ from tripmill.sources.scratch import stash
 ENDS = ("source", "target")
 STEPS_PER_JOB = 6
 
-# A matrix for this many nodes takes 8 MB, which is small enough to solve directly or broadcast.
-MAX_MATRIX_NODES = 1_000
-_UNREACHED = np.iinfo(np.int64).max // 2
-
 
 def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-9,
-    max_matrix_nodes: int = MAX_MATRIX_NODES,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """Each node's `score` by PageRank over edges with a `weight`. The scores add up to 1.
 
-    A node without outgoing edges passes its score to all nodes evenly. For a small graph the fixed
-    point is solved for directly, which spares dozens of tiny shuffles. A larger one is iterated by
-    joins until the scores move by less than `tolerance` in total.
-    """
-    size = nodes.count()
-    links = edges.select("source", "target", share_of("weight", "source").alias("share"))
-    if size <= max_matrix_nodes:
-        return _scores_by_solving(nodes.select("node"), links, damping)
-    return _scores_by_joins(nodes.select("node"), size, stash(links), damping, tolerance)
-
-
-def shortest_paths(edges: DataFrame, max_matrix_nodes: int = MAX_MATRIX_NODES) -> DataFrame:
-    """For each connected pair of different nodes, the least total `cost` and its fewest `hops`.
-
-    Nodes and costs are whole numbers, and costs are positive. A small graph is broadcast and tasks
-    search it from their own sources. A larger one is extended by joins, one hop at a time. The
-    edges are read several times, so they should be stored.
-    """
-    edges = edges.select("source", "target", "cost").where("source != target")
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    if nodes.count() <= max_matrix_nodes:
-        return _paths_by_search(edges)
-    return _paths_by_joins(edges)
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each node with a `component` label that it shares with exactly the nodes connected to it.
-
-    In each pass every node merges into the first of its neighbours and itself, in an order that is
-    hashed anew. That shrinks any graph by a constant factor on average, so even a long chain takes
-    a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    A node without outgoing edges passes its score to all nodes evenly. Joins are repeated until the
+    scores move by less than `tolerance` in total.
     """
-    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
-    edges = stash(both_ways.where("source != target").distinct())
-    merges = [nodes.select("node", F.col("node").alias("component"))]
-    for seed in count():
-        if edges.isEmpty():
-            break
-        ranked = (F.expr(f"struct(xxhash64({end}, {seed}), {end} AS node)") for end in ENDS)
-        first = F.min(F.least(*ranked))["node"].alias("component")
-        merges.append(edges.groupBy(F.col("source").alias("node")).agg(first))
-        for end in ENDS:
-            moved = edges.withColumnRenamed(end, "node").join(merges[-1], "node")
-            edges = moved.withColumnRenamed("component", end).select(*ENDS)
-        edges = stash(edges.where("source != target").distinct())
-
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = labels.selectExpr("node AS component", "component AS final")
-        labels = merge.join(later, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return labels
-
-
-def _scores_by_solving(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    ids = nodes.toArrow().sort_by("node")
-    source, target, share = (column.to_numpy() for column in links.toArrow().columns)
-    passed_on = np.zeros((len(ids), len(ids)))
-    passed_on[np.searchsorted(ids["node"], target), np.searchsorted(ids["node"], source)] = share
-    # Every node gets the same even part. Its size only scales the solution, so 1 will do.
-    scores = np.linalg.solve(np.eye(len(ids)) - damping * passed_on, np.ones(len(ids)))
-    return nodes.sparkSession.createDataFrame(ids.append_column("score", [scores / scores.sum()]))
-
-
-def _scores_by_joins(
-    nodes: DataFrame, size: int, links: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
+    nodes, size = nodes.select("node"), nodes.count()
+    if not size:
+        return nodes.withColumn("score", F.lit(0.0))
+    links = stash(edges.select("source", "target", share_of("weight", "source").alias("share")))
     linked = links.selectExpr("source AS node", "true AS linked").distinct()
     total, passed, change = 1.0, linked.count() / size, 1.0
     state = nodes.withColumn("score", F.lit(1 / size))
@@ -129,40 +57,13 @@ def _scores_by_joins(
     return state.select("node", (F.col("score") / total).alias("score"))
 
 
-def _paths_by_search(edges: DataFrame) -> DataFrame:
-    source, target, cost = (column.to_numpy() for column in edges.toArrow().columns)
-    ids = np.union1d(source, target)
-    size = len(ids)
-    # A path has fewer hops than there are nodes, so this weight orders by cost and then by hops.
-    weights = np.full((size, size), _UNREACHED)
-    weights[np.searchsorted(ids, source), np.searchsorted(ids, target)] = cost * size + 1
-    graph = edges.sparkSession.sparkContext.broadcast(weights)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for start in (start for batch in batches for start in batch["id"].to_pylist()):
-            best = _distances_from(graph.value, start)
-            reached = np.flatnonzero((best > 0) & (best < _UNREACHED))
-            columns = [ids[start].repeat(len(reached)), ids[reached], *divmod(best[reached], size)]
-            yield pa.record_batch(columns, names=["source", "target", "cost", "hops"])
-
-    paths = edges.sparkSession.range(size).mapInArrow(
-        search, "source bigint, target bigint, cost bigint, hops bigint"
-    )
-    return paths.withColumn("hops", F.col("hops").cast("int"))
-
-
-def _distances_from(weights: np.ndarray, start: int) -> np.ndarray:
-    best = np.full(len(weights), _UNREACHED)
-    best[start] = 0
-    improved = np.array([start])
-    while improved.size:
-        offers = (best[improved, None] + weights[improved]).min(axis=0)
-        improved = np.flatnonzero(offers < best)
-        best[improved] = offers[improved]
-    return best
-
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """For each connected pair of different nodes, the least total `cost` and its fewest `hops`.
 
-def _paths_by_joins(edges: DataFrame) -> DataFrame:
+    Costs are positive. Paths that improved are extended by one hop until none does. The edges are
+    read several times, so they should be stored.
+    """
+    edges = edges.select("source", "target", "cost").where("source != target")
     paths = edges.withColumns({"hops": F.lit(1), "improved": F.lit(True)})
     steps = edges.selectExpr("source AS target", "target AS next", "cost AS step")
     while not paths.where("improved").isEmpty():
@@ -177,3 +78,34 @@ def _paths_by_joins(edges: DataFrame) -> DataFrame:
             .select("source", "target", "best.*")
         )
     return paths.drop("improved")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each node with a `component` label that it shares with exactly the nodes connected to it.
+
+    In each pass every node merges into the first of its neighbours and itself, in an order that is
+    hashed anew. That shrinks any graph by a constant factor on average, so even a long chain takes
+    a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020).
+    """
+    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+    edges = stash(both_ways.where("source != target").distinct())
+    merges = [nodes.select("node", F.col("node").alias("component"))]
+    for seed in count():
+        if edges.isEmpty():
+            break
+        ranked = (F.expr(f"struct(xxhash64({end}, {seed}), {end} AS node)") for end in ENDS)
+        first = F.min(F.least(*ranked))["node"].alias("component")
+        merges.append(stash(edges.groupBy(F.col("source").alias("node")).agg(first)))
+        for end in ENDS:
+            moved = lookup_join(edges.withColumnRenamed(end, "node"), merges[-1], ["node"], "inner")
+            edges = moved.withColumnRenamed("component", end).select(*ENDS)
+        edges = stash(edges.where("source != target").distinct())
+
+    labels = merges.pop()
+    for merge in reversed(merges):
+        later = labels.selectExpr("node AS component", "component AS final")
+        labels = merge.join(later, "component", "left").select(
+            "node", F.coalesce("final", "component").alias("component")
+        )
+    return labels

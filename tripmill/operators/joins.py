@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions import quoted
 from tripmill.operators.sizing import estimated_bytes, unpacked_bytes
+from tripmill.sources.scratch import stash
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -37,6 +38,15 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if _is_small(lookup) else lookup.hint("merge")
 
 
+def summary_join(rows: DataFrame, summary: DataFrame, on: str) -> DataFrame:
+    """Join rows to figures that were aggregated from them by the same key.
+
+    Adaptive execution splits a hot key's partition only if both sides come straight from a
+    shuffle, which an aggregate doesn't. So the summary is stored first.
+    """
+    return rows.join(broadcast_if_small(stash(summary)), on)
+
+
 def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: JoinKind) -> DataFrame:
     """A shuffle join in which each hot key of `rows` is spread over all tasks.
 
