@@ -26,7 +26,7 @@ from tripmill.llm.arrays import Ragged, distinct, locate, scramble
 from tripmill.llm.columns import spare_name
 from tripmill.llm.compact_windows import compact_windows
 from tripmill.llm.words import hash_runs, identified_texts, shingles, split_words, text_chunks
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.joins import broadcast_if_small, summary_join
 from tripmill.sources.scratch import stash
 
 # Windows pair with the same place if their offsets are at most so many words apart.
@@ -74,12 +74,7 @@ def repeated_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     rows count once, rows without an id are left out, and other columns are ignored.
     """
     texts = identified_texts(docs)
-    windows = _windows(texts, search)
-    owners = windows.groupBy("key").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest_id")
-    )
-    repeated = owners.where("source_id < latest_id").drop("latest_id")
-    shared = stash(windows.join(repeated.hint("shuffle_hash"), "key"))
+    shared = _shared(_windows(texts, search))
     verified = stash(_verify(texts, stash(_candidates(shared, search)), search))
     matches = verified.union(_settle_exactly(texts, shared, verified, search))
     return _outermost(matches).select(
@@ -140,25 +135,40 @@ def _windows(texts: DataFrame, search: Search) -> DataFrame:
     return texts.mapInArrow(build, "key long, doc_id long, center int, first int, last int")
 
 
+def _shared(marks: DataFrame) -> DataFrame:
+    """The rows whose `key` occurs in several documents, with the first of those as `source_id`."""
+    owners = marks.groupBy("key").agg(
+        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest_id")
+    )
+    return stash(summary_join(marks, owners.where("source_id < latest_id").drop("latest_id"), "key"))
+
+
+def _paired(shared: DataFrame) -> DataFrame:
+    """The rows of later documents, with the `offset` from their `center` to that in the source."""
+    anchors = shared.where("doc_id = source_id").groupBy("key").agg(F.min("center").alias("anchor"))
+    later = summary_join(shared.where("doc_id > source_id"), anchors, "key")
+    return later.withColumn("offset", F.col("anchor") - F.col("center"))
+
+
 def _candidates(shared: DataFrame, search: Search) -> DataFrame:
     """The interval join: spans whose passages enough hash functions pair with one source span.
 
     The windows of one function never overlap, so a sweep that counts open intervals counts votes.
     """
-    anchors = shared.where("doc_id = source_id").groupBy("key").agg(F.min("center").alias("anchor"))
-    paired = shared.where("doc_id > source_id").join(anchors, "key")
-    paired = paired.selectExpr("doc_id", "source_id", "first", "last", "anchor - center AS offset")
+    paired = _paired(shared).select("doc_id", "source_id", "first", "last", "offset")
     by_offset = Window.partitionBy("doc_id", "source_id").orderBy("offset")
     jump = (F.col("offset") - F.lag("offset").over(by_offset) > MAX_DRIFT).eqNullSafe(True)
     placed = paired.withColumn("place", F.sum(jump.cast("int")).over(by_offset))
 
     place = "doc_id", "source_id", "place"
     events = placed.selectExpr(*place, "offset", "stack(2, first, 1, last + 1, -1) AS (at, step)")
-    sweep = Window.partitionBy(*place).orderBy("at", F.desc("step"), "offset")
-    sweep = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy(*place).orderBy("at", F.desc("step"), "offset")
+    sweep = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = events.withColumn("votes", F.sum("step").over(sweep))
     inside = counted.where(f"greatest(votes, votes - step) >= {search.min_votes}")
-    opens = F.expr(f"step = 1 AND votes = {search.min_votes}")
+    # After a short lapse of the votes, the passages on either side still overlap and stay together.
+    lapse = F.col("at") - F.lag("at").over(in_order)
+    opens = F.expr(f"step = 1 AND votes = {search.min_votes}") & (lapse > search.min_words)
     stretches = inside.withColumn("stretch", F.count_if(opens).over(sweep))
     first, last = F.min("at"), F.max("at") + search.width - 2
     spans = stretches.groupBy(*place, "stretch").agg(
@@ -231,15 +241,23 @@ def _similar_spans(
     # Two sets of one size reach the threshold if they have this share of it in common.
     needed = 2 * search.threshold / (1 + search.threshold) * search.width
     dense = before[search.width :] - before[: -search.width] >= needed
-    for start, stop in np.flatnonzero(np.diff(dense, prepend=False, append=False)).reshape(-1, 2):
-        within = slice(before[start], before[stop - 1 + search.width])
+    runs = np.flatnonzero(np.diff(dense, prepend=False, append=False)).reshape(-1, 2)
+    runs[:, 1] += search.width - 1
+
+    def verified(start: int, end: int) -> list[tuple[np.ndarray, np.ndarray, float]]:
+        within = slice(before[start], before[end])
         own, matched = own_places[within][[0, -1]], order[places[within]]
         other = np.array([matched.min(), matched.max()])
         sets = distinct(ours[own[0] : own[1] + 1]), distinct(theirs[other[0] : other[1] + 1])
         union = len(distinct(np.concatenate(sets)))
         similarity = (sum(map(len, sets)) - union) / union
-        if own[1] - own[0] + 1 >= search.width and similarity >= search.threshold:
-            yield own, other, similarity
+        passes = own[1] - own[0] + 1 >= search.width and similarity >= search.threshold
+        return [(own, other, similarity)] if passes else []
+
+    # Runs that overlap are one passage, unless together they aren't similar enough.
+    for chain in filter(len, np.split(runs, np.flatnonzero(runs[1:, 0] > runs[:-1, 1]) + 1)):
+        apart = (match for run in chain for match in verified(*run))
+        yield from verified(chain[0, 0], chain[-1, 1]) or apart
 
 
 def _settle_exactly(
@@ -255,22 +273,19 @@ def _settle_exactly(
     explained = f"exists(known, span -> span.first <= first AND last + {reach} <= span.last)"
     later = windows.where("doc_id > source_id").join(known, "doc_id", "left")
     open_keys = later.where(f"{explained} IS NOT TRUE").select("key").distinct()
-    spans = windows.join(open_keys, "key").withColumn("last", F.col("last") + reach)
+    spans = summary_join(windows, open_keys, "key").withColumn("last", F.col("last") + reach)
 
     def fingerprints(tokens: np.ndarray) -> np.ndarray:
         return hash_runs(tokens, search.width).view(np.int64)
 
     read = stash(_read_spans(texts, spans, search, fingerprints, "array<long>"))
-    runs = read.select("doc_id", "first", F.posexplode("value").alias("step", "run"))
-    runs = runs.selectExpr("run", "doc_id", "first + step AS at")
-    origins = runs.groupBy("run").agg(F.min(F.struct("doc_id", "at")).alias("origin"))
-    pairs = runs.join(origins, "run").where("doc_id > origin.doc_id")
-    pairs = pairs.selectExpr("doc_id", "origin.doc_id AS source_id", "origin.at - at AS offset", "at")
-
-    diagonal = "doc_id", "source_id", "offset"
-    streak = F.col("at") - F.dense_rank().over(Window.partitionBy(*diagonal).orderBy("at"))
+    runs = read.select("doc_id", "first", F.posexplode("value").alias("step", "key"))
+    pairs = _paired(_shared(runs.selectExpr("key", "doc_id", "first + step AS center")))
+
+    diagonal, start = ("doc_id", "source_id", "offset"), F.col("center")
+    streak = start - F.dense_rank().over(Window.partitionBy(*diagonal).orderBy(start))
     streaks = pairs.withColumn("streak", streak).groupBy(*diagonal, "streak")
-    spans = streaks.agg(F.min("at").alias("first"), (F.max("at") + reach).alias("last"))
+    spans = streaks.agg(F.min(start).alias("first"), (F.max(start) + reach).alias("last"))
     return spans.selectExpr(
         "doc_id", "first", "last", "source_id", "first + offset", "last + offset", "1D"
     )
