@@ -1,6 +1,7 @@
 """Many-to-one joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
+from math import ceil
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -48,19 +49,17 @@ def summary_join(rows: DataFrame, summary: DataFrame, on: str) -> DataFrame:
 
 
 def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: JoinKind) -> DataFrame:
-    """A shuffle join in which each hot key of `rows` is spread over all tasks.
+    """A shuffle join in which each hot key of `rows` is spread over its share of the tasks.
 
-    One pass over the key columns finds the hot keys, so `rows` should be cheap to read twice.
+    Two passes over the key columns find the hot keys, so `rows` should be cheap to read again.
     Only the rows of `other` with a hot key are copied. The result is that of a plain join.
     """
-    is_hot = _hot_key_test(rows, on)
-    salts = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _salts_of_key(rows, on)
     # The input partition separates exact copies. Unlike a random salt, it is the same on a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), F.lit(salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), salts)
+    salted = rows.withColumn("_salt", F.when(salts > 1, salt).otherwise(0))
     # Spark's size estimate doesn't count the copies, so it mustn't choose a broadcast here.
-    copied = other.withColumn("_salt", F.explode(every_salt)).hint("merge")
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
@@ -71,9 +70,16 @@ def _is_small(lookup: DataFrame) -> bool:
     return stored <= TINY_BYTES or unpacked_bytes(lookup) <= UNPACKED_LIMIT_BYTES
 
 
-def _hot_key_test(rows: DataFrame, on: Sequence[str]) -> Column:
-    """True for every key above the hot share, and for at most 1 / share keys in all."""
+def _salts_of_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """One salt for most keys, and for a key above the hot share as many as its share calls for."""
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({quoted(n)} AS {types[n]})' for n in on)})"
-    hot = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    return F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false")
+    keys = rows.selectExpr(f"{key_hash} AS key")
+    # The sketch misses no hot key but names others too, so its suspects are counted.
+    suspects = keys.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    suspect = f"if(key IN ({', '.join(['NULL', *(f'{key}L' for key in suspects)])}), key, NULL)"
+    counts = dict(keys.groupBy(F.expr(suspect)).count().collect())
+    shares = {key: count / sum(counts.values()) for key, count in counts.items() if key is not None}
+    salts = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = [f"{key}L, {ceil(share * salts)}" for key, share in shares.items() if share > HOT_KEY_SHARE]
+    return F.expr(f"nvl(try_element_at(map({', '.join(hot)}), {key_hash}), 1)" if hot else "1")
