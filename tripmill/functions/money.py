@@ -7,8 +7,7 @@ from tripmill.functions import ColumnOrName, quoted
 
 AMOUNT = "decimal(18,3)"
 AMOUNT_SUM = "decimal(28,3)"
-CENTS = "decimal(18,2)"
-CENTS_SUM = "decimal(28,2)"
+CENTS = "decimal(28,2)"
 
 
 def to_decimal(column: str, data_type: str) -> Column:
@@ -36,6 +35,11 @@ def to_cents(column: str) -> Column:
     return to_decimal(column, CENTS)
 
 
+def sum_cents(column: str) -> Column:
+    """The sum of a group's doubles, each rounded to cents first; null if it has none."""
+    return F.sum(to_cents(column)).cast(CENTS)
+
+
 def sum_or_zero(value: ColumnOrName) -> Column:
     """The sum of a group, 0 rather than null where it has no values."""
     return F.coalesce(F.sum(value), F.lit(0))

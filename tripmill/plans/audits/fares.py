@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.money import CENTS, CENTS_SUM, to_cents
+from tripmill.functions.money import CENTS, to_cents
 from tripmill.functions.parsing import safe_cast
 from tripmill.functions.times import month_of
 
@@ -40,8 +40,8 @@ def total_mismatches(trips: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("trips"),
             F.count_if(F.col("gap") != 0).alias("mismatched_trips"),
-            F.sum("gap").cast(CENTS_SUM).alias("net_gap"),
-            F.sum(F.abs("gap")).cast(CENTS_SUM).alias("absolute_gap"),
+            F.sum("gap").cast(CENTS).alias("net_gap"),
+            F.sum(F.abs("gap")).cast(CENTS).alias("absolute_gap"),
         )
     )
 
@@ -64,6 +64,6 @@ def match_reversals(trips: DataFrame) -> DataFrame:
     return sides.groupBy("taxi_type", month_of("pickup_datetime").alias("pickup_month")).agg(
         F.sum("reversals").alias("reversals"),
         F.sum("matched").alias("matched_reversals"),
-        F.expr("sum(amount * matched)").cast(CENTS_SUM).alias("matched_amount"),
-        F.expr("sum(amount * (reversals - matched))").cast(CENTS_SUM).alias("unmatched_amount"),
+        F.expr("sum(amount * matched)").cast(CENTS).alias("matched_amount"),
+        F.expr("sum(amount * (reversals - matched))").cast(CENTS).alias("unmatched_amount"),
     )

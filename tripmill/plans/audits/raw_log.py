@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.money import CENTS_SUM, sum_or_zero, to_cents
+from tripmill.functions.money import CENTS, sum_cents, sum_or_zero, to_cents
 from tripmill.functions.times import date_of, month_of
 from tripmill.operators.joins import lookup_join
 from tripmill.operators.ranking import share_of
@@ -87,8 +87,8 @@ def changed_amounts(log: DataFrame) -> DataFrame:
         log.dropna(subset=list(trip))
         .groupBy(*trip, "extracted_at")
         .agg(
-            sum_or_zero(to_cents("total_amount")).alias("new_total"),
-            sum_or_zero(to_cents("tip_amount")).alias("new_tip"),
+            sum_or_zero(to_cents("total_amount")).cast(CENTS).alias("new_total"),
+            sum_or_zero(to_cents("tip_amount")).cast(CENTS).alias("new_tip"),
         )
     )
     by_fetch = Window.partitionBy(*trip).orderBy("extracted_at")
@@ -140,7 +140,7 @@ def turnover(log: DataFrame) -> DataFrame:
         .agg(
             F.bool_or("own").alias("now"),
             F.bool_or(~F.col("own")).alias("before"),
-            F.sum(to_cents("total_amount")).alias("amount"),
+            sum_cents("total_amount").alias("amount"),
         )
     )
     gone = ~F.col("now")
@@ -148,6 +148,6 @@ def turnover(log: DataFrame) -> DataFrame:
         F.count_if("now").alias("trips"),
         F.count_if(~F.col("before")).alias("added_trips"),
         F.count_if(gone).alias("withdrawn_trips"),
-        sum_or_zero(F.when(gone, F.col("amount"))).cast(CENTS_SUM).alias("withdrawn_amount"),
+        sum_or_zero(F.when(gone, F.col("amount"))).cast(CENTS).alias("withdrawn_amount"),
     )
     return fetches.drop("next_extracted_at").join(figures, list(_FETCH))

@@ -93,8 +93,8 @@ FROM (SELECT count(*) AS size,
 CHANGED_AMOUNTS = """
 WITH versions AS (
     SELECT taxi_type, vendorid, tpep_pickup_datetime, pulocationid, extracted_at,
-           sum(coalesce(total_amount, 0)::DECIMAL(18,2))::DECIMAL(28,2) AS new_total,
-           sum(coalesce(tip_amount, 0)::DECIMAL(18,2))::DECIMAL(28,2) AS new_tip
+           sum(coalesce(total_amount, 0)::DECIMAL(28,2))::DECIMAL(28,2) AS new_total,
+           sum(coalesce(tip_amount, 0)::DECIMAL(28,2))::DECIMAL(28,2) AS new_tip
     FROM trip_extracts GROUP BY ALL)
 SELECT later.*, earlier.extracted_at AS previous_extracted_at, earlier.new_total AS old_total,
        earlier.new_tip AS old_tip
@@ -116,7 +116,7 @@ fetches AS (
                  AS file_month FROM months GROUP BY 1, 2)),
 versions AS (
     SELECT taxi_type, extracted_at, (vendorid, tpep_pickup_datetime, pulocationid) AS trip,
-           sum(total_amount::DECIMAL(18,2)) AS amount
+           sum(total_amount::DECIMAL(28,2)) AS amount
     FROM trip_extracts
     WHERE vendorid IS NOT NULL AND tpep_pickup_datetime IS NOT NULL AND pulocationid IS NOT NULL
     GROUP BY ALL),
@@ -174,7 +174,7 @@ FROM (SELECT *, if(pickup_date > '2019-01-28', median(trips::DOUBLE) OVER (
                     ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING), NULL) AS baseline FROM counts)"""
 
 _CHARGES = " + ".join(
-    f"coalesce(TRY_CAST({name} AS DECIMAL(18,2)), 0)"
+    f"coalesce(TRY_CAST({name} AS DECIMAL(28,2)), 0)"
     for name in "fare_amount extra mta_tax tip_amount tolls_amount improvement_surcharge "
     "congestion_surcharge ehail_fee".split()
 )
@@ -182,12 +182,12 @@ TOTAL_MISMATCHES = f"""
 SELECT taxi_type, source_month, vendorid, count(*) AS trips,
        count(*) FILTER (gap <> 0) AS mismatched_trips, sum(gap)::DECIMAL(28,2) AS net_gap,
        sum(abs(gap))::DECIMAL(28,2) AS absolute_gap
-FROM (SELECT *, total_amount::DECIMAL(18,2) - ({_CHARGES}) AS gap FROM {RAW_METERED})
+FROM (SELECT *, total_amount::DECIMAL(28,2) - ({_CHARGES}) AS gap FROM {RAW_METERED})
 WHERE total_amount IS NOT NULL GROUP BY 1, 2, 3"""
 
 REVERSAL_MATCHES = f"""
 WITH numbered AS (
-    SELECT taxi_type, {PICKUP_MONTH}, total_amount::DECIMAL(18,2) AS total,
+    SELECT taxi_type, {PICKUP_MONTH}, total_amount::DECIMAL(28,2) AS total,
            (taxi_type, vendorid, pickup_datetime, dropoff_datetime, pulocationid, dolocationid)
                AS trip, row_number() OVER (PARTITION BY trip, total) AS turn
     FROM {RAW_METERED} WHERE pickup_datetime IS NOT NULL),

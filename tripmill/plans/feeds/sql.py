@@ -55,7 +55,7 @@ ON stop.pull_id = progress.pull_id AND stop.page_no = progress.pages_read + 1"""
 PAYMENT_SUMMARY = f"""
 SELECT coalesce(nullif(lower(trim(payment_type, ' ')), ''), 'unknown') AS payment_method,
        count(*) AS trips, count(*) / sum(count(*)) OVER () AS trip_share,
-       sum(tip_amt::DECIMAL(18,2))::DECIMAL(28,2) AS total_tips,
+       sum(tip_amt::DECIMAL(28,2))::DECIMAL(28,2) AS total_tips,
        min(trip_pickup_datetime) AS first_pickup, max(trip_pickup_datetime) AS last_pickup
 FROM ({FEED_TRIPS}) GROUP BY 1"""
 

@@ -120,7 +120,7 @@ FROM runs LEFT JOIN sizes USING (taxi_type, source_month)"""
 
 REPLACED_RIDES = """
 SELECT source_month, count(*) AS row_count,
-       sum(total_amount::DECIMAL(18,2))::DECIMAL(28,2) AS total_amount
+       sum(total_amount::DECIMAL(28,2))::DECIMAL(28,2) AS total_amount
 FROM yellow_tripdata WHERE source_month >= '2020-01-01' GROUP BY 1"""
 
 DATABASE_COUNTS = """

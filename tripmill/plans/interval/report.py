@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.labels import fill_label
-from tripmill.functions.money import to_cents
+from tripmill.functions.money import sum_cents
 from tripmill.functions.times import date_of, month_of
 from tripmill.operators.checks import (
     RowCheck,
@@ -92,5 +92,5 @@ def in_reading_order(report: DataFrame) -> DataFrame:
 def monthly_log_totals(log: DataFrame) -> DataFrame:
     """The raw log's rows and money by taxi type and pickup month, to compare with its sources."""
     return log.groupBy("taxi_type", month_of("pickup_datetime").alias("pickup_month")).agg(
-        F.count("*").alias("row_count"), F.sum(to_cents("total_amount")).alias("total_amount")
+        F.count("*").alias("row_count"), sum_cents("total_amount").alias("total_amount")
     )
