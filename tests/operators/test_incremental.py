@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import at, rows_of, stopping_at_publish
 from tripmill.functions.times import TimeWindow, month_of
 from tripmill.operators import incremental
+from tripmill.session import session_setting
 from tripmill.sources.datasets import literal_frame
 from tripmill.sources.tables import Partitioning, Table
 
@@ -63,6 +64,42 @@ def test_merge_lets_the_stored_row_win(table, frame):
     assert [row[0] for row in rows_of(table.read(), "value")] == [10, 25, 30, 40, 50]
 
 
+@pytest.fixture
+def three_files(spark, tmp_path, frame):
+    """One folder, in which each file has two rows."""
+    table = Table(spark, str(tmp_path / "files"), Partitioning("month", "time"), sort_by=["id"])
+    with session_setting(spark, "spark.sql.files.maxRecordsPerFile", "2"):
+        table.replace(frame(*((number, NOON, 10) for number in range(6))))
+    return table
+
+
+def test_a_repeat_or_a_losing_row_rewrites_nothing(three_files, frame):
+    before = three_files.contents()
+    incremental.upsert(three_files, frame((0, NOON, 10)), ["id"])
+    incremental.merge(three_files, frame((2, NOON, 10), (4, NOON, 9)), ["id"], keep_greatest)
+    assert three_files.contents().to_json() == before.to_json()
+
+
+def test_a_correction_rewrites_only_its_file(three_files, frame):
+    before = set(three_files.read().inputFiles())
+    incoming = frame((0, NOON, 9), (2, NOON, 11), (6, NOON, 1))
+    incremental.merge(three_files, incoming, ["id"], keep_greatest)
+    replaced = before - set(three_files.read().inputFiles())
+    assert len(replaced) == len(three_files.unused_files()) == 1
+    assert [row[2] for row in rows_of(three_files.read())] == [10, 10, 11, 10, 10, 10, 1]
+
+    incremental.upsert(three_files, frame((0, NOON, 0), (5, NOON, 5)), ["id"])
+    assert before.isdisjoint(three_files.read().inputFiles()) and not three_files.unused_files()
+    assert [row[2] for row in rows_of(three_files.read())] == [0, 10, 11, 10, 10, 5, 1]
+
+
+def test_compaction_does_not_bring_back_a_replaced_file(three_files, frame):
+    incremental.upsert(three_files, frame((0, NOON, 0)), ["id"])
+    incremental.compact(three_files, crowd=2)
+    assert len(three_files.contents().folders) == 1
+    assert [row[2] for row in rows_of(three_files.read())] == [0, 10, 10, 10, 10, 10]
+
+
 def test_window_is_replaced_and_the_rest_of_its_partition_stays(table, frame):
     incremental.replace_window(table, frame((7, NOON, 70), (8, MARCH, 80)), "time", WINDOW)
     assert rows_of(table.read(), "id") == [(1,), (2,), (4,), (7,)]

@@ -103,6 +103,40 @@ def test_a_late_dispatch_joins_two_sessions_across_months(spark, data, inbox, tm
     ]
 
 
+def test_a_stray_old_dispatch_rewrites_no_later_session(spark, data, inbox, tmp_path):
+    deliver(inbox, "fhvhv_tripdata", data["fhvhv_tripdata"])
+    job = monitors.base_sessions(inbox, data, str(tmp_path))
+    job.drain()
+    before = set(job.table.read().inputFiles())
+    stray = {"dispatching_base_num": "B00007", "pickup_datetime": at("2002-01-01")}
+    deliver(inbox, "fhvhv_tripdata", table_frame(spark, "fhvhv_tripdata", [stray]))
+    job.drain()
+    (added,) = before ^ set(job.table.read().inputFiles())
+    assert "month=2002-01-01" in added
+
+
+def test_a_valid_share_of_exactly_the_limit_raises_the_alert(spark, data, inbox, tmp_path):
+    noon = at("2022-01-01 12:00")
+    valid = {
+        **dict.fromkeys(["tpep_pickup_datetime", "tpep_dropoff_datetime", "extracted_at"], noon),
+        **dict.fromkeys(["vendorid", "payment_type", "pulocationid"], 1),
+        **dict.fromkeys(["passenger_count", "trip_distance", "total_amount"], 1.0),
+    }
+    invalid = valid | {"vendorid": None, "fare_amount": -1.0, "payment_type": 9, "dolocationid": 99}
+    rows = [
+        row | {"taxi_type": taxi_type}
+        for taxi_type, sound in (("green", 23), ("yellow", 24))
+        for row in [valid] * sound + [invalid] * 2
+    ]
+    deliver(inbox, "trip_extracts", table_frame(spark, "trip_extracts", rows), files=2)
+    job = monitors.quality_monitor(inbox, data, str(tmp_path))
+    job.drain()
+    assert rows_of(job.table.read()) == [
+        (noon, "green", 25, 23, 2, 2, 2, True),
+        (noon, "yellow", 26, 24, 2, 2, 2, False),
+    ]
+
+
 def test_a_pickup_counts_in_four_windows(spark, data, inbox, tmp_path):
     pickup = {"pickup_datetime": at("2019-03-10 02:30"), "pulocationid": 999, "sr_flag": 0}
     deliver(inbox, "fhvhv_tripdata", table_frame(spark, "fhvhv_tripdata", [pickup]))

@@ -1,20 +1,22 @@
 """Changing part of a stored table.
 
 Each operation publishes once, so it happens whole or not at all, and running it again changes
-nothing. Only folders that hold an affected row are rewritten. Where rows are matched by key, the
-key must determine the table's partition.
+nothing. Only files that hold an affected row are rewritten. Where rows are matched by key, the key
+must determine the table's partition.
 """
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
+from posixpath import dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import TimeWindow
-from tripmill.operators.joins import JoinKind, salted_join
-from tripmill.sources.tables import Contents, Notes, Partition, Table, partition_of
+from tripmill.operators.joins import salted_join
+from tripmill.sources.scratch import stash
+from tripmill.sources.tables import Contents, Notes, Partition, Table, files_of, partition_of
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -32,46 +34,59 @@ def high_water_mark(table: Table) -> datetime | None:
     return table.read(stored.only({max(dated)})).agg(F.max(table.partitioning.column)).first()[0]
 
 
-def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+def upsert(
+    table: Table, rows: DataFrame, key: Sequence[str], notes: Notes | None = None
+) -> set[Partition]:
     """Replace stored rows that share a unique key with `rows`, and insert the others.
 
-    Columns that the table lacks are added, and are null in the rows that stay.
+    Columns that the table lacks are added, and are null in the rows that stay. A row that equals
+    the stored one costs no rewrite. Returns the partitions of `rows`.
     """
-    _replace_matches(table, rows, lambda old, new, how: old.join(new, list(key), how))
+    return _settle(table, rows, key, lambda old, new: new, notes)
 
 
-def delete_insert(
-    table: Table, rows: DataFrame, key: Sequence[str], notes: Notes | None = None
+def merge(
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    choose: Transform,
+    notes: Notes | None = None,
 ) -> None:
-    """Delete every stored row whose key occurs in `rows`, then insert them all.
+    """Insert rows with a unique key. Where the key is already stored, `choose` keeps one row.
 
-    The key may repeat any number of times on both sides. One with a null part matches nothing.
+    A row that loses, or equals the stored one, costs no rewrite.
     """
+    _settle(table, rows, key, lambda old, new: choose(old.union(new)), notes)
 
-    def match(old: DataFrame, new: DataFrame, how: JoinKind) -> DataFrame:
-        return salted_join(old, new.select(*key).distinct(), key, how)
 
-    _replace_matches(table, rows, match, notes)
+def accumulate(
+    table: Table, rows: DataFrame, key: Sequence[str], add_up: Transform, notes: Notes
+) -> None:
+    """Add figures with a unique key to the stored ones. Use `notes` to make sure of adding once."""
+    stored, incoming, hit = _arrive(table, rows, key)
+    contested = incoming.only({partition_of(dirname(file)) for file in hit})
 
+    def totals(old: DataFrame) -> DataFrame:
+        return add_up(old.unionByName(table.read(contested), allowMissingColumns=True))
 
-def merge(
-    table: Table,
-    rows: DataFrame,
-    key: Sequence[str],
-    combine: Transform,
-    notes: Notes | None = None,
+    table.publish(_rewrite(table, stored + incoming - contested, hit, totals), notes)
+
+
+def delete_insert(
+    table: Table, rows: DataFrame, key: Sequence[str], notes: Notes | None = None
 ) -> None:
-    """Insert rows with a unique key. Where the key is already stored, `combine` makes two rows one.
+    """Delete every stored row whose key occurs in `rows`, then insert them all.
 
-    If `combine` adds rows up instead of choosing one, use `notes` to make sure of merging once.
+    The key may repeat any number of times on both sides. One with a null part matches nothing.
     """
     stored, incoming = table.contents(), table.write(rows)
-    new = table.read(incoming.only(stored.partitions))
+    keys = table.read(incoming.only(stored.partitions)).select(*key).distinct()
+    among = stored.only(incoming.partitions)
     hit = table.holding(
-        stored.only(incoming.partitions), lambda old: old.join(new, list(key), "left_semi")
+        among, lambda old: salted_join(old.select(*key, "_file"), keys, key, "left_semi")
     )
-    contested = hit + incoming.only(hit.partitions)
-    table.publish(stored + incoming - contested + _rewrite(table, contested, combine), notes)
+    kept = _rewrite(table, stored, hit, lambda old: salted_join(old, keys, key, "left_anti"))
+    table.publish(kept + incoming, notes)
 
 
 def replace_window(table: Table, rows: DataFrame, column: str, window: TimeWindow) -> None:
@@ -90,7 +105,7 @@ def replace_window(table: Table, rows: DataFrame, column: str, window: TimeWindo
     dated = touched.partitions - {None}
     covered = touched.only({day for day in dated if window.covers(table.partitioning.span(day))})
     hit = table.holding(touched - covered, lambda old: old.where(inside))
-    kept = stored - covered - hit + _rewrite(table, hit, outside)
+    kept = _rewrite(table, stored - covered, hit, outside)
     table.publish(kept + table.write(rows.where(inside)))
 
 
@@ -111,39 +126,69 @@ def compact(table: Table, crowd: int = CROWDED_FOLDERS) -> None:
     stored = table.contents()
     small = crowded(table.smaller_than(crowded(stored), SMALL_FOLDER_BYTES))
     if small:
-        table.publish(stored - small + _rewrite(table, small, gathered))
+        table.publish(stored - small + table.write(gathered(table.read(small))))
 
 
-def refresh_derived(derived: Table, source: Table, derive: Transform) -> set[Partition]:
+def refresh_derived(
+    derived: Table, source: Table, derive: Transform, also: Collection[Partition] = ()
+) -> set[Partition]:
     """Recompute the partitions of `derived` whose rows in `source` changed, and return them.
 
     Each partition of `derived` must follow from the source rows of the same day or month. The table
     notes which version of the source it has seen, so the next refresh makes up for one that failed.
+    The source's partitions in `also` count as changed in any case.
     """
     seen, version = derived.notes().get("source_version", 0), source.version()
     before, now = source.contents(seen), source.contents(version)
-    parts = before.partitions | now.partitions
+    parts = {*before.partitions, *now.partitions, *also}
     feeds = {part: part and derived.partitioning.of_day(part) for part in parts}
-    changed = {feeds[part] for part in (now - before).partitions | (before - now).partitions}
+    folders = now.folders ^ before.folders | set(map(dirname, now.retired ^ before.retired))
+    changed = {feeds[part] for part in (*map(partition_of, folders), *also)}
     if changed or not derived.exists():
         rows = derive(source.read(now.only({part for part in feeds if feeds[part] in changed})))
         derived.replace_partitions(rows, changed, {"source_version": version})
     return changed
 
 
-def _replace_matches(
-    table: Table,
-    rows: DataFrame,
-    match: Callable[[DataFrame, DataFrame, JoinKind], DataFrame],
-    notes: Notes | None = None,
-) -> None:
+def _arrive(
+    table: Table, rows: DataFrame, key: Sequence[str]
+) -> tuple[Contents, Contents, frozenset[str]]:
+    """What is stored, the rows as unpublished folders, and the stored files that share a key."""
     stored, incoming = table.contents(), table.write(rows)
     # Rows in a partition that is new can't match. The rest are late rows, which are usually few.
-    new = table.read(incoming.only(stored.partitions))
-    hit = table.holding(stored.only(incoming.partitions), lambda old: match(old, new, "left_semi"))
-    survivors = _rewrite(table, hit, lambda old: match(old, new, "left_anti"))
-    table.publish(stored - hit + survivors + incoming, notes)
+    late = table.read(incoming.only(stored.partitions))
+    among = stored.only(incoming.partitions)
+    return stored, incoming, table.holding(among, lambda old: old.join(late, [*key], "left_semi"))
 
 
-def _rewrite(table: Table, folders: Contents, transform: Transform) -> Contents:
-    return table.write(transform(table.read(folders))) if folders else folders
+def _settle(
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    winners: Callable[[DataFrame, DataFrame], DataFrame],
+    notes: Notes | None,
+) -> set[Partition]:
+    """Insert the rows, and let `winners` decide between them and the stored rows of their keys."""
+    stored, incoming, hit = _arrive(table, rows, key)
+    result, key = stored + incoming, list(key)
+    if hit:
+        contested = (result - stored).only({partition_of(dirname(file)) for file in hit})
+        new = table.read(contested)
+        matched = table.with_file(table.read_files(hit, result.schema)).join(new, key, "left_semi")
+        old = matched.select(*new.columns)
+        changes = winners(old, new).select(*new.columns).subtract(old)
+        changes = stash(changes.join(matched.select(*key, "_file"), key, "left"))
+        written = changes.drop("_file")
+        if outdated := files_of(changes):
+            others = table.read_files(outdated, result.schema).join(changes, key, "left_anti")
+            written = written.unionByName(others)
+        result = table.without(result - contested, outdated) + table.write(written)
+    table.publish(result, notes)
+    return incoming.partitions
+
+
+def _rewrite(table: Table, stored: Contents, hit: frozenset[str], transform: Transform) -> Contents:
+    """The contents with the transformed rows of some files in place of those files."""
+    if not hit:
+        return stored
+    return table.without(stored, hit) + table.write(transform(table.read_files(hit, stored.schema)))

@@ -78,5 +78,17 @@ def sessions(spans: DataFrame, key: Sequence[str], gap: timedelta) -> DataFrame:
     )
 
 
+def within_gap(known: DataFrame, new: DataFrame, key: Sequence[str], gap: timedelta) -> DataFrame:
+    """The known sessions that a new burst of their key would extend.
+
+    They meet day by day, so a busy key pairs only the few sessions and bursts of one day.
+    """
+    start, end = F.col("first") - F.lit(gap), F.col("last") + F.lit(gap)
+    days = known.withColumn("day", F.explode(F.sequence(date_of(start), date_of(end))))
+    arrivals = new.select(*key, F.explode(F.array("first", "last")).alias("at"))
+    met = days.join(arrivals.withColumn("day", date_of("at")), [*key, "day"])
+    return met.where(F.col("at").between(start, end)).select(*known.columns).distinct()
+
+
 def _first_highest(level: Column, at: Column) -> Column:
     return F.min(F.struct((-level).alias("depth"), at.alias("peak_at"), level.alias("peak")))

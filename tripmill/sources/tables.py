@@ -69,23 +69,32 @@ def partition_of(folder: str) -> Partition:
     return None if value in ("", NULL_PARTITION) else date.fromisoformat(value)
 
 
+def files_of(rows: DataFrame) -> frozenset[str]:
+    """The files that rows from `Table.with_file` came from."""
+    return frozenset(name for (name,) in rows.select("_file").dropna().distinct().collect())
+
+
 @dataclass(frozen=True)
 class Contents:
     """Some of a table's folders and the schema to read them with. Combine with `+` and `-`.
 
+    `retired` are files in the folders that have been rewritten elsewhere and no longer count.
     `based_on` is the version that the leftmost contents were read from, if any.
     """
 
     schema: StructType = field(default_factory=StructType)
     folders: frozenset[str] = frozenset()
     based_on: int | None = None
+    retired: frozenset[str] = frozenset()
 
     @classmethod
     def from_json(cls, record: Mapping[str, Any], version: int | None = None) -> "Contents":
-        return cls(StructType.fromJson(record["schema"]), frozenset(record["folders"]), version)
+        schema, retired = StructType.fromJson(record["schema"]), record.get("retired", ())
+        return cls(schema, frozenset(record["folders"]), version, frozenset(retired))
 
     def to_json(self) -> dict[str, Any]:
-        return {"schema": self.schema.jsonValue(), "folders": sorted(self.folders)}
+        listing = {"folders": sorted(self.folders), "retired": sorted(self.retired)}
+        return {"schema": self.schema.jsonValue(), **listing}
 
     @property
     def partitions(self) -> set[Partition]:
@@ -93,13 +102,17 @@ class Contents:
 
     def only(self, partitions: Collection[Partition]) -> "Contents":
         kept = (folder for folder in self.folders if partition_of(folder) in partitions)
-        return replace(self, folders=frozenset(kept))
+        return self.narrowed(frozenset(kept))
+
+    def narrowed(self, folders: frozenset[str]) -> "Contents":
+        retired = (file for file in self.retired if posixpath.dirname(file) in folders)
+        return replace(self, folders=folders, retired=frozenset(retired))
 
     def __bool__(self) -> bool:
         return bool(self.folders)
 
     def __sub__(self, other: "Contents") -> "Contents":
-        return replace(self, folders=self.folders - other.folders)
+        return self.narrowed(self.folders - other.folders)
 
     def __add__(self, other: "Contents") -> "Contents":
         """Both sets of folders. Columns are matched by name and read as null where absent."""
@@ -109,17 +122,23 @@ class Contents:
             if known.dataType.simpleString() != column.dataType.simpleString():
                 raise TypeError(f"{column.simpleString()} can't join {known.simpleString()}")
         schema = StructType(list(columns.values()))
-        return replace(self, schema=schema, folders=self.folders | other.folders)
+        folders, retired = self.folders | other.folders, self.retired | other.retired
+        return replace(self, schema=schema, folders=folders, retired=retired)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table, optionally partitioned by time and sorted within its files."""
+    """A stored table, optionally partitioned by time and sorted within its files.
+
+    Each file of a `clustered` table holds one range of the partitioning column, so that rows of
+    nearby times share few files. No single time should have very many rows.
+    """
 
     spark: SparkSession
     path: str
     partitioning: Partitioning | None = None
     sort_by: Sequence[str] = ()
+    clustered: bool = False
 
     def version(self) -> int:
         """The number of changes published so far; 0 if the table doesn't exist."""
@@ -145,21 +164,27 @@ class Table:
         first, last = self.partitioning.of_day(window.first_day), window.last_day
         return stored.only({day for day in stored.partitions if day and first <= day <= last})
 
-    def holding(self, among: Contents, select: Callable[[DataFrame], DataFrame]) -> Contents:
-        """Those of the folders in which `select` finds a row."""
-        if not among:
-            return among
-        depth = 2 if self.partitioning else 1
-        file = F.substring_index("_metadata.file_path", "/", -depth - 1)
-        folder = F.substring_index(file, "/", depth)
-        found = select(self.read(among).withColumn("_folder", folder)).select("_folder")
-        return Contents(among.schema, frozenset(row[0] for row in found.distinct().collect()))
+    def holding(self, among: Contents, select: Callable[[DataFrame], DataFrame]) -> frozenset[str]:
+        """The files of the folders in which `select` finds a row."""
+        return files_of(select(self.with_file(self.read(among)))) if among else frozenset()
+
+    def without(self, contents: Contents, replaced: frozenset[str]) -> Contents:
+        """The contents with these files retired. A folder that has no others goes too."""
+        touched, retired = frozenset(map(posixpath.dirname, replaced)), contents.retired | replaced
+        emptied = touched - set(map(posixpath.dirname, self._files_in(touched) - retired))
+        return replace(contents, retired=retired).narrowed(contents.folders - emptied)
+
+    def lost(self) -> Contents:
+        """The folders that the table lists although their files are gone."""
+        stored = self.contents()
+        present = map(posixpath.dirname, self._files_in(stored.folders))
+        return stored.narrowed(stored.folders - set(present))
 
     def smaller_than(self, among: Contents, size: int) -> Contents:
         """Those of the folders that take fewer bytes than `size`."""
         sizes = run_together(self.spark, partial(files.size, self.spark), self.locations(among))
         small = (folder for folder, own in zip(sorted(among.folders), sizes) if own < size)
-        return Contents(among.schema, frozenset(small))
+        return among.narrowed(frozenset(small))
 
     def locations(self, contents: Contents) -> list[str]:
         """The full paths of the folders."""
@@ -172,7 +197,18 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         if not contents:
             return self.spark.createDataFrame([], contents.schema).where(F.lit(False))
-        return self.spark.read.schema(contents.schema).parquet(*self.locations(contents))
+        thinned = frozenset(map(posixpath.dirname, contents.retired))
+        parts = contents.folders - thinned | self._files_in(thinned) - contents.retired
+        return self.read_files(parts, contents.schema)
+
+    def read_files(self, names: Collection[str], schema: StructType) -> DataFrame:
+        """The rows of some of the table's files or folders."""
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{n}" for n in sorted(names)))
+
+    def with_file(self, stored: DataFrame) -> DataFrame:
+        """Rows as they were just read from the table, with the name of their file as `_file`."""
+        name = F.substring_index("_metadata.file_path", "/", -3 if self.partitioning else -2)
+        return stored.withColumn("_file", name)
 
     def read_window(self, window: TimeWindow) -> DataFrame:
         """The rows whose partitioning column lies in the window. Other folders aren't opened."""
@@ -192,8 +228,11 @@ class Table:
             return Contents(schema, frozenset([load]))
         grain = self.partitioning.grain
         rows = rows.withColumn(grain, self.partitioning.of_rows())
-        spread = rows.hint("rebalance", grain) if rebalance else rows
-        ordered = spread.sortWithinPartitions(grain, *self.sort_by)
+        if rebalance and self.clustered:
+            rows = rows.repartitionByRange(self.partitioning.column)
+        elif rebalance:
+            rows = rows.hint("rebalance", grain)
+        ordered = rows.sortWithinPartitions(grain, *self.sort_by)
         (even_writer(ordered) if rebalance else ordered.write).partitionBy(grain).parquet(path)
         written = files.glob(self.spark, f"{path}/{grain}=*")
         return Contents(schema, frozenset(f"{load}/{posixpath.basename(at)}" for at in written))
@@ -232,6 +271,17 @@ class Table:
             unused += [f"{self.path}/{folder}" for folder in folders if folder not in used]
         return unused
 
+    def unused_files(self) -> list[str]:
+        """Replaced files in folders that are still in use, for their owner to clear away."""
+        return [f"{self.path}/{file}" for file in sorted(self.contents().retired)]
+
+    def _files_in(self, folders: Collection[str]) -> frozenset[str]:
+        def listing(folder: str) -> list[str]:
+            found = files.glob(self.spark, f"{self.path}/{folder}/part-*")
+            return [f"{folder}/{posixpath.basename(file)}" for file in found]
+
+        return frozenset(file for folder in folders for file in listing(folder))
+
     def _record_path(self, version: int) -> str:
         return f"{self.path}/_versions/{version:08d}.json"
 

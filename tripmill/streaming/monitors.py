@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tripmill.functions.labels import UNKNOWN_ZONE, clean_base, fill_label
 from tripmill.functions.times import month_of
 from tripmill.operators import spans
-from tripmill.operators.incremental import merge
+from tripmill.operators.incremental import accumulate
 from tripmill.operators.joins import lookup_join
 from tripmill.plans.interval.staging import is_valid
 from tripmill.sources.datasets import Inputs
-from tripmill.sources.tables import Notes, Partitioning, Table
+from tripmill.sources.scratch import stash
+from tripmill.sources.tables import Notes, Partitioning, Table, files_of
 from tripmill.streaming.arrivals import Arrivals, StreamJob
 
 DEMAND_WINDOW = "1 hour"
@@ -45,7 +46,7 @@ def zone_demand(arrivals: Arrivals, lookups: Inputs, root: str) -> StreamJob:
             "pickups",
             "shared_pickups",
         )
-        merge(table, add_up(counts), ["window_start", "pulocationid"], add_up, notes)
+        accumulate(table, add_up(counts), ["window_start", "pulocationid"], add_up, notes)
 
     pickups = arrivals["fhvhv_tripdata"].select("pickup_datetime", "pulocationid", "sr_flag")
     return StreamJob(pickups.dropna(subset=["pickup_datetime", "pulocationid"]), table, apply)
@@ -54,17 +55,23 @@ def zone_demand(arrivals: Arrivals, lookups: Inputs, root: str) -> StreamJob:
 def base_sessions(arrivals: Arrivals, lookups: Inputs, root: str) -> StreamJob:
     """Group each base's dispatches into spells of activity. A late row can join two spells."""
     table = Table(arrivals.spark, f"{root}/base_sessions", Partitioning("month", "last_pickup"))
+    key = ["base_num"]
 
     def apply(batch: DataFrame, notes: Notes) -> None:
+        parts = stash(spans.bursts(batch, key, "pickup_datetime", SESSION_GAP))
         # A session that ended more than a gap before the batch's first pickup can't change.
-        since = batch.agg(month_of(F.min("pickup_datetime") - F.lit(SESSION_GAP))).first()[0]
-        stored = table.contents()
-        months = {month for month in stored.partitions if since and month >= since}
-        parts = spans.bursts(batch, ["base_num"], "pickup_datetime", SESSION_GAP)
-        if months:
-            parts = parts.union(table.read(stored.only(months)))
-        joined = spans.sessions(parts, ["base_num"], SESSION_GAP)
-        table.replace_partitions(joined.withColumnsRenamed(_SESSION_COLUMNS), months, notes)
+        since = parts.agg(month_of(F.min("first") - F.lit(SESSION_GAP))).first()[0]
+        stored, outdated = table.contents(), frozenset()
+        if later := stored.only({month for month in stored.partitions if since and month >= since}):
+            known = table.with_file(table.read(later)).toDF(*parts.columns, "_file")
+            reopened = stash(spans.within_gap(known, parts, key, SESSION_GAP))
+            outdated, parts = files_of(reopened), parts.union(reopened.drop("_file"))
+        rows = spans.sessions(parts, key, SESSION_GAP)
+        if outdated:
+            neighbours = table.read_files(outdated, stored.schema).toDF(*rows.columns)
+            rows = rows.unionByName(neighbours.join(reopened, [*key, "first"], "left_anti"))
+        written = table.write(rows.withColumnsRenamed(_SESSION_COLUMNS))
+        table.publish(table.without(stored, outdated) + written, notes)
 
     base = clean_base("dispatching_base_num").alias("base_num")
     dispatches = arrivals["fhvhv_tripdata"].select(base, "pickup_datetime").dropna()
@@ -100,7 +107,7 @@ def quality_monitor(arrivals: Arrivals, lookups: Inputs, root: str) -> StreamJob
             F.count_if(unlisted("payment_type")).alias("unlisted_payments"),
             F.count_if(strayed).alias("unlisted_locations"),
         )
-        merge(table, add_up(counts), fetch, add_up, notes)
+        accumulate(table, add_up(counts), fetch, add_up, notes)
 
     return StreamJob(arrivals["trip_extracts"], table, apply)
 

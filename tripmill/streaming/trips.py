@@ -41,7 +41,8 @@ def daily_report(arrivals: Arrivals, lookups: Inputs, root: str) -> StreamJob:
     therefore kept too, and the months in which they changed are summed up again.
     """
     spark = arrivals.spark
-    staged = Table(spark, f"{root}/live_trips", Partitioning("month", "tpep_pickup_datetime"))
+    by_pickup = Partitioning("month", "tpep_pickup_datetime")
+    staged = Table(spark, f"{root}/live_trips", by_pickup, clustered=True)
     subtotals = Table(spark, f"{root}/live_subtotals", Partitioning("month", "trip_month"))
     result = Table(spark, f"{root}/live_report")
 
