@@ -4,11 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import FETCH_TIMES
-from tests.support import assert_matches_sql, at, rows_of, stopping_at_publish, table_frame
+from tests.support import (
+    assert_matches_sql,
+    at,
+    rows_of,
+    rows_scanned,
+    stopping_at_publish,
+    table_frame,
+)
 from tripmill.functions.times import TimeWindow, wall_time
 from tripmill.operators.checks import ChecksFailed
 from tripmill.plans.interval import fetches, sql
 from tripmill.plans.interval.job import IntervalJob
+from tripmill.sources.datasets import Dataset
 from tripmill.sources.tables import Table
 
 WINDOW = TimeWindow(at("2022-01-01"), at("2022-02-15"))
@@ -114,3 +122,11 @@ def test_fetches_applied_one_by_one_give_the_same_table(spark, odd_dir, tmp_path
     fetches.apply_fetches(table, log)
     assert table.version() == len(FETCH_TIMES)
     assert_matches_sql(table.read(), sql.ROWS_OF_LAST_FETCH, odd_dir)
+
+
+def test_one_day_of_the_raw_log_scans_only_that_day(spark, sample_dir, tmp_path):
+    job, day = IntervalJob(spark, str(tmp_path)), date(2019, 1, 15)
+    for _ in range(2):
+        job.ingest(Dataset(spark, sample_dir), day, day)
+    rows = job.raw_log.read_window(TimeWindow.of_days(day, day))
+    assert 0 < rows_scanned(rows) == rows.count() < job.raw_log.read().count() / 15

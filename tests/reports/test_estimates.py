@@ -30,7 +30,7 @@ def test_a_report_on_totals_reads_five_trip_columns(spark, sample_dir):
     assert not any(name in plan for name in ("fare_amount", "dolocationid", "passenger_count"))
 
 
-def test_a_report_on_one_month_filters_at_the_scan(spark, sample_dir):
+def test_a_report_on_one_service_opens_no_other_and_filters_early(spark, sample_dir):
     total = queries.monthly_trip_total(spark, sample_dir)
     assert not any("yellow" in path for path in total.inputFiles())
     assert "GreaterThanOrEqual(lpep_pickup" in plan_of(total)

@@ -24,6 +24,14 @@ def table_frame(spark, name, records) -> DataFrame:
     return literal_frame(spark, rows, ddl(columns))
 
 
+def values(spark, columns: str, *rows) -> DataFrame:
+    """A few rows under `name type` pairs split by "; ". Each value is cast from its text."""
+    kinds = dict(column.split() for column in columns.split("; "))
+    texts = ([None if value is None else str(value) for value in row] for row in rows)
+    frame = literal_frame(spark, texts, ddl(dict.fromkeys(kinds, "string")))
+    return frame.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in kinds.items()))
+
+
 def rows_of(frame: DataFrame, *columns) -> list[tuple]:
     """The frame's rows as tuples in a fixed order, nulls first."""
     rows = (frame.select(*columns) if columns else frame).collect()
@@ -34,6 +42,14 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a query without a shuffle, and return how many rows its file scans put out."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 @contextmanager
 def stopping_at_publish(table: Table):
     """Expect the block to die just before it would publish a change to the table."""

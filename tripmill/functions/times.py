@@ -114,6 +114,10 @@ class TimeWindow:
         return self.start <= other.start and other.end <= self.end
 
     def holds(self, moment: ColumnOrName) -> Column:
-        """Whether the time lies in the window, in a form that reaches the Parquet scan."""
+        """Whether the time lies in the window.
+
+        Spark skips no Parquet row groups by times without a zone, so this filter alone reads every
+        row. `Table.read_window` also leaves out the folders of other days.
+        """
         moment = as_column(moment)
         return (moment >= wall_time(self.start)) & (moment < wall_time(self.end))

@@ -46,9 +46,9 @@ class IntervalJob:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        by_month, by_day = (Partitioning(grain, "pickup_datetime") for grain in ("month", "day"))
-        # Sorted by pickup, so that staging one day skips the row groups of the month's other days.
-        self.raw_log = Table(spark, f"{root}/raw_log", by_month, sort_by=["pickup_datetime"])
+        # Every run appends whole months again. By day, staging reads only the copies of its window.
+        by_day = Partitioning("day", "pickup_datetime")
+        self.raw_log = Table(spark, f"{root}/raw_log", by_day)
         self.payment_lookup = Table(spark, f"{root}/payment_lookup")
         self.staged = Table(spark, f"{root}/staged_trips", by_day)
         self.report = Table(spark, f"{root}/daily_report")
