@@ -2,7 +2,7 @@ from urllib.error import HTTPError
 
 import pytest
 
-from tests.support import rows_of, table_frame
+from tests.support import plan_of, rows_of, table_frame
 from tripmill.operators import joins
 from tripmill.plans.feeds import books, trip_pages
 from tripmill.sources import rest
@@ -47,6 +47,11 @@ def test_a_very_long_pull_stops_at_its_first_gap_without_a_broadcast(spark, monk
     assert rows_of(trip_pages.pull_audit(index)) == [(1, 2499, 2499, "missing", 500, 0)]
 
 
+def test_trips_come_from_parsed_pages_and_no_payload_is_read_again(spark, odd_dir):
+    trips, _ = trip_pages.read_pulls(Dataset(spark, odd_dir)["trip_api_pages"])
+    assert "payload" not in plan_of(trips) and not any(odd_dir in p for p in trips.inputFiles())
+
+
 def test_a_pull_goes_on_until_a_step_meets_an_empty_page(spark, tmp_path):
     for page in range(1, 8):
         (tmp_path / f"{page}.json").write_text(f'[{{"Fare_Amt": {page}}}]' if page < 7 else "[]")

@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import rows_of, rows_scanned
 from tripmill.operators import normalize as module
 from tripmill.sources.datasets import literal_frame
 
@@ -18,7 +18,7 @@ def normalize(spark):
 
 def test_children_point_to_their_parent_and_keep_their_position(normalize):
     document = {"k": {"a": {"b": [{"c": [5, 6]}, None, {"c": [7]}]}}}
-    tables = normalize(json.dumps(document)).tables
+    tables = normalize(json.dumps(document))
     middle = tables["t__a__b"].selectExpr("_row_id AS _parent_id", "_list_idx AS outer_idx")
     leaves = tables["t__a__b__c"].join(middle, "_parent_id")
     assert rows_of(leaves, "outer_idx", "_list_idx", "value") == [(0, 0, 5), (0, 1, 6), (2, 0, 7)]
@@ -27,7 +27,7 @@ def test_children_point_to_their_parent_and_keep_their_position(normalize):
 
 def test_values_of_conflicting_kinds_are_all_kept(normalize):
     members = {"a": {"n": 1}, "b": {"n": 2.5}, "c": {"n": "1"}, "d": {"n": False}, "e": 7}
-    table = normalize(json.dumps(members)).tables["t"]
+    table = normalize(json.dumps(members))["t"]
     assert rows_of(table, "_key", "n", "n__v_text", "n__v_boolean") == [
         ("a", 1.0, None, None),
         ("b", 2.5, None, None),
@@ -39,7 +39,7 @@ def test_values_of_conflicting_kinds_are_all_kept(normalize):
 def test_names_that_collide_get_columns_of_their_own(normalize):
     record = {"a__b": 1, "a": {"b": 2}, "X": 3, "x": 4, "_row_id": 5, "": 6, "odd.`name:": 7}
     found = normalize(json.dumps({"k": record}))
-    assert sorted(found.tables["t"].first()[len(module.LINK_COLUMNS) :]) == [*range(1, 8)]
+    assert sorted(found["t"].first()[len(module.LINK_COLUMNS) :]) == [*range(1, 8)]
     assert rows_of(found.columns.where("column_name = 'a__b'"), "value_count") == [(2,)]
 
 
@@ -49,11 +49,21 @@ def test_the_last_of_a_repeated_key_counts(normalize):
 
 
 def test_nesting_can_be_deep(normalize):
-    found = normalize('{"k":' + '{"a":' * 1500 + "[[1]]" + "}" * 1501)
-    assert rows_of(found.columns) == [("t" + "__a" * 1500 + "__value", "value", "number", 1, 1)]
+    def nested(core):
+        return '{"k":' + '{"a":' * 20_000 + core + "}" * 20_001
 
+    broken = [nested("[NaN, []]"), nested("[1}"), nested("1")[:-1], nested("1") + "}", nested('"')]
+    found = normalize(nested('[[1, "]\\"{"]]'), *broken)
+    table = "t" + "__a" * 20_000 + "__value"
+    assert rows_of(found.columns) == [(table, "value", kind, 1, 2) for kind in ("number", "text")]
 
-def test_documents_keyed_by_data_are_refused(normalize, monkeypatch):
-    monkeypatch.setattr(module, "MAX_COLUMNS", 5)
-    with pytest.raises(ValueError, match="different fields"):
-        normalize(json.dumps({"k": dict.fromkeys("abcdefgh", 1)}))
+
+def test_a_document_can_have_any_number_of_fields(normalize):
+    found = normalize(json.dumps({"k": dict.fromkeys(map(str, range(10_001)), 1)}))
+    assert found.columns.count() == len(found.rows.first().cells) == 10_001
+
+
+def test_a_table_reads_only_its_own_rows(normalize):
+    found = normalize(json.dumps({"k": {"few": [1, 2], "many": [0] * 500}}))
+    assert sorted(found) == ["t", "t__few", "t__many"] and "t__none" not in found
+    assert rows_scanned(found["t__few"]) == 2

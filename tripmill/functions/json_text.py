@@ -5,6 +5,8 @@ junk at its end would pass as valid. Here the text is parsed as the first of two
 and counts as valid only if the parser arrives at the second.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,21 @@ def json_elements(text: ColumnOrName) -> Column:
     )
 
 
+def json_objects(text: ColumnOrName, fields: Sequence[str]) -> Column:
+    """The elements of a JSON array as structs of texts; null unless the text is one valid array.
+
+    An element that is no object fails the parse of its array, which is then read one by one.
+    """
+    element = f"struct<{', '.join(f'{name}: string' for name in fields)}>"
+    enclosed = F.concat(F.lit("["), text, F.lit(f',[{{"{fields[0]}": "{_END}"}}]]'))
+    one_by_one = F.transform(json_elements(text), lambda own: F.from_json(own, element))
+    return using(
+        F.from_json(enclosed, f"array<array<{element}>>", _STANDARD_JSON),
+        lambda parsed: F.when(F.get(F.get(parsed, 1), 0)[fields[0]] == _END, F.get(parsed, 0))
+        .otherwise(one_by_one),
+    )
+
+
 def json_as(text: ColumnOrName, data_type: str) -> Column:
     """JSON as a value of the type, null wherever it doesn't fit; all null if it isn't valid."""
     return using(

@@ -4,33 +4,31 @@ Each document is an object whose members that are objects are the rows of the ro
 nested objects join into column names. An array becomes a child table whose rows point to their
 parent row and keep their position. An element that is no object goes under the column `value`.
 
-Walking a document of any depth needs recursion, which Spark's expressions lack, so that one step
-is Python on Arrow batches. Finding the tables, columns and types, and building them, is Spark.
+Spark's parsers stop at a thousand levels, so walking a document is Python on Arrow batches. Finding
+the tables, columns and types, and building them, is Spark. Rows are stored with their cells in a
+map, so the stored form is the same for any number of fields. The wide tables are views of it.
 """
 
-import json
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched, count
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripmill.functions.parsing import SAFE_INTEGER
-from tripmill.operators.sizing import spread_over_cores
-from tripmill.sources.scratch import stash
+from tripmill.operators.json_walk import SEPARATOR, flat_rows
+from tripmill.operators.sizing import even_writer, spread_over_cores
+from tripmill.sources.scratch import scratch_folder
 
-SEPARATOR = "__"
 LINK_COLUMNS = ("_row_id", "_parent_id", "_list_idx", "_key")
+ROWS_PER_BATCH = 1_000
 
-# Beyond this, keys are evidently data, such as ids, and the documents have no relational form.
-MAX_COLUMNS = 10_000
-ROWS_PER_BATCH = 5_000
+# Tables go to one of so many folders by their name. Only among very many do some share a folder.
+TABLE_FOLDERS = 1_024
 
-# A cell's key is `<kind>:<n>:<column>`, where n tells apart paths that join into the same name.
 _FLAT_ROWS = pa.schema(
     {
         "table_name": pa.string(),
@@ -44,77 +42,84 @@ _FLAT_ROWS = pa.schema(
 
 
 @dataclass(frozen=True)
-class Normalized:
-    """The discovered tables by name, and one row per table, column and kind of value.
+class Normalized(Mapping[str, DataFrame]):
+    """The tables that `normalize` stored under a path, by name.
 
     A row's `_parent_id` is the `_row_id` of its parent, or in the root table the document's id.
-    Where a column has several kinds, the most frequent keeps the name and each other one is
-    stored as `<column>__v_<kind>`.
+    Where a column has several kinds, the most frequent keeps the name and each other one appears
+    as `<column>__v_<kind>`.
     """
 
-    tables: dict[str, DataFrame]
-    columns: DataFrame
+    spark: SparkSession
+    path: str
 
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of all tables, with their `table_name` and their `cells` as a map."""
+        schema = from_arrow_schema(_FLAT_ROWS).add("folder", "integer")
+        return self.spark.read.schema(schema).parquet(f"{self.path}/rows")
 
-def normalize(documents: DataFrame, id_column: str, text_column: str, root: str) -> Normalized:
-    """Discover the tables in JSON documents. Text that isn't a valid object gives no rows."""
+    @property
+    def columns(self) -> DataFrame:
+        """One row per table, column and kind of value, with the counts of values and rows."""
+        kinds = self._cells().where("key IS NOT NULL")
+        by_kind = kinds.groupBy("table_name", "column_name", "value_kind")
+        return by_kind.agg(F.sum("value_count").alias("value_count")).join(self.sizes, "table_name")
+
+    @property
+    def sizes(self) -> DataFrame:
+        """Each `table_name` with its `table_rows`."""
+        counts = self._cells().where("key IS NULL")
+        return counts.selectExpr("table_name", "value_count AS table_rows")
+
+    def __getitem__(self, name: str) -> DataFrame:
+        """A table with a column per field. It reads only its own folder."""
+        cells = self._cells().where(F.col("table_name") == name).collect()
+        if not cells:
+            raise KeyError(name)
+        own_folder = self.rows.where(F.col("folder") == _folder_of(F.lit(name)))
+        return _as_table(own_folder, name, [cell for cell in cells if cell.key])
+
+    def __iter__(self) -> Iterator[str]:
+        return (row.table_name for row in self.sizes.collect())
+
+    def __len__(self) -> int:
+        return self.sizes.count()
+
+    def _cells(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/cells")
+
+
+def normalize(
+    documents: DataFrame, id_column: str, text_column: str, root: str, path: str | None = None
+) -> Normalized:
+    """Discover the tables in JSON documents and store them under a new path, or in scratch.
+
+    Text that isn't a valid object gives no rows.
+    """
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
             row
             for batch in batches
             for document_id, text in zip(*batch.columns)
-            for row in _flat_rows(str(document_id), text.as_py(), root)
+            for row in flat_rows(str(document_id), text.as_py(), root)
         )
         for chunk in batched(rows, ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*chunk)), schema=_FLAT_ROWS)
 
+    spark = documents.sparkSession
+    stored = Normalized(spark, path or scratch_folder(spark, "normalized"))
     texts = documents.select(id_column, text_column).where(F.isnotnull(text_column))
-    flat = stash(spread_over_cores(texts).mapInArrow(flatten, from_arrow_schema(_FLAT_ROWS)))
-    cells = stash(_cell_statistics(flat))
-    if cells.count() > MAX_COLUMNS:
-        raise ValueError(f"the documents have more than {MAX_COLUMNS} different fields")
-    by_table = defaultdict(list)
-    for cell in cells.collect():
-        by_table[cell.table_name].extend([cell] if cell.key else [])
-    tables = {name: _as_table(flat, name, found) for name, found in by_table.items()}
-    return Normalized(tables, _column_listing(cells))
-
-
-class _Number(str):
-    """A JSON number as it was written."""
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _storable(text: str) -> str:
-    """JSON escapes can spell half a surrogate pair, which UTF-8 can't hold."""
-    return text if text.isascii() else text.encode(errors="replace").decode()
-
-
-def _flat_rows(document_id: str, text: str, root: str) -> Iterator[tuple]:
-    try:
-        document = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return
-    members = document.items() if isinstance(document, dict) else ()
-    rows = [(root, document_id, None, _storable(k), v) for k, v in members if isinstance(v, dict)]
-    for number, (table, parent_id, position, key, record) in enumerate(rows):
-        row_id, cells = f"{document_id}:{number}", {}
-        fields = list(record.items()) if isinstance(record, dict) else [("value", record)]
-        for name, value in fields:
-            if isinstance(value, dict):
-                fields.extend((name + SEPARATOR + inner, item) for inner, item in value.items())
-            elif isinstance(value, list):
-                child = table + SEPARATOR + _storable(name)
-                rows.extend((child, row_id, at, None, item) for at, item in enumerate(value))
-            elif value is not None:
-                kind = {bool: "boolean", _Number: "number", str: "text"}[type(value)]
-                keys = (f"{kind}:{n}:{_storable(name)}" for n in count())
-                cells[next(free for free in keys if free not in cells)] = _storable(str(value))
-        yield table, row_id, parent_id, position, key, list(cells.items())
+    flat = spread_over_cores(texts).mapInArrow(flatten, from_arrow_schema(_FLAT_ROWS))
+    filed = flat.withColumn("folder", _folder_of(F.col("table_name")))
+    even_writer(filed).partitionBy("folder").parquet(f"{stored.path}/rows")
+    _cell_statistics(stored.rows).write.parquet(f"{stored.path}/cells")
+    return stored
+
+
+def _folder_of(table_name: Column) -> Column:
+    return F.pmod(F.hash(table_name), F.lit(TABLE_FOLDERS))
 
 
 def _cell_statistics(flat: DataFrame) -> DataFrame:
@@ -132,16 +137,6 @@ def _cell_statistics(flat: DataFrame) -> DataFrame:
     )
 
 
-def _column_listing(cells: DataFrame) -> DataFrame:
-    sizes = cells.where("key IS NULL").selectExpr("table_name", "value_count AS table_rows")
-    return (
-        cells.where("key IS NOT NULL")
-        .groupBy("table_name", "column_name", "value_kind")
-        .agg(F.sum("value_count").alias("value_count"))
-        .join(sizes, "table_name")
-    )
-
-
 def _as_table(flat: DataFrame, table: str, cells: Sequence[Row]) -> DataFrame:
     columns, taken = [], set(LINK_COLUMNS)
     for cell in sorted(cells, key=lambda cell: (cell.column_name, -cell.value_count, cell.key)):

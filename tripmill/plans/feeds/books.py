@@ -108,8 +108,13 @@ def load_books(responses: DataFrame, dataset: TableSet) -> None:
     """Replace all tables of the previous load, and report the responses that couldn't be read."""
     books, unreadable = parse_books(responses)
     dataset.replace(book_tables(books) | {"unreadable_responses": unreadable})
+    report_unreadable(unreadable)
+
+
+def report_unreadable(unreadable: DataFrame) -> None:
+    """Warn of the payloads that gave no books. Spark's parser stops at 1,000 levels of nesting."""
     if failures := unreadable.count():
-        log.warning("%d payloads are no JSON object; `unreadable_responses` has them", failures)
+        log.warning("%d payloads are no JSON object or are nested too deeply to read", failures)
 
 
 def subject_summary(books: DataFrame) -> DataFrame:

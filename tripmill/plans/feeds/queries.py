@@ -24,8 +24,7 @@ def api_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the trips of the paged feed by payment method: share, tips and date range."""
-    responses = Dataset(spark, data_dir)["trip_api_pages"]
-    trips = trip_pages.page_trips(responses, trip_pages.page_index(responses))
+    trips, _ = trip_pages.read_pulls(Dataset(spark, data_dir)["trip_api_pages"])
     return trip_pages.payment_summary(trips)
 
 
@@ -44,15 +43,15 @@ def book_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_subject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the current books and their authors per subject."""
-    parsed, _ = books.parse_books(Dataset(spark, data_dir)["book_responses"])
+    parsed, unreadable = books.parse_books(Dataset(spark, data_dir)["book_responses"])
+    books.report_unreadable(unreadable)
     return books.subject_summary(parsed)
 
 
 def json_normalize_any_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the book feed as tables without knowing any field; list the columns discovered."""
-    found = normalize(Dataset(spark, data_dir)["book_responses"], "response_id", "payload", "books")
-    _new_tables(spark).replace(found.tables)
-    return found.columns
+    responses = Dataset(spark, data_dir)["book_responses"]
+    return normalize(responses, "response_id", "payload", "books").columns
 
 
 def _new_tables(spark: SparkSession) -> TableSet:

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions import computed_once
-from tripmill.functions.json_text import json_elements, to_number, to_whole_number
-from tripmill.functions.money import sum_or_zero, to_cents
+from tripmill.functions.json_text import json_elements, json_objects, to_number, to_whole_number
+from tripmill.functions.money import sum_cents, sum_or_zero
 from tripmill.functions.parsing import parse_plain
 from tripmill.operators.joins import lookup_join
 from tripmill.operators.sizing import spread_over_cores
 from tripmill.operators.unions import union_by_name
 from tripmill.sources.rest import fetch
-from tripmill.sources.schemas import TABLES, ddl
+from tripmill.sources.schemas import TABLES
 from tripmill.sources.scratch import stash
 from tripmill.sources.tables import TableSet
 
@@ -71,18 +71,7 @@ def page_index(responses: DataFrame) -> DataFrame:
     `response_id` is the page's last successful response, and `trips` the length of that array,
     null if there is none. `failures` counts the other statuses.
     """
-    succeeded = F.col("http_status") == HTTP_OK
-    pages = stash(
-        spread_over_cores(responses)
-        .withColumn("trips", computed_once(_trips_on_page()))
-        .groupBy("pull_id", "page_no")
-        .agg(
-            F.max(F.when(succeeded, F.struct("response_id", "trips"))).alias("last"),
-            F.count_if(~succeeded).alias("failures"),
-        )
-        .select("pull_id", "page_no", "last.*", "failures")
-    )
-    return lookup_join(pages, stash(_stop_pages(pages)), ["pull_id"], "inner")
+    return _index(spread_over_cores(responses).withColumn("trips", computed_once(_trips_on_page())))
 
 
 def pull_audit(pages: DataFrame) -> DataFrame:
@@ -102,8 +91,11 @@ def pull_audit(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_trips(responses: DataFrame, pages: DataFrame) -> DataFrame:
-    """One typed row per trip on the pages read. A value that doesn't convert becomes null."""
+def read_pulls(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One typed row per trip on the pages read, and the `page_index`.
+
+    Payloads are parsed once, into stored arrays. A value that doesn't convert becomes null.
+    """
 
     def typed(name: str, data_type: str) -> Column:
         text = F.col("trip")[name]
@@ -113,16 +105,19 @@ def page_trips(responses: DataFrame, pages: DataFrame) -> DataFrame:
             return parse_plain(text, data_type)
         return to_whole_number(text) if data_type == "bigint" else to_number(text)
 
-    read = spread_over_cores(responses).join(pages.where(_is_read()), "response_id", "left_semi")
-    trips = read.select("pull_id", "page_no", F.posexplode(_trip_texts()).alias("list_idx", "trip"))
+    texts = computed_once(json_objects(_answer(), list(TRIP_FIELDS)))
+    parsed = stash(spread_over_cores(responses).withColumn("listed", texts).drop("payload"))
+    pages = _index(parsed.withColumn("trips", F.array_size("listed")))
+    read = parsed.join(pages.where(_is_read()), "response_id", "left_semi")
+    trips = read.select("pull_id", "page_no", F.posexplode("listed").alias("list_idx", "trip"))
     values = (typed(name, kind).alias(name.lower()) for name, kind in TRIP_FIELDS.items())
-    return trips.select("pull_id", "page_no", "list_idx", *values)
+    return trips.select("pull_id", "page_no", "list_idx", *values), pages
 
 
 def load_trips(responses: DataFrame, dataset: TableSet) -> None:
     """Store `trips` and the audit of their `pulls` afresh, and warn of pulls that broke off."""
-    pages = page_index(responses)
-    dataset.replace({"trips": page_trips(responses, pages), "pulls": pull_audit(pages)})
+    trips, pages = read_pulls(responses)
+    dataset.replace({"trips": trips, "pulls": pull_audit(pages)})
     unfinished = dataset.read("pulls").where("stop_reason != 'empty'").count()
     if unfinished:
         log.warning("%d pulls ended without an empty page; the table `pulls` has them", unfinished)
@@ -135,7 +130,7 @@ def payment_summary(trips: DataFrame) -> DataFrame:
         F.when(method != "", method).otherwise("unknown").alias("payment_method")
     ).agg(
         F.count("*").alias("trips"),
-        F.sum(to_cents("tip_amt")).alias("total_tips"),
+        sum_cents("tip_amt").alias("total_tips"),
         F.min("trip_pickup_datetime").alias("first_pickup"),
         F.max("trip_pickup_datetime").alias("last_pickup"),
     )
@@ -144,18 +139,25 @@ def payment_summary(trips: DataFrame) -> DataFrame:
     return totals.select("payment_method", "trips", share, *totals.columns[2:])
 
 
-def _trips_on_page() -> Column:
-    return F.array_size(json_elements(F.when(F.col("http_status") == HTTP_OK, F.col("payload"))))
+def _answer() -> Column:
+    return F.when(F.col("http_status") == HTTP_OK, F.col("payload"))
 
 
-def _trip_texts() -> Column:
-    """A valid page's trips with their fields as text.
+def _trips_on_page() -> Column:
+    return F.array_size(json_elements(_answer()))
 
-    An element that is no object fails the parse of its page, which is then read one by one.
-    """
-    trip = f"struct<{ddl(dict.fromkeys(TRIP_FIELDS, 'string'))}>"
-    one_by_one = F.transform(json_elements("payload"), lambda element: F.from_json(element, trip))
-    return F.coalesce(F.from_json("payload", f"array<{trip}>"), one_by_one)
+
+def _index(counted: DataFrame) -> DataFrame:
+    succeeded = F.col("http_status") == HTTP_OK
+    pages = stash(
+        counted.groupBy("pull_id", "page_no")
+        .agg(
+            F.max(F.when(succeeded, F.struct("response_id", "trips"))).alias("last"),
+            F.count_if(~succeeded).alias("failures"),
+        )
+        .select("pull_id", "page_no", "last.*", "failures")
+    )
+    return lookup_join(pages, stash(_stop_pages(pages)), ["pull_id"], "inner")
 
 
 def _is_read() -> Column:
