@@ -1,5 +1,6 @@
 import gzip
 import json
+import shutil
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -116,14 +117,21 @@ def test_backfill_replaces_a_forced_month_and_touches_no_other(spark, odd_dir, t
     assert rows_of(store.table("fhv").read()) == rows_of(data["fhv_tripdata"])
 
 
+def test_backfill_restores_a_month_whose_files_are_gone(spark, odd_dir, tmp_path):
+    data, store = Dataset(spark, odd_dir), MonthStore(spark, str(tmp_path))
+    backfill(data, store, select_months([MonthGroup(["fhv"])]))
+    shutil.rmtree(*tmp_path.glob("fhv/*/month=2019-01-01"))
+    assert [action for _, action, _ in backfill(data, store, QUARTER)] == ["new", *["missing"] * 2]
+    assert rows_of(store.table("fhv").read()) == rows_of(data["fhv_tripdata"])
+
+
 def test_the_database_holds_every_row_once_after_two_loads(spark, odd_dir):
     data, database = Dataset(spark, odd_dir), default_database(spark)
     for _ in range(2):
         load_database(data, database, "trips", "zones")
     trips = database.read("trips")
     assert rows_of(trips, "index") == list(zip(range(data["green_tripdata"].count())))
-    compared = ("vendorid", "store_and_fwd_flag", "total_amount", "source_month")
-    assert rows_of(trips, *compared) == rows_of(data["green_tripdata"], *compared)
+    assert rows_of(trips.drop("index")) == rows_of(data["green_tripdata"])
     assert rows_of(database.read("zones")) == rows_of(data["taxi_zone_lookup"])
 
 

@@ -5,8 +5,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import rows_of
+from tests.support import at, rows_of
 from tripmill.operators.checks import ChecksFailed
+from tripmill.plans.ingest.queries import published_files_load
 from tripmill.session import session_setting
 from tripmill.sources import catalog, csv_files
 from tripmill.sources.published import PublishedFiles
@@ -23,16 +24,17 @@ def test_lines_keep_their_number_across_splits_and_compression(spark, tmp_path):
 
 def test_fields_go_by_position_and_quotes_are_text(spark, tmp_path):
     (tmp_path / "trips.csv").write_text('A,B\n"x,y"\n\n#1\nA,B\n1,2,3\n')
-    fields = csv_files.read_fields(spark, str(tmp_path), ["a", "b"])
-    assert rows_of(fields) == [('"x', 'y"'), ("#1", None), ("1", "2"), ("A", "B")]
+    fields = csv_files.read_fields(spark, [str(tmp_path)], ["a", "b"])
+    assert rows_of(fields, "a", "b") == [('"x', 'y"'), ("#1", None), ("1", "2"), ("A", "B")]
 
 
-def test_damaged_lines_cost_no_other_line(spark, tmp_path):
+@pytest.mark.parametrize("name, pack", [("trips.csv.gz", gzip.compress), ("trips.csv", bytes)])
+def test_damaged_lines_cost_no_other_line(spark, tmp_path, name, pack):
     # The zero bytes and the runaway line are made up for the test.
     lines = ["A,B", "\0x,\0", " ", "1," * 50_000, "\\,2"]
-    (tmp_path / "trips.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
-    fields = csv_files.read_fields(spark, str(tmp_path), ["a", "b"])
-    assert rows_of(fields) == [("\0x", "\0"), (" ", None), ("1", "1"), ("\\", "2")]
+    (tmp_path / name).write_bytes(pack("\n".join(lines).encode()))
+    fields = csv_files.read_fields(spark, [str(tmp_path)], ["a", "b"])
+    assert rows_of(fields, "a", "b") == [("\0x", "\0"), (" ", None), ("1", "1"), ("\\", "2")]
     assert csv_files.infer_schema(spark, str(tmp_path)).names == ["A", "B"]
 
 
@@ -65,6 +67,21 @@ def test_published_months_may_drift_in_case_type_and_columns(spark, tmp_path):
     assert PublishedFiles(spark, tmp_path)["green_tripdata"].isEmpty()
 
 
+def test_text_in_a_published_file_must_have_the_plain_form_of_its_type(spark, tmp_path):
+    # The junk values are made up for the test.
+    times = ["2024-05-01 10:00:00", "2024", "2024-02-30 10:00:00"]
+    may = {"TPEP_pickup_datetime": times, "RatecodeID": ["1.0", "1e3", ""]}
+    may["airport_fee"] = [0.5] * 3
+    pq.write_table(pa.table(may), tmp_path / "published_2024_05.parquet")
+    pq.write_table(pa.table({"Airport_Fee": [2]}), tmp_path / "published_2024_02.parquet")
+    trips = published_files_load(spark, str(tmp_path))
+    assert rows_of(trips, "source_month", "tpep_pickup_datetime", "ratecodeid", "airport_fee") == [
+        (date(2024, 2, 1), None, None, 2.0),
+        *[(date(2024, 5, 1), None, None, 0.5)] * 2,
+        (date(2024, 5, 1), at(times[0]), 1, 0.5),
+    ]
+
+
 def test_only_an_external_table_is_replaced(spark, tmp_path):
     for size in (1, 2):
         spark.range(size).write.parquet(f"{tmp_path}/{size}")

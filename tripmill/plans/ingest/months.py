@@ -1,5 +1,6 @@
 """Choosing which monthly files to load, and remembering which are done."""
 
+import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -16,6 +17,8 @@ from tripmill.sources.datasets import Inputs, months_present, without_time_prefi
 from tripmill.sources.schemas import SERVICES, trip_table
 from tripmill.sources.tables import Contents, Partitioning, Table
 
+log = logging.getLogger(__name__)
+
 YEARS = range(2009, 2031)
 ALL_MONTHS = range(1, 13)
 BY_SOURCE_MONTH = Partitioning("month", "source_month")
@@ -94,12 +97,18 @@ def months_to_write(plan: Plan) -> dict[str, list[date]]:
     return due
 
 
+def report_missing(plan: Plan) -> None:
+    missing = [f"{name} {at:%Y-%m}" for (name, at), step in plan.items() if step is Action.MISSING]
+    if missing:
+        log.warning("skipping %d missing months: %s", len(missing), ", ".join(missing))
+
+
 @dataclass(frozen=True)
 class MonthStore:
     """Parquet with one folder per service and month.
 
     A month is finished once it is published, even without rows. One that a stopped run left half
-    written is not, and is written again.
+    written is not, nor is one whose files are gone. Those are written again.
     """
 
     spark: SparkSession
@@ -115,7 +124,9 @@ class MonthStore:
         return trips.select(*dict.fromkeys([*Month._fields, *trips.columns]))
 
     def finished(self, taxi_type: str) -> set[date]:
-        return set(map(date.fromisoformat, self.table(taxi_type).notes().get("months", [])))
+        table = self.table(taxi_type)
+        published = set(map(date.fromisoformat, table.notes().get("months", [])))
+        return published - table.lost().partitions
 
     def plan(
         self, selected: Sequence[Month], available: Collection[Month], force: bool = False

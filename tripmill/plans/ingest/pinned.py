@@ -6,7 +6,6 @@ So it is done once, on a sample month, and the saved result is used from then on
 
 import json
 import logging
-import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -15,10 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.functions.parsing import parse_plain
-from tripmill.operators.sizing import estimated_bytes
-from tripmill.operators.unions import union_by_name
-from tripmill.plans.ingest.landing import landed_months
-from tripmill.plans.ingest.months import Action, Month, MonthStore, Plan, months_to_write
+from tripmill.plans.ingest.landing import landed_months, month_of_file
+from tripmill.plans.ingest.months import Month, MonthStore, Plan, months_to_write, report_missing
 from tripmill.session import run_together
 from tripmill.sources import files
 from tripmill.sources.csv_files import infer_schema, read_fields
@@ -28,8 +25,6 @@ from tripmill.sources.tables import Contents
 log = logging.getLogger(__name__)
 
 FILES_PER_MONTH = 10
-# A month gets more files than asked for only if each would otherwise hold more input than this.
-MAX_INPUT_BYTES_PER_FILE = 1024**3
 
 
 def convert_months(
@@ -49,9 +44,7 @@ def convert_months(
     folders = landed_months(spark, landing)
     plan = store.plan(selected, folders, force)
     due = months_to_write(plan)
-    missing = [f"{name} {at:%Y-%m}" for (name, at), step in plan.items() if step is Action.MISSING]
-    if missing:
-        log.warning("skipping %d missing months: %s", len(missing), ", ".join(missing))
+    report_missing(plan)
 
     def convert_service(taxi_type: str) -> None:
         saved_at = f"{store.root}/schemas/{taxi_type}.json"
@@ -91,15 +84,12 @@ def _read_months(
     spark: SparkSession, folders: Mapping[date, str], schema: StructType, files_per_month: int
 ) -> DataFrame:
     """The typed rows of all months after one shuffle that gives every output file its own task."""
-    months, task_count = [], 0
-    for month, folder in folders.items():
-        fields = read_fields(spark, folder, schema.names)
-        needed = math.ceil(estimated_bytes(fields) / MAX_INPUT_BYTES_PER_FILE)
-        file_count = max(files_per_month, needed)
-        # Rows are dealt out in turn. A file is always read in the same order, so retries agree.
-        task = task_count + (F.monotonically_increasing_id() % file_count).cast("int")
-        months.append(fields.withColumns({"source_month": F.lit(month), "task": task}))
-        task_count += file_count
-    dealt = union_by_name(months).repartitionById(task_count, "task")
+    fields = read_fields(spark, list(folders.values()), schema.names)
+    fields = fields.withColumn("source_month", month_of_file("file_id"))
+    month = F.array_position(F.lit(list(folders)), F.col("source_month")) - 1
+    turn = F.pmod(F.hash("file_id") + F.col("line_no"), F.lit(files_per_month))
+    task = (month * files_per_month + turn).cast("int").alias("task")
+    addressed = fields.select(*schema.names, "source_month", task)
+    dealt = addressed.repartitionById(len(folders) * files_per_month, "task")
     typed = (parse_plain(f.name, f.dataType.simpleString()).alias(f.name) for f in schema)
     return dealt.select(*typed, "source_month")

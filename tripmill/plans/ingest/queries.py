@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.functions.money import to_cents
+from tripmill.functions.money import sum_cents
 from tripmill.plans.ingest import csv_profile
 from tripmill.plans.ingest.database_load import load_database
 from tripmill.plans.ingest.months import MonthGroup, MonthStore, backfill, select_months
@@ -14,7 +14,8 @@ from tripmill.plans.ingest.raw_tables import RawTables
 from tripmill.sources import catalog
 from tripmill.sources.database import Database, default_database
 from tripmill.sources.datasets import Dataset, literal_frame
-from tripmill.sources.schemas import SERVICES, trip_table
+from tripmill.sources.published import read_monthly_files
+from tripmill.sources.schemas import SERVICES, TABLES, trip_table
 from tripmill.sources.scratch import scratch_folder
 from tripmill.sources.tables import Table
 
@@ -57,6 +58,13 @@ def raw_table_by_name(spark: SparkSession, data_dir: str, taxi_type: str = "yell
     return raw.combined(taxi_type).read()
 
 
+def published_files_load(spark: SparkSession, data_dir: str, stem: str = "published") -> DataFrame:
+    """Load monthly yellow Parquet files whose names, order and types drift into one typed table."""
+    table = MonthStore(spark, scratch_folder(spark, "months")).table("yellow")
+    table.replace(read_monthly_files(spark, f"{data_dir}/{stem}", TABLES["yellow_tripdata"]))
+    return table.read()
+
+
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every monthly CSV file from all its values."""
     return csv_profile.column_types(Dataset(spark, data_dir)["trip_csv_lines"]).drop("position")
@@ -85,7 +93,7 @@ def rides_replace_load(
     return (
         rides.read()
         .groupBy("source_month")
-        .agg(F.count("*").alias("row_count"), F.sum(to_cents("total_amount")).alias("total_amount"))
+        .agg(F.count("*").alias("row_count"), sum_cents("total_amount").alias("total_amount"))
     )
 
 

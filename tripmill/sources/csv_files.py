@@ -7,8 +7,10 @@ Lookups are quoted in the usual way.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripmill.functions import computed_once, quoted
 from tripmill.operators.numbering import number_rows
 from tripmill.sources.schemas import Columns, ddl
 
@@ -42,25 +44,30 @@ def infer_schema(spark: SparkSession, path: str) -> StructType:
     return spark.read.csv(path, inferSchema=True, **_TRIP_FILE).schema
 
 
-def read_fields(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Each data line's fields by position, as text. Missing ones are null, surplus ones dropped."""
-    reader = spark.read.schema(ddl(dict.fromkeys(names, "string"))).options(**_TRIP_FILE)
-    fields = reader.csv(path)
-    if not all(file.endswith(".gz") for file in fields.inputFiles()):
-        return fields
-    # Gzip can't be split anyway, and only the whole-file parser keeps a line of nothing but spaces.
-    return reader.csv(path, multiLine=True)
+def read_fields(spark: SparkSession, paths: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Each data line's `file_id`, `line_no` and fields by position, as text.
+
+    Empty lines are skipped. Empty and missing fields are null, and surplus ones are dropped.
+    """
+    lines = read_lines(spark, paths).where("line_no > 0 AND line_text != ''")
+    split = lines.withColumn("fields", computed_once(F.split("line_text", ",", len(names) + 1)))
+    fields = (f"nullif(get(fields, {at}), '') AS {quoted(name)}" for at, name in enumerate(names))
+    return split.selectExpr("file_id", "line_no", *fields)
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Every line of every file: `file_id` is the path, and `line_no` counts from 0.
 
     The files are unpacked once into shared storage. A gzipped file can be read by one task only,
-    but everything that follows can split it.
+    but everything that follows can split it. A very long one may come in parts that each repeat
+    the header. A part in a folder `skipped_lines=<n>` keeps the line numbers of the whole.
     """
     lines = spark.read.text(list(paths), recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_id",
         "_metadata.file_block_start AS block_start",
         "value AS line_text",
     )
-    return number_rows(lines, "line_no", ["file_id"], ["block_start"]).drop("block_start")
+    numbered = number_rows(lines, "line_no", ["file_id"], ["block_start"]).drop("block_start")
+    skipped = "try_cast(split_part(split_part(file_id, '/skipped_lines=', 2), '/', 1) AS bigint)"
+    in_whole = F.expr(f"if(line_no > 0, line_no + nvl({skipped}, 0), 0)")
+    return numbered.withColumn("line_no", in_whole)

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.functions.parsing import parse_plain
 from tripmill.operators.checks import primary_key, require
 from tripmill.operators.schema_rules import cast_columns
 from tripmill.operators.unions import union_by_name
@@ -13,7 +14,7 @@ from tripmill.session import run_together
 from tripmill.sources import files
 from tripmill.sources.csv_files import read_quoted_csv
 from tripmill.sources.datasets import Dataset, literal_frame
-from tripmill.sources.schemas import SERVICES, TABLES, ddl, trip_table
+from tripmill.sources.schemas import SERVICES, TABLES, Columns, ddl, trip_table
 
 SEEDS = ("taxi_zone_lookup", "payment_type_lookup", "payment_lookup")
 
@@ -29,21 +30,33 @@ class PublishedFiles(Dataset):
         if name in SEEDS:
             return read_seed(self.spark, name, f"{self.folder}/{name}.csv")
         if name in map(trip_table, SERVICES):
-            return self._months(name)
+            return read_monthly_files(self.spark, f"{self.folder}/{name}", TABLES[name])
         return super().__getitem__(name)
 
-    def _months(self, name: str) -> DataFrame:
-        def read(found: re.Match) -> DataFrame:
-            month = F.lit(date.fromisoformat(f"{found[1]}-01"))
-            rows = self.spark.read.parquet(found.string).withColumn("source_month", month)
-            undeclared = {n.lower(): kind for n, kind in rows.dtypes if n.lower() not in declared}
-            return cast_columns(rows, declared | undeclared)
-
-        declared = TABLES[name]
-        paths = files.glob(self.spark, f"{self.folder}/{name}_*.parquet")
-        monthly = filter(None, (re.search(r"_(\d{4}-\d{2})\.parquet$", path) for path in paths))
-        no_trips = literal_frame(self.spark, [], ddl(declared))
-        return union_by_name([no_trips, *run_together(self.spark, read, monthly)])
+
+def read_monthly_files(spark: SparkSession, stem: str, declared: Columns) -> DataFrame:
+    """The files `<stem>_<year>-<month>.parquet` as one table, with `source_month` from their names.
+
+    An underscore may stand for the hyphen. Text must have the plain form of its declared type, or
+    becomes null. Undeclared columns are kept, in the widest type that any file gives them.
+    """
+
+    def read(found: re.Match) -> DataFrame:
+        rows = spark.read.parquet(found.string)
+        kinds = {name.lower(): kind for name, kind in rows.dtypes}
+        parsed = {
+            name: parse_plain(name, kind if kind == "timestamp_ntz" else "double")
+            for name, kind in declared.items()
+            if kinds.get(name) == "string" != kind
+        }
+        month = {"source_month": F.lit(date(int(found[1]), int(found[2]), 1))}
+        undeclared = {name: kind for name, kind in kinds.items() if name not in declared}
+        return cast_columns(rows.withColumns(parsed | month), {**declared, **undeclared})
+
+    paths = files.glob(spark, f"{stem}_*.parquet")
+    monthly = filter(None, (re.search(r"_(\d{4})[-_](\d{2})\.parquet$", path) for path in paths))
+    no_trips = literal_frame(spark, [], ddl(declared))
+    return union_by_name([no_trips, *run_together(spark, read, monthly)])
 
 
 def read_seed(spark: SparkSession, name: str, path: str) -> DataFrame:
