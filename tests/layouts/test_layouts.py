@@ -1,9 +1,11 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
-from tripmill.plans.layouts import queries
+from tripmill.plans.layouts import export, queries
 from tripmill.plans.layouts.export import ExportMismatch, export_months
+from tripmill.plans.layouts.scan_cost import scan_cost
 from tripmill.plans.layouts.tables import Layouts, vendors_in
 from tripmill.sources.datasets import Dataset
 
@@ -20,10 +22,28 @@ def test_an_export_resumes_and_is_plain_parquet(spark, trips, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/rides/yellow_tripdata_*")) == rows_of(trips)
 
 
-def test_an_export_that_differs_from_its_source_is_noticed(trips, tmp_path):
-    export_months(trips.where("vendorid = 1"), "yellow", str(tmp_path))
-    with pytest.raises(ExportMismatch, match="yellow_tripdata_2019_01"):
+def test_only_a_corrected_or_grown_month_is_exported_again(spark, trips, tmp_path):
+    def exported():
+        return spark.read.parquet(f"{tmp_path}/rides/*")
+
+    earlier = trips.where("source_month != '2019-01-01' OR vendorid = 1").withColumn(
+        "extra", F.expr("if(source_month = '2020-06-01', 9.5D, extra)")
+    )
+    export_months(earlier, "yellow", str(tmp_path))
+    before = set(exported().inputFiles())
+    export_months(trips, "yellow", str(tmp_path))
+    rewritten = {path.split("/")[-2] for path in before - set(exported().inputFiles())}
+    assert rewritten == {"yellow_tripdata_2019_01", "yellow_tripdata_2020_06"}
+    assert rows_of(exported()) == rows_of(trips)
+
+
+def test_a_faulty_draft_leaves_the_earlier_export(spark, trips, tmp_path, monkeypatch):
+    earlier = trips.where("vendorid = 1")
+    export_months(earlier, "yellow", str(tmp_path))
+    monkeypatch.setattr(export, "even_writer", lambda rows: rows.where("vendorid = 2").write)
+    with pytest.raises(ExportMismatch, match="2019-01"):
         export_months(trips, "yellow", str(tmp_path))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/rides/*")) == rows_of(earlier)
 
 
 def test_the_clustered_table_is_whole_ordered_and_pruned(spark, trips, tmp_path):
@@ -37,17 +57,26 @@ def test_the_clustered_table_is_whole_ordered_and_pruned(spark, trips, tmp_path)
     assert opened == {"day=2020-03-01", "day=2020-03-15"}
 
 
-def test_scan_cost_grows_with_columns_and_shrinks_with_partitioning(spark, odd_dir):
-    costs = rows_of(queries.layout_scan_cost(spark, odd_dir), "layout", "query", "bytes_read")
-    read = {(layout, query): size for layout, query, size in costs}
-    for layout in ("external", "stored", "partitioned"):
-        sizes = [read[layout, query] for query in ("row_count", "one_column", "two_columns")]
-        assert 0 == sizes[0] < sizes[1] < sizes[2]
-    assert 0 < read["partitioned", "date_range"] < read["stored", "date_range"]
+def test_scan_cost_grows_with_columns(spark, sample_dir):
+    trips = Dataset(spark, sample_dir)["yellow_tripdata"]
+    reads = trips.groupBy().count(), trips.select("extra"), trips.select("extra", "fare_amount")
+    count, one, two = (scan_cost(query).bytes_read for query in reads)
+    assert 0 < count < one < two
+
+
+def test_only_the_partitioned_layout_skips_rows_for_a_date_range(spark, odd_dir, trips):
+    costs = {row[:2]: row for row in queries.layout_scan_cost(spark, odd_dir).collect()}
+    ranged = {layout: row for (layout, name), row in costs.items() if name == "date_range"}
+    assert 0 < ranged["partitioned"].bytes_read < ranged["external"].bytes_read
+    assert {layout: row.rows_scanned for layout, row in ranged.items()} == {
+        "external": trips.count(),
+        "stored": trips.count(),
+        "partitioned": trips.where(queries.FORTNIGHT.holds("tpep_pickup_datetime")).count(),
+    }
 
 
-def test_an_empty_table_costs_nothing_to_scan(spark, empty_dir):
-    assert queries.layout_scan_cost(spark, empty_dir).where("bytes_read > 0").isEmpty()
+def test_an_empty_table_has_no_rows_to_scan(spark, empty_dir):
+    assert queries.layout_scan_cost(spark, empty_dir).where("rows_scanned > 0").isEmpty()
 
 
 def test_two_columns_are_read_for_two_columns(spark, sample_dir):

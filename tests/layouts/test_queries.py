@@ -8,6 +8,7 @@ EXPECTED = {
     queries.external_and_stored_table: sql.BASIC_COUNTS,
     queries.clustered_table_write: sql.DAILY_VENDOR_TOTALS,
     queries.vendors_between_dates: sql.VENDORS_IN_RANGE,
+    queries.republished_months_land: sql.LANDINGS,
     queries.trip_location_columns: sql.TRIP_LOCATIONS,
 }
 

@@ -69,6 +69,7 @@ def write_odd_tables(folder) -> str:
         for name, records in tables.items()
     }
     landed = {
+        "trip_fetches": _fetches(),
         "trip_csv_lines": _csv_lines(),
         "trip_api_pages": _api_pages(),
         "book_responses": _book_responses(),
@@ -147,6 +148,19 @@ def _for_hire(pick, flags):
     }
 
 
+def _fetches():
+    """A file fetched three times, one that comes back empty, a tie, and rows of no listed fetch."""
+    january, february = date(2022, 1, 1), date(2022, 2, 1)
+    fetches = [
+        *(("yellow", january, time) for time in FETCH_TIMES[2::-1]),
+        ("yellow", february, FETCH_TIMES[2]),
+        ("green", january, FETCH_TIMES[0]),
+        ("green", january, at("2022-06-01")),
+        ("../odd +type", january, FETCH_TIMES[0]),
+    ]
+    return [(number, *fetch) for number, fetch in enumerate(fetches)]
+
+
 def _csv_lines():
     generator = random.Random(11)
     sound = {

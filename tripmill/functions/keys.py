@@ -1,9 +1,9 @@
-"""Identifiers for trips, which arrive without one."""
+"""Identifiers for trips, which arrive without one, and for whole sets of rows."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions import ColumnOrName, as_column
+from tripmill.functions import ColumnOrName, as_column, quoted
 from tripmill.functions.times import second_text
 
 # The separator and the spelling of null inside a hashed key. Stored trip ids depend on both.
@@ -22,3 +22,10 @@ def readable_trip_id(
 ) -> Column:
     """An id that a person can read, such as `2_20220131235900_1`."""
     return F.concat_ws("_", vendor, F.translate(second_text(pickup), "- :", ""), passengers)
+
+
+def fingerprint(rows: DataFrame) -> Column:
+    """An aggregate of the rows' columns that changes with any value, but not with their order."""
+    # The hash passes over nulls, so their places are hashed as well.
+    parts = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, rows.columns))
+    return F.expr(f"concat_ws(' ', count(*), sum(CAST(xxhash64({parts}) AS decimal(19))))")

@@ -1,63 +1,146 @@
-"""Exporting each monthly file as a plain Parquet table of its own: `<root>/rides/<table name>`."""
+"""Monthly files as plain Parquet tables of their own: `<root>/rides/<table name>`.
 
+A table is written as a draft, verified against its source, and only then renamed into place. The
+copy that it replaces moves to `<root>/_replaced`, where no reader of the tables sees it and its
+owner can clear it away.
+"""
+
+import uuid
+from collections.abc import Mapping
 from datetime import date
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tripmill.functions.keys import fingerprint
+from tripmill.functions.money import CENTS, sum_cents
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.sizing import even_writer
 from tripmill.session import run_together
 from tripmill.sources import files
-from tripmill.sources.datasets import months_present, without_time_prefix
+from tripmill.sources.catalog import register_external
+from tripmill.sources.datasets import literal_frame, without_time_prefix
 from tripmill.sources.schemas import trip_table
 
+_LANDINGS = (
+    "fetch_id bigint, taxi_type string, source_month date, action string, file_rows bigint, "
+    f"table_rows bigint, table_amount {CENTS}"
+)
+
 
 class ExportMismatch(RuntimeError):
-    """An exported table is absent or doesn't have the rows of its source."""
+    """A written table is absent or doesn't have the rows of its source."""
 
 
 def export_folder(root: str) -> str:
     return f"{root.rstrip('/')}/rides"
 
 
+def table_name(taxi_type: str, month: date) -> str:
+    return f"{trip_table(quote(taxi_type, safe=''))}_{month:%Y_%m}"
+
+
 def export_months(trips: DataFrame, taxi_type: str, root: str) -> DataFrame:
-    """Export a service's months under any file system address and verify their row counts.
+    """Export a service's months under any file system address.
 
-    A table appears whole or not at all, and others may be reading it, so one that is already
-    there is verified but never rewritten. Returns each table's name, rows and range of pickups.
+    A table that already has exactly its month's rows is left alone, and any other is replaced.
+    Returns each table's name, rows and range of pickups.
     """
     spark, folder = trips.sparkSession, export_folder(root)
-    sizes = {month: size for (_, month), size in months_present({taxi_type: trips}).items()}
-    names = {month: f"{trip_table(taxi_type)}_{month:%Y_%m}" for month in sizes}
+    wanted = _fingerprints(trips, F.col("source_month").cast("string"))
+    names = {month: table_name(taxi_type, date.fromisoformat(month)) for month in wanted}
+    paths = [f"{folder}/{name}" for name in names.values()]
     files.make_folder(spark, folder)
-    due = [month for month in names if not files.exists(spark, f"{folder}/{names[month]}")]
-    if due:
-        draft = _write_draft(trips, due, folder)
+    found = _stored_fingerprints(spark, [p for p in paths if files.exists(spark, p)], trips.schema)
+    if due := {month: own for month, own in wanted.items() if found.get(names[month]) != own}:
+        rows = trips.where(F.col("source_month").isin([*map(date.fromisoformat, due)]))
+        drafts = _verified_drafts(rows.withColumn("draft", F.col("source_month")), due, root)
+        run_together(spark, lambda month: _swap_in(spark, drafts[month], root, names[month]), due)
+    return _measure(spark.read.schema(trips.schema).parquet(*paths))
 
-        def publish(month: date) -> None:
-            files.move_into_place(spark, f"{draft}/month={month}", f"{folder}/{names[month]}")
 
-        run_together(spark, publish, due)
+def land_fetches(log: DataFrame, fetches: DataFrame, root: str, external: str) -> DataFrame:
+    """Land each fetched file over its earlier copy, oldest fetch first, under one external table.
 
-    paths = [f"{folder}/{name}" for name in names.values()]
-    exported = _measure(spark.read.schema(trips.schema).parquet(*paths))
-    found = dict(exported.select("table_name", "row_count").collect())
-    wrong = sorted(name for month, name in names.items() if found.get(name) != sizes[month])
-    if wrong:
-        raise ExportMismatch(f"{wrong} under {folder} differ from the source; export to a new root")
-    return exported
+    A fetch's rows are those of the log with its `taxi_type` and `extracted_at`. One without rows
+    empties its file. Returns per fetch what the external table held right after it landed.
+    """
+    spark, folder = log.sparkSession, export_folder(root)
+    origins = fetches.selectExpr("taxi_type", "extracted_at", "string(fetch_id) AS draft")
+    rows = log.join(broadcast_if_small(origins), origins.columns[:2]).select(*log.columns, "draft")
+    wanted = dict(rows.groupBy("draft").agg(fingerprint(log)).collect())
+    drafts = _verified_drafts(rows, wanted, root)
+    files.make_folder(spark, folder)
+    register_external(spark, external, folder, log.schema, recursiveFileLookup="true")
+
+    landings, in_order = [], fetches.orderBy("extracted_at", "fetch_id")
+    for fetch in in_order.select("fetch_id", "taxi_type", "source_month").collect():
+        name = table_name(fetch.taxi_type, fetch.source_month)
+        draft = drafts.get(str(fetch.fetch_id)) or _empty_draft(log, root)
+        action = "replaced" if _swap_in(spark, draft, root, name) else "new"
+        spark.catalog.refreshTable(external)
+        own_rows = F.count_if(_folder_name("_metadata.file_path") == name)
+        figures = spark.table(external).agg(own_rows, F.count("*"), sum_cents("total_amount"))
+        landings.append((*fetch, action, *figures.first()))
+    return literal_frame(spark, landings, _LANDINGS)
+
+
+def _fingerprints(rows: DataFrame, label: Column) -> dict[str, str]:
+    return dict(rows.groupBy(label).agg(fingerprint(rows)).collect())
+
+
+def _stored_fingerprints(spark: SparkSession, paths: list[str], schema: StructType) -> dict:
+    """The fingerprint of the rows in each folder, by the folder's name."""
+    stored = spark.read.schema(schema).parquet(*paths)
+    return _fingerprints(stored, _folder_name("_metadata.file_path")) if paths else {}
+
+
+def _verified_drafts(rows: DataFrame, wanted: Mapping[str, str], root: str) -> dict[str, str]:
+    """Write a folder per `draft` in one job, and check each against its wanted fingerprint."""
+    spark, place = rows.sparkSession, _draft_place(rows.sparkSession, root)
+    even_writer(rows.hint("rebalance", "draft")).partitionBy("draft").parquet(place)
+    drafts = {label: f"{place}/draft={label}" for label in wanted}
+    arrived = files.glob(spark, f"{place}/draft=*")
+    found = _stored_fingerprints(spark, arrived, rows.drop("draft").schema)
+    if wrong := sorted(label for label in wanted if found.get(f"draft={label}") != wanted[label]):
+        raise ExportMismatch(f"what was written for {wrong} under {root} differs from the source")
+    return drafts
+
+
+def _empty_draft(like: DataFrame, root: str) -> str:
+    place = _draft_place(like.sparkSession, root)
+    like.limit(0).write.parquet(place)
+    return place
+
+
+def _draft_place(spark: SparkSession, root: str) -> str:
+    """A new path on the file system of the tables, so that moving a draft is a rename."""
+    return f"{files.make_temporary_folder(spark, root, '_draft')}/tables"
+
+
+def _swap_in(spark: SparkSession, draft: str, root: str, name: str) -> bool:
+    """Make the draft the table of that name, and tell whether it replaced an earlier copy."""
+    path, shelf = f"{export_folder(root)}/{name}", f"{root.rstrip('/')}/_replaced"
+    if not files.exists(spark, path):
+        files.move_into_place(spark, draft, path)
+        return False
+    files.make_folder(spark, shelf)
+    files.move_into_place(spark, path, earlier := f"{shelf}/{name}-{uuid.uuid4().hex}")
+    try:
+        files.move_into_place(spark, draft, path)
+    except BaseException:
+        files.move_into_place(spark, earlier, path)
+        raise
+    return True
 
 
-def _write_draft(trips: DataFrame, months: list[date], folder: str) -> str:
-    """Write all months in one job, next to their final place so that moving them is a rename."""
-    draft = f"{files.make_temporary_folder(trips.sparkSession, folder, '_draft')}/months"
-    rows = trips.withColumn("month", F.col("source_month")).where(F.col("month").isin(months))
-    even_writer(rows.hint("rebalance", "month")).partitionBy("month").parquet(draft)
-    return draft
+def _folder_name(path: str) -> Column:
+    return F.url_decode(F.split_part(path, F.lit("/"), F.lit(-2)))
 
 
 def _measure(exported: DataFrame) -> DataFrame:
-    table_name = F.split_part("path", F.lit("/"), F.lit(-2)).alias("table_name")
     return (
         without_time_prefix(exported.withColumn("path", F.col("_metadata.file_path")))
         .groupBy("path")
@@ -66,7 +149,7 @@ def _measure(exported: DataFrame) -> DataFrame:
             F.min("pickup_datetime").alias("first"),
             F.max("pickup_datetime").alias("last"),
         )
-        .groupBy(table_name)
+        .groupBy(_folder_name("path").alias("table_name"))
         .agg(
             F.sum("rows").alias("row_count"),
             F.min("first").alias("first_pickup"),

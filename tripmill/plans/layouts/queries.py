@@ -6,28 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.functions.times import TimeWindow
 from tripmill.operators.unions import tagged_union
-from tripmill.plans.layouts.export import export_folder, export_months
-from tripmill.plans.layouts.scan_cost import Scan, scan_costs
+from tripmill.plans.layouts.export import export_months, land_fetches
+from tripmill.plans.layouts.scan_cost import scan_cost
 from tripmill.plans.layouts.tables import (
-    PICKUP,
     Layouts,
+    active_vendors,
     basic_counts,
     daily_vendor_totals,
     vendors_in,
 )
 from tripmill.session import run_together
 from tripmill.sources.catalog import temporary_dataset
-from tripmill.sources.datasets import Dataset
+from tripmill.sources.datasets import Dataset, literal_frame
 from tripmill.sources.scratch import scratch_folder
 
 FORTNIGHT = TimeWindow.of_days(date(2020, 3, 1), date(2020, 3, 15))
 
-SCANS = (
-    Scan("one_column", ["pulocationid"]),
-    Scan("two_columns", ["pulocationid", "dolocationid"]),
-    Scan("row_count"),
-    Scan("date_range", ["vendorid", PICKUP], PICKUP, FORTNIGHT),
-)
+_SCAN_COSTS = "layout string, query string, files_read int, rows_scanned bigint, bytes_read bigint"
 
 
 def monthly_tables_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -62,14 +57,36 @@ def vendors_between_dates(
     return tagged_union("layout", {name: vendors_in(tables[name], window) for name in tables})
 
 
-def layout_scan_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the bytes that four typical queries read from each of the three layouts."""
+def layout_scan_cost(
+    spark: SparkSession, data_dir: str, window: TimeWindow = FORTNIGHT
+) -> DataFrame:
+    """Run four typical queries on each of the three layouts and compare what they read."""
     layouts, trips = _new_layouts(spark), _trips(spark, data_dir)
-    export_months(trips, "yellow", layouts.root)
     tables = {"stored": layouts.stored, "partitioned": layouts.clustered}
     run_together(spark, lambda table: table.replace(trips), tables.values())
-    folders = {name: table.locations(table.contents()) for name, table in tables.items()}
-    return scan_costs(spark, {"external": [export_folder(layouts.root)], **folders}, SCANS)
+    whole = {name: table.read() for name, table in tables.items()}
+    in_range = {name: vendors_in(table, window) for name, table in tables.items()}
+    with temporary_dataset(spark, "layouts") as dataset:
+        whole["external"] = layouts.create_external(f"{dataset}.yellow_external", trips)
+    in_range["external"] = active_vendors(whole["external"], window)
+
+    costs = []
+    for layout, rows in whole.items():
+        queries = {
+            "one_column": rows.select("pulocationid"),
+            "two_columns": rows.select("pulocationid", "dolocationid"),
+            "row_count": rows.groupBy().count(),
+            "date_range": in_range[layout],
+        }
+        costs += [(layout, name, *scan_cost(query)) for name, query in queries.items()]
+    return literal_frame(spark, costs, _SCAN_COSTS)
+
+
+def republished_months_land(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every fetch of a monthly file over its earlier copy; measure the table after each."""
+    data, root = Dataset(spark, data_dir), scratch_folder(spark, "landed")
+    with temporary_dataset(spark, "landed") as dataset:
+        return land_fetches(data["trip_extracts"], data["trip_fetches"], root, f"{dataset}.rides")
 
 
 def trip_location_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,93 +1,44 @@
-"""What a query would read from a layout, worked out from Parquet footers without running it.
+"""What a query reads from a layout, measured by running it and adding up its tasks' input."""
 
-A reader fetches only the chunks of the columns that it needs, and only from row groups whose
-statistics don't rule out its filter. Tasks read the footers in parallel and add those chunks up.
-"""
+import uuid
+from typing import NamedTuple
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from pyspark.sql import DataFrame
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from tripmill.session import session_setting
 
-from tripmill.functions.times import TimeWindow
-from tripmill.operators.unions import union_by_name
+# Parquet's vectored reads happen on other threads, where Spark doesn't count their bytes.
+_VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
+_JOB_GROUP = "spark.jobGroup.id"
 
-_PER_FILE = (
-    "layout string, query string, row_groups bigint, row_groups_read bigint, "
-    "table_bytes bigint, bytes_read bigint"
-)
 
+class ScanCost(NamedTuple):
+    """The bytes include the footers of the files, which is all that a plain count reads."""
 
-@dataclass(frozen=True)
-class Scan:
-    """A query's needs: its columns and, optionally, a window on one of them."""
+    files_read: int
+    rows_scanned: int
+    bytes_read: int
 
-    name: str
-    columns: Sequence[str] = ()
-    window_column: str | None = None
-    window: TimeWindow | None = None
 
+def scan_cost(query: DataFrame) -> ScanCost:
+    """Run a query to its end, discard the result and report Spark's own input metrics."""
+    spark, group = query.sparkSession, uuid.uuid4().hex
+    context = spark.sparkContext
+    outer_group = context.getLocalProperty(_JOB_GROUP)
+    context.setLocalProperty(_JOB_GROUP, group)
+    try:
+        with session_setting(spark, _VECTORED_READS, "false"):
+            query.write.format("noop").mode("overwrite").save()
+    finally:
+        context.setLocalProperty(_JOB_GROUP, outer_group)
 
-def scan_costs(
-    spark: SparkSession, layouts: Mapping[str, Sequence[str]], scans: Sequence[Scan]
-) -> DataFrame:
-    """Per layout, given as its folders, and query: the files, row groups and bytes it reads."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file in batch.to_pylist():
-                groups = _row_groups(file["path"])
-                costs = [{"layout": file["layout"], **_cost(groups, scan)} for scan in scans]
-                yield pa.RecordBatch.from_pylist(costs)
-
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    parquet_files = union_by_name(
-        listing.load(list(folders)).select(F.lit(layout).alias("layout"), "path")
-        for layout, folders in layouts.items()
-    )
-    summed = ("row_groups", "row_groups_read", "table_bytes", "bytes_read")
-    return (
-        parquet_files.mapInArrow(measure, _PER_FILE)
-        .groupBy("layout", "query")
-        .agg(
-            F.count("*").alias("files"),
-            F.count_if(F.col("row_groups_read") > 0).alias("files_read"),
-            *(F.sum(name).alias(name) for name in summed),
-        )
-        .withColumn("share_read", F.try_divide("bytes_read", "table_bytes"))
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stage_ids = {stage for job in jobs for stage in job.stageIds}
+    stages = [core.statusStore().lastStageAttempt(stage) for stage in stage_ids]
+    return ScanCost(
+        len(query.inputFiles()),
+        sum(stage.inputRecords() for stage in stages),
+        sum(stage.inputBytes() for stage in stages),
     )
-
-
-def _row_groups(address: str) -> list[dict[str, pq.ColumnChunkMetaData]]:
-    scheme, _, rest = address.partition(":")
-    # Arrow takes local paths without a scheme, and knows Hadoop's `s3a` as `s3`.
-    system, path = FileSystem.from_uri({"file": rest, "s3a": f"s3:{rest}"}.get(scheme, address))
-    footer = pq.read_metadata(path, filesystem=system)
-    return [
-        {chunk.path_in_schema: chunk for chunk in map(group.column, range(group.num_columns))}
-        for group in map(footer.row_group, range(footer.num_row_groups))
-    ]
-
-
-def _cost(groups: list[dict[str, pq.ColumnChunkMetaData]], scan: Scan) -> dict:
-    read = groups if scan.columns else []
-    if scan.window:
-        read = [group for group in read if _may_hold(group[scan.window_column], scan.window)]
-    return {
-        "query": scan.name,
-        "row_groups": len(groups),
-        "row_groups_read": len(read),
-        "table_bytes": sum(c.total_compressed_size for group in groups for c in group.values()),
-        "bytes_read": sum(group[n].total_compressed_size for group in read for n in scan.columns),
-    }
-
-
-def _may_hold(chunk: pq.ColumnChunkMetaData, window: TimeWindow) -> bool:
-    known = chunk.statistics
-    if known is None or not known.has_min_max:
-        return known is None or known.null_count != chunk.num_values
-    return known.max >= window.start and known.min < window.end

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.functions.money import to_cents
+from tripmill.functions.money import sum_cents
 from tripmill.functions.times import TimeWindow, date_of
 from tripmill.plans.layouts.export import export_folder, export_months
 from tripmill.sources.catalog import register_external
@@ -58,14 +58,18 @@ def basic_counts(trips: DataFrame) -> DataFrame:
     )
 
 
+def active_vendors(trips: DataFrame, window: TimeWindow, column: str = PICKUP) -> DataFrame:
+    """The distinct vendors with a trip in the window."""
+    return trips.where(window.holds(column)).select("vendorid").distinct()
+
+
 def vendors_in(table: Table, window: TimeWindow, column: str = PICKUP) -> DataFrame:
-    """The distinct vendors with a trip in the window. Partitions outside it aren't opened."""
-    trips = table.read(table.overlapping(window)).where(window.holds(column))
-    return trips.select("vendorid").distinct()
+    """The active vendors of a table. Partitions outside the window aren't opened."""
+    return active_vendors(table.read(table.overlapping(window)), window, column)
 
 
 def daily_vendor_totals(trips: DataFrame) -> DataFrame:
     """Trips and takings by pickup date and vendor."""
     return trips.groupBy(date_of(PICKUP).alias("pickup_date"), "vendorid").agg(
-        F.count("*").alias("trip_count"), F.sum(to_cents("total_amount")).alias("total_amount")
+        F.count("*").alias("trip_count"), sum_cents("total_amount").alias("total_amount")
     )

@@ -86,6 +86,12 @@ TABLES = {
         "pickup_datetime": "timestamp_ntz",
         "extracted_at": "timestamp_ntz",
     },
+    "trip_fetches": {
+        "fetch_id": "bigint",
+        "taxi_type": "string",
+        "source_month": "date",
+        "extracted_at": "timestamp_ntz",
+    },
     "trip_csv_lines": {
         "file_id": "bigint",
         "taxi_type": "string",
