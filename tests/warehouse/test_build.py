@@ -89,6 +89,55 @@ def test_update_by_file_takes_late_trips_and_only_winning_corrections(spark, emp
     assert updated(*february, full_refresh=True) == ([1, 5, 6], 4)
 
 
+def test_updates_leave_whole_models_and_decode_no_file_below_the_mark(spark, empty_dir, tmp_path):
+    def updated(*trips, unreadable="false"):
+        columns = ("source_month", "tpep_pickup_datetime", "total_amount", "vendorid")
+        records = [dict(zip(columns, (date(2020, n, 1), at(time), x, 1))) for n, time, x in trips]
+        path = f"{tmp_path}/raw-{len(trips)}"
+        table_frame(spark, "yellow_tripdata", records).write.parquet(path)
+        guarded = F.expr(f"if({unreadable}, raise_error('decoded'), tpep_pickup_datetime)")
+        raw = {"yellow_tripdata": spark.read.parquet(path).withColumn(columns[1], guarded)}
+        warehouse = Warehouse(spark, {**Dataset(spark, empty_dir), **raw}, str(tmp_path))
+        warehouse.update()
+        models = ("int_trips_unioned", "int_trips", "fct_trips")
+        return [[x for (x,) in rows_of(warehouse.read(name), "total_amount")] for name in models]
+
+    first = [(1, "2020-03-09 10:00", 1.0), (2, "2020-02-05", 2.0)]
+    later = [(3, "2020-03-09 10:00:00.5", 0.5), (3, "2020-02-05", 3.0), (3, "2020-03-10", 4.0)]
+    assert updated(*first) == [[1, 2]] * 3
+    models = updated(*first, *later, unreadable="source_month = '2020-02-01'")
+    assert models == [[0.5, 1, 2, 3, 4], [1, 3, 4], [1, 2, 4]]
+    models = updated(*first, *later, (2, "2020-04-01", 5.0))
+    assert models == [[0.5, 1, 2, 3, 4, 5], [1, 3, 4, 5], [1, 2, 4, 5]]
+
+
+def test_a_seed_outlasts_an_update_and_the_result_can_be_tested(spark, odd_dir, tmp_path):
+    (tmp_path / "zones.csv").write_text("locationid,borough,zone,service_zone\n1,North,Seeded,Core")
+    warehouse = Warehouse(spark, Dataset(spark, odd_dir), str(tmp_path / "warehouse"))
+    warehouse.load_zone_seed(str(tmp_path / "zones.csv"))
+    warehouse.update()
+    assert rows_of(warehouse.read("dim_zones"), "zone") == [("Seeded",)]
+    assert set(rows_of(warehouse.read("fct_trips"), "pickup_zone")) == {(None,), ("Seeded",)}
+    undated = warehouse.test().where("column_name = 'pickup_datetime' AND model LIKE '%trips'")
+    of_trips, of_fact = rows_of(undated, "failures")
+    assert of_trips == of_fact > (0,)
+
+
+def test_only_an_offer_with_the_declared_columns_replaces_the_fact(warehouse_of):
+    warehouse = warehouse_of(("2020-01-01", 1.0), ("2020-01-02", 2.0))
+    fact = derive_fact(warehouse.data)
+    offers = {
+        "a": fact.withColumnRenamed("extra", "Bonus"),
+        "b": fact.withColumnRenamed("extra", "EXTRA"),
+        "c": fact.limit(1).withColumn("trip_type", F.lit("1")),
+    }
+    assert rows_of(warehouse.offer_facts(offers)) == [
+        ("a", False, "extra", "bonus", "", 0),
+        ("b", True, "", "", "", 2),
+        ("c", False, "", "", "trip_type", 2),
+    ]
+
+
 def test_an_update_that_stopped_before_the_mart_is_finished_by_the_next(warehouse_of):
     warehouse_of(("2020-01-01", 1.0)).update()
     warehouse = warehouse_of(("2020-01-01", 1.0), ("2020-02-01", 2.5))

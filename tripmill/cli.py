@@ -26,9 +26,10 @@ from tripmill.plans.ingest.database_load import TRIP_TABLE, ZONE_TABLE, load_dat
 from tripmill.plans.ingest.landing import landed_months
 from tripmill.plans.ingest.raw_tables import RawTables
 from tripmill.plans.interval.job import DEFAULT_TAXI_TYPES, IntervalJob
-from tripmill.plans.layouts.export import export_months
+from tripmill.plans.layouts.export import export_months, land_fetches
 from tripmill.plans.layouts.tables import Layouts, basic_counts
 from tripmill.plans.warehouse.build import DEV_WINDOW, MODELS, Warehouse
+from tripmill.plans.warehouse.from_csv import build_from_csv
 from tripmill.plans.warehouse.quality import MODEL_TESTS, freshness
 from tripmill.session import build_session
 from tripmill.sources.database import Database
@@ -93,6 +94,7 @@ ARGUMENTS = {
     "--sample-month": {**_DAY, "required": True, "help": "the month to infer the schema from"},
     "--files-per-month": {"type": int, "default": pinned.FILES_PER_MONTH},
     "service": {"choices": SERVICES},
+    "--table": {"default": "rides", "help": "the catalog name of the external table"},
     "--url": {"required": True, "help": "JDBC address"},
     "--user": {"help": f"database user, whose password is in ${PASSWORD_VARIABLE}"},
     "--trip-table": {"default": TRIP_TABLE},
@@ -161,9 +163,16 @@ def warehouse_build(spark: SparkSession, options: Options) -> DataFrame:
     return warehouse.row_counts(options.select)
 
 
+@command("--landing", *_MONTHS, "--data", "--published", "--target", "--dev-start", "--dev-end")
+def warehouse_from_csv(spark: SparkSession, options: Options) -> DataFrame:
+    """Load landed CSV months, then build and test the warehouse. --data supplies the lookups."""
+    warehouse, selected = _warehouse(spark, options), _selected_months(options)
+    return build_from_csv(warehouse, options.landing, selected, options.force).row_counts()
+
+
 @command(*_WAREHOUSE, "--full-refresh", "--by-file")
 def warehouse_update(spark: SparkSession, options: Options) -> DataFrame:
-    """Add new trips to the fact, and refresh what depends on it."""
+    """Add new trips to the fact, and bring all other models up to date."""
     warehouse = _warehouse(spark, options)
     warehouse.update(options.full_refresh, options.by_file)
     return warehouse.row_counts(["fct_trips", "fct_monthly_zone_revenue", "dim_vendors"])
@@ -250,6 +259,13 @@ def export(spark: SparkSession, options: Options) -> DataFrame:
     return export_months(rows, options.service, options.root).orderBy("table_name")
 
 
+@command("--data", "--root", "--table")
+def land(spark: SparkSession, options: Options) -> DataFrame:
+    """Land each fetched monthly file over its earlier copy, under one external table."""
+    data = Dataset(spark, options.data)
+    return land_fetches(data["trip_extracts"], data["trip_fetches"], options.root, options.table)
+
+
 @command(*_INPUT, "--root")
 def cluster(spark: SparkSession, options: Options) -> DataFrame:
     """Store yellow trips partitioned by pickup date and ordered by vendor."""
@@ -287,7 +303,7 @@ def load_feed(spark: SparkSession, options: Options) -> DataFrame:
     elif options.feed == "books":
         load_books(data["book_responses"], tables)
     else:
-        tables.replace(normalize(data["book_responses"], "response_id", "payload", "books").tables)
+        tables.replace(dict(normalize(data["book_responses"], "response_id", "payload", "books")))
     sizes = [(name, tables.read(name).count()) for name in tables.names()]
     return literal_frame(spark, sizes, "table_name string, row_count bigint")
 
@@ -353,7 +369,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _data(spark: SparkSession, options: Options) -> Inputs:
     data = (PublishedFiles if options.published else Dataset)(spark, options.data)
-    return ChainMap(RawTables(spark, options.raw).as_inputs(), data) if options.raw else data
+    raw = getattr(options, "raw", None)
+    return ChainMap(RawTables(spark, raw).as_inputs(), data) if raw else data
 
 
 def _judged(results: DataFrame, fails: str, options: Options) -> DataFrame:

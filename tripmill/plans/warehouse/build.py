@@ -1,23 +1,33 @@
 """Building the warehouse, keeping it current and testing it."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.functions.keys import fingerprint
+from tripmill.functions.money import AMOUNT_SUM
 from tripmill.functions.times import TimeWindow, wall_time
 from tripmill.operators.checks import log_failures, require, run_checks, unique_combination
-from tripmill.operators.incremental import compact, high_water_mark, merge, refresh_derived, upsert
+from tripmill.operators.incremental import (
+    Transform,
+    compact,
+    high_water_mark,
+    merge,
+    refresh_derived,
+    upsert,
+)
 from tripmill.operators.schema_rules import compare_schema, enforce_schema
 from tripmill.operators.unions import tagged_union
 from tripmill.plans.warehouse import marts, staging, trips
 from tripmill.plans.warehouse.quality import MODEL_TESTS, tests_for
+from tripmill.plans.warehouse.source_files import SourceFiles
 from tripmill.session import run_together
-from tripmill.sources.datasets import Inputs, literal_frame, months_present
+from tripmill.sources.datasets import Inputs, literal_frame
 from tripmill.sources.published import read_seed
-from tripmill.sources.schemas import METERED_SERVICES, trip_table
 from tripmill.sources.tables import Notes, Partition, Partitioning, Table
 
 DEV_WINDOW = TimeWindow(datetime(2019, 1, 1), datetime(2019, 2, 1))
@@ -50,11 +60,15 @@ LAYERS = (
 )
 MODELS = tuple(model for layer in LAYERS for model in layer)
 
-# 'month' or 'day'. A correction rewrites its trip's partition, so a very large fact wants days.
+# 'month' or 'day'. A merge looks up keys in whole partitions, so a very large fact wants days.
 FACT_GRAIN_SETTING = "spark.tripmill.fact.grain"
 
-# The fact's note of the monthly files that it has taken in, with their number of rows.
+# What models note: the monthly files that they hold, with their number of rows; what else their
+# rows depend on; each file's rows and last pickup; and that a lookup came from a seed.
 _MERGED_FILES = "merged_files"
+_BASIS = "basis"
+_REACH = "reach_of_files"
+_SEEDED = "seeded"
 
 _OFFERS = (
     "candidate string, accepted boolean, missing_columns string, extra_columns string, "
@@ -79,7 +93,7 @@ class Warehouse:
         path = f"{self.root}/{self.target}/{model}"
         if model == "fct_trips":
             grain = self.spark.conf.get(FACT_GRAIN_SETTING, "month")
-            return Table(self.spark, path, Partitioning(grain, "pickup_datetime"))
+            return Table(self.spark, path, Partitioning(grain, "pickup_datetime"), clustered=True)
         if model == "fct_monthly_zone_revenue":
             return Table(self.spark, path, Partitioning("month", "revenue_month"))
         return Table(self.spark, path)
@@ -100,17 +114,17 @@ class Warehouse:
             run_together(self.spark, self._build_model, [name for name in layer if name in models])
 
     def update(self, full_refresh: bool = False, by_file: bool = False) -> None:
-        """Add new trips to the fact, then bring the mart and the dimensions in line with it.
+        """Bring every model up to date, reading only the raw files that can change it.
 
-        A trip is new if it was picked up after all stored ones or, `by_file`, if its file is new.
+        The fact gains the trips picked up after all stored ones or, `by_file`, all trips of new
+        files. Trips that it already has keep the zone names that they were given.
         """
-        if by_file:
-            self.load_new_files(full_refresh)
-        else:
-            self.load_new_trips(full_refresh)
+        self.build([*LOOKUPS, "dim_zones"])
+        load_fact = self.load_new_files if by_file else self.load_new_trips
+        run_together(self.spark, lambda step: step(full_refresh), [self.refresh_trips, load_fact])
         compact(self.table("fct_trips"))
         self.refresh_revenue()
-        self.build([*LOOKUPS, "dim_zones", "dim_vendors"])
+        self.build(["dim_vendors"])
 
     def store(self, model: str, rows: DataFrame) -> None:
         """Replace a model's rows. A fact or a mart that is refused leaves the table as it was."""
@@ -122,7 +136,7 @@ class Warehouse:
             require(table.read(written), [unique_combination(*marts.REVENUE_GRAIN)])
             table.publish(written, {"source_version": self.table("fct_trips").version()})
         else:
-            table.replace(rows)
+            table.replace(rows, {_BASIS: None, _SEEDED: False})
 
     def offer_facts(self, candidates: Mapping[str, DataFrame]) -> DataFrame:
         """Let each candidate in turn replace the fact, and report refusals instead of raising."""
@@ -137,62 +151,86 @@ class Warehouse:
         return literal_frame(self.spark, offers, _OFFERS)
 
     def load_zone_seed(self, path: str) -> None:
-        """Replace the zone dimension with the contents of a CSV file."""
+        """Replace the zone lookup and its dimension with the contents of a CSV file.
+
+        Builds and updates then keep this lookup instead of loading the input's.
+        """
         zones = read_seed(self.spark, "taxi_zone_lookup", path)
-        self.store("dim_zones", marts.zone_dimension(zones))
+        self.table("taxi_zone_lookup").replace(zones, {_SEEDED: True})
+        self.build(["dim_zones"])
 
-    def merge_trips(self, delta: DataFrame) -> None:
-        """Upsert fact rows by trip id, however late they are."""
-        upsert(self.table("fct_trips"), enforce_schema(delta, trips.FACT_COLUMNS), ["trip_id"])
+    def merge_trips(self, delta: DataFrame, notes: Notes | None = None) -> set[Partition]:
+        """Upsert fact rows by trip id, however late they are, and return their partitions."""
+        fact = enforce_schema(delta, trips.FACT_COLUMNS)
+        return upsert(self.table("fct_trips"), fact, ["trip_id"], notes)
 
     def merge_versions(self, staged: DataFrame, notes: Notes | None = None) -> None:
         """Merge staged rows. One replaces a stored trip only if it would win in a full build."""
         fact = self._fact_of(staged)
         merge(self.table("fct_trips"), fact, ["trip_id"], trips.best_versions, notes)
 
+    def refresh_trips(self, full_refresh: bool = False) -> None:
+        """Make the two intermediate models equal to a full build.
+
+        New files are added to them. Both are rebuilt if a file that they hold has changed its size
+        or is gone, or if the window or the payment lookup is another.
+        """
+        files, payments = SourceFiles(self.data), self.read("payment_type_lookup")
+        basis = f"{self.window} {payments.agg(fingerprint(payments)).first()[0]}"
+        notes = {_MERGED_FILES: files.sizes, _BASIS: basis}
+
+        def refresh(model: str, derive: Transform, add: Callable[..., None]) -> None:
+            table = self.table(model)
+            noted = {} if full_refresh else table.notes()
+            held = noted.get(_MERGED_FILES, {})
+            if noted.get(_BASIS) != basis or not held.items() <= files.sizes.items():
+                table.replace(derive(self._staged(self.data)), notes)
+            elif due := files.sizes.keys() - held.keys():
+                add(table, derive(self._staged(files.only(due))), notes=notes)
+
+        refresh("int_trips_unioned", lambda staged: staged, Table.append)
+        merge_best = partial(merge, key=["trip_id"], choose=trips.best_versions)
+        refresh("int_trips", lambda staged: trips.deduplicate(staged, payments), merge_best)
+
     def load_new_files(self, full_refresh: bool = False) -> None:
         """Merge the monthly files that are new or have grown, late and corrected trips included.
 
         The fact then equals a full build, as long as no row was changed in or taken from a file.
         """
-        fact = self.table("fct_trips")
-        raw = {name: self.data[name] for name in map(trip_table, METERED_SERVICES)}
-        sizes = months_present(raw)
-        notes = {_MERGED_FILES: {f"{name} {month}": rows for (name, month), rows in sizes.items()}}
+        fact, files = self.table("fct_trips"), SourceFiles(self.data)
+        notes, merged = {_MERGED_FILES: files.sizes}, fact.notes().get(_MERGED_FILES, {})
         if full_refresh or not fact.exists():
-            fact.replace(self._fact_of(self._compute("int_trips_unioned")), notes)
-            return
-        merged = fact.notes().get(_MERGED_FILES, {})
-        due = {name: [] for name in raw}
-        for (name, month), rows in sizes.items():
-            if merged.get(f"{name} {month}") != rows:
-                due[name].append(month)
-        if any(due.values()):
-            files = {name: raw[name].where(F.col("source_month").isin(due[name])) for name in raw}
-            self.merge_versions(self._in_window(staging.staged_trips(files)), notes)
+            fact.replace(self._fact_of(self._staged(self.data)), notes)
+        elif due := [name for name, rows in files.sizes.items() if merged.get(name) != rows]:
+            self.merge_versions(self._staged(files.only(due)), notes)
 
     def load_new_trips(self, full_refresh: bool = False) -> None:
         """Merge the trips picked up after the newest stored one; all of them if there is none.
 
         Late trips and corrections are not taken in. `load_new_files` or a full refresh does that.
         """
-        staged = self._compute("int_trips_unioned")
+        table, files = self.table("fct_trips"), SourceFiles(self.data)
         if full_refresh:
-            self.store("fct_trips", trips.derive_fact(self.data, staged=staged))
+            everything = self._fact_of(self._staged(self.data))
+            table.replace(everything, {_MERGED_FILES: {}, _REACH: files.reach({})})
             return
-        mark, pickup = high_water_mark(self.table("fct_trips")), F.col("pickup_datetime")
+        mark, reach = high_water_mark(table), files.reach(table.notes().get(_REACH, {}))
         if mark is None:
-            self.merge_trips(trips.derive_fact(self.data, staged=staged))
+            self.merge_trips(self._fact_of(self._staged(self.data)), {_REACH: reach})
             return
-        # All versions of a trip share their second, so earlier seconds are skipped at the scan.
-        recent = staged.where(pickup >= wall_time(mark.replace(microsecond=0)))
-        fact = trips.derive_fact(self.data, staged=recent)
-        self.merge_trips(fact.where(pickup > wall_time(mark)))
+        # All versions of a trip share their second, so files that end before it needn't be read.
+        second, pickup = mark.replace(microsecond=0), F.col("pickup_datetime")
+        due = [name for name, (_, last) in reach.items() if last >= str(second)]
+        fact = self._fact_of(self._staged(files.only(due)).where(pickup >= wall_time(second)))
+        self.merge_trips(fact.where(pickup > wall_time(mark)), {_REACH: reach})
 
-    def refresh_revenue(self) -> set[Partition]:
-        """Recompute the mart for the months in which the fact changed, and return them."""
+    def refresh_revenue(self, also: Collection[Partition] = ()) -> set[Partition]:
+        """Recompute the mart for the months in which the fact changed, and return them.
+
+        The fact's partitions in `also` are recomputed even if they didn't.
+        """
         mart, fact = self.table("fct_monthly_zone_revenue"), self.table("fct_trips")
-        return refresh_derived(mart, fact, marts.monthly_zone_revenue)
+        return refresh_derived(mart, fact, marts.monthly_zone_revenue, also)
 
     def test(self, models: Collection[str] = MODELS) -> DataFrame:
         """Run the models' data tests, log those that fail, and store and return all results."""
@@ -221,20 +259,48 @@ class Warehouse:
         count = F.count("*").alias("row_count")
         return tagged_union("model", {model: self.read(model).agg(count) for model in models})
 
+    def health(self) -> DataFrame:
+        """Per derived model: rows, money, trips without a zone and failures in the last test."""
+        results = self.read("test_results")
+
+        def measure(model: str) -> DataFrame:
+            rows = self.read(model)
+            amount = next((name for name in rows.columns if name.endswith("total_amount")), "NULL")
+            unzoned = "count_if(pickup_zone IS NULL)" if model == "fct_trips" else "bigint(NULL)"
+            return rows.selectExpr(
+                "count(*) AS row_count",
+                f"CAST(sum({amount}) AS {AMOUNT_SUM}) AS total_amount",
+                f"{unzoned} AS unzoned_trips",
+            )
+
+        failures = results.groupBy("model").agg(F.sum("failures").alias("failures"))
+        measured = tagged_union("model", {model: measure(model) for model in DERIVED})
+        return measured.join(failures, "model", "left").fillna(0, ["failures"])
+
     def _in_window(self, staged: DataFrame) -> DataFrame:
         return staged.where(self.window.holds("pickup_datetime")) if self.window else staged
 
+    def _staged(self, raw: Inputs) -> DataFrame:
+        return self._in_window(staging.staged_trips(raw))
+
     def _fact_of(self, staged: DataFrame) -> DataFrame:
-        return enforce_schema(trips.derive_fact(self.data, staged=staged), trips.FACT_COLUMNS)
+        payments, zones = map(self._stored_or_computed, ("payment_type_lookup", "dim_zones"))
+        fact = trips.trip_fact(trips.deduplicate(staged, payments), zones)
+        return enforce_schema(fact, trips.FACT_COLUMNS)
 
-    def _compute(self, model: str) -> DataFrame:
+    def _stored_or_computed(self, model: str) -> DataFrame:
+        if self.table(model).exists():
+            return self.read(model)
+        return self._compute(model, self._stored_or_computed)
+
+    def _compute(self, model: str, read: Callable[[str], DataFrame]) -> DataFrame:
         if model in LOOKUPS:
             return self.data[model]
         compute, *inputs = DERIVED[model]
-        return compute(*map(self.read, inputs))
+        return compute(*map(read, inputs))
 
     def _build_model(self, model: str) -> None:
         if model in VIEWS:
             self.read(model).createOrReplaceTempView(f"`{self.target}_{model}`")
-        else:
-            self.store(model, self._compute(model))
+        elif not self.table(model).notes().get(_SEEDED):
+            self.store(model, self._compute(model, self.read))

@@ -24,7 +24,7 @@ def _yellow(files: str) -> str:
     return _staged("yellow_tripdata", "tpep", "", files)
 
 
-def _unioned(files: str) -> str:
+def unioned_of(files: str) -> str:
     return f"""
 SELECT *, 'Green' AS service_type FROM ({_green(files)})
 UNION ALL BY NAME
@@ -32,7 +32,7 @@ SELECT *, 1 AS trip_type, 0::DECIMAL(18,3) AS ehail_fee, 'Yellow' AS service_typ
 FROM ({_yellow(files)})"""
 
 
-def _deduplicated(files: str) -> str:
+def deduplicated_of(files: str) -> str:
     return f"""
 SELECT DISTINCT ON (trip_id) * FROM (
     SELECT md5(array_to_string(list_transform(
@@ -41,7 +41,7 @@ SELECT DISTINCT ON (trip_id) * FROM (
                lambda part: coalesce(part, '_dbt_utils_surrogate_key_null_')), '-')) AS trip_id,
            paid.*, coalesce(description, 'Unknown') AS payment_type_description
     FROM (SELECT * REPLACE (coalesce(payment_type, 0) AS payment_type)
-          FROM ({_unioned(files)})) paid
+          FROM ({unioned_of(files)})) paid
     LEFT JOIN payment_type_lookup USING (payment_type))
 ORDER BY trip_id, dropoff_datetime, total_amount DESC, dropoff_location_id DESC, ehail_fee DESC,
          extra DESC, fare_amount DESC, improvement_surcharge DESC, mta_tax DESC,
@@ -50,18 +50,18 @@ ORDER BY trip_id, dropoff_datetime, total_amount DESC, dropoff_location_id DESC,
          tolls_amount DESC, trip_distance DESC, trip_type DESC"""
 
 
-def fact_of(files: str) -> str:
+def fact_of(files: str, zones: str = "taxi_zone_lookup") -> str:
     """The fact of the raw rows that meet a condition on `source_month`."""
     return f"""
 SELECT trip.*, origin.borough AS pickup_borough, origin.zone AS pickup_zone,
        destination.borough AS dropoff_borough, destination.zone AS dropoff_zone,
        date_diff('minute', pickup_datetime, dropoff_datetime) AS trip_duration_minutes
-FROM ({_deduplicated(files)}) trip
-LEFT JOIN taxi_zone_lookup origin ON origin.locationid = pickup_location_id
-LEFT JOIN taxi_zone_lookup destination ON destination.locationid = dropoff_location_id"""
+FROM ({deduplicated_of(files)}) trip
+LEFT JOIN {zones} origin ON origin.locationid = pickup_location_id
+LEFT JOIN {zones} destination ON destination.locationid = dropoff_location_id"""
 
 
-def _revenue_of(fact: str) -> str:
+def revenue_of(fact: str) -> str:
     charges = ("extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee")
     sums = ", ".join(
         f"sum({name})::DECIMAL(28,3) AS revenue_monthly_{name}"
@@ -78,12 +78,12 @@ FROM ({fact}) GROUP BY 1, 2, 3"""
 
 STAGED_GREEN = _green("true")
 STAGED_YELLOW = _yellow("true")
-UNIONED_TRIPS = _unioned("true")
-DEDUPLICATED_TRIPS = _deduplicated("true")
+UNIONED_TRIPS = unioned_of("true")
+DEDUPLICATED_TRIPS = deduplicated_of("true")
 TRIP_FACT = fact_of("true")
 EARLIER_FACT = fact_of("source_month < DATE '2020-01-01'")
 LATER_FACT = fact_of("source_month >= DATE '2020-01-01'")
-MONTHLY_ZONE_REVENUE = _revenue_of(TRIP_FACT)
+MONTHLY_ZONE_REVENUE = revenue_of(TRIP_FACT)
 
 STAGED_FHV = """
 SELECT dispatching_base_num, affiliated_base_number, pulocationid AS pickup_location_id,
@@ -112,7 +112,7 @@ merged AS (
     UNION ALL BY NAME SELECT * FROM delta)
 SELECT *, EXISTS (FROM delta WHERE date_trunc('month', pickup_datetime)::DATE
                                    IS NOT DISTINCT FROM revenue_month) AS refreshed
-FROM ({_revenue_of("FROM merged")})"""
+FROM ({revenue_of("FROM merged")})"""
 
 DEV_MODEL_SIZES = f"""
 WITH staged AS (
@@ -127,7 +127,7 @@ UNION ALL SELECT 'int_trips', count(*) FROM fact
 UNION ALL SELECT 'fct_trips', count(*) FROM fact
 UNION ALL SELECT 'dim_zones', count(*) FROM taxi_zone_lookup
 UNION ALL SELECT 'dim_vendors', count(DISTINCT vendor_id) FROM fact
-UNION ALL SELECT 'fct_monthly_zone_revenue', count(*) FROM ({_revenue_of("FROM fact")})"""
+UNION ALL SELECT 'fct_monthly_zone_revenue', count(*) FROM ({revenue_of("FROM fact")})"""
 
 SOURCE_FRESHNESS = """
 WITH pickups(source_table, pickup) AS (
@@ -175,7 +175,7 @@ _TESTS = (
     ("unique_combination", "fct_monthly_zone_revenue", "*"),
 )
 
-_FAILURE_COUNTS = " UNION ALL ".join(
+FAILURE_COUNTS = " UNION ALL ".join(
     f"SELECT '{model}', '{test}', '{column}', count(*) "
     f"FROM ({_FAILING[test].format(model=model, column=column)})"
     for tests, models, columns in _TESTS
@@ -189,8 +189,8 @@ WITH stg_green_tripdata AS ({STAGED_GREEN}), stg_yellow_tripdata AS ({STAGED_YEL
 stg_fhv_tripdata AS ({STAGED_FHV}), int_trips AS ({DEDUPLICATED_TRIPS}), fct_trips AS ({TRIP_FACT}),
 dim_zones AS (SELECT locationid AS location_id FROM taxi_zone_lookup),
 dim_vendors AS (SELECT DISTINCT vendor_id FROM fct_trips),
-fct_monthly_zone_revenue AS ({_revenue_of("FROM fct_trips")}),
-results(model, test, column_name, failures) AS ({_FAILURE_COUNTS})
+fct_monthly_zone_revenue AS ({revenue_of("FROM fct_trips")}),
+results(model, test, column_name, failures) AS ({FAILURE_COUNTS})
 SELECT *, failures = 0 AS passed FROM results"""
 
 FAILING_TRIPS = f"""
