@@ -57,11 +57,12 @@ def test_the_clustered_table_is_whole_ordered_and_pruned(spark, trips, tmp_path)
     assert opened == {"day=2020-03-01", "day=2020-03-15"}
 
 
-def test_scan_cost_grows_with_columns(spark, sample_dir):
-    trips = Dataset(spark, sample_dir)["yellow_tripdata"]
-    reads = trips.groupBy().count(), trips.select("extra"), trips.select("extra", "fare_amount")
-    count, one, two = (scan_cost(query).bytes_read for query in reads)
-    assert 0 < count < one < two
+def test_scan_cost_grows_with_columns(spark, tmp_path):
+    columns = (f"xxhash64(id, '{name}') AS {name}" for name in "abc")
+    spark.range(250_000, numPartitions=1).selectExpr(*columns).write.parquet(f"{tmp_path}/table")
+    rows = spark.read.parquet(f"{tmp_path}/table")
+    reads = rows.groupBy().count(), rows.select("a"), rows.select("a", "b")
+    assert [scan_cost(query).bytes_read for query in reads] == pytest.approx([0, 2e6, 4e6], abs=2e5)
 
 
 def test_only_the_partitioned_layout_skips_rows_for_a_date_range(spark, odd_dir, trips):

@@ -13,7 +13,10 @@ _JOB_GROUP = "spark.jobGroup.id"
 
 
 class ScanCost(NamedTuple):
-    """The bytes include the footers of the files, which is all that a plain count reads."""
+    """The bytes are those fetched from storage, with footers and read-ahead buffers.
+
+    A plain count scans every row, but needs only the footers for that.
+    """
 
     files_read: int
     rows_scanned: int
