@@ -2,8 +2,8 @@
 
 Abuse often names its target, so a plain classifier learns that the names are toxic. Here every
 labelled sentence with an identity term is paired with a copy in which the terms are swapped, and
-training penalises any difference between their scores (Garg et al., "Counterfactual fairness in text
-classification through robustness", 2019). The model is a logistic regression on words and stems.
+training penalises any difference between their scores (Garg et al., "Counterfactual fairness in
+text classification through robustness", 2019). The model is logistic, on words and their stems.
 """
 
 import re
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm.arrays import Ragged, distinct, sum_by_key
+from tripmill.llm.arrays import Ragged, distinct, run_starts, sum_by_key
 from tripmill.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
 from tripmill.llm.tallies import Keys, blocks_for, tally
 from tripmill.llm.words import hash_spans, identified_texts, split_words, text_chunks
@@ -43,8 +43,11 @@ IDENTITY_TERMS = (
 # A word also counts as its first so many bytes, which joins its inflections in any language.
 STEM_BYTES = (4, 5, 7)
 
-# The likelihood-ratio statistic that chance exceeds for one feature in a thousand.
-MIN_EVIDENCE = 10.83
+# The likelihood-ratio statistic that chance exceeds for one feature in two hundred.
+MIN_EVIDENCE = 7.88
+
+# The lowest bits of a feature's hash are left free for these marks.
+_TOXIC, _REPEATED = 1, 2
 
 _ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _OTHER_SEPARATORS = r"[^\p{L}\p{M}\p{N}\x00-\x7f]"
@@ -64,7 +67,7 @@ class Training:
     max_features: int = 4_096
     fairness: float = 5.0
     sparsity: float = 0.2
-    shrinkage: float = 0.01
+    shrinkage: float = 0.1
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
@@ -82,7 +85,7 @@ class ToxicityModel:
         """Learn from the documents whose `doc_id` has a label `toxic` of 0 or 1.
 
         Null labels and ids are ignored, and a document with both labels is toxic. A null text is
-        empty, and repeated documents count each time. Without a toxic example, nothing is toxic.
+        empty, and a repeated row is one example. Without a toxic example, nothing is toxic.
         """
         marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
         known = broadcast_if_small(stash(marks.where("toxic IN (0, 1)")))
@@ -125,7 +128,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def counterfactuals(text: str, terms: Sequence[Sequence[str]]) -> list[tuple[str, str]]:
-    """Each distinct sentence that has identity terms, with a copy that has others of their kinds."""
+    """Each distinct sentence that has identity terms, and a copy with others of their kinds."""
     others = {term: [other for other in kind if other != term] for kind in terms for term in kind}
     pattern, pairs = re.compile(_any_term(terms)), []
     for sentence in dict.fromkeys(_SENTENCE.findall(text.lower())):
@@ -140,7 +143,7 @@ def _any_term(terms: Sequence[Sequence[str]], edge: str = r"\b") -> str:
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every word and stem. The lowest bit of a hash is left free."""
+    """The row and the hash of every word and stem."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
     words = split_words(plain, _ASCII_SEPARATORS)
     whole = words.hashes()
@@ -149,7 +152,7 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         longer = np.flatnonzero(words.lengths > size)
         rows.append(rows[0][longer])
         hashes.append(hash_spans(words.data, words.starts[longer], np.full(len(longer), size)))
-    return np.concatenate(rows), np.concatenate(hashes).view(np.int64) & ~1
+    return np.concatenate(rows), np.concatenate(hashes).view(np.int64) & ~(_TOXIC | _REPEATED)
 
 
 def _feature_rows(texts: pa.Array, features: pd.Index) -> SparseRows:
@@ -166,34 +169,39 @@ def _feature_rows(texts: pa.Array, features: pd.Index) -> SparseRows:
 
 
 def _telling_features(labelled: DataFrame, total: int, toxic: int, limit: int) -> np.ndarray:
-    """The features that lean most clearly to toxic documents, by a likelihood-ratio test."""
+    """The features that lean most clearly to toxic documents, by a likelihood-ratio test.
+
+    A feature is tested twice: for occurring in a document, and for occurring there repeatedly.
+    """
 
     def marked(chunk: pa.RecordBatch) -> Ragged:
         rows, hashes = _occurrences(chunk["text"])
         order = np.argsort(rows, kind="stable")
         bounds = np.searchsorted(rows[order], np.arange(len(chunk) + 1))
-        by_row = Ragged((hashes | chunk["toxic"].to_numpy()[rows])[order], bounds)
-        sets = [distinct(row) for row in by_row.rows()]
+        by_row = Ragged((hashes | chunk["toxic"].to_numpy()[rows] * _TOXIC)[order], bounds)
+        in_order = map(np.sort, by_row.rows())
+        sets = [distinct(row | ~run_starts(row) * _REPEATED) for row in in_order]
         return Ragged(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
 
-    def log_likelihood(hits: Column, trials: Column) -> Column:
-        return sum(part * F.log(F.greatest(part, F.lit(1)) / trials) for part in (hits, trials - hits))
+    def log_likelihood(hits: Column, trials: int) -> Column:
+        parts = hits, trials - hits
+        return sum(part * F.log(F.greatest(part, F.lit(1)) / max(trials, 1)) for part in parts)
 
     counts = tally(labelled, Keys(marked), blocks_for(labelled))
-    by_feature = counts.groupBy(F.expr("key & -2 AS feature")).agg(
-        F.expr("sum(count * (key & 1)) AS bad"), F.expr("sum(count) AS seen")
+    tests = counts.groupBy(F.expr(f"key & ~{_TOXIC} AS test")).agg(
+        F.expr(f"sum(count * (key & {_TOXIC})) AS bad"), F.expr("sum(count) AS seen")
     )
-    bad, seen, clean = F.col("bad"), F.col("seen"), max(total - toxic, 1)
-    apart = log_likelihood(bad, F.lit(toxic)) + log_likelihood(seen - bad, F.lit(clean))
-    evidence = 2 * (apart - log_likelihood(seen, F.lit(total)))
-    leaning = by_feature.where((bad / seen > toxic / total) & (evidence >= MIN_EVIDENCE))
-    best = leaning.orderBy(evidence.desc(), "feature").limit(limit).select("feature")
-    return np.sort(best.toArrow()["feature"].to_numpy())
+    bad, seen = F.col("bad"), F.col("seen")
+    apart = log_likelihood(bad, toxic) + log_likelihood(seen - bad, total - toxic)
+    evidence = 2 * (apart - log_likelihood(seen, total))
+    leaning = tests.where((bad / seen > toxic / total) & (evidence >= MIN_EVIDENCE))
+    best = leaning.orderBy(evidence.desc(), "test").limit(limit)
+    return distinct(best.toArrow()["test"].to_numpy() & ~_REPEATED)
 
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    chosen = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-    return labelled.join(F.broadcast(chosen), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    ids = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    return labelled.join(F.broadcast(ids), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def _examples(labelled: DataFrame, features: np.ndarray, training: Training) -> DataFrame:
