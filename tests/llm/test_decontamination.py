@@ -69,7 +69,8 @@ def test_the_sample_matches_a_plain_search_for_shared_runs(spark, sample_dir):
         def runs(content):
             return runs_of(re.findall(r"[^\W_]+", content.lower()), width)
 
-        asked = {run for (item,) in table_rows(sample_dir, "benchmark", "text") for run in runs(item)}
+        items = table_rows(sample_dir, "benchmark", "text")
+        asked = {run for (item,) in items for run in runs(item)}
         docs = table_rows(sample_dir, "documents", "doc_id", "text")
         return {(doc,) for doc, content in docs if not asked.isdisjoint(runs(content))}
 

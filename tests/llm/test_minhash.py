@@ -21,7 +21,7 @@ from tripmill.llm import candidates, minhash, queries
 
 def brute_force(rows, percent):
     split = {doc: words_of(content) for doc, content in rows}
-    sets = {doc: set(runs_of(own, min(len(own), 5))) if own else set() for doc, own in split.items()}
+    sets = {doc: set(runs_of(own, min(len(own), 5))) - {()} for doc, own in split.items()}
     links = [
         (one, other)
         for (one, a), (other, b) in combinations(sets.items(), 2)

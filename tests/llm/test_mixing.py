@@ -54,7 +54,8 @@ def test_the_mixture_meets_its_weights_and_is_shuffled_the_same_however_it_is_sp
 
 def test_odd_rows_pass_through_unchanged(spark):
     rows = [(None, text, None, 1, 2) for text in BARE_TEXTS] + [(1, "twice", "a", 3, 4)] * 2
-    docs = literal_frame(spark, rows, "doc_id long, text string, source string, _rate int, `a.b` int")
+    schema = "doc_id long, text string, source string, _rate int, `a.b` int"
+    docs = literal_frame(spark, rows, schema)
     copies = Counter(rows_of(mix_sources(docs, repetition_rates(docs, epochs=30))))
     assert copies.keys() == set(rows) and copies[rows[-1]] % 2 == 0
     assert mix_sources(docs.limit(0), repetition_rates(docs.limit(0))).isEmpty()

@@ -72,7 +72,8 @@ def test_planted_passages_are_found_and_cut(spark):
         *(text(long), text(prose(12, 3), long[-60:]), text(prose(13, 60) * 3)),
         *("la " * 3_000, "la " * 70, *BARE_TEXTS, *BARE_TEXTS),
     ]
-    docs = documents(spark, [*texts, (1, texts[1]), (None, texts[0])]).selectExpr("*", "1 AS _spans")
+    docs = documents(spark, [*texts, (1, texts[1]), (None, texts[0])])
+    docs = docs.selectExpr("*", "1 AS _spans")
     found = stash(repeated_passages(docs))
     passages = rows_of(found)
     assert_sound_and_complete(passages, enumerate(texts))

@@ -11,8 +11,8 @@ from tripmill.llm import queries, sharding
 
 
 def test_draws_follow_the_hypergeometric_law_for_any_size():
-    random = np.random.default_rng(0)
-    seen = Counter(sharding.draw_hypergeometric(random, np.array([4, 6]), 5)[0] for _ in range(8_000))
+    random, urn = np.random.default_rng(0), np.array([4, 6])
+    seen = Counter(sharding.draw_hypergeometric(random, urn, 5)[0] for _ in range(8_000))
     for taken in range(5):
         expected = comb(4, taken) * comb(6, 5 - taken) / comb(10, 5)
         assert seen[taken] / 8_000 == pytest.approx(expected, abs=0.02)
@@ -30,7 +30,7 @@ def test_shards_are_exact_well_mixed_and_independent_of_the_split(spark, tmp_pat
     docs = spark.range(6_002).toDF("doc_id")
     sharded = sharding.shuffle_into_shards(docs, 3)
     placed = rows_of(sharded, "shard", "slot", "doc_id")
-    places = [(shard, slot) for shard, size in enumerate([2001, 2001, 2000]) for slot in range(size)]
+    places = [(shard, slot) for shard in range(3) for slot in range(2_000 + (shard < 2))]
     assert [row[:2] for row in placed] == places
     order = np.array([row[2] for row in placed])
     cells = np.histogram2d(order, np.arange(len(order)), bins=6)[0]
@@ -52,6 +52,7 @@ def test_repeated_and_empty_rows_each_get_a_slot(spark):
 
 
 def test_every_sample_document_arrives_intact(spark, sample_dir):
-    texts = {doc: text.encode() for doc, text in table_rows(sample_dir, "documents", "doc_id", "text")}
+    rows = table_rows(sample_dir, "documents", "doc_id", "text")
+    texts = {doc: text.encode() for doc, text in rows}
     found = rows_of(queries.document_shards(spark, sample_dir), "doc_id", "size", "text_crc32")
     assert found == [(doc, len(data) + 16, zlib.crc32(data)) for doc, data in sorted(texts.items())]

@@ -17,7 +17,7 @@ LABELS = "doc_id long, toxic int"
 
 @pytest.fixture(scope="module")
 def biased(spark):
-    """Examples in which one group is only ever named by abuse, and much abuse has no telling word."""
+    """Examples in which only abuse names one group, and much abuse has no other telling word."""
     pick, rows = random.Random(1), []
     for doc in range(400):
         if doc % 4:
@@ -48,8 +48,8 @@ def test_only_whole_identity_terms_are_swapped():
 
 def test_the_penalty_clears_a_neutral_mention_and_still_catches_abuse(spark, biased, model):
     texts = "Muslims live here.", "Christians live here.", "VERMIN*** live here.", "“Filthy” sikhs"
-    plain = scores(spark, ToxicityModel.fit(*biased, Training(fairness=0, max_examples=300)), *texts)
-    fair = scores(spark, model, *texts)
+    unpenalised = ToxicityModel.fit(*biased, Training(fairness=0, max_examples=300))
+    plain, fair = scores(spark, unpenalised, *texts), scores(spark, model, *texts)
     assert plain[0] > 0.8 > 0.3 > fair[0]
     assert fair[0] == pytest.approx(fair[1], abs=0.05) and min(fair[2:]) > 0.8
 

@@ -55,7 +55,7 @@ def test_the_longest_rule_wins_and_the_list_decides_the_rest(pages):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    listed = pages("http://bad.org/page", "http://bad.org/page", "http://a.example.net/en/1?x", None)
+    listed = pages(*["http://bad.org/page"] * 2, "http://a.example.net/en/1?x", None)
     clashing = pages(*cases).withColumns(dict.fromkeys(["HOST", "rule", "_canonical"], F.lit(1)))
     judged = judge_urls(clashing, listed, RULES)
     found = rows_of(judged, "page_id", "host", "path", "rule", "verdict", "_canonical")
@@ -65,7 +65,7 @@ def test_the_longest_rule_wins_and_the_list_decides_the_rest(pages):
 
 def test_the_join_removes_the_false_hits_of_a_full_filter_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    crawl = spark.range(3_000).selectExpr("concat('http://a.org/', least(id, 1998)) url", "1 verdict")
+    crawl = spark.range(3_000).selectExpr("concat('http://a.org/', least(id, 1998)) AS url")
     listed = spark.range(0, 4_000, 2).selectExpr("concat('http://a.org/', id) AS url")
     verdicts = judge_urls(crawl, listed, max_blocks=1).groupBy("verdict").count()
     assert rows_of(verdicts) == [("allow", 999), ("block", 2_001)]

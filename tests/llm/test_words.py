@@ -6,11 +6,11 @@ from tests.llm.support import runs_of, words_of
 from tripmill.llm import words
 
 PIECES = ["a", "A", "é", "É", "\0", " ", "\n", "\x0b", "\x1c", "\u00a0", "b" * 8, "c" * 63]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=20).map("".join), max_size=6)
+TEXT = st.none() | st.lists(st.sampled_from(PIECES), max_size=20).map("".join)
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(TEXTS)
+@given(st.lists(TEXT, max_size=6))
 def test_shingle_hashes_are_equal_exactly_where_the_words_are(texts):
     found = words.shingles(pa.array(texts, pa.string()), 3)
     expected = [runs_of(own, min(len(own), 3)) if own else [] for own in map(words_of, texts)]

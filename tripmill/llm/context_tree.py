@@ -6,7 +6,7 @@ how well each explains the training counts (Willems, Shtarkov and Tjalkens, "The
 weighting method: basic properties", 1995).
 
 Those estimates don't depend on the order of the data, so the model follows from a tally of byte
-grams. The subtrees below the last two bytes are independent, and tasks work them out shard by shard.
+grams. The subtrees below the last two bytes are independent, and tasks work them out by shard.
 Only the crown above them is shared, and it has at most 257 * 255 nodes for any corpus.
 """
 
@@ -34,7 +34,7 @@ MAX_DEPTH = 6
 
 
 class Nodes(NamedTuple):
-    """Nodes of one depth. A key is the context, latest byte highest, then one byte for the decision.
+    """Nodes of one depth. A key is the context, latest byte highest, and a byte for the decision.
 
     `below` is the logarithm of the product of the children's weighted probabilities.
     """
@@ -144,7 +144,7 @@ def _weigh(nodes: Nodes, height: int) -> tuple[list[Level], Nodes]:
 
 
 def _mixture(levels: Sequence[Level], keys: np.ndarray) -> np.ndarray:
-    """The weighted probability of a 1 at each leaf. A node that training never reached says half."""
+    """The weighted probability of a 1 at each leaf. A node unseen in training says half."""
     one = np.full(len(keys), 0.5)
     for height, level in enumerate(levels):
         found, places = locate(level.key, keys)

@@ -109,7 +109,7 @@ def find_contamination(
     windows = _windows(texts, matching).withColumn("key", computed_once(_key(matching)))
     found = windows.where(possible).select("doc_id", "key", "start", _words(matching).alias("seen"))
 
-    # One row per matched token. Windows line up if they are equally far from their place in the item.
+    # One row per matched token. Windows line up if they are shifted alike from the item.
     aligned = (
         found.join(broadcast_if_small(index), "key")
         .select("*", F.posexplode(F.arrays_zip("words", "kinds", "seen")).alias("step", "token"))

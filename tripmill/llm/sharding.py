@@ -62,7 +62,8 @@ def shuffle_into_shards(
     ranked = dealt.withColumn(rank, F.row_number().over(before) - 1)
     addressed = ranked.withColumn(receiver, receiver_of(sender, rank))
 
-    after = Window.partitionBy(receiver).orderBy(F.xxhash64(F.lit(seed), sender, rank), sender, rank)
+    origin = sender, rank
+    after = Window.partitionBy(receiver).orderBy(F.xxhash64(F.lit(seed), *origin), *origin)
     shard, piece = F.floor(F.col(receiver) / pieces), F.col(receiver) % pieces
     shard_size = F.lit(total // shards) + (shard < total % shards).cast("long")
     slot = _first_slot(shard_size, pieces, piece) + F.row_number().over(after) - 1
