@@ -16,7 +16,7 @@ from tripmill.sources.scratch import stash
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier learned from the folder's labels rejects. Null texts score as empty."""
+    """Drop what a classifier of the folder's labels rejects. A null text scores as empty."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXICITY_THRESHOLD)
 
 
