@@ -48,6 +48,12 @@ def test_links_match_brute_force_in_small_blocks(spark):
     ]
 
 
+def test_a_flood_of_very_near_copies_is_counted_without_pairing_it(spark):
+    noise = "transform(sequence(1, 16), axis -> axis + xxhash64(id, axis) / 1e20) AS embedding"
+    found = near_duplicate_vectors(spark.range(20_000).selectExpr("id AS vec_id", noise))
+    assert rows_of(found.groupBy("n_links", "component_id").count()) == [(19_999, 0, 20_000)]
+
+
 def test_vectors_without_a_direction_link_with_nothing(spark):
     lonely = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [*enumerate([*lonely, [1.0, 0.0, 0.0], [-1.0, 0.0]]), (None, [1.0, 0.0])]

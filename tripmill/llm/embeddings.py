@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tripmill.llm import candidates
 from tripmill.llm.arrays import GOLDEN, scramble
 from tripmill.llm.candidates import every_block, first_connected, overlaps, own_block
+from tripmill.operators.joins import summary_join
 from tripmill.sources.scratch import stash
 
 BLOCK_VECTORS = 512
@@ -114,15 +115,15 @@ def near_duplicate_vectors(
     infinite component is linked with nothing, nor are vectors of different lengths with each other.
     A repeated row counts once, a row without an id is left out, and other columns are ignored.
 
-    Copies of a vector cost no comparisons. Counting the links among different near copies takes
-    one product per pair, spread over tiles of `block_vectors`, which has no effect on the result.
+    Copies, and floods of very near copies, are counted without comparing them. Other candidates
+    meet in tiles of `block_vectors`, which has no effect on the result.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must be between 0 and 1")
     rows = stash(_directions(vectors).dropDuplicates(["vec_id"]))
     by_digest = rows.where("digest IS NOT NULL").groupBy("digest")
     firsts = stash(by_digest.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    points = firsts.drop("digest").join(rows.selectExpr("vec_id AS id", "direction"), "id")
+    points = stash(firsts.drop("digest").join(rows.selectExpr("vec_id AS id", "direction"), "id"))
     count = firsts.count()
 
     def hash_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,12 +197,34 @@ def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, n
                 yield ids[part], np.array([directions[index] for index in part])
 
 
+def _balls(points: DataFrame, members: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """The vectors within half the threshold's angle of the leader of their largest crowded group.
+
+    That leader names their `ball`. By the triangle inequality, all in one ball are linked.
+    """
+    least_cosine = sqrt((1 + threshold) / 2) + 1e-9
+
+    @F.arrow_udf("boolean")
+    def close(directions: pa.Array, centers: pa.Array) -> pa.Array:
+        pairs = zip(directions.to_pylist(), centers.to_pylist())
+        cosines = np.array([np.frombuffer(one) @ np.frombuffer(other) for one, other in pairs])
+        return pa.array(cosines >= least_cosine)
+
+    crowds = members.groupBy("group").count().where(F.col("count") > crowd)
+    largest = F.max(F.struct("count", "group"))["group"].alias("ball")
+    drawn = summary_join(members, crowds, "group").groupBy("id").agg(largest).join(points, "id")
+    centered = drawn.join(points.selectExpr("id AS ball", "direction AS center"), "ball")
+    judged = centered.select("id", "ball", "copies", close("direction", "center").alias("close"))
+    return stash(judged).where("close")
+
+
 def _verified_links(
     points: DataFrame, members: DataFrame, threshold: float, block_vectors: int
 ) -> DataFrame:
     """Per tile, each linked `id` with its `root` and the number of its `neighbours` there.
 
-    A pair that shares several groups counts only in the first of them, and there in one tile.
+    A pair counts in its ball if it has one. Otherwise it counts in one tile of the first group that
+    it shares. Members of the leader's ball fill a group's last blocks, which never meet each other.
     """
     schema = pa.schema({"id": pa.int64(), "root": pa.int64(), "neighbours": pa.int64()})
     nothing = schema.empty_table()
@@ -215,18 +238,36 @@ def _verified_links(
         ids, blocks, copies = (tile[name].to_numpy() for name in ("id", "block", "copies"))
         if low != high:
             linked &= blocks[:, None] != blocks
+        balls = tile["ball"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+        linked &= (balls[:, None] != balls) | (balls < 0)
         linked &= overlaps([groups[groups < group] for groups in tile["groups"].to_numpy()]) == 0
         order = np.argsort(ids)
         ids, linked = ids[order], (linked | linked.T)[np.ix_(order, order)]
         found = pa.table([ids, ids[first_connected(linked)], linked @ copies[order]], schema=schema)
         return found.filter(linked.any(axis=1))
 
-    blocks = stash(candidates.block_counts(members, F.lit(1 / block_vectors)))
-    groups = members.groupBy("id").agg(F.collect_list("group").alias("groups"))
+    balls = _balls(points, members, threshold, block_vectors)
+    totals = balls.groupBy("ball").agg(F.min("id").alias("root"), F.sum("copies").alias("total"))
+    in_balls = summary_join(balls, totals, "ball").selectExpr("id", "root", "total - copies")
+
+    sided = stash(
+        members.join(balls.select("id", "ball"), "id", "left")
+        .join(balls.selectExpr("id AS group", "ball AS own_ball"), "group", "left")
+        .selectExpr("group", "id", "ball", "(ball = own_ball) IS TRUE AS core")
+    )
+    blocks = sided.groupBy("group").agg(
+        F.expr(f"int(ceil(count_if(NOT core) / {block_vectors})) AS rim_blocks"),
+        F.expr(f"int(ceil(count_if(core) / {block_vectors})) AS core_blocks"),
+    )
+    core, core_block = F.col("core"), F.col("rim_blocks") + own_block("core_blocks")
+    partners = F.when(core, every_block("rim_blocks")).otherwise(every_block("blocks"))
     placed = (
-        members.join(blocks, "group")
-        .select("group", "id", own_block("blocks").alias("block"), F.explode(every_block("blocks")))
-        .withColumns({"low": F.least("block", "col"), "high": F.greatest("block", "col")})
+        summary_join(sided, blocks.where("rim_blocks > 0"), "group")
+        .withColumn("blocks", F.col("rim_blocks") + F.col("core_blocks"))
+        .withColumn("block", F.when(core, core_block).otherwise(own_block("rim_blocks")))
+        .select("group", "id", "ball", "block", F.explode(partners).alias("partner"))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
-    tiles = placed.drop("col").join(points.join(groups, "id"), "id").groupBy("group", "low", "high")
-    return tiles.applyInArrow(link, "id long, root long, neighbours long")
+    groups = members.groupBy("id").agg(F.collect_list("group").alias("groups"))
+    tiles = placed.join(points.join(groups, "id"), "id").groupBy("group", "low", "high")
+    return tiles.applyInArrow(link, "id long, root long, neighbours long").union(in_balls)
