@@ -1,17 +1,22 @@
 """From raw documents to shuffled training shards.
 
 Each stage takes the documents that the stage before it kept, and the folder of input tables. All
-but the last return the columns that they were given.
+but the last return the columns that they were given. To write the shards of a folder of tables:
+
+    spark-submit corpus_pipeline.py DATA OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.llm.decontamination import drop_contaminated
 from tripmill.llm.minhash import drop_near_duplicates
 from tripmill.llm.mixing import mix_sources, repetition_rates
 from tripmill.llm.queries import SHARDS, TOXICITY_THRESHOLD, read_table, toxicity_model
-from tripmill.llm.sharding import shuffle_into_shards
+from tripmill.llm.sharding import shuffle_into_shards, write_shards
 from tripmill.llm.toxicity import drop_toxic
+from tripmill.session import build_session
 from tripmill.sources.scratch import stash
 
 
@@ -55,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stash(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.data), options.output)
