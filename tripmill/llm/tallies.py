@@ -95,7 +95,8 @@ def tally(texts: DataFrame, keys: Keys, blocks: int) -> DataFrame:
         return pa.table(list(merged), ["key", "count"])
 
     sent = texts.mapInArrow(count, "shard long, keys binary, counts binary")
-    lanes = sent.withColumn("lane", F.pmod(F.xxhash64("counts"), F.lit(_lanes(blocks))))
+    # A repeated task may cut its messages differently, but they add up alike within one lane.
+    lanes = sent.withColumn("lane", F.spark_partition_id() % _lanes(blocks))
     merged = lanes.groupBy("shard", "lane").applyInArrow(merge, "key long, count long")
     return merged.groupBy("key").agg(F.sum("count").alias("count"))
 
