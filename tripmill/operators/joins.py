@@ -45,7 +45,7 @@ def summary_join(rows: DataFrame, summary: DataFrame, on: str) -> DataFrame:
     Adaptive execution splits a hot key's partition only if both sides come straight from a
     shuffle, which an aggregate doesn't. So the summary is stored first.
     """
-    return rows.join(broadcast_if_small(stash(summary)), on)
+    return rows.join(stash(summary), on)
 
 
 def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: JoinKind) -> DataFrame:
