@@ -11,7 +11,7 @@ Min-hashes with windows left unexplained are therefore settled exactly, by finge
 of words that their windows stand for.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,10 +22,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripmill.functions import quoted
-from tripmill.llm.arrays import Ragged, distinct, locate, scramble
+from tripmill.llm.arrays import Ragged, distinct, locate, run_starts, scramble
 from tripmill.llm.columns import spare_name
 from tripmill.llm.compact_windows import compact_windows
-from tripmill.llm.words import hash_runs, identified_texts, shingles, split_words, text_chunks
+from tripmill.llm.words import identified_texts, shingles, split_words, text_chunks
 from tripmill.operators.joins import broadcast_if_small, summary_join
 from tripmill.sources.scratch import stash
 
@@ -35,7 +35,7 @@ MAX_DRIFT = 16
 # Spans count shingles, and include both ends.
 _MATCH = (
     "doc_id long, first int, last int, source_id long, source_first int, source_last int, "
-    "similarity double"
+    "similarity double, verbatim boolean"
 )
 
 
@@ -67,8 +67,8 @@ def repeated_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
 
     A row has `doc_id`, `start_word` and `end_word`, the same three for the source, and the Jaccard
     `similarity` of the two spans. Words count from 0, and the end is not included. They are split
-    at ASCII whitespace, with A to Z in lower case. Every run of `min_words` that an earlier document
-    has word for word lies within a passage. Near copies are found with high probability.
+    at ASCII whitespace, with A to Z in lower case. Every run of `min_words` that an earlier
+    document has word for word lies within a passage. Near copies are found with high probability.
 
     Repeats within one document aren't reported. Null and short texts have no passages. Repeated
     rows count once, rows without an id are left out, and other columns are ignored.
@@ -89,7 +89,7 @@ def repeated_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """All rows, with the passages and the space after each cut out of `text`. Sources keep theirs."""
+    """All rows, with each passage and the space after it cut from `text`. Sources keep theirs."""
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -121,11 +121,9 @@ def _windows(texts: DataFrame, search: Search) -> DataFrame:
             tokens, bounds = shingles(chunk["text"], search.shingle_words)
             for function in range(search.hashes):
                 hashes = scramble(tokens + np.uint64(function))
-                center, left, right = compact_windows(Ragged(hashes, bounds), search.width)
+                center, first, last = _start_ranges(Ragged(hashes, bounds), search.width)
                 row = np.searchsorted(bounds, center, side="right") - 1
                 key = (hashes[center] >> 2).astype(np.int64)
-                first = np.maximum(left, center - search.width + 1)
-                last = np.minimum(center, right - search.width + 1)
                 places = ((place - bounds[row]).astype(np.int32) for place in (center, first, last))
                 yield pa.record_batch(
                     [key - key % search.hashes + function, chunk["doc_id"].take(row), *places],
@@ -135,12 +133,25 @@ def _windows(texts: DataFrame, search: Search) -> DataFrame:
     return texts.mapInArrow(build, "key long, doc_id long, center int, first int, last int")
 
 
+def _start_ranges(hashes: Ragged, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's center, and the first and last start of a run of `width` within it.
+
+    Adjoining windows with one min-hash, as a repeated line has them, become one.
+    """
+    windows = compact_windows(hashes, width)
+    center, left, right = np.array(windows)[:, np.argsort(windows.center)]
+    first, last = np.maximum(left, center - width + 1), np.minimum(center, right - width + 1)
+    opens = run_starts(hashes.values[center]) | (first != np.roll(last, 1) + 1)
+    return center[opens], first[opens], last[np.roll(opens, -1)]
+
+
 def _shared(marks: DataFrame) -> DataFrame:
     """The rows whose `key` occurs in several documents, with the first of those as `source_id`."""
     owners = marks.groupBy("key").agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest_id")
     )
-    return stash(summary_join(marks, owners.where("source_id < latest_id").drop("latest_id"), "key"))
+    repeated = owners.where("source_id < latest_id").drop("latest_id")
+    return stash(summary_join(marks, repeated, "key"))
 
 
 def _paired(shared: DataFrame) -> DataFrame:
@@ -180,26 +191,24 @@ def _candidates(shared: DataFrame, search: Search) -> DataFrame:
     return spans.drop("place", "stretch")
 
 
-def _read_spans(
-    texts: DataFrame, spans: DataFrame, search: Search, read: Callable, kind: str
-) -> DataFrame:
-    """Each distinct `doc_id`, `first` and `last` with a `value` read from the shingles there."""
-    schema = StructType.fromDDL(f"doc_id long, first int, last int, value {kind}")
+def _read_spans(texts: DataFrame, spans: DataFrame, run_words: int) -> DataFrame:
+    """Each distinct `doc_id`, `first` and `last`, with the `hashes` of the runs that start there."""
+    schema = StructType.fromDDL("doc_id long, first int, last int, hashes array<long>")
     arrow_schema = to_arrow_schema(schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            rows = shingles(chunk["text"], search.shingle_words).rows()
+            rows = shingles(chunk["text"], run_words).rows()
             wanted = zip(chunk["doc_id"].to_pylist(), chunk["spans"].to_pylist(), rows)
             values = [
-                (doc_id, first, last, read(tokens[first : last + 1]))
-                for doc_id, own, tokens in wanted
+                (doc_id, first, last, hashes[first : last + 1].view(np.int64))
+                for doc_id, own, hashes in wanted
                 for first, last in own
             ]
             yield pa.record_batch(list(zip(*values)), schema=arrow_schema)
 
     listed = spans.groupBy("doc_id").agg(F.collect_set(F.array("first", "last")).alias("spans"))
-    return texts.join(broadcast_if_small(stash(listed)), "doc_id").mapInArrow(cut, schema)
+    return stash(texts.join(listed.hint("merge"), "doc_id").mapInArrow(cut, schema))
 
 
 def _verify(texts: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
@@ -207,52 +216,58 @@ def _verify(texts: DataFrame, candidates: DataFrame, search: Search) -> DataFram
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(column.to_pylist() for column in batch.columns))
+            rows = zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
             matches = [
-                (doc_id, *(first + own), source_id, *(source_first + other), similarity)
+                (doc_id, *(first + own), source_id, *(source_first + other), *likeness)
                 for doc_id, first, ours, source_id, source_first, theirs in rows
-                for own, other, similarity in _similar_spans(ours, theirs, search)
+                for own, other, *likeness in _similar_spans(ours, theirs, search)
             ]
             if matches:
                 yield pa.record_batch(list(zip(*matches)), schema=schema)
 
     own, other = ["doc_id", "first", "last"], ["source_id", "source_first", "source_last"]
     spans = candidates.select(own).union(candidates.select(other))
-    tokens = stash(_read_spans(texts, spans, search, np.ndarray.tobytes, "binary"))
+    tokens = _read_spans(texts, spans, search.shingle_words)
     loaded = candidates.join(tokens.toDF(*other, "theirs"), other).join(tokens, own)
-    sides = loaded.select("doc_id", "first", "value", "source_id", "source_first", "theirs")
+    sides = loaded.select("doc_id", "first", "hashes", "source_id", "source_first", "theirs")
     return sides.mapInArrow(verify, _MATCH)
 
 
-def _similar_spans(
-    packed: bytes, packed_source: bytes, search: Search
-) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """Spans of the two sequences that start and end on shared shingles, and their similarity."""
-    ours, theirs = np.frombuffer(packed, np.uint64), np.frombuffer(packed_source, np.uint64)
-    if len(ours) < search.width:
-        return
-    if packed == packed_source:
+def _similar_spans(ours: np.ndarray, theirs: np.ndarray, search: Search) -> Iterator[tuple]:
+    """Spans of two sequences of shingles, their similarity and whether they are known to be equal.
+
+    Spans start and end on shared shingles. The equal parts of a near copy are listed as well.
+    """
+    if len(ours) >= search.width and np.array_equal(ours, theirs):
         whole = np.array([0, len(ours) - 1])
-        yield whole, whole, 1.0
+        yield whole, whole, 1.0, True
         return
     order = np.argsort(theirs, kind="stable")
     shared, places = locate(theirs[order], ours)
-    own_places, before = np.flatnonzero(shared), np.concatenate([[0], np.cumsum(shared)])
+    own_places, their_places = np.flatnonzero(shared), order[places]
+    breaks = np.flatnonzero((np.diff(own_places) != 1) | (np.diff(their_places) != 1))
+    pieces = np.column_stack([np.append(0, breaks + 1), np.append(breaks, len(places) - 1)])
+    for ends in pieces[pieces[:, 1] - pieces[:, 0] + 1 >= search.width]:
+        yield own_places[ends], their_places[ends], 1.0, True
+    if len(pieces) == 1 or len(ours) < search.width:
+        return
+
+    before = np.append(0, np.cumsum(shared))
     # Two sets of one size reach the threshold if they have this share of it in common.
     needed = 2 * search.threshold / (1 + search.threshold) * search.width
     dense = before[search.width :] - before[: -search.width] >= needed
     runs = np.flatnonzero(np.diff(dense, prepend=False, append=False)).reshape(-1, 2)
     runs[:, 1] += search.width - 1
 
-    def verified(start: int, end: int) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    def verified(start: int, end: int) -> list[tuple]:
         within = slice(before[start], before[end])
-        own, matched = own_places[within][[0, -1]], order[places[within]]
+        own, matched = own_places[within][[0, -1]], their_places[within]
         other = np.array([matched.min(), matched.max()])
         sets = distinct(ours[own[0] : own[1] + 1]), distinct(theirs[other[0] : other[1] + 1])
         union = len(distinct(np.concatenate(sets)))
         similarity = (sum(map(len, sets)) - union) / union
         passes = own[1] - own[0] + 1 >= search.width and similarity >= search.threshold
-        return [(own, other, similarity)] if passes else []
+        return [(own, other, similarity, False)] if passes else []
 
     # Runs that overlap are one passage, unless together they aren't similar enough.
     for chain in filter(len, np.split(runs, np.flatnonzero(runs[1:, 0] > runs[:-1, 1]) + 1)):
@@ -266,20 +281,19 @@ def _settle_exactly(
     """Exact repeats among the windows of min-hashes that verification left unexplained.
 
     Equal runs of words have equal min-hashes under any function, so the first function suffices.
+    A window within a verbatim copy holds no run for the first time, and so takes no part.
     """
     reach = search.width - 1
-    windows = shared.where(F.col("key") % search.hashes == 0)
-    known = verified.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("known"))
-    explained = f"exists(known, span -> span.first <= first AND last + {reach} <= span.last)"
-    later = windows.where("doc_id > source_id").join(known, "doc_id", "left")
-    open_keys = later.where(f"{explained} IS NOT TRUE").select("key").distinct()
-    spans = summary_join(windows, open_keys, "key").withColumn("last", F.col("last") + reach)
-
-    def fingerprints(tokens: np.ndarray) -> np.ndarray:
-        return hash_runs(tokens, search.width).view(np.int64)
-
-    read = stash(_read_spans(texts, spans, search, fingerprints, "array<long>"))
-    runs = read.select("doc_id", "first", F.posexplode("value").alias("step", "key"))
+    found = F.collect_set(F.struct("first", "last", "verbatim")).alias("found")
+    known = verified.groupBy("doc_id").agg(found)
+    around = f"filter(nvl(found, array()), x -> x.first <= first AND last + {reach} <= x.last)"
+    windows = shared.where(F.col("key") % search.hashes == 0).join(known, "doc_id", "left")
+    windows = windows.withColumn("around", F.expr(around))
+    open_keys = windows.where("doc_id > source_id AND size(around) = 0").select("key").distinct()
+    novel = windows.where("NOT array_contains(around.verbatim, true)")
+
+    read = _read_spans(texts, summary_join(novel, open_keys, "key"), search.min_words)
+    runs = read.select("doc_id", "first", F.posexplode("hashes").alias("step", "key"))
     pairs = _paired(_shared(runs.selectExpr("key", "doc_id", "first + step AS center")))
 
     diagonal, start = ("doc_id", "source_id", "offset"), F.col("center")
@@ -287,7 +301,7 @@ def _settle_exactly(
     streaks = pairs.withColumn("streak", streak).groupBy(*diagonal, "streak")
     spans = streaks.agg(F.min(start).alias("first"), (F.max(start) + reach).alias("last"))
     return spans.selectExpr(
-        "doc_id", "first", "last", "source_id", "first + offset", "last + offset", "1D"
+        "doc_id", "first", "last", "source_id", "first + offset", "last + offset", "1D", "true"
     )
 
 

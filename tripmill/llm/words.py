@@ -104,7 +104,7 @@ def shingles(texts: pa.Array, width: int) -> Ragged:
     counts = np.maximum(sizes - width + 1, sizes > 0)
     bounds = np.concatenate([[0], np.cumsum(counts)])
     runs = hash_runs(np.append(words.values, np.zeros(width, np.uint64)), width)
-    for size in range(1, width):
+    for size in np.unique(sizes[(sizes > 0) & (sizes < width)]):
         firsts = words.bounds[:-1][sizes == size]
         short = words.values[firsts[:, None] + np.arange(size)]
         runs[firsts] = hash_runs(short.ravel(), size)[::size]
