@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.money import sum_or_zero
 from tripmill.operators.joins import lookup_join
 from tripmill.operators.ranking import share_of
+from tripmill.operators.sizing import spread_over_cores
 from tripmill.operators.unions import union_by_name
 from tripmill.sources.scratch import stash
 
@@ -60,24 +61,25 @@ def pagerank(
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """For each connected pair of different nodes, the least total `cost` and its fewest `hops`.
 
-    Costs are positive. Paths that improved are extended by one hop until none does. The edges are
-    read several times, so they should be stored.
+    Costs are positive whole numbers. Paths that improved are extended by one hop until none does.
+    The edges are read several times, so they should be stored.
     """
-    edges = edges.select("source", "target", "cost").where("source != target")
-    paths = edges.withColumns({"hops": F.lit(1), "improved": F.lit(True)})
-    steps = edges.selectExpr("source AS target", "target AS next", "cost AS step")
+    # A best path has no more hops than there are edges, so one number orders by cost, then hops.
+    scale = edges.count() + 1
+    weighed = edges.selectExpr(*ENDS, f"bigint(cost) * {scale} + 1 AS weight")
+    paths = weighed.where("source != target").withColumn("improved", F.lit(True))
+    steps = paths.selectExpr("source AS target", "target AS next", "weight AS step")
     while not paths.where("improved").isEmpty():
-        longer = paths.where("improved").join(steps, "target")
-        offers = longer.selectExpr("source", "next", "cost + step", "hops + 1", "true")
+        longer = spread_over_cores(paths.where("improved")).join(steps, "target")
+        offers = longer.selectExpr("source", "next", "weight + step", "NULL")
         paths = stash(
-            paths.withColumn("improved", F.lit(False))
-            .union(offers)
-            .where("source != target")
-            .groupBy("source", "target")
-            .agg(F.min(F.struct("cost", "hops", "improved")).alias("best"))
-            .select("source", "target", "best.*")
+            paths.selectExpr(*ENDS, "weight", "weight AS known")
+            .union(offers.where("source != next"))
+            .groupBy(*ENDS)
+            .agg(F.min("weight").alias("weight"), F.min("known").alias("known"))
+            .selectExpr(*ENDS, "weight", "weight IS DISTINCT FROM known AS improved")
         )
-    return paths.drop("improved")
+    return paths.selectExpr(*ENDS, f"weight div {scale} AS cost", f"int(weight % {scale}) AS hops")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -81,5 +81,5 @@ def _salts_of_key(rows: DataFrame, on: Sequence[str]) -> Column:
     counts = dict(keys.groupBy(F.expr(suspect)).count().collect())
     shares = {key: count / sum(counts.values()) for key, count in counts.items() if key is not None}
     salts = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = [f"{key}L, {ceil(share * salts)}" for key, share in shares.items() if share > HOT_KEY_SHARE]
+    hot = [f"{key}L, {ceil(own * salts)}" for key, own in shares.items() if own > HOT_KEY_SHARE]
     return F.expr(f"nvl(try_element_at(map({', '.join(hot)}), {key_hash}), 1)" if hot else "1")
