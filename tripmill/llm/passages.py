@@ -192,7 +192,7 @@ def _candidates(shared: DataFrame, search: Search) -> DataFrame:
 
 
 def _read_spans(texts: DataFrame, spans: DataFrame, run_words: int) -> DataFrame:
-    """Each distinct `doc_id`, `first` and `last`, with the `hashes` of the runs that start there."""
+    """Each distinct `doc_id`, `first` and `last`, with the `hashes` of the runs starting there."""
     schema = StructType.fromDDL("doc_id long, first int, last int, hashes array<long>")
     arrow_schema = to_arrow_schema(schema)
 
