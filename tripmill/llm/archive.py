@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions import computed_once
 from tripmill.llm.bloom import BlockedBloomFilter
-from tripmill.operators.joins import salted_join
+from tripmill.operators.joins import summary_join
 from tripmill.operators.sizing import even_writer
 from tripmill.sources import files
 from tripmill.sources.scratch import stash
@@ -55,8 +55,9 @@ class Archive:
             raise FileNotFoundError(f"no complete archive at {self.root}")
         heads = self._read("heads")
         holders = heads.groupBy("address").agg(F.max("record_key").alias("holder_key"))
-        held = salted_join(heads, holders, ["address"], "inner")
-        whole = salted_join(stash(held), self._read("payloads"), ["address"], "left")
+        held = stash(summary_join(heads, holders, "address"))
+        # Payloads can unpack to any size, so they are never broadcast. Spark splits a hot address.
+        whole = held.join(self._read("payloads").hint("merge"), "address", "left")
         intact = F.expr("unhex(sha2(payload, 256)) = address AND length(payload) = size")
         failure = F.raise_error(F.concat(F.lit("missing or damaged payload "), F.hex("address")))
         payload = F.when(intact, F.col("payload")).otherwise(failure).alias("payload")
