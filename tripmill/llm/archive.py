@@ -1,7 +1,7 @@
 """A content-addressed archive of WARC records.
 
-Crawls fetch the same bytes again and again. The archive stores each payload once, under its SHA-256,
-and every record's head as it was written. A join puts the original records together again.
+Crawls fetch the same bytes again and again. The archive stores each payload once, under its
+SHA-256, and every record's head as it was written. A join puts the original records together again.
 """
 
 from dataclasses import dataclass
@@ -19,7 +19,7 @@ from tripmill.sources.scratch import stash
 
 @dataclass(frozen=True)
 class Archive:
-    """Two Parquet tables under `root`: `heads`, a row per record, and `payloads`, a row per content."""
+    """Parquet tables under `root`: `heads`, a row per record, and `payloads`, one per content."""
 
     spark: SparkSession
     root: str
@@ -29,6 +29,7 @@ class Archive:
 
         A null payload is empty. Repeated rows stay repeated, and other columns are ignored. Only
         payloads that may occur twice are shuffled, and each task sends at most one copy of each.
+        The records are read three times, and must be the same each time.
         """
         payload = F.coalesce("payload", F.lit(b"")).alias("payload")
         addressed = records.select("record_key", "head", payload).withColumn(
