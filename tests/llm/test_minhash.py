@@ -70,6 +70,20 @@ def test_floods_chains_and_odd_texts_match_brute_force_in_small_blocks(spark):
     assert rows_of(found) == brute_force(rows, 85)
 
 
+def test_pages_on_one_template_are_told_apart_in_linear_work(spark, monkeypatch):
+    template, compared = prose(1, 100), []
+    texts = [text(template, [f"page{page}"], prose(page, 13)) for page in range(2, 302)]
+    link_tiles = minhash._link_tiles
+
+    def counting(placed, *arguments):
+        compared.append(placed.count())
+        return link_tiles(placed, *arguments)
+
+    monkeypatch.setattr(minhash, "_link_tiles", counting)
+    found = minhash.near_duplicate_classes(documents(spark, texts), block_documents=10)
+    assert found.where("kept").count() == 300 and compared[0] > 300 and compared[1] == 0
+
+
 def test_one_row_of_each_class_stays(spark):
     original, near = text(prose(1, 100)), text(edited(prose(1, 100), 50))
     staying = [(None, original), (1, original), (3, None), (4, None)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmill.llm.arrays import run_starts
 from tripmill.operators.graphs import connected_components
+from tripmill.operators.joins import lookup_join, summary_join
 from tripmill.sources.scratch import stash
 
 # The most cells of a membership matrix. Sums of so many ones are exact in single precision.
@@ -27,12 +28,12 @@ def candidate_groups(entries: DataFrame) -> DataFrame:
     gather around their most typical member.
     """
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.max("home").alias("held"))
-    shared = entries.select("id", "bucket").join(sizes.where("size > 1 AND held"), "bucket")
+    shared = summary_join(entries, sizes.where("size > 1 AND held"), "bucket")
     reach = F.sum("size").over(Window.partitionBy("id"))
     members = stash(shared.select("id", "bucket", reach.alias("reach")))
     leader = F.min(F.struct(-F.col("reach"), "id"))["id"]
     leaders = members.groupBy("bucket").agg(leader.alias("group"))
-    return members.join(leaders, "bucket").select("group", "id").distinct()
+    return summary_join(members, leaders, "bucket").select("group", "id").distinct()
 
 
 def block_counts(members: DataFrame, share: Column, name: str = "blocks") -> DataFrame:
@@ -82,9 +83,15 @@ def first_connected(linked: np.ndarray) -> np.ndarray:
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """Each linked `id` with the smallest id that it reaches, given stored `id` and `root` pairs."""
-    edges = links.where("id != root").selectExpr("id AS source", "root AS target")
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    labels = stash(connected_components(nodes, edges))
-    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-    return labels.join(smallest, "component").select(F.col("node").alias("id"), "smallest")
+    """Each `id` with the `smallest` id that it reaches, given its stored `root` in each tile.
+
+    A root is listed as an id too. Merging every id into its first root leaves few links, so the
+    search for components has little to do.
+    """
+    parents = stash(links.groupBy("id").agg(F.min("root").alias("node")))
+    edges = lookup_join(links.select("id", "root"), parents.toDF("id", "source"), ["id"])
+    edges = lookup_join(edges, parents.toDF("root", "target"), ["root"])
+    components = connected_components(parents.select("node").distinct(), edges)
+    labels = summary_join(parents, components, "node")
+    smallest = labels.groupBy("component").agg(F.min("id").alias("smallest"))
+    return summary_join(labels, smallest, "component").select("id", "smallest")

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from tripmill.functions import quoted
 from tripmill.llm import candidates
-from tripmill.llm.arrays import GOLDEN, distinct, scramble
+from tripmill.llm.arrays import GOLDEN, Ragged, distinct, locate, scramble
 from tripmill.llm.candidates import every_block, first_connected, overlaps, own_block
+from tripmill.llm.tallies import Keys, Lookup, blocks_for, shards_for, sum_over_texts, tally
 from tripmill.llm.words import identified_texts, shingles, text_chunks
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.joins import broadcast_if_small, summary_join
 from tripmill.sources.scratch import stash
 
 # The permutations act on so many bits of a shingle's hash. Verification uses all 64.
@@ -166,7 +167,8 @@ def _verified_links(
     """Pairs of `id` and `root` that connect all that is linked within any group.
 
     Each block is first compared within itself and with its group's leader. That settles a flood of
-    near copies in linear time. Only the strays that it leaves unconnected meet all other blocks.
+    near copies in linear time. The strays that it leaves unconnected meet all other blocks, unless
+    they have too many shingles of their own to be linked at all, as pages on one template do.
     """
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,6 +191,9 @@ def _verified_links(
     strays = stash(links.where("root != group").join(blocks.where("blocks > 1"), "group"))
     if strays.isEmpty():
         return links
+    unsettled = members.join(stash(strays.select("group").distinct()), "group")
+    members = _linkable(unsettled, sets, similarity)
+    strays = strays.join(members, ["group", "id"], "left_semi")
     parties = stash(candidates.block_counts(strays, share, "parties"))
     visitors = strays.join(parties, "group").select(
         "group", "id", F.explode(every_block("blocks")), own_block("parties")
@@ -201,6 +206,30 @@ def _verified_links(
     return links.union(_link_tiles(tiled, sets, similarity))
 
 
+def _linkable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could reach the threshold, if all shingles that others have were shared."""
+
+    def unpack(chunk: pa.RecordBatch) -> Ragged:
+        packed = chunk["text"].to_pylist()
+        bounds = np.cumsum([0, *map(len, packed)]) // 8
+        return Ragged(np.frombuffer(b"".join(packed), np.int64), bounds)
+
+    def is_repeated(keys: np.ndarray, counts: np.ndarray, asked: np.ndarray) -> list[np.ndarray]:
+        return [locate(keys, asked)[0], np.ones(len(asked))]
+
+    packed = stash(sets.join(members, "id", "left_semi").selectExpr("id doc_id", "shingles text"))
+    blocks = blocks_for(packed)
+    repeated = stash(tally(packed, Keys(unpack), blocks).where("count > 1"))
+    lookup = Lookup(Keys(unpack), repeated, is_repeated, ["shared", "size"])
+    sums = sum_over_texts(packed, [lookup], blocks, shards_for(blocks)).toDF("id", "shared", "size")
+    shared, size = F.col("shared"), F.col("size")
+    hopeful = stash(members.join(sums.where(similarity.reached(shared, size)), "id"))
+    # A partner is at least as large as the smallest hopeful set, which enlarges the union.
+    smallest = hopeful.groupBy("group").agg(F.min(size).alias("smallest"))
+    union = size + F.greatest("smallest", shared) - shared
+    return summary_join(hopeful, smallest, "group").where(similarity.reached(shared, union))
+
+
 def _link_tiles(placed: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each member's root in its tile: the leader if they are connected, else the smallest id."""
 
