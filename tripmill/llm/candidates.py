@@ -28,7 +28,7 @@ def candidate_groups(entries: DataFrame) -> DataFrame:
     gather around their most typical member.
     """
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.max("home").alias("held"))
-    shared = summary_join(entries, sizes.where("size > 1 AND held"), "bucket")
+    shared = summary_join(entries.hint("merge"), sizes.where("size > 1 AND held"), "bucket")
     reach = F.sum("size").over(Window.partitionBy("id"))
     members = stash(shared.select("id", "bucket", reach.alias("reach")))
     leader = F.min(F.struct(-F.col("reach"), "id"))["id"]

@@ -192,6 +192,8 @@ def _verified_links(
     if strays.isEmpty():
         return links
     unsettled = members.join(stash(strays.select("group").distinct()), "group")
+    involved = broadcast_if_small(stash(unsettled.select("id").distinct()))
+    sets = stash(sets.join(involved, "id", "left_semi"))
     members = _linkable(unsettled, sets, similarity)
     strays = strays.join(members, ["group", "id"], "left_semi")
     parties = stash(candidates.block_counts(strays, share, "parties"))
@@ -217,7 +219,7 @@ def _linkable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     def is_repeated(keys: np.ndarray, counts: np.ndarray, asked: np.ndarray) -> list[np.ndarray]:
         return [locate(keys, asked)[0], np.ones(len(asked))]
 
-    packed = stash(sets.join(members, "id", "left_semi").selectExpr("id doc_id", "shingles text"))
+    packed = sets.selectExpr("id AS doc_id", "shingles AS text")
     blocks = blocks_for(packed)
     repeated = stash(tally(packed, Keys(unpack), blocks).where("count > 1"))
     lookup = Lookup(Keys(unpack), repeated, is_repeated, ["shared", "size"])
@@ -243,6 +245,7 @@ def _link_tiles(placed: DataFrame, sets: DataFrame, similarity: Similarity) -> D
         groups = np.full(len(ids), leader)
         return pa.table({"group": groups, "id": ids, "root": roots, "size": sizes})
 
-    tiles = placed.select("group", "tile", "id").join(sets.drop("size"), "id")
+    # Both sides grow with the corpus, so neither is ever broadcast.
+    tiles = placed.select("group", "tile", "id").join(sets.drop("size").hint("merge"), "id")
     schema = "group long, id long, root long, size long"
     return stash(tiles.groupBy("group", "tile").applyInArrow(link, schema))
