@@ -9,7 +9,7 @@ and optimal LSH for angular distance", 2015). Candidates are verified in double
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from hashlib import sha256
-from math import ceil, log, sqrt
+from math import ceil, log, log2, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,8 @@ from tripmill.sources.scratch import stash
 
 BLOCK_VECTORS = 512
 
-# With this many buckets per vector in each table, a vector meets a handful of strangers in all.
-BUCKETS_PER_VECTOR = 32
+# With this many buckets per vector in each table, most vectors meet no stranger at all.
+BUCKETS_PER_VECTOR = 1_024
 
 _MIN_AXES = 64
 _TRIAL_PAIRS = 1_000
@@ -34,10 +34,14 @@ _CELLS_AT_ONCE = 1 << 16
 
 @dataclass(frozen=True)
 class CrossPolytopeHash:
-    """`tables` hash tables keyed by `polytopes` hashes, with `probes` buckets visited in each."""
+    """`tables` hash tables, with `probes` buckets visited in each.
+
+    A key has one hash for each of the `polytopes`, which are given by their number of axes. The
+    last may have fewer than the others, so that the buckets can be any power of two.
+    """
 
     dimension: int
-    polytopes: int
+    polytopes: tuple[int, ...]
     tables: int
     probes: int
     seed: int
@@ -50,8 +54,8 @@ class CrossPolytopeHash:
 
         How often one table finds such a pair depends on the angle alone, and is found by trial.
         """
-        vertices = 2 * _padded(dimension)
-        polytopes = ceil(log(BUCKETS_PER_VECTOR * max(count, 1)) / log(vertices))
+        bits, each = ceil(log2(BUCKETS_PER_VECTOR * max(count, 1))), _padded(dimension).bit_length()
+        polytopes = tuple(1 << min(left, each) - 1 for left in range(bits, 0, -each))
         single = cls(dimension, polytopes, 1, probes, seed)
         shape = 2, _TRIAL_PAIRS, _padded(dimension)
         first, aside = _unit(np.random.default_rng(seed).normal(size=shape))
@@ -74,11 +78,11 @@ class CrossPolytopeHash:
         random, count = np.random.default_rng([self.seed, table]), columns.shape[1]
         keys = np.full((count, 1), self.dimension << 32 | table, np.uint64)
         costs = np.zeros((count, 1), np.float32)
-        for _ in range(self.polytopes):
+        for size in self.polytopes:
             rotated = columns
             for signs in random.choice(np.float32([-1, 1]), (3, len(columns), 1)):
                 rotated = hadamard(rotated * signs)
-            axes = np.argsort(-np.abs(rotated.T), axis=1)[:, : self.probes]
+            axes = np.argsort(-np.abs(rotated[:size].T), axis=1)[:, : self.probes]
             nearest = np.take_along_axis(rotated.T, axes, axis=1)
             vertices = (2 * axes + (nearest < 0)).astype(np.uint64)
             gaps = (np.abs(nearest[:, :1]) - np.abs(nearest)) ** 2
