@@ -56,3 +56,23 @@ def test_every_sample_document_arrives_intact(spark, sample_dir):
     texts = {doc: text.encode() for doc, text in rows}
     found = rows_of(queries.document_shards(spark, sample_dir), "doc_id", "size", "text_crc32")
     assert found == [(doc, len(data) + 16, zlib.crc32(data)) for doc, data in sorted(texts.items())]
+
+
+def test_copies_of_a_row_share_a_shard_only_by_chance(spark):
+    twins = spark.range(8_000).selectExpr("id div 2 AS doc_id")
+    homes = sharding.shuffle_into_shards(twins, 10).select("doc_id", "shard").distinct().count()
+    together = (8_000 - homes) / 4_000
+    assert together == pytest.approx(1 / 10, abs=0.02)
+
+
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_key_with_a_third_of_the_rows_crowds_no_sender(spark, hot_key):
+    rows = spark.range(9_000).selectExpr(f"if(id % 3 = 0, {hot_key}, -id) AS doc_id")
+    dealt, sent = sharding.deal_to_senders(rows, ["doc_id"], 30, "sender")
+    assert rows_of(dealt.groupBy("sender").count()) == list(enumerate(sent))
+    assert sent.max() < 1.5 * sent.mean()
+
+    sharded = sharding.shuffle_into_shards(rows, 9)
+    assert rows_of(sharded, "shard", "slot") == [divmod(place, 1_000) for place in range(9_000)]
+    hot = rows_of(sharded.where(f"doc_id <=> {hot_key}").groupBy("shard").count(), "count")
+    assert sum(count for (count,) in hot) == 3_000 and max(hot) < (400,)

@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from tripmill.functions import quoted
 from tripmill.llm.columns import spare_name
 from tripmill.operators.sizing import even_writer
+from tripmill.sources.scratch import stash
+
+# A sender with so many times its share of the rows has a hot key, and is dealt out again.
+CROWDING = 4
 
 
 def shuffle_into_shards(
@@ -27,24 +31,21 @@ def shuffle_into_shards(
 
     Shards are at most one row apart in size, the larger ones first. Senders are partitions by a
     hash of `keys` rather than the input's own, so the result is the same however the input is
-    split or a task is repeated. The keys should tell most rows apart. Rows with null or equal keys
-    and repeated rows each get a slot of their own. Columns named `shard` or `slot` are replaced.
-    The rows are counted before they move, so they must be the same on every read.
+    split or a task is repeated. Only a key that would crowd its sender is spread by where its rows
+    lie, and then the split counts too. Rows with null or equal keys and repeated rows are placed
+    independently, each in a slot of its own. Columns named `shard` or `slot` are replaced. The
+    rows are counted before they move, so they must be the same on every read.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     rows = rows.drop("shard", "slot")
     sender, receiver, rank = (spare_name(rows, name) for name in ("sender", "receiver", "rank"))
-    key = [quoted(name) for name in keys]
 
     # Partitions and their rows both grow as the root of the input, which keeps either small.
     total = rows.count()
     senders = isqrt(total) // 2 + 1
     pieces = -(-senders // shards)
-    dealt = rows.withColumn(sender, F.pmod(F.xxhash64(*key), F.lit(senders)))
-    sent = np.zeros(senders, np.int64)
-    for index, count in dealt.groupBy(sender).count().collect():
-        sent[index] = count
+    dealt, sent = deal_to_senders(rows, keys, senders, sender)
     received = np.concatenate([even_sizes(size, pieces) for size in even_sizes(total, shards)])
 
     @F.arrow_udf("int")
@@ -53,12 +54,11 @@ def shuffle_into_shards(
         chosen = np.empty(len(ranks), np.int32)
         for index in np.unique(sender_ids):
             own = sender_ids == index
-            cuts = np.cumsum(matrix_row(sent, received, int(index), seed))
-            chosen[own] = np.searchsorted(cuts, ranks[own], side="right")
+            chosen[own] = _destinations(sent, received, int(index), seed)[ranks[own]]
         return pa.array(chosen)
 
     content = F.xxhash64(F.array(*(F.col(quoted(name)).cast("string") for name in rows.columns)))
-    before = Window.partitionBy(sender).orderBy(F.xxhash64(F.lit(seed), *key), content)
+    before = Window.partitionBy(sender).orderBy(F.xxhash64(*map(quoted, keys)), content)
     ranked = dealt.withColumn(rank, F.row_number().over(before) - 1)
     addressed = ranked.withColumn(receiver, receiver_of(sender, rank))
 
@@ -77,6 +77,32 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     even_writer(ordered).partitionBy("shard").parquet(path)
 
 
+def deal_to_senders(
+    rows: DataFrame, keys: Sequence[str], senders: int, column: str
+) -> tuple[DataFrame, np.ndarray]:
+    """The rows with the number of their sender in a new `column`, and how many each sender has.
+
+    No hash can part copies of one row, so the rows of crowded senders are dealt by their position
+    in the input. They are then stored, and a repeated task finds them dealt as they were counted.
+    """
+
+    def dealt_by(some: DataFrame, *values: Column | str) -> DataFrame:
+        return some.withColumn(column, F.pmod(F.xxhash64(*values), F.lit(senders)))
+
+    def sizes(some: DataFrame) -> np.ndarray:
+        counts = dict(some.groupBy(column).count().collect())
+        return np.array([counts.get(sender, 0) for sender in range(senders)], np.int64)
+
+    dealt = dealt_by(rows, *map(quoted, keys))
+    sent = sizes(dealt)
+    crowded = sent > CROWDING * sent.mean()
+    if not crowded.any():
+        return dealt, sent
+    in_crowd = F.col(column).isin(np.flatnonzero(crowded).tolist())
+    spread = stash(dealt_by(dealt.where(in_crowd), F.monotonically_increasing_id()))
+    return dealt.where(~in_crowd).union(spread), np.where(crowded, 0, sent) + sizes(spread)
+
+
 def even_sizes(total: int, parts: int) -> np.ndarray:
     """Sizes that add up to the total and are at most one apart, the larger ones first."""
     return total // parts + (np.arange(parts) < total % parts)
@@ -113,6 +139,13 @@ def draw_hypergeometric(random: np.random.Generator, urn: np.ndarray, draws: int
     return taken
 
 
+def _destinations(sent: np.ndarray, received: np.ndarray, sender: int, seed: int) -> np.ndarray:
+    """The receiver of each of a sender's rows: its row of the matrix, randomly permuted."""
+    in_order = np.repeat(np.arange(len(received)), matrix_row(sent, received, sender, seed))
+    # A range of one sender is never divided, so no draw of the matrix has this seed.
+    return np.random.default_rng([seed % 2**64, sender, sender + 1]).permutation(in_order)
+
+
 def _first_slot(shard_size: Column, pieces: int, piece: Column) -> Column:
     smaller = F.call_function("div", shard_size, F.lit(pieces))
     return piece * smaller + F.least(piece, shard_size % pieces)
