@@ -1,6 +1,7 @@
 """All pages and records, sound or damaged, are made up for the tests."""
 
 import gzip
+import zlib
 from base64 import b32encode
 from hashlib import sha1
 
@@ -12,6 +13,7 @@ from tests.llm.support import BARE_TEXTS
 from tests.support import rows_of
 from tripmill.llm import queries, warc
 from tripmill.llm.archive import Archive
+from tripmill.sources import files
 from tripmill.sources.datasets import literal_frame
 
 PAGES = "page_id long, url string, html string"
@@ -59,6 +61,49 @@ def test_files_come_back_byte_for_byte_and_payloads_are_stored_once(spark, tmp_p
     assert gzip.decompress(written.read_bytes()) == b"\r\n\r\n".join([*originals, b""])
 
 
+def test_a_later_crawl_adds_only_new_payloads_even_after_a_stop(spark, tmp_path, monkeypatch):
+    def crawl(*pages):
+        return warc.response_records(literal_frame(spark, pages, PAGES))
+
+    def stop(*_):
+        raise InterruptedError
+
+    first = crawl((1, "http://a", "same"), (2, "http://b", "old"))
+    second = crawl((3, "http://a", "same"), (4, "http://b", "new"), (5, "http://c", "new"))
+    archive = Archive(spark, str(tmp_path))
+    archive.store(first)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_new_text", stop)
+        archive.store(second)
+    assert rows_of(archive.records(), "record_key") == [(1,), (2,)]
+
+    archive.store(second)
+    expected = zip(rows_of(first.union(second)), [3, 2, 3, 5, 5])
+    assert rows_of(archive.records()) == [(*row, holder) for row, holder in expected]
+    folders = [tmp_path / "payloads" / mark.name for mark in tmp_path.glob("complete/crawl-*")]
+    stored = [row["payload"] for folder in folders for row in pq.read_table(folder).to_pylist()]
+    assert sorted(stored) == [b"new", b"old", b"same"]
+
+
+@pytest.mark.parametrize("gzipped", [True, False])
+def test_written_files_read_back_and_each_record_unpacks_alone(spark, tmp_path, gzipped):
+    html = "repeat('é', element_at(array(NULL, 5, 9000000, 70000), int(id) + 1)) AS html"
+    pages = spark.range(4, numPartitions=1).selectExpr("id AS page_id", "'http://a' AS url", html)
+    records = warc.response_records(pages)
+    warc.write_warc_files(records, f"{tmp_path}/out", gzipped)
+    expected = [row[1:] for row in records.collect()]
+    found = warc.read_warc_files(spark, f"{tmp_path}/out")
+    assert [row[1:] for row in found.collect()] == expected
+    if gzipped:
+        rest, members = next(tmp_path.glob("out/part-*")).read_bytes(), []
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            members.append(member.decompress(rest))
+            rest = member.unused_data
+        wholes = [head + payload + b"\r\n\r\n" for head, payload in expected]
+        assert list(filter(None, members)) == wholes
+
+
 def test_records_of_pages_are_well_formed(spark):
     pages = literal_frame(spark, [(None, None, None), (2, "http://é", LOOKS_LIKE_A_RECORD)], PAGES)
     records = rows_of(warc.response_records(pages), "head", "payload")
@@ -71,7 +116,7 @@ def test_records_of_pages_are_well_formed(spark):
 def test_a_damaged_payload_is_noticed(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
     archive.store(warc.response_records(literal_frame(spark, [(1, "http://a", "sound")], PAGES)))
-    for path in tmp_path.glob("payloads/*.parquet"):
+    for path in tmp_path.glob("payloads/*/*.parquet"):
         stored = pq.read_table(path)
         forged = pa.array([b"wrong"] * len(stored), pa.binary())
         pq.write_table(stored.set_column(1, "payload", forged), path.with_stem(f"{path.stem}-2"))

@@ -4,7 +4,10 @@ Crawls fetch the same bytes again and again. The archive stores each payload onc
 SHA-256, and every record's head as it was written. A join puts the original records together again.
 """
 
+import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,32 +22,38 @@ from tripmill.sources.scratch import stash
 
 @dataclass(frozen=True)
 class Archive:
-    """Parquet tables under `root`: `heads`, a row per record, and `payloads`, one per content."""
+    """Parquet tables under `root`: `heads`, a row per record, and `payloads`, one per content.
+
+    Each crawl adds a folder to both, and then a mark under `complete`. Readers see only marked
+    crawls, so one that was stopped can simply be stored again. There is one writer at a time.
+    """
 
     spark: SparkSession
     root: str
 
     def store(self, records: DataFrame) -> None:
-        """Make the archive from rows of `record_key`, `head` and `payload`. The root must be new.
+        """Add a crawl, as rows of `record_key`, `head` and `payload`.
 
-        A null payload is empty. Repeated rows stay repeated, and other columns are ignored. Only
-        payloads that may occur twice are shuffled, and each task sends at most one copy of each.
-        The records are read three times, and must be the same each time.
+        A payload that an earlier crawl brought isn't stored again. A null payload is empty.
+        Repeated rows stay repeated, and other columns are ignored. Only payloads that may occur
+        twice are shuffled, and each task sends at most one copy of each. The records are read three
+        times, and must be the same each time. Their keys must have one type in all crawls.
         """
+        crawl = f"crawl-{uuid4().hex}"
         payload = F.coalesce("payload", F.lit(b"")).alias("payload")
         addressed = records.select("record_key", "head", payload).withColumn(
             "address", computed_once(F.unhex(F.sha2("payload", 256)))
         )
         size = F.length("payload").cast("long").alias("size")
-        self._write("heads", addressed.select("record_key", "head", "address", size))
+        self._write("heads", crawl, addressed.select("record_key", "head", "address", size))
 
-        uses = self._read("heads").groupBy("address").count()
-        repeated = BlockedBloomFilter.of(stash(uses.where("count > 1")), "address")
-        contents, suspect = addressed.select("address", "payload"), repeated.might_contain
-        once = contents.where(~suspect(F.col("address")))
-        merged = contents.where(suspect(F.col("address"))).dropDuplicates(["address"])
-        self._write("payloads", once.union(merged))
-        files.write_new_text(self.spark, f"{self.root}/_COMPLETE", "")
+        repeated = self._repeated_addresses(crawl)
+        suspect = BlockedBloomFilter.of(repeated, "address").might_contain(F.col("address"))
+        contents = addressed.select("address", "payload")
+        merged = contents.where(suspect).dropDuplicates(["address"])
+        unseen = merged.join(repeated.where("stored").hint("merge"), "address", "left_anti")
+        self._write("payloads", crawl, contents.where(~suspect).union(unseen))
+        files.write_new_text(self.spark, f"{self.root}/complete/{crawl}", "")
 
     def records(self) -> DataFrame:
         """The stored rows again, each with the `holder_key` of its payload.
@@ -52,20 +61,32 @@ class Archive:
         That is the largest key among the records with that payload. The others revisit it. Every
         payload is verified against its address and size; a missing or damaged one fails the job.
         """
-        if not files.exists(self.spark, f"{self.root}/_COMPLETE"):
+        if not (crawls := self._crawls()):
             raise FileNotFoundError(f"no complete archive at {self.root}")
-        heads = self._read("heads")
+        heads = self._read("heads", crawls)
         holders = heads.groupBy("address").agg(F.max("record_key").alias("holder_key"))
         held = stash(summary_join(heads, holders, "address"))
         # Payloads can unpack to any size, so they are never broadcast. Spark splits a hot address.
-        whole = held.join(self._read("payloads").hint("merge"), "address", "left")
+        whole = held.join(self._read("payloads", crawls).hint("merge"), "address", "left")
         intact = F.expr("unhex(sha2(payload, 256)) = address AND length(payload) = size")
         failure = F.raise_error(F.concat(F.lit("missing or damaged payload "), F.hex("address")))
         payload = F.when(intact, F.col("payload")).otherwise(failure).alias("payload")
         return whole.select("record_key", "head", payload, "holder_key")
 
-    def _write(self, name: str, rows: DataFrame) -> None:
-        even_writer(rows).parquet(f"{self.root}/{name}", compression="zstd")
+    def _repeated_addresses(self, crawl: str) -> DataFrame:
+        """Each `address` that the crawl has twice, or whose payload is `stored` already."""
+        uses = self._read("heads", [crawl]).selectExpr("address", "false AS stored")
+        if earlier := self._crawls():
+            uses = uses.union(self._read("payloads", earlier).selectExpr("address", "true"))
+        totals = F.count("*").alias("uses"), F.max("stored").alias("stored")
+        return stash(uses.groupBy("address").agg(*totals).where("uses > 1"))
+
+    def _crawls(self) -> list[str]:
+        marks = files.glob(self.spark, f"{self.root}/complete/crawl-*")
+        return [posixpath.basename(mark) for mark in marks]
+
+    def _write(self, table: str, crawl: str, rows: DataFrame) -> None:
+        even_writer(rows).parquet(f"{self.root}/{table}/{crawl}", compression="zstd")
 
-    def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}")
+    def _read(self, table: str, crawls: Sequence[str]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self.root}/{table}/{crawl}" for crawl in crawls))

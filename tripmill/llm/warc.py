@@ -25,6 +25,7 @@ _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 _GZIP_START = b"\x1f\x8b"
+_GZIP_LEVEL = 6
 _BATCH_BYTES = 8 << 20
 
 
@@ -76,10 +77,27 @@ def response_records(pages: DataFrame, fetched_at: str = "1970-01-01T00:00:00Z")
     return rows.select(F.col("page_id").alias("record_key"), head.alias("head"), "payload")
 
 
-def write_warc_files(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write the records of each partition as one WARC file in a new folder."""
-    whole = records.select(F.concat("head", "payload").cast("string"))
-    whole.write.text(path, compression=compression, lineSep=RECORD_END)
+def write_warc_files(records: DataFrame, path: str, gzipped: bool = True) -> None:
+    """Write the records of each partition as one WARC file in a new folder.
+
+    Each record is a gzip member of its own, so an index can point a reader straight at it. A null
+    payload is empty. The files have the names that Spark gives to text, gzipped or not.
+    """
+
+    # Spark ends every row with a separator. A member's last byte serves as that: it is the top
+    # byte of the record's size, so zero below 16 MB. A larger record gets an empty member after it.
+    @F.arrow_udf("binary")
+    def open_member(wholes: pa.Array) -> pa.Array:
+        rows = []
+        for whole in wholes.to_pylist():
+            member = gzip.compress(whole + RECORD_END.encode(), _GZIP_LEVEL, mtime=0)
+            padding = gzip.compress(b"", mtime=0) if member[-1] else b""
+            rows.append((member + padding)[:-1])
+        return pa.array(rows, pa.binary())
+
+    whole = F.concat("head", F.coalesce("payload", F.lit(b"")))
+    row, separator = (open_member(whole), "\0") if gzipped else (whole, RECORD_END)
+    records.select(row.cast("string")).write.text(path, compression="none", lineSep=separator)
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
