@@ -68,8 +68,10 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     scale = edges.count() + 1
     weighed = edges.selectExpr(*ENDS, f"bigint(cost) * {scale} + 1 AS weight")
     paths = weighed.where("source != target").withColumn("improved", F.lit(True))
-    steps = paths.selectExpr("source AS target", "target AS next", "weight AS step")
     while not paths.where("improved").isEmpty():
+        # An edge that a detour has beaten is part of no best path, and isn't tried again.
+        unbeaten = paths.where(f"weight % {scale} = 1")
+        steps = unbeaten.selectExpr("source AS target", "target AS next", "weight AS step")
         longer = spread_over_cores(paths.where("improved")).join(steps, "target")
         offers = longer.selectExpr("source", "next", "weight + step", "NULL")
         paths = stash(
