@@ -91,5 +91,25 @@ def test_planted_passages_are_found_and_cut(spark):
     assert all(left[doc] == texts[doc] for doc in {*range(len(texts))} - {1, 3, 26, 28, 31})
 
 
+@pytest.mark.parametrize("holders", [1, 40], ids=["rare", "common"])
+def test_a_near_copy_is_found_although_its_pieces_occur_earlier(spark, holders):
+    hidden = prose(2, 80)
+    changed = edited(hidden, 40)
+    # The pieces take every min-hash first. Common ones fill more than one block of a tile.
+    texts = [
+        text(prose(f"a{at}-{copy}", 40), hidden[at : at + 30], prose(f"b{at}-{copy}", 40))
+        for copy in range(holders)
+        for at in range(51)
+    ]
+    source = len(texts)
+    texts += [text(prose(10, 10), hidden), text(prose(11, 20), changed), text(changed)]
+    passages = rows_of(repeated_passages(documents(spark, texts)))
+    assert_sound_and_complete(passages, enumerate(texts))
+    assert [row[:6] for row in passages] == [
+        (source + 1, 20, 100, source, 10, 90),
+        (source + 2, 0, 80, source + 1, 20, 100),
+    ]
+
+
 def test_an_empty_corpus_has_no_passages(spark):
     assert repeated_passages(documents(spark, [])).isEmpty()

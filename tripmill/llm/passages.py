@@ -8,7 +8,8 @@ verified on the shingles themselves.
 Pairing with the first window alone keeps a passage that millions of documents share as cheap as any
 other. But that first window may share only a phrase and hide a longer match between two later ones.
 Min-hashes with windows left unexplained are therefore settled exactly, by fingerprints of the runs
-of words that their windows stand for.
+of words that their windows stand for. Windows that could still hold a near copy after that are
+joined with all earlier distinct windows of their min-hash, in bounded tiles.
 """
 
 from collections.abc import Iterator
@@ -16,13 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripmill.functions import quoted
 from tripmill.llm.arrays import Ragged, distinct, locate, run_starts, scramble
+from tripmill.llm.candidates import block_counts, every_block, own_block
 from tripmill.llm.columns import spare_name
 from tripmill.llm.compact_windows import compact_windows
 from tripmill.llm.words import identified_texts, shingles, split_words, text_chunks
@@ -32,6 +34,12 @@ from tripmill.sources.scratch import stash
 # Windows pair with the same place if their offsets are at most so many words apart.
 MAX_DRIFT = 16
 
+# A tile pairs two blocks of about so many windows of one min-hash.
+BLOCK_WINDOWS = 256
+
+# So many of a min-hash's windows are tried before all are. They settle most of a flood of copies.
+EARLY_PARTNERS = 8
+
 # Spans count shingles, and include both ends.
 _MATCH = (
     "doc_id long, first int, last int, source_id long, source_first int, source_last int, "
@@ -61,6 +69,11 @@ class Search:
         """The shingles in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def min_shared(self) -> float:
+        """The shingles that two sets of `width` must have in common to reach the threshold."""
+        return 2 * self.threshold / (1 + self.threshold) * self.width
+
 
 def repeated_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """The passages that a document shares with one of a smaller id, its source.
@@ -75,9 +88,9 @@ def repeated_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """
     texts = identified_texts(docs)
     shared = _shared(_windows(texts, search))
-    verified = stash(_verify(texts, stash(_candidates(shared, search)), search))
-    matches = verified.union(_settle_exactly(texts, shared, verified, search))
-    return _outermost(matches).select(
+    verified = stash(_verify(texts, stash(_candidates(_paired(shared), search)), search))
+    matches = verified.union(stash(_settle_exactly(texts, shared, verified, search)))
+    return _outermost(_with_hidden_copies(texts, shared, matches, search)).select(
         "doc_id",
         F.col("first").alias("start_word"),
         (F.col("last") + search.shingle_words).alias("end_word"),
@@ -161,12 +174,12 @@ def _paired(shared: DataFrame) -> DataFrame:
     return later.withColumn("offset", F.col("anchor") - F.col("center"))
 
 
-def _candidates(shared: DataFrame, search: Search) -> DataFrame:
+def _candidates(pairs: DataFrame, search: Search) -> DataFrame:
     """The interval join: spans whose passages enough hash functions pair with one source span.
 
     The windows of one function never overlap, so a sweep that counts open intervals counts votes.
     """
-    paired = _paired(shared).select("doc_id", "source_id", "first", "last", "offset")
+    paired = pairs.select("doc_id", "source_id", "first", "last", "offset")
     by_offset = Window.partitionBy("doc_id", "source_id").orderBy("offset")
     jump = (F.col("offset") - F.lag("offset").over(by_offset) > MAX_DRIFT).eqNullSafe(True)
     placed = paired.withColumn("place", F.sum(jump.cast("int")).over(by_offset))
@@ -253,11 +266,6 @@ def _similar_spans(ours: np.ndarray, theirs: np.ndarray, search: Search) -> Iter
         return
 
     before = np.append(0, np.cumsum(shared))
-    # Two sets of one size reach the threshold if they have this share of it in common.
-    needed = 2 * search.threshold / (1 + search.threshold) * search.width
-    dense = before[search.width :] - before[: -search.width] >= needed
-    runs = np.flatnonzero(np.diff(dense, prepend=False, append=False)).reshape(-1, 2)
-    runs[:, 1] += search.width - 1
 
     def verified(start: int, end: int) -> list[tuple]:
         within = slice(before[start], before[end])
@@ -270,29 +278,44 @@ def _similar_spans(ours: np.ndarray, theirs: np.ndarray, search: Search) -> Iter
         return [(own, other, similarity, False)] if passes else []
 
     # Runs that overlap are one passage, unless together they aren't similar enough.
-    for chain in filter(len, np.split(runs, np.flatnonzero(runs[1:, 0] > runs[:-1, 1]) + 1)):
+    for chain in _dense_chains(before, search):
         apart = (match for run in chain for match in verified(*run))
         yield from verified(chain[0, 0], chain[-1, 1]) or apart
 
 
-def _settle_exactly(
-    texts: DataFrame, shared: DataFrame, verified: DataFrame, search: Search
-) -> DataFrame:
-    """Exact repeats among the windows of min-hashes that verification left unexplained.
+def _dense_chains(before: np.ndarray, search: Search) -> Iterator[np.ndarray]:
+    """Chains of overlapping runs with enough shared shingles, given the count `before` a place."""
+    dense = before[search.width :] - before[: -search.width] >= search.min_shared
+    runs = np.flatnonzero(np.diff(dense, prepend=False, append=False)).reshape(-1, 2)
+    runs[:, 1] += search.width - 1
+    return filter(len, np.split(runs, np.flatnonzero(runs[1:, 0] > runs[:-1, 1]) + 1))
+
+
+def _unsettled(shared: DataFrame, matches: DataFrame, search: Search) -> DataFrame:
+    """The distinct windows of each min-hash that has a later window outside all matches.
 
-    Equal runs of words have equal min-hashes under any function, so the first function suffices.
     A window within a verbatim copy holds no run for the first time, and so takes no part.
     """
     reach = search.width - 1
     found = F.collect_set(F.struct("first", "last", "verbatim")).alias("found")
-    known = verified.groupBy("doc_id").agg(found)
+    known = matches.groupBy("doc_id").agg(found)
     around = f"filter(nvl(found, array()), x -> x.first <= first AND last + {reach} <= x.last)"
-    windows = shared.where(F.col("key") % search.hashes == 0).join(known, "doc_id", "left")
-    windows = windows.withColumn("around", F.expr(around))
+    windows = shared.join(known, "doc_id", "left").withColumn("around", F.expr(around))
     open_keys = windows.where("doc_id > source_id AND size(around) = 0").select("key").distinct()
-    novel = windows.where("NOT array_contains(around.verbatim, true)")
+    novel = windows.where("NOT array_contains(around.verbatim, true)").select(shared.columns)
+    return summary_join(novel, open_keys, "key")
 
-    read = _read_spans(texts, summary_join(novel, open_keys, "key"), search.min_words)
+
+def _settle_exactly(
+    texts: DataFrame, shared: DataFrame, verified: DataFrame, search: Search
+) -> DataFrame:
+    """Exact repeats among the windows of min-hashes that verification left unexplained.
+
+    Equal runs of words have equal min-hashes under any function, so the first function suffices.
+    """
+    reach = search.width - 1
+    windows = _unsettled(shared.where(F.col("key") % search.hashes == 0), verified, search)
+    read = _read_spans(texts, windows, search.min_words)
     runs = read.select("doc_id", "first", F.posexplode("hashes").alias("step", "key"))
     pairs = _paired(_shared(runs.selectExpr("key", "doc_id", "first + step AS center")))
 
@@ -305,6 +328,117 @@ def _settle_exactly(
     )
 
 
+def _with_hidden_copies(
+    texts: DataFrame, shared: DataFrame, matches: DataFrame, search: Search
+) -> DataFrame:
+    """The matches, and the near copies whose source isn't the first holder of their min-hashes."""
+    unsettled = stash(_unsettled(shared, matches, search).drop("source_id"))
+    voted = stash(_covered(unsettled, search.min_votes))
+    windows = stash(_touching(unsettled, voted))
+    wanted = stash(_unexplained(_possible_starts(texts, voted, search), matches, search))
+    if wanted.isEmpty():
+        return matches
+
+    def verified(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        candidates = stash(_candidates(_tiled_pairs(later, earlier), search))
+        holders = candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
+        return stash(_verify(_texts_of(texts, holders), candidates, search))
+
+    probes = stash(_touching(windows, wanted))
+    partners = stash(summary_join(windows, probes.select("key").distinct(), "key"))
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("doc_id", "center"))
+    early = partners.withColumn("rank", rank).where(F.col("rank") <= EARLY_PARTNERS)
+    found = verified(probes, stash(early))
+
+    crowded = partners.groupBy("key").count().where(F.col("count") > EARLY_PARTNERS)
+    unfinished = summary_join(probes, crowded, "key").select("doc_id")
+    left = _unexplained(wanted, found, search).join(unfinished, "doc_id", "left_semi")
+    probes = stash(_touching(probes, left))
+    return matches.union(found if probes.isEmpty() else found.union(verified(probes, partners)))
+
+
+def _possible_starts(texts: DataFrame, voted: DataFrame, search: Search) -> DataFrame:
+    """The ranges of starts whose runs could lie in a passage, whichever its source is.
+
+    No source shares more of a stretch than all earlier stretches do together. This bound rules out
+    the surroundings of common lines and passages without pairing their holders.
+    """
+
+    @F.arrow_udf("array<array<int>>")
+    def ranges(held: pa.Array) -> pa.Array:
+        def of_document(places: np.ndarray) -> Iterator[list[int]]:
+            # A run may reach beyond the last shared shingle.
+            before = np.searchsorted(places, np.arange(places[-1] + search.width + 1))
+            for chain in _dense_chains(before, search):
+                first, last = places[before[chain[0, 0]]], places[before[chain[-1, 1]] - 1]
+                if last - first + 1 >= search.width:
+                    yield [first, last - search.width + 1]
+
+        found = [list(of_document(places)) for places in held.to_numpy(zero_copy_only=False)]
+        return pa.array(found, pa.list_(pa.list_(pa.int32())))
+
+    padded = voted.select(
+        "doc_id",
+        F.greatest(F.col("first") - MAX_DRIFT, F.lit(0)).alias("first"),
+        (F.col("last") + search.width - 1 + MAX_DRIFT).alias("last"),
+    )
+    read = _read_spans(_texts_of(texts, voted), _covered(padded, 1), search.shingle_words)
+    tokens = read.select("doc_id", "first", F.posexplode("hashes").alias("step", "key"))
+    repeats = _shared(tokens.selectExpr("key", "doc_id", "first + step AS place"))
+    places = F.sort_array(F.collect_set("place")).alias("places")
+    held = repeats.where("doc_id > source_id").groupBy("doc_id").agg(places)
+    enough = held.where(F.size("places") >= search.min_shared)
+    starts = enough.select("doc_id", F.explode(ranges("places")).alias("ends"))
+    return starts.selectExpr("doc_id", "ends[0] AS first", "ends[1] AS last")
+
+
+def _tiled_pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each `later` window with the `offset` to every window of its min-hash in a smaller id."""
+    names = F.col("key").alias("group"), F.xxhash64("doc_id", "center").alias("id")
+    ours = later.select(*names, "doc_id", "center", "first", "last")
+    theirs = earlier.select(*names, "doc_id", "center").toDF("group", "id", "source_id", "anchor")
+    share = F.lit(1 / BLOCK_WINDOWS)
+    rows, columns = block_counts(ours, share, "rows"), block_counts(theirs, share, "columns")
+    grid = stash(rows.join(columns, "group"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        blocks = summary_join(side, grid, "group").withColumn(own, own_block(own))
+        return blocks.withColumn(other, F.explode(every_block(other))).drop("id")
+
+    ours, theirs = dealt(ours, "rows", "columns"), dealt(theirs, "columns", "rows")
+    pairs = ours.join(theirs.hint("merge"), grid.columns).where("source_id < doc_id")
+    return pairs.withColumn("offset", F.col("anchor") - F.col("center"))
+
+
+def _covered(ranges: DataFrame, depth: int, weight: Column | int = 1) -> DataFrame:
+    """The longest ranges of each document in which the weights of `ranges` reach the `depth`."""
+    weighted = ranges.withColumn("weight", F.lit(weight))
+    events = weighted.selectExpr("doc_id", "stack(2, first, weight, last + 1, -weight) (at, step)")
+    in_order = Window.partitionBy("doc_id").orderBy("at")
+    levels = events.withColumn("inside", F.sum("step").over(in_order) >= depth)
+    turns = levels.withColumn("was", F.lag("inside", 1, False).over(in_order))
+    ends = turns.where("inside != was").withColumn("last", F.lead("at").over(in_order) - 1)
+    return ends.where("inside").selectExpr("doc_id", "at AS first", "last")
+
+
+def _unexplained(starts: DataFrame, matches: DataFrame, search: Search) -> DataFrame:
+    """What is left of disjoint ranges of starts without the runs that lie within a match."""
+    known = matches.select("doc_id", "first", F.col("last") - search.width + 1, F.lit(-1))
+    return _covered(starts.withColumn("weight", F.lit(1)).union(known), 1, F.col("weight"))
+
+
+def _touching(windows: DataFrame, starts: DataFrame) -> DataFrame:
+    """The windows that have a start in one of their document's ranges."""
+    listed = starts.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
+    touches = "exists(starts, x -> x.first <= last AND first <= x.last)"
+    return windows.join(listed, "doc_id").where(touches).select(windows.columns)
+
+
+def _texts_of(texts: DataFrame, holders: DataFrame) -> DataFrame:
+    ids = stash(holders.select("doc_id").distinct())
+    return texts.join(broadcast_if_small(ids), "doc_id", "left_semi")
+
+
 def _outermost(matches: DataFrame) -> DataFrame:
     """Leave out the matches that lie within another. Of equal spans, the most similar stays."""
     widest_first = "first", F.desc("last"), F.desc("similarity")
