@@ -51,6 +51,22 @@ def test_copies_are_found_with_other_values_but_not_with_muddled_ones(spark, ben
     assert not runs_python(found)
 
 
+def test_an_item_dense_with_slots_is_found_with_other_values(spark):
+    race = "{} ran {} km in {} minutes and {} ran {} km in {} minutes. Who was faster?"
+    scores = "add up the points that each of the players has in the list below: {}"
+    items = [(1, race.format("Ada", 3, 20, "Ben", 5, 30)), (2, scores.format("7 " * 12))]
+    benchmark = literal_frame(spark, items, "item_id long, text string")
+    texts = [
+        race.format("Zoé", 4, 25, "Yuri", 9, 55),
+        scores.format("7 7 7 7 1 2 3 4 5 6 8 9"),
+        race.format("Zoé", 4, 25, "Zoé", 9, 55).replace("km", "miles", 1),
+        "list below: " + "3 " * 12,
+    ]
+    found = find_contamination(documents(spark, texts), benchmark)
+    figures = rows_of(found, "doc_id", "item_id", "matched_tokens", "changed_slots")
+    assert figures == [(0, 1, 18, 6), (1, 2, 18, 0)]
+
+
 def test_only_leaks_are_dropped_without_a_broadcast(spark, benchmark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     staying = [(None, "no id"), (1, None), (2, "twice"), (2, "twice")]

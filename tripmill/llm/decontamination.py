@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions import computed_once, quoted, using
+from tripmill.functions import quoted, using
 from tripmill.llm.bloom import BlockedBloomFilter
 from tripmill.llm.words import identified_texts
 from tripmill.operators.joins import broadcast_if_small
@@ -56,10 +56,10 @@ _TOKEN = r"\p{L}[\p{L}\p{M}\p{N}]*+|[0-9]++(?:[.,/:][0-9]++)*+|[$£¥€₹%]"
 class Matching:
     """When a document counts as holding an item.
 
-    Windows of `window` tokens must cover `min_tokens` of the item, or all of a shorter one. A
-    window with fewer than `min_literals` tokens that aren't slots says too little as a template,
-    and only matches word for word. Windows that line up count only if at least `min_consistency`
-    of their slots agree with one renaming.
+    Windows of `window` tokens must cover `min_tokens` of the item, or all of a shorter one. Windows
+    that line up count if together they have `min_literals` tokens that aren't slots, and at least
+    `min_consistency` of their slots agree with one renaming. Failing that, the firm ones among them
+    count if they agree: those that match word for word, or have `min_literals` on their own.
     """
 
     window: int = 8
@@ -106,7 +106,9 @@ def find_contamination(
     index = stash(_index(benchmark, matching))
     possible = BlockedBloomFilter.of(index, "key").might_contain(F.col("key"))
     texts = identified_texts(docs).select("doc_id", tokens_of(F.col("text")).alias("tokens"))
-    windows = _windows(texts, matching).withColumn("key", computed_once(_key(matching)))
+    template, words, telling = _keys(matching.window, matching)
+    keys = [template, F.when(~telling, words)]
+    windows = _windows(texts, matching).withColumn("key", F.explode(F.array(*keys)))
     found = windows.where(possible).select("doc_id", "key", "start", _words(matching).alias("seen"))
 
     # One row per matched token. Windows line up if they are shifted alike from the item.
@@ -116,6 +118,7 @@ def find_contamination(
         .selectExpr(
             "doc_id",
             "item",
+            "firm",
             "start - item_start AS shift",
             "item_start + step AS place",
             "token.kinds AS kind",
@@ -125,12 +128,19 @@ def find_contamination(
     )
     slot = F.when(_is_slot(F.col("kind")), F.struct("place", "kind", "asked", "seen"))
     alignments = aligned.groupBy("doc_id", "item", "shift").agg(
-        F.collect_set("place").alias("places"), F.collect_set(slot).alias("slots")
+        F.collect_set("place").alias("places"),
+        F.collect_set(slot).alias("slots"),
+        F.collect_set(F.when(F.col("firm"), F.col("place"))).alias("firm_places"),
+        F.collect_set(F.when(F.col("firm"), slot)).alias("firm_slots"),
     )
-    consistent = alignments.where(_consistency(F.col("slots")) >= matching.min_consistency)
+    all_agree, firm_agree = (
+        _consistency(F.col(slots)) >= matching.min_consistency for slots in ("slots", "firm_slots")
+    )
+    whole = (F.size("places") - F.size("slots") >= matching.min_literals) & all_agree
+    places = F.when(whole, F.col("places")).when(firm_agree, F.col("firm_places"))
     changed = F.expr("exists(slots, slot -> slot.place = place AND slot.asked != slot.seen)")
     matches = (
-        consistent.withColumn("place", F.explode("places"))
+        alignments.withColumn("place", F.explode(places))
         .groupBy("doc_id", "item")
         .agg(
             F.size(F.collect_set("place")).alias("matched_tokens"),
@@ -157,22 +167,31 @@ def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Each window of each item, under every key that a copy of it could have.
 
     Those are its template, its template once the case that marks names is lost, and its words.
+    An item that lacks `min_literals` even as a whole can only match by its words.
     """
     texts = benchmark.groupBy(tokens_of(F.col("text").cast("string")).alias("tokens"))
     items = texts.agg(F.min("item_id").alias("item_id")).where(F.size("tokens") > 0)
     item = F.struct("item_id", F.size("tokens").alias("item_tokens"), F.xxhash64("tokens"))
-    spellings = F.array("tokens", F.transform("tokens", lambda token: F.lower(token)))
-    spelled = items.select(item.alias("item"), F.posexplode(spellings).alias("folded", "tokens"))
+    lower = F.transform("tokens", lambda token: F.lower(token))
+    literals = F.size(F.filter(template_of(lower), lambda kind: ~_is_slot(kind)))
+    spelled = items.select(
+        item.alias("item"),
+        (literals >= matching.min_literals).alias("worded"),
+        F.posexplode(F.array("tokens", lower)).alias("folded", "tokens"),
+    )
+    template, words, telling = _keys(matching.window, matching)
     keyed = _windows(spelled, matching).select(
         "item",
         F.col("start").alias("item_start"),
         _words(matching).alias("words"),
-        F.explode(F.array(_key(matching), F.xxhash64(_words(matching)))).alias("key"),
+        F.stack(F.lit(2), F.when(F.col("worded"), template), telling, words, F.lit(True)).alias(
+            "key", "firm"
+        ),
         F.slice("template", F.col("start") + 1, matching.window).alias("kinds"),
         "folded",
     )
-    windows = keyed.groupBy("key", "item", "item_start", "words")
-    return windows.agg(F.min_by("kinds", "folded").alias("kinds"))
+    windows = keyed.where("key IS NOT NULL").groupBy("key", "item", "item_start", "words")
+    return windows.agg(F.min_by("kinds", "folded").alias("kinds"), F.max("firm").alias("firm"))
 
 
 def _windows(texts: DataFrame, matching: Matching) -> DataFrame:
@@ -182,14 +201,12 @@ def _windows(texts: DataFrame, matching: Matching) -> DataFrame:
     return templates.withColumn("start", F.explode(F.sequence(F.lit(0), last)))
 
 
-def _key(matching: Matching) -> Column:
-    """A hash of the window's template, or of its words if the template says too little."""
-    kinds = [F.get("template", F.col("start") + step) for step in range(matching.window)]
+def _keys(width: int, matching: Matching) -> tuple[Column, Column, Column]:
+    """Hashes of a window's template and of its words, and whether the template is firm alone."""
+    kinds = [F.get("template", F.col("start") + step) for step in range(width)]
     literals = sum(F.when(~_is_slot(kind), 1).otherwise(0) for kind in kinds)
-    words = (F.lower(F.get("tokens", F.col("start") + step)) for step in range(matching.window))
-    return F.when(literals >= matching.min_literals, F.xxhash64(*kinds)).otherwise(
-        F.xxhash64(*words)
-    )
+    words = (F.lower(F.get("tokens", F.col("start") + step)) for step in range(width))
+    return F.xxhash64(*kinds), F.xxhash64(*words), literals >= matching.min_literals
 
 
 def _words(matching: Matching) -> Column:
