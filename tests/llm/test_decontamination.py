@@ -35,13 +35,14 @@ def test_copies_are_found_with_other_values_but_not_with_muddled_ones(spark, ben
         " ".join(QUESTION.split()[:13]): (1, 13, 0),
         f"see {NUMBERS}": (2, 15, 0),
         "why, so": (None, 2, 0),
+        "tell me why so": (None, 2, 0),
     }
     clean = [
         FORM.format("Zoé", "2", "km", "Yuri", "5", "yards", "Max", "Lea"),
         FORM.format("Zoé", "2", "km", "Zoé", "5", "km", "Zoé", "Zoé"),
         " ".join(QUESTION.split()[:12]),
         " ".join(map(str, range(200, 230))),
-        "tell me why so",
+        "tell me why not so",
         *BARE_TEXTS,
     ]
     docs = documents(spark, [*leaks, *clean, (1, f"Exercise:\n{REASKED}"), (None, QUESTION)])
@@ -67,6 +68,20 @@ def test_an_item_dense_with_slots_is_found_with_other_values(spark):
     assert figures == [(0, 1, 18, 6), (1, 2, 18, 0)]
 
 
+def test_short_items_are_found_anywhere_in_longer_documents(spark):
+    items = [(length, text(prose(f"item{length}", length))) for length in range(1, 8)]
+    filler = text(prose(1, 20))
+    places = f"{{}} {filler}", f"{filler} {{}} {filler}", f"{filler} {{}}"
+    leaks = {place.format(item): (size, size, 0) for size, item in items for place in places}
+    leaks[f"{filler}. What is the square of 15? {filler}"] = (8, 6, 1)
+    items.append((8, "What is the square of 12?"))
+    benchmark = literal_frame(spark, items, "item_id long, text string")
+    docs = documents(spark, [*leaks, filler, f"{filler}. What is the square of"])
+    found = find_contamination(docs, benchmark)
+    figures = rows_of(found, "doc_id", "item_id", "matched_tokens", "changed_slots")
+    assert figures == [(doc, *expected) for doc, expected in enumerate(leaks.values())]
+
+
 def test_only_leaks_are_dropped_without_a_broadcast(spark, benchmark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     staying = [(None, "no id"), (1, None), (2, "twice"), (2, "twice")]

@@ -99,7 +99,7 @@ def find_contamination(
 
     `matched_tokens` of the `item_tokens` were found, between `first_token` and `last_token` of the
     document, counted from 0. `changed_slots` is 0 for a verbatim copy. An item shorter than a
-    window only matches a document that consists of it. Null and empty texts match nothing. Items
+    window is found wherever a document holds all of it. Null and empty texts match nothing. Items
     with the same tokens are reported once, under their smallest id. Repeated documents count once,
     those without an id are left out, and other columns are ignored.
     """
@@ -108,12 +108,17 @@ def find_contamination(
     texts = identified_texts(docs).select("doc_id", tokens_of(F.col("text")).alias("tokens"))
     template, words, telling = _keys(matching.window, matching)
     keys = [template, F.when(~telling, words)]
-    windows = _windows(texts, matching).withColumn("key", F.explode(F.array(*keys)))
+    lengths = index.select("item.item_tokens").where(F.col("item_tokens") < matching.window)
+    short = sorted(width for (width,) in lengths.distinct().collect())
+    keys += [key for width in short for key in _keys(width, matching)[:2]]
+    windows = _windows(texts, min(short, default=matching.window))
+    windows = windows.withColumn("key", F.explode(F.array(*keys)))
     found = windows.where(possible).select("doc_id", "key", "start", _words(matching).alias("seen"))
 
     # One row per matched token. Windows line up if they are shifted alike from the item.
     aligned = (
         found.join(broadcast_if_small(index), "key")
+        .withColumn("seen", F.slice("seen", 1, F.size("words")))
         .select("*", F.posexplode(F.arrays_zip("words", "kinds", "seen")).alias("step", "token"))
         .selectExpr(
             "doc_id",
@@ -180,7 +185,7 @@ def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
         F.posexplode(F.array("tokens", lower)).alias("folded", "tokens"),
     )
     template, words, telling = _keys(matching.window, matching)
-    keyed = _windows(spelled, matching).select(
+    keyed = _windows(spelled, matching.window).select(
         "item",
         F.col("start").alias("item_start"),
         _words(matching).alias("words"),
@@ -194,9 +199,9 @@ def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return windows.agg(F.min_by("kinds", "folded").alias("kinds"), F.max("firm").alias("firm"))
 
 
-def _windows(texts: DataFrame, matching: Matching) -> DataFrame:
+def _windows(texts: DataFrame, width: int) -> DataFrame:
     """One row per window, with its `start` in the text's `tokens` and `template`."""
-    last = F.greatest(F.size("template") - matching.window, F.lit(0))
+    last = F.greatest(F.size("template") - width, F.lit(0))
     templates = texts.withColumn("template", template_of(F.col("tokens")))
     return templates.withColumn("start", F.explode(F.sequence(F.lit(0), last)))
 
