@@ -1,7 +1,7 @@
 import pytest
 
 from tests.support import plan_of, rows_of
-from tripmill.operators import checks
+from tripmill.operators import checks, joins
 from tripmill.sources.datasets import literal_frame
 
 
@@ -57,3 +57,11 @@ def test_require_names_what_failed(rows):
     checks.require(rows.where("n = 0"), checks.primary_key("n"))
     with pytest.raises(checks.ChecksFailed, match=r"not_null\(n\): 2"):
         checks.require(rows, checks.primary_key("n"))
+
+
+@pytest.mark.parametrize("limit", [joins.BROADCAST_LIMIT_BYTES, -1], ids=["few", "many"])
+def test_uniqueness_by_hash_is_exact_even_if_all_hashes_collide(rows, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    assert rows_of(checks.unique("n", by_hash=True).failing(rows)) == [(1, 3)]
+    monkeypatch.setattr(checks.F, "xxhash64", lambda column: checks.F.lit(0))
+    assert rows_of(checks.unique("n", by_hash=True).failing(rows)) == [(1, 3)]

@@ -3,9 +3,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, rows_of, stopping_at_publish
+from tests.support import at, rows_of, rows_shuffled, stopping_at_publish
 from tripmill.functions.times import TimeWindow, month_of
-from tripmill.operators import incremental
+from tripmill.operators import incremental, joins
 from tripmill.session import session_setting
 from tripmill.sources.datasets import literal_frame
 from tripmill.sources.tables import Partitioning, Table
@@ -93,6 +93,18 @@ def test_a_correction_rewrites_only_its_file(three_files, frame):
     assert [row[2] for row in rows_of(three_files.read())] == [0, 10, 11, 10, 10, 5, 1]
 
 
+@pytest.mark.parametrize("few", [True, False], ids=["broadcast", "too many keys"])
+def test_a_correction_shuffles_none_of_its_neighbours(spark, table, frame, monkeypatch, few):
+    noon = f"TIMESTAMP_NTZ '{NOON}' AS time"
+    table.replace(spark.range(5_000).selectExpr("int(id)", noon, "1 AS value"))
+    if not few:
+        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    late = frame((7, NOON, 3), (8, NOON, 0), (-1, NOON, 5))
+    moved = rows_shuffled(spark, lambda: incremental.merge(table, late, ["id"], keep_greatest))
+    assert (moved < 100) == few and table.read().count() == 5_001
+    assert rows_of(table.read().where("value != 1"), "id", "value") == [(-1, 5), (7, 3)]
+
+
 def test_compaction_does_not_bring_back_a_replaced_file(three_files, frame):
     incremental.upsert(three_files, frame((0, NOON, 0)), ["id"])
     incremental.compact(three_files, crowd=2)

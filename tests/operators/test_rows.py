@@ -6,8 +6,8 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows_of
-from tripmill.operators import joins
+from tests.support import plan_of, rows_of, rows_shuffled
+from tripmill.operators import dedup, joins
 from tripmill.operators.dedup import keep_best
 from tripmill.operators.numbering import number_rows
 from tripmill.operators.ranking import exact_percentiles, share_of, top_rows
@@ -32,6 +32,13 @@ def test_copies_are_dropped_before_the_shuffle(spark):
     assert rows_of(best) == [(None, 998), (1, 999)]
 
 
+def test_a_flood_of_copies_is_thinned_before_it_is_dealt_into_ranges(spark):
+    rows = spark.range(100_000, numPartitions=4).selectExpr("nullif(id % 2, 0) AS key", "id")
+    best = dedup.keep_best_in_ranges(rows, ["key"], [F.desc("id")])
+    assert rows_shuffled(spark, best.collect) < 20
+    assert rows_of(best) == [(None, 99_998), (1, 99_999)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, how):
     key = "int(CASE WHEN id < 900 THEN 7 WHEN id < 1500 THEN NULL ELSE id END) AS key"

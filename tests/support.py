@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -50,6 +51,37 @@ def rows_scanned(frame: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def rows_shuffled(spark, action) -> int:
+    """Run an action, and return how many rows its jobs wrote to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    # Spark soon forgets the stages that it skipped.
+    known = filter(context.statusTracker().getStageInfo, stages)
+    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
+def yellow_months(spark, folder, trips: int) -> DataFrame:
+    """Stored raw trips, one a second, half of them in January 2020 and half in February."""
+    month = "make_date(2020, 1 + int(id % 2), 1)"
+    given = {
+        "vendorid": "1",
+        "source_month": month,
+        "tpep_pickup_datetime": f"to_timestamp_ntz({month}) + make_dt_interval(0, 0, 0, id)",
+    }
+    columns = TABLES["yellow_tripdata"].items()
+    typed = (f"CAST({given.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in columns)
+    spark.range(trips).selectExpr(*typed).write.parquet(f"{folder}/yellow_tripdata.parquet")
+    return spark.read.parquet(f"{folder}/yellow_tripdata.parquet")
+
+
 @contextmanager
 def stopping_at_publish(table: Table):
     """Expect the block to die just before it would publish a change to the table."""

@@ -3,7 +3,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, rows_of, stopping_at_publish, table_frame
+from tests.support import (
+    at,
+    rows_of,
+    rows_shuffled,
+    stopping_at_publish,
+    table_frame,
+    yellow_months,
+)
 from tripmill.functions.times import TimeWindow
 from tripmill.operators.checks import ChecksFailed
 from tripmill.operators.schema_rules import SchemaViolation
@@ -31,6 +38,13 @@ def warehouse_of(spark, empty_dir, tmp_path):
     return build
 
 
+@pytest.fixture
+def large(spark, empty_dir, tmp_path):
+    """An empty warehouse with 10,000 distinct raw trips."""
+    yellow = {"yellow_tripdata": yellow_months(spark, tmp_path, 10_000)}
+    return Warehouse(spark, {**Dataset(spark, empty_dir), **yellow}, str(tmp_path))
+
+
 def totals(warehouse):
     return [row[0] for row in rows_of(warehouse.read("fct_trips"), "total_amount")]
 
@@ -111,6 +125,11 @@ def test_updates_leave_whole_models_and_decode_no_file_below_the_mark(spark, emp
     assert models == [[0.5, 1, 2, 3, 4, 5], [1, 3, 4, 5], [1, 2, 4, 5]]
 
 
+def test_an_update_shuffles_each_trip_once(spark, large):
+    assert 10_000 <= rows_shuffled(spark, large.update) < 11_000
+    assert large.read("int_trips").count() == large.read("fct_trips").count() == 10_000
+
+
 def test_a_seed_outlasts_an_update_and_the_result_can_be_tested(spark, odd_dir, tmp_path):
     (tmp_path / "zones.csv").write_text("locationid,borough,zone,service_zone\n1,North,Seeded,Core")
     warehouse = Warehouse(spark, Dataset(spark, odd_dir), str(tmp_path / "warehouse"))

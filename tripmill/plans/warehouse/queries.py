@@ -95,7 +95,8 @@ def trips_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per trip, with a stable id and a payment description."""
     warehouse = _new_warehouse(spark, data_dir)
     data = warehouse.data
-    warehouse.store("int_trips", deduplicate(staged_trips(data), data["payment_type_lookup"]))
+    trips = deduplicate(staged_trips(data), data["payment_type_lookup"], clustered=True)
+    warehouse.store("int_trips", trips, rebalance=False)
     return warehouse.read("int_trips")
 
 
