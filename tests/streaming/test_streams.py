@@ -1,10 +1,18 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, rows_of, stopping_at_publish, table_frame
+from tests.support import (
+    at,
+    rows_of,
+    rows_shuffled,
+    stopping_at_publish,
+    table_frame,
+    yellow_months,
+)
 from tripmill.operators.incremental import CROWDED_FOLDERS
 from tripmill.plans.interval.report import daily_report
 from tripmill.plans.interval.staging import stage_trips
+from tripmill.plans.warehouse.staging import staged_trips
 from tripmill.plans.warehouse.trips import derive_fact
 from tripmill.sources.datasets import Dataset
 from tripmill.sources.tables import Table
@@ -69,6 +77,15 @@ def test_batches_order_and_a_crash_do_not_change_the_result(spark, data, inbox,
     assert results[0] and results[0] == results[1]
 
 
+def test_a_batch_shuffles_each_of_its_trips_once(spark, empty_dir, inbox, tmp_path):
+    raw = {**Dataset(spark, empty_dir), "yellow_tripdata": yellow_months(spark, tmp_path, 10_000)}
+    for name in METERED:
+        deliver(inbox, name, raw[name])
+    job = trips.fact_upsert(inbox, raw, str(tmp_path))
+    assert 10_000 <= rows_shuffled(spark, lambda: job.apply(staged_trips(raw), {})) < 11_000
+    assert job.table.read().count() == 10_000
+
+
 def test_the_streamed_fact_equals_a_full_build(data, inbox, tmp_path):
     for name in METERED:
         deliver(inbox, name, data[name], files=2)
