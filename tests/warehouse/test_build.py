@@ -130,6 +130,14 @@ def test_an_update_shuffles_each_trip_once(spark, large):
     assert large.read("int_trips").count() == large.read("fct_trips").count() == 10_000
 
 
+def test_a_load_by_file_shuffles_each_trip_once_into_ranges_of_pickups(spark, large):
+    assert 10_000 <= rows_shuffled(spark, large.load_new_files) < 11_000
+    by_file = large.table("fct_trips").with_file(large.read("fct_trips")).groupBy("_file")
+    ends = F.min("pickup_datetime").alias("first"), F.max("pickup_datetime").alias("last")
+    times = [time for span in rows_of(by_file.agg(*ends), "first", "last") for time in span]
+    assert times == sorted(times) and large.read("fct_trips").count() == 10_000
+
+
 def test_a_seed_outlasts_an_update_and_the_result_can_be_tested(spark, odd_dir, tmp_path):
     (tmp_path / "zones.csv").write_text("locationid,borough,zone,service_zone\n1,North,Seeded,Core")
     warehouse = Warehouse(spark, Dataset(spark, odd_dir), str(tmp_path / "warehouse"))
