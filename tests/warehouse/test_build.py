@@ -138,6 +138,12 @@ def test_a_load_by_file_shuffles_each_trip_once_into_ranges_of_pickups(spark, la
     assert times == sorted(times) and large.read("fct_trips").count() == 10_000
 
 
+def test_a_clustered_fact_is_upserted_without_another_shuffle(spark, large):
+    fact = derive_fact(large.data, clustered=True)
+    assert rows_shuffled(spark, lambda: large.merge_trips(fact, rebalance=False)) == 10_000
+    assert rows_of(large.read("fct_trips")) == rows_of(derive_fact(large.data))
+
+
 def test_a_seed_outlasts_an_update_and_the_result_can_be_tested(spark, odd_dir, tmp_path):
     (tmp_path / "zones.csv").write_text("locationid,borough,zone,service_zone\n1,North,Seeded,Core")
     warehouse = Warehouse(spark, Dataset(spark, odd_dir), str(tmp_path / "warehouse"))

@@ -154,7 +154,7 @@ def monthly_revenue_refresh(
     """Merge the later files into the fact and refresh only the mart months that they touch."""
     warehouse = _new_warehouse(spark, data_dir)
     for delivery in split_files(warehouse.data, second_load_from):
-        warehouse.merge_trips(derive_fact(delivery))
+        warehouse.merge_trips(derive_fact(delivery, clustered=True), rebalance=False)
         touched = warehouse.refresh_revenue()
     refreshed = F.when(F.isnull("revenue_month"), None in touched).otherwise(
         F.col("revenue_month").isin(sorted(touched - {None}))
