@@ -17,9 +17,10 @@ from tests.llm.support import (
 )
 from tests.support import rows_of
 from tripmill.llm import queries
+from tripmill.llm.alignment import similar_spans
 from tripmill.llm.arrays import Ragged
 from tripmill.llm.compact_windows import compact_windows
-from tripmill.llm.passages import remove_passages, repeated_passages
+from tripmill.llm.passages import BATCH_BYTES, remove_passages, repeated_passages
 from tripmill.sources.scratch import stash
 
 
@@ -111,5 +112,33 @@ def test_a_near_copy_is_found_although_its_pieces_occur_earlier(spark, holders):
     ]
 
 
+def test_long_candidates_are_verified_in_batches_of_bounded_size(spark, monkeypatch):
+    def bounded(ours, theirs, *limits):
+        if ours.values.nbytes + theirs.values.nbytes > 1.5 * BATCH_BYTES:
+            raise MemoryError("too large a batch")
+        return similar_spans(ours, theirs, *limits)
+
+    monkeypatch.setattr("tripmill.llm.passages.similar_spans", bounded)
+    docs, before = documents(spark, [text(prose(1, 20_000))] * 120), spark.conf.getAll
+    expected = [(doc, 0, 20_000, 0, 0, 20_000, 1.0) for doc in range(1, 120)]
+    assert rows_of(repeated_passages(docs)) == expected
+    assert spark.conf.getAll == before
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(st.lists(st.tuples(*[st.lists(st.integers(0, 6), max_size=20)] * 2), max_size=5))
+def test_pairs_of_one_batch_do_not_affect_each_other(pairs):
+    def spans(batch):
+        sides = [[pair[side] for pair in batch] for side in (0, 1)]
+        ragged = (Ragged(np.array(sum(s, []), int), np.cumsum([0, *map(len, s)])) for s in sides)
+        return sorted(zip(*similar_spans(*ragged, width=4, min_shared=3, threshold=0.6)))
+
+    found = spans(pairs)
+    assert found == [(at, *span[1:]) for at, pair in enumerate(pairs) for span in spans([pair])]
+    for at, first, last, low, high, similarity, _ in found:
+        ours, theirs = set(pairs[at][0][first : last + 1]), set(pairs[at][1][low : high + 1])
+        assert 0.6 <= similarity == len(ours & theirs) / len(ours | theirs)
+
+
 def test_an_empty_corpus_has_no_passages(spark):
     assert repeated_passages(documents(spark, [])).isEmpty()

@@ -13,22 +13,25 @@ joined with all earlier distinct windows of their min-hash, in bounded tiles.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripmill.functions import quoted
-from tripmill.llm.arrays import Ragged, distinct, locate, run_starts, scramble
+from tripmill.llm.alignment import similar_spans
+from tripmill.llm.arrays import Ragged, run_starts, scramble
 from tripmill.llm.candidates import block_counts, every_block, own_block
 from tripmill.llm.columns import spare_name
 from tripmill.llm.compact_windows import compact_windows
 from tripmill.llm.words import identified_texts, shingles, split_words, text_chunks
 from tripmill.operators.joins import broadcast_if_small, summary_join
+from tripmill.session import session_setting
 from tripmill.sources.scratch import stash
 
 # Windows pair with the same place if their offsets are at most so many words apart.
@@ -40,6 +43,9 @@ BLOCK_WINDOWS = 256
 # So many of a min-hash's windows are tried before all are. They settle most of a flood of copies.
 EARLY_PARTNERS = 8
 
+# Tasks hand Python about so many bytes at a time. A batch is held several times outside the heap.
+BATCH_BYTES = 1 << 21
+
 # Spans count shingles, and include both ends.
 _MATCH = (
     "doc_id long, first int, last int, source_id long, source_first int, source_last int, "
@@ -87,10 +93,12 @@ def repeated_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     rows count once, rows without an id are left out, and other columns are ignored.
     """
     texts = identified_texts(docs)
-    shared = _shared(_windows(texts, search))
-    verified = stash(_verify(texts, stash(_candidates(_paired(shared), search)), search))
-    matches = verified.union(stash(_settle_exactly(texts, shared, verified, search)))
-    return _outermost(_with_hidden_copies(texts, shared, matches, search)).select(
+    with _bounded_resources(docs.sparkSession):
+        shared = stash(_shared(_windows(texts, search)))
+        verified = stash(_verify(texts, stash(_candidates(_paired(shared), search)), search))
+        matches = verified.union(stash(_settle_exactly(texts, shared, verified, search)))
+        matches = _with_hidden_copies(texts, shared, matches, search)
+    return _outermost(matches).select(
         "doc_id",
         F.col("first").alias("start_word"),
         (F.col("last") + search.shingle_words).alias("end_word"),
@@ -123,6 +131,24 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return shortened.select(*map(quoted, docs.columns))
 
 
+@contextmanager
+def _bounded_resources(spark: SparkSession) -> Iterator[None]:
+    """Settings for a chain of steps that each store their result and so need no earlier shuffle.
+
+    A join skips its sort if no partition of its smaller side exceeds the size that tasks aim for.
+    """
+    task_bytes = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": task_bytes,
+    }
+    with ExitStack() as stack:
+        for name, value in settings.items():
+            stack.enter_context(session_setting(spark, name, value))
+        yield
+
+
 def _windows(texts: DataFrame, search: Search) -> DataFrame:
     """Compact windows by `key`, a min-hash whose remainder tells its hash function.
 
@@ -164,7 +190,7 @@ def _shared(marks: DataFrame) -> DataFrame:
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest_id")
     )
     repeated = owners.where("source_id < latest_id").drop("latest_id")
-    return stash(summary_join(marks, repeated, "key"))
+    return summary_join(marks, repeated, "key")
 
 
 def _paired(shared: DataFrame) -> DataFrame:
@@ -225,62 +251,34 @@ def _read_spans(texts: DataFrame, spans: DataFrame, run_words: int) -> DataFrame
 
 
 def _verify(texts: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
+    """The matches within the candidates. Spans that overlap are read and stored as one."""
     schema = to_arrow_schema(StructType.fromDDL(_MATCH))
 
+    def ragged(lists: pa.ListArray) -> Ragged:
+        return Ragged(lists.values.to_numpy(), lists.offsets.to_numpy())
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
-            matches = [
-                (doc_id, *(first + own), source_id, *(source_first + other), *likeness)
-                for doc_id, first, ours, source_id, source_first, theirs in rows
-                for own, other, *likeness in _similar_spans(ours, theirs, search)
-            ]
-            if matches:
-                yield pa.record_batch(list(zip(*matches)), schema=schema)
+        for batch in filter(len, batches):
+            sides = ragged(batch["ours"]), ragged(batch["theirs"])
+            found = similar_spans(*sides, search.width, search.min_shared, search.threshold)
+            places = (column.to_numpy()[found.pair] for column in batch.columns[:4])
+            doc_id, first, source_id, source_first = places
+            own = doc_id, first + found.first, first + found.last
+            other = source_id, source_first + found.source_first, source_first + found.source_last
+            yield pa.record_batch([*own, *other, found.similarity, found.verbatim], schema=schema)
 
     own, other = ["doc_id", "first", "last"], ["source_id", "source_first", "source_last"]
-    spans = candidates.select(own).union(candidates.select(other))
-    tokens = _read_spans(texts, spans, search.shingle_words)
-    loaded = candidates.join(tokens.toDF(*other, "theirs"), other).join(tokens, own)
-    sides = loaded.select("doc_id", "first", "hashes", "source_id", "source_first", "theirs")
-    return sides.mapInArrow(verify, _MATCH)
-
+    spans = _covered(candidates.select(own).union(candidates.select(other)).distinct(), 1)
+    tokens = _read_spans(texts, spans, search.shingle_words).toDF("holder", "low", "high", "hashes")
 
-def _similar_spans(ours: np.ndarray, theirs: np.ndarray, search: Search) -> Iterator[tuple]:
-    """Spans of two sequences of shingles, their similarity and whether they are known to be equal.
+    def loaded(rows: DataFrame, name: str, doc_id: str, first: str, last: str) -> DataFrame:
+        within = F.expr(f"{doc_id} = holder AND low <= {first} AND {last} <= high")
+        hashes = f"slice(hashes, {first} - low + 1, {last} - {first} + 1) AS {name}"
+        return rows.join(tokens.hint("merge"), within).selectExpr(*rows.columns, hashes)
 
-    Spans start and end on shared shingles. The equal parts of a near copy are listed as well.
-    """
-    if len(ours) >= search.width and np.array_equal(ours, theirs):
-        whole = np.array([0, len(ours) - 1])
-        yield whole, whole, 1.0, True
-        return
-    order = np.argsort(theirs, kind="stable")
-    shared, places = locate(theirs[order], ours)
-    own_places, their_places = np.flatnonzero(shared), order[places]
-    breaks = np.flatnonzero((np.diff(own_places) != 1) | (np.diff(their_places) != 1))
-    pieces = np.column_stack([np.append(0, breaks + 1), np.append(breaks, len(places) - 1)])
-    for ends in pieces[pieces[:, 1] - pieces[:, 0] + 1 >= search.width]:
-        yield own_places[ends], their_places[ends], 1.0, True
-    if len(pieces) == 1 or len(ours) < search.width:
-        return
-
-    before = np.append(0, np.cumsum(shared))
-
-    def verified(start: int, end: int) -> list[tuple]:
-        within = slice(before[start], before[end])
-        own, matched = own_places[within][[0, -1]], their_places[within]
-        other = np.array([matched.min(), matched.max()])
-        sets = distinct(ours[own[0] : own[1] + 1]), distinct(theirs[other[0] : other[1] + 1])
-        union = len(distinct(np.concatenate(sets)))
-        similarity = (sum(map(len, sets)) - union) / union
-        passes = own[1] - own[0] + 1 >= search.width and similarity >= search.threshold
-        return [(own, other, similarity, False)] if passes else []
-
-    # Runs that overlap are one passage, unless together they aren't similar enough.
-    for chain in _dense_chains(before, search):
-        apart = (match for run in chain for match in verified(*run))
-        yield from verified(chain[0, 0], chain[-1, 1]) or apart
+    both = loaded(loaded(candidates, "theirs", *other), "ours", *own)
+    sides = both.select("doc_id", "first", "source_id", "source_first", "ours", "theirs")
+    return sides.mapInArrow(verify, _MATCH)
 
 
 def _dense_chains(before: np.ndarray, search: Search) -> Iterator[np.ndarray]:
@@ -296,13 +294,11 @@ def _unsettled(shared: DataFrame, matches: DataFrame, search: Search) -> DataFra
 
     A window within a verbatim copy holds no run for the first time, and so takes no part.
     """
-    reach = search.width - 1
-    found = F.collect_set(F.struct("first", "last", "verbatim")).alias("found")
-    known = matches.groupBy("doc_id").agg(found)
-    around = f"filter(nvl(found, array()), x -> x.first <= first AND last + {reach} <= x.last)"
-    windows = shared.join(known, "doc_id", "left").withColumn("around", F.expr(around))
-    open_keys = windows.where("doc_id > source_id AND size(around) = 0").select("key").distinct()
-    novel = windows.where("NOT array_contains(around.verbatim, true)").select(shared.columns)
+    spans = matches.selectExpr("doc_id AS holder", "first AS low", "last AS high", "verbatim")
+    within = F.expr(f"doc_id = holder AND low <= first AND last + {search.width - 1} <= high")
+    outside = shared.where("doc_id > source_id").join(spans, within, "left_anti")
+    open_keys = outside.select("key").distinct()
+    novel = shared.join(spans.where("verbatim"), within, "left_anti")
     return summary_join(novel, open_keys, "key")
 
 
@@ -317,7 +313,7 @@ def _settle_exactly(
     windows = _unsettled(shared.where(F.col("key") % search.hashes == 0), verified, search)
     read = _read_spans(texts, windows, search.min_words)
     runs = read.select("doc_id", "first", F.posexplode("hashes").alias("step", "key"))
-    pairs = _paired(_shared(runs.selectExpr("key", "doc_id", "first + step AS center")))
+    pairs = _paired(stash(_shared(runs.selectExpr("key", "doc_id", "first + step AS center"))))
 
     diagonal, start = ("doc_id", "source_id", "offset"), F.col("center")
     streak = start - F.dense_rank().over(Window.partitionBy(*diagonal).orderBy(start))
