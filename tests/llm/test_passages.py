@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -20,7 +21,7 @@ from tripmill.llm import queries
 from tripmill.llm.alignment import similar_spans
 from tripmill.llm.arrays import Ragged
 from tripmill.llm.compact_windows import compact_windows
-from tripmill.llm.passages import BATCH_BYTES, remove_passages, repeated_passages
+from tripmill.llm.passages import BATCH_BYTES, _tiled_pairs, remove_passages, repeated_passages
 from tripmill.sources.scratch import stash
 
 
@@ -112,6 +113,33 @@ def test_a_near_copy_is_found_although_its_pieces_occur_earlier(spark, holders):
     ]
 
 
+def test_many_near_copies_are_not_paired_each_with_each(spark, monkeypatch):
+    pairs_per_probe = []
+
+    def counted(later, earlier):
+        pairs = _tiled_pairs(later, earlier)
+        probes = later.select("key", "doc_id", "center").distinct()
+        pairs_per_probe.append(pairs.count() / probes.count())
+        return pairs
+
+    monkeypatch.setattr("tripmill.llm.passages._tiled_pairs", counted)
+    base, pick = prose(1, 150), random.Random(2).sample
+    edits = [pick(range(150), 4) for _ in range(1_000)]
+    copies = [
+        [f"edit{doc}" if at in own else word for at, word in enumerate(base)]
+        for doc, own in enumerate(edits)
+    ]
+    # The original isn't among the first holders, and only the last two copies share their edits.
+    copies[20] = base
+    source = edited(base, *range(5, 150, 14))
+    texts = [*map(text, copies), text(source), text(edited(source, 40, 96))]
+    passages = rows_of(repeated_passages(documents(spark, texts)))
+    assert_sound_and_complete(passages, enumerate(texts))
+    last = {(at, row[3]) for row in passages if row[0] == 1_001 for at in range(row[1], row[2])}
+    assert last == {(at, 1_000) for at in range(150)}
+    assert max(pairs_per_probe) < len(copies) / 10
+
+
 def test_long_candidates_are_verified_in_batches_of_bounded_size(spark, monkeypatch):
     def bounded(ours, theirs, *limits):
         if ours.values.nbytes + theirs.values.nbytes > 1.5 * BATCH_BYTES:
@@ -140,5 +168,13 @@ def test_pairs_of_one_batch_do_not_affect_each_other(pairs):
         assert 0.6 <= similarity == len(ours & theirs) / len(ours | theirs)
 
 
+def test_a_stretch_that_fails_as_a_whole_is_trimmed_to_its_similar_spans():
+    theirs = np.arange(55)
+    ours = np.where(np.isin(theirs, [*range(2, 7), *range(48, 53)]), theirs + 100, theirs)
+    sides = [Ragged(np.tile(side, 2), np.array([0, 55, 110])) for side in (ours, theirs)]
+    found = similar_spans(*sides, 46, 41, 0.8, np.array([False, True]))
+    assert [span[:5] for span in zip(*found)] == [(1, 0, 47, 0, 47), (1, 7, 54, 7, 54)]
+
+
 def test_an_empty_corpus_has_no_passages(spark):
     assert repeated_passages(documents(spark, [])).isEmpty()

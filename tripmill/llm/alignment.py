@@ -1,5 +1,6 @@
 """The similar spans of pairs of shingle sequences, found for a whole batch of pairs at once."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,24 +23,31 @@ class Spans(NamedTuple):
 
 
 def similar_spans(
-    ours: Ragged, theirs: Ragged, width: int, min_shared: float, threshold: float
+    ours: Ragged,
+    theirs: Ragged,
+    width: int,
+    min_shared: float,
+    threshold: float,
+    trim: np.ndarray | bool = False,
 ) -> Spans:
     """Spans of `width` or more whose Jaccard similarity reaches the `threshold`.
 
     They are looked for where `width` shingles in a row hold `min_shared` of theirs. Spans start
-    and end on shared shingles. The equal parts of a near copy are listed as well.
+    and end on shared shingles. The equal parts of a near copy are listed as well. In the pairs
+    to `trim`, a stretch that isn't similar enough as a whole is searched for the spans that are.
     """
     sizes = ours.sizes()
     equal = np.fromiter(map(np.array_equal, ours.rows(), theirs.rows()), bool)
     copies, others = (np.flatnonzero(kind & (sizes >= width)) for kind in (equal, ~equal))
     whole = np.zeros_like(copies), sizes[copies] - 1
     sides = (_cut(s.values, s.bounds[others], s.bounds[others + 1]) for s in (ours, theirs))
-    parts = _similar_parts(*_numbered(*sides), width, min_shared, threshold)
+    trim = np.broadcast_to(trim, equal.shape)[others]
+    parts = _similar_parts(*_numbered(*sides), width, min_shared, threshold, trim)
     return _joined(_verbatim(copies, *whole, *whole), parts._replace(pair=others[parts.pair]))
 
 
 def _similar_parts(
-    ours: Ragged, theirs: Ragged, width: int, min_shared: float, threshold: float
+    ours: Ragged, theirs: Ragged, width: int, min_shared: float, threshold: float, trim: np.ndarray
 ) -> Spans:
     pairs, matched = ours.owners(), _first_places(ours, theirs)
     shared = matched >= 0
@@ -68,11 +76,16 @@ def _similar_parts(
     starts, ends = dense[opens], dense[np.roll(opens, -1)] + width
     # Runs that overlap are one passage, unless together they aren't similar enough.
     opens = run_starts(pairs[starts]) | (starts > np.roll(ends, 1))
-    chains, passes = verified(starts[opens], ends[np.roll(opens, -1)])
+    whole = np.array([starts[opens], ends[np.roll(opens, -1)]])
+    chains, passes = verified(*whole)
     apart = ~passes[np.cumsum(opens) - 1]
     runs, _ = verified(starts[apart], ends[apart])
+    failed = (slice(*chain) for chain in before[whole.T[~passes & trim[pairs[whole[0]]]]])
+    inner = [span for at in failed for span in _trimmed(own[at], other[at], width, threshold)]
+    trimmed, _ = verified(*np.array(inner, np.int64).reshape(-1, 2).T)
 
-    found = _joined(_verbatim(pairs[own[long[0]]], *own[long], *other[long]), chains, runs)
+    equal = _verbatim(pairs[own[long[0]]], *own[long], *other[long])
+    found = _joined(equal, chains, runs, trimmed)
     origin, source_origin = ours.bounds[found.pair], theirs.bounds[found.pair]
     return found._replace(
         first=found.first - origin,
@@ -82,6 +95,22 @@ def _similar_parts(
     )
 
 
+def _trimmed(
+    own: np.ndarray, other: np.ndarray, width: int, threshold: float
+) -> Iterator[tuple[int, int]]:
+    """Long spans that cover the runs of all similar spans, given both places of shared shingles."""
+    # A span is similar enough if the balance at its end makes up for that before its start.
+    balance = (1 + threshold) * np.arange(len(own)) - threshold * (own + other)
+    best_later = np.maximum.accumulate(balance[::-1])[::-1]
+    lasts = np.searchsorted(-best_later, 1 - threshold - balance + 1e-6, side="right") - 1
+    longest = run_starts(np.maximum.accumulate(lasts)) & (own[lasts] - own + 1 >= width)
+    starts, ends, reached = own[longest].tolist(), (own[lasts[longest]] + 1).tolist(), 0
+    for start, end, following in zip(starts, ends, [*starts[1:], np.inf]):
+        if following > reached - width + 1:
+            yield start, end
+            reached = end
+
+
 def _verbatim(pair: np.ndarray, *ends: np.ndarray) -> Spans:
     return Spans(pair, *ends, np.ones(len(pair)), np.ones(len(pair), bool))
 

@@ -9,7 +9,8 @@ Pairing with the first window alone keeps a passage that millions of documents s
 other. But that first window may share only a phrase and hide a longer match between two later ones.
 Min-hashes with windows left unexplained are therefore settled exactly, by fingerprints of the runs
 of words that their windows stand for. Windows that could still hold a near copy after that are
-joined with all earlier distinct windows of their min-hash, in bounded tiles.
+joined with the earlier windows of their min-hash, in bounded tiles. Among many near copies, a few
+stand in for the others, which meet only the windows that share one of their edits.
 """
 
 from collections.abc import Iterator
@@ -29,6 +30,7 @@ from tripmill.llm.arrays import Ragged, run_starts, scramble
 from tripmill.llm.candidates import block_counts, every_block, own_block
 from tripmill.llm.columns import spare_name
 from tripmill.llm.compact_windows import compact_windows
+from tripmill.llm.stand_ins import Thinning, thinned_groups
 from tripmill.llm.words import identified_texts, shingles, split_words, text_chunks
 from tripmill.operators.joins import broadcast_if_small, summary_join
 from tripmill.session import session_setting
@@ -37,7 +39,7 @@ from tripmill.sources.scratch import stash
 # Windows pair with the same place if their offsets are at most so many words apart.
 MAX_DRIFT = 16
 
-# A tile pairs two blocks of about so many windows of one min-hash.
+# A tile pairs two blocks of about so many windows of one group.
 BLOCK_WINDOWS = 256
 
 # So many of a min-hash's windows are tried before all are. They settle most of a flood of copies.
@@ -94,7 +96,7 @@ def repeated_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """
     texts = identified_texts(docs)
     with _bounded_resources(docs.sparkSession):
-        shared = stash(_shared(_windows(texts, search)))
+        shared = stash(_shared(stash(_windows(texts, search))))
         verified = stash(_verify(texts, stash(_candidates(_paired(shared), search)), search))
         matches = verified.union(stash(_settle_exactly(texts, shared, verified, search)))
         matches = _with_hidden_copies(texts, shared, matches, search)
@@ -200,18 +202,21 @@ def _paired(shared: DataFrame) -> DataFrame:
     return later.withColumn("offset", F.col("anchor") - F.col("center"))
 
 
-def _candidates(pairs: DataFrame, search: Search) -> DataFrame:
+def _candidates(pairs: DataFrame, search: Search, stands_in: Column | bool = False) -> DataFrame:
     """The interval join: spans whose passages enough hash functions pair with one source span.
 
     The windows of one function never overlap, so a sweep that counts open intervals counts votes.
+    A stand-in's span is marked to `trim`, as the windows behind it may match only a part of it.
     """
-    paired = pairs.select("doc_id", "source_id", "first", "last", "offset")
+    trim = F.lit(stands_in).alias("trim")
+    paired = pairs.select("doc_id", "source_id", "first", "last", "offset", trim)
     by_offset = Window.partitionBy("doc_id", "source_id").orderBy("offset")
     jump = (F.col("offset") - F.lag("offset").over(by_offset) > MAX_DRIFT).eqNullSafe(True)
     placed = paired.withColumn("place", F.sum(jump.cast("int")).over(by_offset))
 
     place = "doc_id", "source_id", "place"
-    events = placed.selectExpr(*place, "offset", "stack(2, first, 1, last + 1, -1) AS (at, step)")
+    ends = "stack(2, first, 1, last + 1, -1) AS (at, step)"
+    events = placed.selectExpr(*place, "offset", "trim", ends)
     in_order = Window.partitionBy(*place).orderBy("at", F.desc("step"), "offset")
     sweep = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = events.withColumn("votes", F.sum("step").over(sweep))
@@ -226,6 +231,7 @@ def _candidates(pairs: DataFrame, search: Search) -> DataFrame:
         last.alias("last"),
         F.greatest(first + F.min("offset"), F.lit(0)).alias("source_first"),
         (last + F.max("offset")).alias("source_last"),
+        F.max("trim").alias("trim"),
     )
     return spans.drop("place", "stretch")
 
@@ -260,7 +266,8 @@ def _verify(texts: DataFrame, candidates: DataFrame, search: Search) -> DataFram
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             sides = ragged(batch["ours"]), ragged(batch["theirs"])
-            found = similar_spans(*sides, search.width, search.min_shared, search.threshold)
+            trim = batch["trim"].to_numpy(zero_copy_only=False)
+            found = similar_spans(*sides, search.width, search.min_shared, search.threshold, trim)
             places = (column.to_numpy()[found.pair] for column in batch.columns[:4])
             doc_id, first, source_id, source_first = places
             own = doc_id, first + found.first, first + found.last
@@ -277,7 +284,7 @@ def _verify(texts: DataFrame, candidates: DataFrame, search: Search) -> DataFram
         return rows.join(tokens.hint("merge"), within).selectExpr(*rows.columns, hashes)
 
     both = loaded(loaded(candidates, "theirs", *other), "ours", *own)
-    sides = both.select("doc_id", "first", "source_id", "source_first", "ours", "theirs")
+    sides = both.select("doc_id", "first", "source_id", "source_first", "ours", "theirs", "trim")
     return sides.mapInArrow(verify, _MATCH)
 
 
@@ -331,12 +338,13 @@ def _with_hidden_copies(
     unsettled = stash(_unsettled(shared, matches, search).drop("source_id"))
     voted = stash(_covered(unsettled, search.min_votes))
     windows = stash(_touching(unsettled, voted))
-    wanted = stash(_unexplained(_possible_starts(texts, voted, search), matches, search))
+    stretches = _read_stretches(texts, voted, search)
+    wanted = stash(_unexplained(_possible_starts(stretches, search), matches, search))
     if wanted.isEmpty():
         return matches
 
-    def verified(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        candidates = stash(_candidates(_tiled_pairs(later, earlier), search))
+    def verified(pairs: DataFrame) -> DataFrame:
+        candidates = stash(_candidates(pairs, search, F.col("stands_in")))
         holders = candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
         return stash(_verify(_texts_of(texts, holders), candidates, search))
 
@@ -344,16 +352,56 @@ def _with_hidden_copies(
     partners = stash(summary_join(windows, probes.select("key").distinct(), "key"))
     rank = F.row_number().over(Window.partitionBy("key").orderBy("doc_id", "center"))
     early = partners.withColumn("rank", rank).where(F.col("rank") <= EARLY_PARTNERS)
-    found = verified(probes, stash(early))
+    by_key = {"group": F.col("key"), "stands_in": F.lit(False)}
+    found = verified(_tiled_pairs(probes.withColumns(by_key), stash(early).withColumns(by_key)))
 
     crowded = partners.groupBy("key").count().where(F.col("count") > EARLY_PARTNERS)
     unfinished = summary_join(probes, crowded, "key").select("doc_id")
     left = _unexplained(wanted, found, search).join(unfinished, "doc_id", "left_semi")
     probes = stash(_touching(probes, left))
-    return matches.union(found if probes.isEmpty() else found.union(verified(probes, partners)))
+    if probes.isEmpty():
+        return matches.union(found)
+    pairs = _tiled_pairs(*thinned_groups(probes, partners, stretches, _thinning(search)))
+    return matches.union(found).union(verified(_votes(pairs, search)))
 
 
-def _possible_starts(texts: DataFrame, voted: DataFrame, search: Search) -> DataFrame:
+def _votes(pairs: DataFrame, search: Search) -> DataFrame:
+    """A row per vote. Two windows have one, in however many groups they meet.
+
+    A stand-in may lack min-hashes of the windows that it stands in for, so it needs no other vote.
+    """
+    pair = "doc_id", "source_id", "key", "first", "last", "offset"
+    by_pair = pairs.repartition("doc_id", "source_id").groupBy(*pair)
+    once = by_pair.agg(F.max("stands_in").alias("stands_in"))
+    votes = F.when(F.col("stands_in"), search.min_votes).otherwise(1)
+    return once.withColumn("vote", F.explode(F.sequence(F.lit(1), votes)))
+
+
+def _thinning(search: Search) -> Thinning:
+    """Stand-ins cover a window's runs and those beside them, which may join them to a passage."""
+    # A run that leaves out words of its source loses only the shingles across that place.
+    most_shared = search.width - search.shingle_words + 1
+    return Thinning(
+        reach=2 * search.width,
+        drift=MAX_DRIFT,
+        safe_gap=int(search.width - search.min_shared),
+        widest_gap=max(int(most_shared / search.threshold) - search.width, 0),
+        early=EARLY_PARTNERS,
+        crowd=BLOCK_WINDOWS,
+    )
+
+
+def _read_stretches(texts: DataFrame, voted: DataFrame, search: Search) -> DataFrame:
+    """The shingles of the runs that start in the `voted` ranges, or just beside them."""
+    padded = voted.select(
+        "doc_id",
+        F.greatest(F.col("first") - MAX_DRIFT, F.lit(0)).alias("first"),
+        (F.col("last") + search.width - 1 + MAX_DRIFT).alias("last"),
+    )
+    return _read_spans(_texts_of(texts, voted), _covered(padded, 1), search.shingle_words)
+
+
+def _possible_starts(stretches: DataFrame, search: Search) -> DataFrame:
     """The ranges of starts whose runs could lie in a passage, whichever its source is.
 
     No source shares more of a stretch than all earlier stretches do together. This bound rules out
@@ -373,13 +421,7 @@ def _possible_starts(texts: DataFrame, voted: DataFrame, search: Search) -> Data
         found = [list(of_document(places)) for places in held.to_numpy(zero_copy_only=False)]
         return pa.array(found, pa.list_(pa.list_(pa.int32())))
 
-    padded = voted.select(
-        "doc_id",
-        F.greatest(F.col("first") - MAX_DRIFT, F.lit(0)).alias("first"),
-        (F.col("last") + search.width - 1 + MAX_DRIFT).alias("last"),
-    )
-    read = _read_spans(_texts_of(texts, voted), _covered(padded, 1), search.shingle_words)
-    tokens = read.select("doc_id", "first", F.posexplode("hashes").alias("step", "key"))
+    tokens = stretches.select("doc_id", "first", F.posexplode("hashes").alias("step", "key"))
     repeats = _shared(tokens.selectExpr("key", "doc_id", "first + step AS place"))
     places = F.sort_array(F.collect_set("place")).alias("places")
     held = repeats.where("doc_id > source_id").groupBy("doc_id").agg(places)
@@ -389,21 +431,22 @@ def _possible_starts(texts: DataFrame, voted: DataFrame, search: Search) -> Data
 
 
 def _tiled_pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each `later` window with the `offset` to every window of its min-hash in a smaller id."""
-    names = F.col("key").alias("group"), F.xxhash64("doc_id", "center").alias("id")
-    ours = later.select(*names, "doc_id", "center", "first", "last")
-    theirs = earlier.select(*names, "doc_id", "center").toDF("group", "id", "source_id", "anchor")
+    """Each `later` window with the `offset` to every window of its groups in a smaller id."""
+    names = "group", F.xxhash64("doc_id", "center").alias("id")
+    ours = later.select(*names, "key", "doc_id", "center", "first", "last")
+    theirs = earlier.select(*names, "stands_in", "doc_id", "center")
+    theirs = theirs.withColumnsRenamed({"doc_id": "source_id", "center": "anchor"})
     share = F.lit(1 / BLOCK_WINDOWS)
     rows, columns = block_counts(ours, share, "rows"), block_counts(theirs, share, "columns")
     grid = stash(rows.join(columns, "group"))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        blocks = summary_join(side, grid, "group").withColumn(own, own_block(own))
+        blocks = side.join(grid, "group").withColumn(own, own_block(own))
         return blocks.withColumn(other, F.explode(every_block(other))).drop("id")
 
     ours, theirs = dealt(ours, "rows", "columns"), dealt(theirs, "columns", "rows")
     pairs = ours.join(theirs.hint("merge"), grid.columns).where("source_id < doc_id")
-    return pairs.withColumn("offset", F.col("anchor") - F.col("center"))
+    return pairs.drop(*grid.columns).withColumn("offset", F.col("anchor") - F.col("center"))
 
 
 def _covered(ranges: DataFrame, depth: int, weight: Column | int = 1) -> DataFrame:
