@@ -2,7 +2,9 @@ import random
 from collections import defaultdict
 
 from tests.support import rows_of
+from tripmill.llm.passages import _tiled_pairs
 from tripmill.llm.stand_ins import Thinning, thinned_groups
+from tripmill.sources.datasets import literal_frame
 
 RULE = Thinning(reach=45, drift=16, safe_gap=5, widest_gap=6, early=8, crowd=40)
 
@@ -51,3 +53,38 @@ def test_a_window_with_a_wider_gap_is_no_stand_in(spark):
 
     met = partners_met(spark, [form(doc, 9 if doc < 80 else 5) for doc in range(100)])
     assert set(met[99]) == {*range(RULE.early), 80}
+
+
+def test_a_window_takes_a_row_per_shared_phrase_and_not_per_shingle(spark, monkeypatch):
+    monkeypatch.setattr("tripmill.llm.stand_ins.BLOCK_SHINGLES", 10_000)
+
+    def run(number, length):
+        return list(range(1_000 * number, 1_000 * number + length))
+
+    # A line that all hold lies between a phrase that two hold and words that only one does.
+    count = 300
+    shingles = [run(1 + doc // 2, 20) + run(0, 20) + run(count + doc, 20) for doc in range(count)]
+    stretches = literal_frame(
+        spark,
+        [(doc, 0, 59, own) for doc, own in enumerate(shingles)],
+        "doc_id long, first int, last int, hashes array<long>",
+    )
+    windows = literal_frame(
+        spark,
+        [(7, doc, 20, 0, 0) for doc in range(count)],
+        "key long, doc_id long, center int, first int, last int",
+    )
+    later, earlier = thinned_groups(windows, windows, stretches, RULE)
+    assert later.count() <= 3 * count and earlier.count() <= 2 * count
+    pairs = set(rows_of(_tiled_pairs(later, earlier), "doc_id", "source_id"))
+    assert {(doc + 1, doc) for doc in range(0, count, 2)} <= pairs
+
+
+def test_windows_with_different_shingles_of_a_bundle_are_not_paired(spark):
+    windows = literal_frame(
+        spark,
+        [(7, bits, 7, doc, 0, 0, 0, False) for doc, bits in enumerate([0b0011, 0b1100, 0b0110])],
+        "group long, bits long, key long, doc_id long, center int, first int, last int, "
+        "stands_in boolean",
+    )
+    assert rows_of(_tiled_pairs(windows, windows), "doc_id", "source_id") == [(2, 0), (2, 1)]

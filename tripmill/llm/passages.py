@@ -27,10 +27,11 @@ from pyspark.sql.types import StructType
 from tripmill.functions import quoted
 from tripmill.llm.alignment import similar_spans
 from tripmill.llm.arrays import Ragged, run_starts, scramble
+from tripmill.llm.bundles import shingle_places
 from tripmill.llm.candidates import block_counts, every_block, own_block
 from tripmill.llm.columns import spare_name
 from tripmill.llm.compact_windows import compact_windows
-from tripmill.llm.stand_ins import Thinning, thinned_groups
+from tripmill.llm.stand_ins import Thinning, thinned_groups, whole_groups
 from tripmill.llm.words import identified_texts, shingles, split_words, text_chunks
 from tripmill.operators.joins import broadcast_if_small, summary_join
 from tripmill.session import session_setting
@@ -352,7 +353,7 @@ def _with_hidden_copies(
     partners = stash(summary_join(windows, probes.select("key").distinct(), "key"))
     rank = F.row_number().over(Window.partitionBy("key").orderBy("doc_id", "center"))
     early = partners.withColumn("rank", rank).where(F.col("rank") <= EARLY_PARTNERS)
-    by_key = {"group": F.col("key"), "stands_in": F.lit(False)}
+    by_key = whole_groups()
     found = verified(_tiled_pairs(probes.withColumns(by_key), stash(early).withColumns(by_key)))
 
     crowded = partners.groupBy("key").count().where(F.col("count") > EARLY_PARTNERS)
@@ -421,8 +422,7 @@ def _possible_starts(stretches: DataFrame, search: Search) -> DataFrame:
         found = [list(of_document(places)) for places in held.to_numpy(zero_copy_only=False)]
         return pa.array(found, pa.list_(pa.list_(pa.int32())))
 
-    tokens = stretches.select("doc_id", "first", F.posexplode("hashes").alias("step", "key"))
-    repeats = _shared(tokens.selectExpr("key", "doc_id", "first + step AS place"))
+    repeats = _shared(shingle_places(stretches))
     places = F.sort_array(F.collect_set("place")).alias("places")
     held = repeats.where("doc_id > source_id").groupBy("doc_id").agg(places)
     enough = held.where(F.size("places") >= search.min_shared)
@@ -431,10 +431,13 @@ def _possible_starts(stretches: DataFrame, search: Search) -> DataFrame:
 
 
 def _tiled_pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each `later` window with the `offset` to every window of its groups in a smaller id."""
+    """Each `later` window with the `offset` to every window of its groups in a smaller id.
+
+    Only windows whose `bits` overlap are paired.
+    """
     names = "group", F.xxhash64("doc_id", "center").alias("id")
-    ours = later.select(*names, "key", "doc_id", "center", "first", "last")
-    theirs = earlier.select(*names, "stands_in", "doc_id", "center")
+    ours = later.select(*names, "bits", "key", "doc_id", "center", "first", "last")
+    theirs = earlier.select(*names, F.col("bits").alias("offered"), "stands_in", "doc_id", "center")
     theirs = theirs.withColumnsRenamed({"doc_id": "source_id", "center": "anchor"})
     share = F.lit(1 / BLOCK_WINDOWS)
     rows, columns = block_counts(ours, share, "rows"), block_counts(theirs, share, "columns")
@@ -445,7 +448,8 @@ def _tiled_pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
         return blocks.withColumn(other, F.explode(every_block(other))).drop("id")
 
     ours, theirs = dealt(ours, "rows", "columns"), dealt(theirs, "columns", "rows")
-    pairs = ours.join(theirs.hint("merge"), grid.columns).where("source_id < doc_id")
+    tiles = ours.join(theirs.hint("merge"), grid.columns)
+    pairs = tiles.where("source_id < doc_id AND (bits & offered) != 0").drop("bits", "offered")
     return pairs.drop(*grid.columns).withColumn("offset", F.col("anchor") - F.col("center"))
 
 

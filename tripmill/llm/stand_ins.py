@@ -3,7 +3,9 @@
 Near copies share common shingles and differ in rare ones. If an earlier window has all the common
 shingles around a later one, it stands in for it: in those surroundings, the later one can be the
 better source only for a probe that shares one of its rare shingles. It therefore leaves the group
-of its min-hash for a small group per rare shingle, where such probes still meet it.
+of its min-hash for a small group per bundle of rare shingles, where such probes still meet it.
+Shingles that no other document holds, or that are common in all of a group, pair nothing this way
+and so take no row on either side.
 """
 
 from collections import defaultdict
@@ -14,10 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.arrays import Ragged, run_starts
+from tripmill.llm.bundles import ALL_BITS, BUNDLES, bundled, with_names
 from tripmill.operators.joins import summary_join
 from tripmill.sources.scratch import stash
 
@@ -29,12 +32,14 @@ FEW_PROBES = 8
 FEW_PARTNERS = 64
 
 _WINDOW = ["key", "doc_id", "center"]
-_PROBE = ["group", *_WINDOW, "first", "last"]
-_PARTNER = ["group", *_WINDOW, "stands_in"]
+_PROBE = ["group", "bits", *_WINDOW, "first", "last"]
+_PARTNER = ["group", "bits", *_WINDOW, "stands_in"]
 _THINNED = (
-    "group long, key long, doc_id long, center int, spread long, stands_in boolean, "
-    "rare array<long>"
+    "group long, key long, doc_id long, center int, spread long, blocks long, stands_in boolean, "
+    f"rare {BUNDLES}, common array<long>"
 )
+_OWN_GROUP = f"struct(group, {ALL_BITS}L AS bits)"
+_RARE_GROUPS = "transform(rare, x -> struct(xxhash64(group, x.bundle) AS group, x.bits AS bits))"
 
 
 class Thinning(NamedTuple):
@@ -52,13 +57,19 @@ class Thinning(NamedTuple):
     crowd: int
 
 
+def whole_groups() -> dict[str, Column]:
+    """The columns that put a window into the group of its min-hash, where it meets all others."""
+    return {"group": F.col("key"), "bits": F.lit(ALL_BITS).cast("long"), "stands_in": F.lit(False)}
+
+
 def thinned_groups(
     probes: DataFrame, partners: DataFrame, stretches: DataFrame, rule: Thinning
 ) -> tuple[DataFrame, DataFrame]:
     """Probes and partners by `group`. A probe meets each partner of its `key`, or its stand-in.
 
     The probes are among the partners. `stretches` has the `hashes` of the shingles around them.
-    A partner tells whether it `stands_in` for others.
+    Two rows of a group meet if their `bits` overlap. A partner tells whether it `stands_in` for
+    others.
     """
     listed = partners.withColumn("probing", F.lit(False)).unionByName(
         probes.withColumn("probing", F.lit(True))
@@ -66,7 +77,7 @@ def thinned_groups(
     large = F.expr(f"count_if(probing) > {FEW_PROBES} AND count_if(NOT probing) > {FEW_PARTNERS}")
     keys = listed.groupBy("key").agg(large.alias("large"), F.max("probing").alias("sought"))
     listed = summary_join(listed, keys.where("sought").drop("sought"), "key")
-    listed = stash(listed.withColumns({"group": F.col("key"), "stands_in": F.lit(False)}))
+    listed = stash(listed.withColumns(whole_groups()))
     later = [listed.where("probing AND NOT large").select(_PROBE)]
     earlier = [listed.where("NOT probing AND NOT large").select(_PARTNER)]
     if not listed.where("large").isEmpty():
@@ -79,10 +90,12 @@ def thinned_groups(
 
 def _thinning_passes(windows: DataFrame, rule: Thinning) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The probes and partners of the groups that each pass leaves as small as they get."""
-    offers = windows.withColumns({"group": F.col("key"), "stands_in": F.lit(False)})
+    offers = windows.withColumns(whole_groups())
     asks, has_probes = offers.where("probing"), True
     while True:
-        placed, has_probes = stash(_regrouped(offers, rule, has_probes)), False
+        thinned, has_probes = stash(_thinned_blocks(offers, rule, has_probes)), False
+        groups = f"inline(nvl({_RARE_GROUPS}, array({_OWN_GROUP})))"
+        placed = stash(thinned.selectExpr(groups, *_WINDOW, "spread", "stands_in"))
         sizes = stash(
             placed.groupBy("group", "key").agg(
                 F.count("*").alias("size"), F.max("spread").alias("spread")
@@ -90,9 +103,7 @@ def _thinning_passes(windows: DataFrame, rule: Thinning) -> Iterator[tuple[DataF
         )
         # What several blocks left is thinned once more, for as long as that halves it.
         again = (F.col("size") > rule.crowd) & (2 * F.col("size") <= F.col("spread"))
-        groups = "array_append(transform(array_distinct(near), x -> xxhash64(group, x)), group)"
-        sought = asks.selectExpr(*_WINDOW, "first", "last", f"explode({groups}) AS group")
-        met = stash(sought.join(sizes, ["group", "key"]))
+        met = stash(_sought(asks, _always_common(thinned)).join(sizes, ["group", "key"]))
         if met.where(again).isEmpty():
             yield met, placed
             return
@@ -105,6 +116,23 @@ def _thinning_passes(windows: DataFrame, rule: Thinning) -> Iterator[tuple[DataF
         asks = stash(met.where(again).select("group", *_WINDOW).distinct().join(around, _WINDOW))
 
 
+def _always_common(thinned: DataFrame) -> DataFrame:
+    """By `group`, the shingles that are `common` in each of its blocks. No window offers them."""
+    lists = thinned.where("common IS NOT NULL")
+    apart = lists.where("blocks > 1").select("group", "blocks", F.explode("common").alias("name"))
+    in_all = apart.groupBy("group", "blocks", "name").count().where("count = blocks")
+    merged = in_all.groupBy("group").agg(F.collect_list("name").alias("common"))
+    return stash(lists.where("blocks = 1").select("group", "common").union(merged))
+
+
+def _sought(asks: DataFrame, always_common: DataFrame) -> DataFrame:
+    """Each probe in its own `group`, and in those of the shingles that a partner may offer."""
+    known = asks.join(always_common.hint("merge"), "group", "left")
+    rare = F.arrow_udf(bundled, BUNDLES)(F.expr("array_except(near, nvl(common, array()))"))
+    groups = f"inline(array_append({_RARE_GROUPS}, {_OWN_GROUP}))"
+    return known.withColumn("rare", rare).selectExpr(groups, *_WINDOW, "first", "last")
+
+
 def _surroundings(listed: DataFrame, stretches: DataFrame, rule: Thinning) -> DataFrame:
     """Each distinct window with the shingles `near` it, and those `before` and `after` them."""
     by_window = listed.repartition("doc_id").groupBy(*_WINDOW, "first", "last")
@@ -115,8 +143,11 @@ def _surroundings(listed: DataFrame, stretches: DataFrame, rule: Thinning) -> Da
         return f"slice(hashes, {start} + 1, {end} - {start}) AS {name}"
 
     start, end = f"center - {rule.reach}", f"greatest(center, last) + {rule.reach + 1}"
-    tokens = stretches.toDF("holder", "low", "high", "hashes").hint("merge")
-    around = windows.join(tokens, F.expr("doc_id = holder AND low <= last AND first <= high"))
+    span = "holder", "low", "high", "hashes"
+    overlap = F.expr("doc_id = holder AND low <= last AND first <= high")
+    needed = stretches.toDF(*span).join(listed.hint("merge"), overlap, "left_semi")
+    tokens = with_names(stash(needed.toDF(*stretches.columns))).toDF(*span)
+    around = windows.join(tokens.hint("merge"), overlap)
     parts = around.selectExpr(
         *windows.columns,
         cut("before", f"{start} - {rule.drift}", start),
@@ -126,35 +157,31 @@ def _surroundings(listed: DataFrame, stretches: DataFrame, rule: Thinning) -> Da
     return parts.withColumn("shingles", F.size("near") + 2 * rule.drift)
 
 
-def _regrouped(windows: DataFrame, rule: Thinning, has_probes: bool) -> DataFrame:
-    """Each window in its own `group` or, if it has a stand-in, in those of its rare shingles.
+def _thinned_blocks(windows: DataFrame, rule: Thinning, has_probes: bool) -> DataFrame:
+    """Each window with its `rare` shingles if it has a stand-in. One per block lists the `common`.
 
-    `spread` is the size of the group that it came from if that took several blocks, and else 0.
+    `spread` is the size of its `group` if that took several `blocks`, and else 0.
     """
 
     def thin(block: pa.Table) -> pa.Table:
         block = block.sort_by([("doc_id", "ascending"), ("center", "ascending")])
         # If all probes are in the block, a shingle that one window holds pairs it with none.
         min_holders = 2 if has_probes and not block["spread"][0].as_py() else 1
-        stands_in, rare = _thinned(block, rule, min_holders)
+        stands_in, rare, common = _thinned(block, rule, min_holders)
         stands_in = pa.array(stands_in | block["stands_in"].to_numpy())
-        names = block.select(["group", *_WINDOW, "spread"])
-        return names.append_column("stands_in", stands_in).append_column("rare", rare)
+        common = pa.array([common, *[None] * (len(block) - 1)], pa.list_(pa.int64()))
+        names = {name: block[name] for name in ("group", *_WINDOW, "spread", "blocks")}
+        return pa.table(names | {"stands_in": stands_in, "rare": bundled(rare), "common": common})
 
     blocks = F.ceil(F.sum("shingles") / BLOCK_SHINGLES)
     spread = F.when(blocks > 1, F.count("*")).otherwise(0)
     sizes = windows.groupBy("group").agg(blocks.alias("blocks"), spread.alias("spread"))
     block = F.pmod(F.xxhash64("group", "blocks", "doc_id", "center"), "blocks").alias("block")
     dealt = summary_join(windows, sizes, "group").select(
-        "group", block, *_WINDOW, "spread", "stands_in", "before", "near", "after"
+        "group", block, *_WINDOW, "spread", "blocks", "stands_in", "before", "near", "after"
     )
     by_block = dealt.repartition("group", "block").groupBy("group", "block")
-    return by_block.applyInArrow(thin, _THINNED).selectExpr(
-        "explode(nvl(transform(rare, x -> xxhash64(group, x)), array(group))) AS group",
-        *_WINDOW,
-        "spread",
-        "stands_in",
-    )
+    return by_block.applyInArrow(thin, _THINNED)
 
 
 class _Marks(NamedTuple):
@@ -169,8 +196,10 @@ class _Marks(NamedTuple):
         return _Marks(*(column[chosen] for column in self))
 
 
-def _thinned(block: pa.Table, rule: Thinning, min_holders: int) -> tuple[np.ndarray, pa.ListArray]:
-    """Which windows stand in for others, and the rare shingles of those others, else null."""
+def _thinned(
+    block: pa.Table, rule: Thinning, min_holders: int
+) -> tuple[np.ndarray, pa.ListArray, np.ndarray]:
+    """Which windows stand in for others, those others' rare shingles or null, and the common."""
     marks, values = _marks(block, rule)
     holders = np.bincount(marks.number)
     common = holders > max(isqrt(len(block)), rule.early)
@@ -182,7 +211,7 @@ def _thinned(block: pa.Table, rule: Thinning, min_holders: int) -> tuple[np.ndar
     rare = marks.take(pairing[marks.number] & marks.near & ~stays[marks.row])
     bounds = np.searchsorted(rare.row, np.arange(len(block) + 1)).astype(np.int32)
     lists = pa.ListArray.from_arrays(bounds, values.take(rare.number), mask=pa.array(stays))
-    return np.bincount(chosen, minlength=len(block)) > 1, lists
+    return np.bincount(chosen, minlength=len(block)) > 1, lists, values.to_numpy()[common]
 
 
 def _marks(block: pa.Table, rule: Thinning) -> tuple[_Marks, pa.Array]:
